@@ -1,0 +1,142 @@
+"""The three layers as mappings from table name to DataFrame.
+
+A layer is either stored in a warehouse or derived on the fly from the layer before it. Jobs and
+audits work with both, and only the tables that they ask for are planned.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import cache, cached_property, partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.operators import cleanse, lift, star
+from tillhouse.operators.exposure import exposure_windows
+from tillhouse.schemas import FEEDS, LOAD_TIME
+from tillhouse.sources.tables import read_raw
+from tillhouse.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
+
+
+class Layer(Mapping[str, DataFrame]):
+    """Named tables, each opened on first use."""
+
+    def __init__(
+        self, spark: SparkSession, names: Iterable[str], open_table: Callable[[str], DataFrame]
+    ):
+        self.spark = spark
+        self._names = tuple(names)
+        self._open = cache(open_table)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        return self._open(name)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
+class Silver(Layer):
+    """The eight cleansed tables, without their load times."""
+
+    @property
+    def sales(self) -> DataFrame:
+        return self["transaction_data"]
+
+    @property
+    def products(self) -> DataFrame:
+        return self["product"]
+
+    @property
+    def demographics(self) -> DataFrame:
+        """The households, for a job to which placeholders make no difference."""
+        return self["hh_demographic"]
+
+    def usable_rows(self, name: str) -> DataFrame:
+        """A table's typed rows, for a job that merges repeated rows and keys itself."""
+        return self[name]
+
+    @cached_property
+    def windows(self) -> DataFrame:
+        """The exposure windows, for a job to which repeated windows make no difference."""
+        targets, campaigns = self.usable_rows("campaign_table"), self.usable_rows("campaign_desc")
+        return exposure_windows(targets, campaigns)
+
+
+class DerivedSilver(Silver):
+    """Silver cleansed as it is read, skipping the shuffles that a job has no use for."""
+
+    def __init__(self, bronze: Layer):
+        super().__init__(bronze.spark, FEEDS, self._cleanse)
+        self.bronze = bronze
+
+    def _cleanse(self, name: str) -> DataFrame:
+        if name == "hh_demographic":
+            return cleanse.add_unknown_households(self.demographics, self.sales)
+        return cleanse.CLEANSERS[name](self.bronze[name])
+
+    @property
+    def demographics(self) -> DataFrame:
+        return cleanse.clean_hh_demographic(self.bronze["hh_demographic"])
+
+    def usable_rows(self, name: str) -> DataFrame:
+        return cleanse.typed_rows(self.bronze[name], FEEDS[name])
+
+
+# How each gold relation follows from silver and from other gold relations.
+GOLD_RELATIONS: dict[str, Callable[[Silver, Layer], DataFrame]] = {
+    "calendar_seed": lambda silver, gold: star.calendar_seed(silver.spark),
+    "dim_date": lambda silver, gold: star.dim_date(gold["calendar_seed"]),
+    "dim_household": lambda silver, gold: star.dim_household(silver["hh_demographic"]),
+    "dim_product": lambda silver, gold: star.dim_product(silver.products),
+    "dim_campaign": lambda silver, gold: star.dim_campaign(
+        silver["campaign_desc"], gold["dim_date"]
+    ),
+    "dim_store": lambda silver, gold: star.dim_store(
+        silver.sales, silver.usable_rows("causal_data")
+    ),
+    "dim_coupon": lambda silver, gold: star.dim_coupon(silver["coupon"], gold["dim_campaign"]),
+    "fact_transactions": lambda silver, gold: star.fact_transactions(
+        silver.sales, silver.demographics, silver.products
+    ),
+    "fact_campaign_lift": lambda silver, gold: lift.fact_campaign_lift(
+        silver.sales, silver.products, silver.windows
+    ),
+    "fact_coupon_redemption": lambda silver, gold: star.fact_coupon_redemption(
+        silver["coupon_redempt"], gold["dim_coupon"]
+    ),
+    "fact_store_promotion": lambda silver, gold: star.fact_store_promotion(
+        silver["causal_data"], star.week_lookup(gold["dim_date"])
+    ),
+}
+
+
+def raw_tables(spark: SparkSession, data_dir: str) -> Layer:
+    """A folder of ``<feed>.parquet`` tables, taken as the bronze layer."""
+    return Layer(spark, FEEDS, partial(read_raw, spark, data_dir))
+
+
+def derive_silver(spark: SparkSession, data_dir: str) -> DerivedSilver:
+    return DerivedSilver(raw_tables(spark, data_dir))
+
+
+def derive_gold(silver: Silver) -> Layer:
+    gold = Layer(silver.spark, GOLD_RELATIONS, lambda name: GOLD_RELATIONS[name](silver, gold))
+    return gold
+
+
+def stored_bronze(warehouse: Warehouse) -> Layer:
+    return Layer(warehouse.spark, FEEDS, partial(warehouse.table, BRONZE))
+
+
+def stored_silver(warehouse: Warehouse) -> Silver:
+    def open_table(name: str) -> DataFrame:
+        return warehouse.table(SILVER, name).drop(LOAD_TIME)
+
+    return Silver(warehouse.spark, FEEDS, open_table)
+
+
+def stored_gold(warehouse: Warehouse) -> Layer:
+    return Layer(warehouse.spark, GOLD_RELATIONS, partial(warehouse.table, GOLD))
