@@ -1,47 +1,59 @@
 """Strict readers of numbers that arrive as text. Unreadable text gives null, never an error.
 
-Spark's casts alone accept too much: they skip control characters and take the digits of any
-script. A pattern match settles those cases but costs several times the cast, so each reader
-first tries a cheap test that nearly all values pass.
+A number is an optional sign and ASCII digits, with white space allowed around it. Spark's casts
+accept a little more: they skip control characters, and take the digits of any script. Searching
+every value for those would cost more than the cast itself, so each reader first tries a cheap
+test that nearly all values pass.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.schemas import MONEY, TEXT
 
-_INTEGER = r"^\s*[+-]?[0-9]+\s*\z"
-_AMOUNT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
-
 # The smallest number that takes 1, 2, ... 19 digits to write.
 _SMALLEST_BY_LENGTH = ", ".join(["0L", *(f"{10**power}L" for power in range(1, 19))])
 
 
-def is_integer(column: str, data_type: str) -> Column:
-    """True for an optional sign and ASCII digits that fit ``data_type``, white space aside."""
-    value = f"try_cast(`{column}` AS {data_type})"
-    only_digits = (
-        f"`{column}` >= '0' AND `{column}` < ':' "
-        f"AND {value} >= get(array({_SMALLEST_BY_LENGTH}), octet_length(`{column}`) - 1)"
-    )
-    return F.expr(f"({only_digits}) OR (`{column}` RLIKE r'{_INTEGER}' AND {value} IS NOT NULL)")
+def _cast(column: str, data_type: str) -> str:
+    return f"try_cast(`{column}` AS {data_type})"
+
+
+def _is_plain_ascii(text: str) -> str:
+    return rf"{text} NOT RLIKE r'[^\s!-~]'"
+
+
+def _is_all_digits(column: str, data_type: str) -> str:
+    """A value that needs as many digits as its text has bytes leaves room for nothing else."""
+    smallest = f"get(array({_SMALLEST_BY_LENGTH}), octet_length(`{column}`) - 1)"
+    return f"{_cast(column, data_type)} >= {smallest}"
+
+
+def are_integers(types: Mapping[str, str]) -> Column:
+    """True where each of the columns reads as its integer type; else false or null."""
+    if not types:
+        return F.lit(True)
+    all_digits = " AND ".join(_is_all_digits(*column) for column in types.items())
+    all_cast = " AND ".join(f"{_cast(*column)} IS NOT NULL" for column in types.items())
+    text = ", ".join(f"`{column}`" for column in types)
+    return F.expr(f"({all_digits}) OR ({all_cast} AND {_is_plain_ascii(f'concat({text})')})")
 
 
 def read_integer(column: str, data_type: str) -> Column:
-    return F.when(is_integer(column, data_type), F.col(column).try_cast(data_type))
+    is_safe = f"{_is_all_digits(column, data_type)} OR {_is_plain_ascii(f'`{column}`')}"
+    return F.expr(f"IF({is_safe}, {_cast(column, data_type)}, NULL)")
 
 
 def read_money(column: str) -> Column:
-    """An amount with an optional point and exponent, rounded half away from zero to cents."""
-    unpadded_ascii = (
-        f"`{column}` >= '+' AND substring(`{column}`, -1) >= '.' "
-        f"AND length(`{column}`) = octet_length(`{column}`)"
-    )
-    return F.expr(
-        f"CASE WHEN `{column}` = '0' THEN CAST(0 AS {MONEY}) "
-        f"WHEN ({unpadded_ascii}) OR `{column}` RLIKE r'{_AMOUNT}' "
-        f"THEN try_cast(`{column}` AS {MONEY}) END"
-    )
+    """An amount, which may have a point and an exponent, rounded half away from zero to cents."""
+    text = f"`{column}`"
+    is_unpadded = f"{text} >= '+' AND substring({text}, -1) >= '.'"
+    is_safe = f"({is_unpadded} AND length({text}) = octet_length({text})) OR {_is_plain_ascii(text)}"
+    # Most discounts are a bare zero, which is much quicker to recognise than to parse.
+    zero = f"WHEN {text} = '0' THEN CAST(0 AS {MONEY})"
+    return F.expr(f"CASE {zero} WHEN {is_safe} THEN {_cast(column, MONEY)} END")
 
 
 def read_as(column: str, data_type: str) -> Column:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.days import CALENDAR_DAYS, on_calendar, week_of
 from tillhouse.functions.money import CENTS_PER_UNIT
 from tillhouse.functions.shipping import ship_with_tasks
-from tillhouse.operators.catalogue import product_versions, weighted_cents, with_labels
-from tillhouse.operators.exposure import flag_exposure
+from tillhouse.operators.catalogue import catalogued_lines, weighted_cents
+from tillhouse.operators.exposure import flag_daily_totals
 from tillhouse.reports.placements import CHANNELS, selling_store_weeks
 
 ship_with_tasks(__name__)
@@ -90,7 +90,7 @@ def season_adjusted_lift(
     """
     placed = products.where("department IS NOT NULL")
     observations = (
-        with_labels(sales.where(on_calendar("day")), placed, "department", how="inner")
+        catalogued_lines(sales.where(on_calendar("day")), placed, "department")
         .groupBy("department", "household_key", "day")
         .agg((weighted_cents("sales_value") / CENTS_PER_UNIT).alias("spend"))
     )
@@ -98,7 +98,7 @@ def season_adjusted_lift(
     counts = ", ".join(f"{name} bigint" for name in _COUNTS)
     fewest = F.expr("least(campaign_observations, observations - campaign_observations)")
     return (
-        flag_exposure(observations, windows)
+        flag_daily_totals(observations, windows)
         .groupBy("department", "household_key")
         .agg(F.collect_list(entry).alias("history"))
         .sortWithinPartitions("department")
@@ -120,13 +120,9 @@ def promotion_response_model(
     category needs ``min_observations`` of them, and three of the four combinations of the two
     flags, without which their effects cannot be told apart.
     """
-    categories = product_versions(products.where("is_unknown_product = 0"), "category")
-    observations = (
-        selling_store_weeks(sales, placements)
-        .where("units > 0")
-        .join(categories, "product_id")
-        .select("category", *CHANNELS, F.log("units").alias("response"))
-    )
+    sold = selling_store_weeks(sales, placements).where("units > 0")
+    known = products.where("is_unknown_product = 0")
+    observations = catalogued_lines(sold, known, "category").withColumn("response", F.log("units"))
     moments = observations.groupBy("category").agg(
         F.count("*").alias("observations"),
         F.expr("bit_count(bit_or(shiftleft(1, 2 * on_display + in_mailer))) AS combinations"),

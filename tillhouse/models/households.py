@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import CENTS_PER_UNIT, from_cents
 from tillhouse.models.learning import TRAIN, holdout_split, household_vectors, with_probability
-from tillhouse.operators.catalogue import weighted_cents, with_labels
-from tillhouse.operators.exposure import flag_exposure, shopping_days
+from tillhouse.operators.catalogue import catalogued_lines, weighted_cents, with_labels
+from tillhouse.operators.exposure import flag_daily_totals, shopping_days
 from tillhouse.sources.scratch import cached, materialize
 
 # What each answer to the question about children says. Any other answer says nothing.
@@ -29,7 +29,7 @@ def baseline_spend_model(sales: DataFrame, windows: DataFrame, prior_days: float
     ``train`` days inform the model: those outside campaigns, less every fifth day for testing.
     """
     split = F.when(F.col("in_campaign") == 1, "campaign").otherwise(holdout_split("day"))
-    flagged = flag_exposure(shopping_days(sales.where("day IS NOT NULL")), windows)
+    flagged = flag_daily_totals(shopping_days(sales.where("day IS NOT NULL")), windows)
     days = materialize(
         flagged.select("household_key", "day", split.alias("split"), "spend_cents"), "shopping-days"
     ).withColumn("weekday", F.pmod("day", 7))
@@ -84,7 +84,7 @@ def household_segments(sales: DataFrame, products: DataFrame, segments: int = 6)
     """
     placed = products.where("department IS NOT NULL")
     shares = materialize(
-        with_labels(sales.where("sales_value > 0"), placed, "department", how="inner")
+        catalogued_lines(sales.where("sales_value > 0"), placed, "department")
         .groupBy("household_key", "department")
         .agg(weighted_cents("sales_value").alias("cents"))
         .withColumn("spend_cents", F.sum("cents").over(Window.partitionBy("household_key")))
@@ -117,7 +117,7 @@ def infer_household_kids(
     The features are the square roots of the shares of its lines in each department and category.
     Households whose answers are missing or contradictory are ``unlabelled``, and are scored too.
     """
-    lines = with_labels(sales, products, "department", "category", how="left")
+    lines = with_labels(sales, products, "department", "category")
     counts = lines.groupBy("household_key", "department", "category").agg(F.sum("copies").alias("n"))
     aisles = F.expr("explode(array('department ' || department, 'category ' || category))")
     shares = materialize(

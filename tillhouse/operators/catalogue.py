@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents
+from tillhouse.operators.joins import broadcast_if_small
 
 
 def enrich_transactions(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -28,17 +29,21 @@ def product_versions(products: DataFrame, *labels: str) -> DataFrame:
     )
 
 
-def with_labels(sales: DataFrame, products: DataFrame, *labels: str, how: str) -> DataFrame:
-    """Lines with some of their product's labels, ready to aggregate.
+def with_labels(sales: DataFrame, products: DataFrame, *labels: str) -> DataFrame:
+    """Lines with some of their product's labels, null for an unknown one, ready to aggregate.
 
     Catalogue rows that agree on the labels do not multiply the line; their number becomes its
-    weight, ``copies``. ``how`` is ``"left"`` to keep lines of unknown products and ``"inner"``
-    to drop them.
+    weight, ``copies``.
     """
-    lines = sales.join(product_versions(products, *labels), "product_id", how)
-    return lines.withColumn("copies", F.coalesce("copies", F.lit(1)))
+    lines = sales.join(product_versions(products, *labels), "product_id", "left")
+    return lines.fillna({"copies": 1})
+
+
+def catalogued_lines(sales: DataFrame, products: DataFrame, *labels: str) -> DataFrame:
+    """As ``with_labels``, but without the lines of unknown products."""
+    return sales.join(broadcast_if_small(product_versions(products, *labels)), "product_id")
 
 
 def weighted_cents(amount: str) -> Column:
-    """Aggregate over the lines of ``with_labels``: an amount's total in cents."""
+    """Aggregate over labelled lines: an amount's total in cents."""
     return F.sum(cents(amount) * F.col("copies"))

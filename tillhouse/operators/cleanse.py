@@ -4,9 +4,7 @@ Deduplication compares whole rows, never keys. Two versions of one product or ho
 survive, so that the audit can report the conflict instead of a load picking one at random.
 """
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +17,7 @@ from tillhouse.functions.labels import (
     flag,
     is_any_case,
 )
-from tillhouse.functions.parsing import is_integer, read_as
+from tillhouse.functions.parsing import are_integers, read_as
 from tillhouse.schemas import MONEY, Feed
 
 PLACEMENT_KEY = ("product_id", "store_id", "week_no")
@@ -27,8 +25,7 @@ PLACEMENT_KEY = ("product_id", "store_id", "week_no")
 
 def is_usable(feed: Feed) -> Column:
     """True for a raw row whose required columns all read as integers; else false or null."""
-    checks = (is_integer(column, feed.types[column]) for column in feed.required)
-    return reduce(operator.and_, checks, F.lit(True))
+    return are_integers({column: feed.types[column] for column in feed.required})
 
 
 def typed_rows(raw: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:

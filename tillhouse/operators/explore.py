@@ -67,7 +67,7 @@ def household_timeline(
 def coverage_summary(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, households and the span of days in the sales, and the lines without a category."""
     households = (
-        with_labels(sales, products, "category", how="left")
+        with_labels(sales, products, "category")
         .groupBy("household_key")
         .agg(
             F.sum("copies").alias("lines"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.days import block_of, interval_mask, mask_holds
 from tillhouse.functions.labels import flag
 from tillhouse.functions.money import cents
+from tillhouse.operators.joins import broadcast_if_small
 
 
 def exposure_windows(targets: DataFrame, campaigns: DataFrame, how: str = "inner") -> DataFrame:
@@ -37,8 +38,7 @@ def exposure_masks(windows: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def flag_by_masks(rows: DataFrame, masks: DataFrame) -> DataFrame:
-    """``flag_exposure`` for a caller that keeps the result of ``exposure_masks``."""
+def _flag_by_masks(rows: DataFrame, masks: DataFrame) -> DataFrame:
     return (
         rows.withColumn("block", block_of("day"))
         .join(masks, ["household_key", "block"], "left")
@@ -46,12 +46,21 @@ def flag_by_masks(rows: DataFrame, masks: DataFrame) -> DataFrame:
     )
 
 
-def flag_exposure(rows: DataFrame, windows: DataFrame) -> DataFrame:
-    """Add ``in_campaign``: 1 if the row's day is in any window of its household, else 0.
+def flag_exposure(lines: DataFrame, windows: DataFrame) -> DataFrame:
+    """Add ``in_campaign``: 1 if the line's day is in any window of its household, else 0.
 
-    Rows are neither dropped nor repeated.
+    Lines are neither dropped nor repeated, and are shuffled only if the masks are too many to
+    broadcast.
     """
-    return flag_by_masks(rows, exposure_masks(windows))
+    return _flag_by_masks(lines, broadcast_if_small(exposure_masks(windows)))
+
+
+def flag_daily_totals(totals: DataFrame, windows: DataFrame) -> DataFrame:
+    """``flag_exposure`` for the result of an aggregation by household and day.
+
+    Spark learns the size of the masks while it aggregates, so they need not be counted first.
+    """
+    return _flag_by_masks(totals, exposure_masks(windows))
 
 
 def attach_campaigns(rows: DataFrame, windows: DataFrame, how: str = "inner") -> DataFrame:
@@ -65,7 +74,7 @@ def attach_campaigns(rows: DataFrame, windows: DataFrame, how: str = "inner") ->
         block_of("day") == F.col("block"),
         mask_holds("mask", "day"),
     ]
-    return rows.join(masks, exposed, how).select(*rows.columns, "campaign")
+    return rows.join(broadcast_if_small(masks), exposed, how).select(*rows.columns, "campaign")
 
 
 def shopping_days(sales: DataFrame) -> DataFrame:
@@ -80,13 +89,13 @@ def shopping_days(sales: DataFrame) -> DataFrame:
 
 def exposure_counts(sales: DataFrame, windows: DataFrame) -> DataFrame:
     """The number of lines bought inside and outside campaigns."""
-    days = flag_exposure(shopping_days(sales), windows)
+    days = flag_daily_totals(shopping_days(sales), windows)
     return days.groupBy("in_campaign").agg(F.sum("line_count").alias("line_count"))
 
 
 def household_active_days(sales: DataFrame, windows: DataFrame) -> DataFrame:
     """The number of days on which each household bought anything, inside and outside campaigns."""
-    days = flag_exposure(shopping_days(sales), windows)
+    days = flag_daily_totals(shopping_days(sales), windows)
     return days.groupBy("household_key", "in_campaign").agg(F.count("day").alias("num_days"))
 
 

@@ -10,8 +10,9 @@ Three definitions compare the two periods for each pair of household and categor
 ``fact_campaign_lift``
     The difference in spend per day on which it bought that category.
 
-All three are projections of ``pair_totals``. They describe rather than prove an effect, as there
-is no control group; see ``reports.campaigns`` and ``models.effects`` for adjusted figures.
+All three are projections of ``pair_totals``, and the first two also of the cheaper ``pair_spend``.
+They describe rather than prove an effect, as there is no control group; see ``reports.campaigns``
+and ``models.effects`` for adjusted figures.
 """
 
 from collections.abc import Sequence
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import CATCHALL_CATEGORIES, flag, is_any_case
 from tillhouse.functions.money import RATE, cents, from_cents, from_micros, micros_per
-from tillhouse.operators.catalogue import weighted_cents, with_labels
-from tillhouse.operators.exposure import flag_by_masks, flag_exposure, shopping_days
+from tillhouse.operators.catalogue import catalogued_lines, weighted_cents
+from tillhouse.operators.exposure import flag_daily_totals, flag_exposure, shopping_days
 from tillhouse.operators.relational import stack, top_rows
 
 PAIR = ("household_key", "category")
@@ -32,65 +33,66 @@ PERIODS = {"baseline": 0, "campaign": 1}
 MIN_DAYS = 5
 
 
-def during(period: str, column: str) -> Column:
-    """The column on a flagged row of that period, and null on the others."""
-    return F.expr(f"IF(in_campaign = {PERIODS[period]}, `{column}`, NULL)")
+def _per_period(aggregate: str, column: str, name: str) -> list[Column]:
+    """A SQL aggregate of a column of flagged rows, once for each period, as ``<period>_<name>``."""
+    return [
+        F.expr(f"{aggregate}(IF(in_campaign = {value}, {column}, NULL)) AS {period}_{name}")
+        for period, value in PERIODS.items()
+    ]
 
 
-def purchase_days(sales: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
-    """``line_count`` and ``spend_cents`` per household, category and day.
+def purchase_days(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """``spend_cents`` per household, category and day. Lines of unknown products drop out.
 
-    This is the only shuffle of till lines on the way to a lift figure, and it is combined on the
-    map side first, so a card with a third of all lines costs no more than its days.
+    Lines are combined on the map side first, so a card with a third of them all costs the later
+    steps no more than its days do.
     """
-    return (
-        with_labels(sales, products, "category", how=how)
-        .groupBy(*PAIR, "day")
-        .agg(
-            F.sum("copies").alias("line_count"),
-            weighted_cents("sales_value").alias("spend_cents"),
-        )
-    )
+    lines = catalogued_lines(sales, products, "category")
+    return lines.groupBy(*PAIR, "day").agg(weighted_cents("sales_value").alias("spend_cents"))
 
 
 def period_spend(sales: DataFrame, products: DataFrame, windows: DataFrame) -> DataFrame:
-    """Spend and purchase days per pair and period. Lines of unknown products drop out."""
-    days = flag_exposure(purchase_days(sales, products), windows)
+    """Spend and purchase days per pair and period. Null is a category."""
+    days = flag_daily_totals(purchase_days(sales, products), windows)
     return days.groupBy(*PAIR, "in_campaign").agg(
         from_cents(F.sum("spend_cents")).alias("total_spend"),
         F.count("day").alias("distinct_days"),
     )
 
 
-def pair_totals(
-    sales: DataFrame, products: DataFrame, windows: DataFrame, how: str = "inner"
-) -> DataFrame:
-    """One row per pair, with ``<period>_cents``, ``<period>_days`` and ``<period>_lines``.
+def pair_totals(sales: DataFrame, products: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each pair's ``<period>_cents``, null without lines, and its purchase ``<period>_days``."""
+    days = flag_daily_totals(purchase_days(sales, products), windows)
+    return days.groupBy(*PAIR).agg(
+        *_per_period("sum", "spend_cents", "cents"), *_per_period("count", "day", "days")
+    )
+
 
-    Cents and lines are null for a period without lines. Null is a category, and with
-    ``how="left"`` it also takes the lines of unknown products.
+def _flagged_spend(lines: DataFrame, windows: DataFrame) -> DataFrame:
+    spend_cents = cents("sales_value") * F.col("copies")
+    return flag_exposure(lines.withColumn("spend_cents", spend_cents), windows)
+
+
+def pair_spend(lines: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each pair's ``<period>_cents`` and ``<period>_lines``, from lines labelled by category.
+
+    With no days to count, this takes one shuffle fewer than ``pair_totals``.
     """
-    figures = []
-    for period in PERIODS:
-        figures += [
-            F.sum(during(period, "spend_cents")).alias(f"{period}_cents"),
-            F.count(during(period, "day")).alias(f"{period}_days"),
-            F.sum(during(period, "line_count")).alias(f"{period}_lines"),
-        ]
-    return flag_exposure(purchase_days(sales, products, how), windows).groupBy(*PAIR).agg(*figures)
+    figures = [*_per_period("sum", "spend_cents", "cents"), *_per_period("sum", "copies", "lines")]
+    return _flagged_spend(lines, windows).groupBy(*PAIR).agg(*figures)
 
 
-def with_active_days(totals: DataFrame, sales: DataFrame, windows: DataFrame) -> DataFrame:
-    """Add ``<period>_active_days`` to pair totals: the household's shopping days in that period.
+def with_active_days(pairs: DataFrame, sales: DataFrame, windows: DataFrame) -> DataFrame:
+    """Add ``<period>_active_days`` to pair spend or totals: the household's shopping days.
 
     It is 0 for a period in which the pair itself has no line.
     """
     households = (
-        flag_exposure(shopping_days(sales), windows)
+        flag_daily_totals(shopping_days(sales), windows)
         .groupBy("household_key")
-        .agg(*(F.count(during(period, "day")).alias(f"{period}_active_days") for period in PERIODS))
+        .agg(*_per_period("count", "day", "active_days"))
     )
-    return totals.join(households, "household_key").withColumns(
+    return pairs.join(households, "household_key", "left").withColumns(
         {
             f"{period}_active_days": F.expr(f"nvl2({period}_cents, {period}_active_days, 0)")
             for period in PERIODS
@@ -230,22 +232,16 @@ def lift_definitions_compared(totals: DataFrame, min_days: int = MIN_DAYS) -> Da
     )
 
 
-def running_totals(sales: DataFrame, versions: DataFrame, masks: DataFrame) -> DataFrame:
-    """Pair totals that more sales can be added to, from ``product_versions`` and exposure masks.
+def running_totals(sales: DataFrame, products: DataFrame, windows: DataFrame) -> DataFrame:
+    """Pair totals that more sales can be added to. ``sales`` may be a stream.
 
     Counts of days cannot be added, as two sets of lines may share a day, so each period keeps
     its days in ``<period>_day_set``. A set holds a day once however many lines the pair has.
-    ``sales`` may be a stream.
     """
-    lines = flag_by_masks(sales.join(versions, "product_id"), masks)
-    figures = []
-    for period in PERIODS:
-        figures += [
-            F.sum(during(period, "spend_cents")).alias(f"{period}_cents"),
-            F.collect_set(during(period, "day")).alias(f"{period}_day_set"),
-        ]
-    spend_cents = cents("sales_value") * F.col("copies")
-    return lines.withColumn("spend_cents", spend_cents).groupBy(*PAIR).agg(*figures)
+    lines = _flagged_spend(catalogued_lines(sales, products, "category"), windows)
+    return lines.groupBy(*PAIR).agg(
+        *_per_period("sum", "spend_cents", "cents"), *_per_period("collect_set", "day", "day_set")
+    )
 
 
 def add_running_totals(parts: DataFrame) -> DataFrame:

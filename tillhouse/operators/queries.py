@@ -148,21 +148,26 @@ def period_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return lift.period_spend(silver.sales, silver.products, silver.windows)
 
 
-def raw_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Campaign spend minus baseline spend per household and category."""
-    silver = derive_silver(spark, data_dir)
-    return lift.raw_lift(lift.pair_totals(silver.sales, silver.products, silver.windows))
+def _pair_spend(silver: Silver) -> DataFrame:
+    lines = catalogue.catalogued_lines(silver.sales, silver.products, "category")
+    return lift.pair_spend(lines, silver.windows)
 
 
-def _totals_with_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver = derive_silver(spark, data_dir)
+def _totals_with_active_days(silver: Silver) -> DataFrame:
     totals = lift.pair_totals(silver.sales, silver.products, silver.windows)
     return lift.with_active_days(totals, silver.sales, silver.windows)
 
 
+def raw_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign spend minus baseline spend per household and category."""
+    return lift.raw_lift(_pair_spend(derive_silver(spark, data_dir)))
+
+
 def household_day_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lift per day on which the household shopped at all, with a reliability flag."""
-    return lift.household_day_lift(_totals_with_active_days(spark, data_dir))
+    silver = derive_silver(spark, data_dir)
+    pairs = lift.with_active_days(_pair_spend(silver), silver.sales, silver.windows)
+    return lift.household_day_lift(pairs)
 
 
 def reliable_lift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,13 +187,13 @@ def denominator_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest and ten lowest pairs under each definition of lift."""
-    totals = _totals_with_active_days(spark, data_dir).drop("baseline_lines", "campaign_lines")
+    totals = _totals_with_active_days(derive_silver(spark, data_dir))
     return lift.rank_lift(materialize(totals, "pair-totals"))
 
 
 def lift_definitions_compared(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three definitions of lift side by side, and whether they agree on its direction."""
-    return lift.lift_definitions_compared(_totals_with_active_days(spark, data_dir))
+    return lift.lift_definitions_compared(_totals_with_active_days(derive_silver(spark, data_dir)))
 
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,23 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A lookup of a few numeric columns takes about 100 MB of executor memory at this size.
-BROADCAST_ROWS = 1_500_000
 _BAND_BITS = 16
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Count a narrow lookup now, and mark it for broadcast if it has at most ``max_rows`` rows.
-
-    Spark overestimates derived tables, and starts to shuffle the fact on the other side of the
-    join before it learns better. A larger lookup is returned as it is, for a shuffled join, and
-    so is any lookup in a session that has turned broadcasts off.
-    """
-    if lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return lookup
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
@@ -44,13 +30,6 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(counts, "table_name")
 
 
-def without_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``other``, where null equals null."""
-    taken = other.select(*(F.col(column).alias(f"taken_{column}") for column in key))
-    same_key = [F.col(column).eqNullSafe(F.col(f"taken_{column}")) for column in key]
-    return rows.join(taken, same_key, "left_anti")
-
-
 def top_rows(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows with their ``position`` from 1. No task passes on more than ``k``."""
     position = F.row_number().over(Window.orderBy(*order))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.days import CALENDAR_DAYS, FIRST_DATE, date_of, week_of
 from tillhouse.functions.labels import UNKNOWN, flag, is_any_case
-from tillhouse.operators.relational import broadcast_if_small
+from tillhouse.operators.joins import broadcast_if_small, tiled_left_join
 
 HOUSEHOLD_ATTRIBUTES = (
     "age_group",
@@ -161,19 +161,17 @@ def fact_coupon_redemption(redemptions: DataFrame, coupon_dimension: DataFrame)
     """
     code = F.coalesce("coupon_upc", F.lit(""))
     event_key = F.concat_ws("-", "household_key", "day", code, "campaign")
-    return (
-        redemptions.withColumn("redemption_event_key", event_key)
-        .withColumnsRenamed({"day": "day_number", "campaign": "campaign_id"})
-        .join(coupon_dimension, ["coupon_upc", "campaign_id"], "left")
-        .select(
-            "household_key",
-            "day_number",
-            "coupon_upc",
-            "campaign_id",
-            "product_id",
-            "campaign_type",
-            "redemption_event_key",
-        )
+    events = redemptions.withColumn("redemption_event_key", event_key).withColumnsRenamed(
+        {"day": "day_number", "campaign": "campaign_id"}
+    )
+    return tiled_left_join(events, coupon_dimension, ["coupon_upc", "campaign_id"]).select(
+        "household_key",
+        "day_number",
+        "coupon_upc",
+        "campaign_id",
+        "product_id",
+        "campaign_type",
+        "redemption_event_key",
     )
 
 

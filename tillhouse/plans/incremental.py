@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import cleanse, lift
-from tillhouse.operators.catalogue import product_versions
-from tillhouse.operators.exposure import exposure_masks
 from tillhouse.schemas import PRODUCT, TRANSACTION_DATA
 from tillhouse.sources.deliveries import LINE_KEY, parse_delivery
 from tillhouse.sources.versioned import VersionedTable
@@ -57,8 +55,8 @@ class StoredLift:
 
     def __init__(self, location: str, products: DataFrame, windows: DataFrame):
         spark = products.sparkSession
-        self._versions = product_versions(products, "category")
-        self._masks = exposure_masks(windows)
+        self._products = products
+        self._windows = windows
         self._late_sales = VersionedTable(spark, f"{location}/late_sales")
         self._totals = VersionedTable(spark, f"{location}/running_totals")
         self._lift = VersionedTable(spark, f"{location}/lift")
@@ -98,7 +96,7 @@ class StoredLift:
         return _label_changes(before, self.read())
 
     def _add_totals(self, sales: DataFrame, version: int) -> None:
-        totals = lift.running_totals(sales, self._versions, self._masks)
+        totals = lift.running_totals(sales, self._products, self._windows)
         self._totals.append(totals.withColumn("version", F.lit(version)), version)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import lift
+from tillhouse.operators.catalogue import with_labels
 from tillhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -30,8 +31,8 @@ def lift_study(
 
     The findings and both rankings all come from one stored table of pair totals.
     """
-    totals = lift.pair_totals(sales, products, windows, how="left")
-    totals = materialize(lift.with_active_days(totals, sales, windows), "pair-totals")
+    pairs = lift.pair_spend(with_labels(sales, products, "category"), windows)
+    totals = materialize(lift.with_active_days(pairs, sales, windows), "pair-totals")
     candidates = lift.household_day_lift(totals, min_days)
 
     outside, inside = F.zeroifnull("baseline_lines"), F.zeroifnull("campaign_lines")
@@ -41,8 +42,8 @@ def lift_study(
         "lines_outside_campaigns": outside,
     }
     lines = totals.agg(*(F.zeroifnull(F.sum(n)).alias(name) for name, n in line_counts.items()))
-    pairs = lift.reliability_summary(candidates, min_days)
-    findings = lines.first().asDict() | pairs.first().asDict()
+    reliability = lift.reliability_summary(candidates, min_days)
+    findings = lines.first().asDict() | reliability.first().asDict()
     for name, count in findings.items():
         log.info("lift study: %d %s", count, name.replace("_", " "))
     reliable = lift.reliable_lift(candidates, min_days)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.labels import NO_PLACEMENT
-from tillhouse.operators.catalogue import with_labels
+from tillhouse.operators.catalogue import catalogued_lines
 from tillhouse.operators.cleanse import PLACEMENT_KEY
 from tillhouse.operators.lift import MIN_DAYS, PAIR
 from tillhouse.plans.layers import Layer, Silver
@@ -231,9 +231,12 @@ def audit_silver(silver: Silver, checks: Sequence[Check]) -> DataFrame:
 
 def audit_gold(gold: Layer, silver: Silver, checks: Sequence[Check]) -> DataFrame:
     """Run checks that may name gold relations, silver tables and ``categorised_sales``."""
-    categorised = with_labels(silver.sales, silver.products, "category", how="inner")
-    tables = ChainMap({"categorised_sales": categorised}, gold, silver)
-    return run_checks(gold.spark, tables, checks, "gold audit")
+    helpers = Layer(
+        gold.spark,
+        ["categorised_sales"],
+        lambda _: catalogued_lines(silver.sales, silver.products, "category"),
+    )
+    return run_checks(gold.spark, ChainMap(gold, silver, helpers), checks, "gold audit")
 
 
 def silver_quality_report(silver: Silver, expected_unknown_mailers: int | None = None) -> DataFrame:

@@ -107,10 +107,11 @@ def promotion_channel_overlap(
         _promotions(placements)
         .groupBy(*PLACEMENT_KEY)
         .agg(*(F.max(channel).alias(channel) for channel in CHANNELS))
+        .hint("merge")
     )
     exposed = flag_exposure(lines, windows).join(channels, list(PLACEMENT_KEY), "left")
     return (
-        with_labels(exposed.fillna(0, list(CHANNELS)), products, "category", how="left")
+        with_labels(exposed.fillna(0, list(CHANNELS)), products, "category")
         .groupBy("category", "in_campaign", *CHANNELS)
         .agg(
             F.sum("copies").alias("line_count"),

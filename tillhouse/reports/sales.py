@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.days import CALENDAR_DAYS, FIRST_DATE, date_of, on_calendar
 from tillhouse.functions.money import cents, from_cents, total
 from tillhouse.operators.catalogue import with_labels
-from tillhouse.operators.exposure import flag_exposure
+from tillhouse.operators.exposure import flag_daily_totals
 from tillhouse.operators.relational import deciles
 from tillhouse.sources.scratch import materialize
 
@@ -60,7 +60,7 @@ def department_sales_rollup(sales: DataFrame, products: DataFrame) -> DataFrame:
     sold_on = date_of(F.col("day"))
     members = ["basket_id", "household_key", "month"]
     bitmaps = (
-        with_labels(sales.where(on_calendar("day")), products, "department", how="left")
+        with_labels(sales.where(on_calendar("day")), products, "department")
         .withColumn("month", _month_index(F.year(sold_on), F.month(sold_on)))
         .withColumn("months", F.expr("shiftleft(1L, month)"))
         .withColumn("cents", cents("sales_value") * F.col("copies"))
@@ -112,7 +112,7 @@ def basket_summary(sales: DataFrame, windows: DataFrame) -> DataFrame:
         .where("repeats > 0")
     )
     return (
-        flag_exposure(trip_days, windows)
+        flag_daily_totals(trip_days, windows)
         .unionByName(repeats, allowMissingColumns=True)
         .groupBy(*trip)
         .agg(

@@ -20,7 +20,7 @@ def approx_category_reach(sales: DataFrame, products: DataFrame, precision: int
     on the set of values, not on their order or repeats.
     """
     return (
-        with_labels(sales, products, "category", how="left")
+        with_labels(sales, products, "category")
         .groupBy("category", "week_no")
         .agg(
             F.sum("copies").alias("line_count"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.relational import without_keys
+from tillhouse.operators.joins import without_keys
 from tillhouse.sources import files
 from tillhouse.sources.scratch import cached
 

@@ -7,9 +7,8 @@ from tillhouse.functions.days import on_calendar
 from tillhouse.functions.money import from_cents
 from tillhouse.functions.parsing import read_as
 from tillhouse.operators import cleanse, lift
-from tillhouse.operators.catalogue import product_versions
-from tillhouse.operators.exposure import attach_campaigns, exposure_masks, shopping_days
-from tillhouse.operators.relational import broadcast_if_small
+from tillhouse.operators.exposure import attach_campaigns, shopping_days
+from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.schemas import TRANSACTION_DATA
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.streaming.sinks import TableStream, merged_into
@@ -61,11 +60,9 @@ def campaign_lift(
     rather than what the history does. Only targeted households can ever qualify, and only they
     get state. Counts of days never fall, so no row has to leave the table.
     """
-    masks = exposure_masks(windows)
     targeted = broadcast_if_small(windows.select("household_key").distinct())
     sales = cleanse.clean_transactions(raw_sales).join(targeted, "household_key", "left_semi")
-    versions = product_versions(products, "category")
-    changed = lift.running_lift(lift.running_totals(sales, versions, broadcast_if_small(masks)))
+    changed = lift.running_lift(lift.running_totals(sales, products, windows))
     table = VersionedTable(raw_sales.sparkSession, f"{location}/table", changed.schema)
 
     def merge(batch: DataFrame, version: int) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import flag
 from tillhouse.operators import cleanse
-from tillhouse.operators.relational import without_keys
+from tillhouse.operators.joins import without_keys
 from tillhouse.schemas import CAUSAL_DATA, COUPON_REDEMPT, TRANSACTION_DATA
 from tillhouse.sources.deliveries import LINE_KEY, parse_delivery
 from tillhouse.sources.versioned import VersionedTable
