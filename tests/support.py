@@ -2,16 +2,19 @@
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.definitions import with_definitions
 from tillhouse.schemas import FEED_LINES, FEEDS, TEXT, Feed
 from tillhouse.sources.tables import report_table
 
@@ -31,7 +34,7 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
         return Decimal(str(value)) if is_decimal else value
 
     records = [
-        {name: typed(value, data_type) for (name, data_type), value in zip(fields, row, strict=True)}
+        {name: typed(value, kind) for (name, kind), value in zip(fields, row, strict=True)}
         for row in rows
     ]
     return report_table(spark, records, schema)
@@ -50,6 +53,10 @@ def raw_table(feed: Feed, rows: Iterable[Sequence]) -> pa.Table:
     return pa.table(columns)
 
 
+def raw(spark: SparkSession, feed: Feed, rows: Iterable[Sequence]) -> DataFrame:
+    return spark.createDataFrame(raw_table(feed, rows))
+
+
 def delivered_lines(files: Mapping[tuple[str, str], Sequence[str]]) -> pa.Table:
     """The ``feed_lines`` rows of files given as ``{(feed, file_name): lines}``."""
     schema = pa.schema(
@@ -72,7 +79,8 @@ def write_tables(folder: Path, feed_lines: Mapping | None = None, **rows: Iterab
     """Write a folder of raw tables. Those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, feed in FEEDS.items():
-        pq.write_table(raw_table(feed, rows.get(name, [])), folder / f"{name}.parquet")
+        table = raw_table(feed, rows.get(name, []))
+        pq.write_table(table, folder / f"{name}.parquet", row_group_size=1000)
     pq.write_table(delivered_lines(feed_lines or {}), folder / f"{FEED_LINES}.parquet")
     return str(folder)
 
@@ -136,6 +144,29 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     for name in is_double:
         if actual[name].equals(expected[name]):
             continue
-        for row, (got, want) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
-            want = pytest.approx(want, rel=1e-9, abs=1e-9) if is_double[name] else want
+        values = zip(actual[name].to_pylist(), expected[name].to_pylist())
+        for row, (got, want) in enumerate(values):
+            if isinstance(want, float):
+                want = pytest.approx(want, rel=1e-9, abs=1e-9)
             assert got == want, f"{name} in {expected.slice(row, 1).to_pylist()}"
+
+
+def defined_rows(data_dir: str, statement: str) -> pd.DataFrame:
+    """The result of SQL that may read the library's SQL definitions by name."""
+    return run_sql(data_dir, with_definitions(statement)).to_pandas()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

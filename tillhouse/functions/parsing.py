@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.schemas import MONEY, TEXT
 
+# The characters that numbers may have.
+_IN_INTEGERS = r"-+0-9\s"
+_IN_AMOUNTS = _IN_INTEGERS + ".eE"
 # The smallest number that takes 1, 2, ... 19 digits to write.
 _SMALLEST_BY_LENGTH = ", ".join(["0L", *(f"{10**power}L" for power in range(1, 19))])
 
@@ -21,8 +24,8 @@ def _cast(column: str, data_type: str) -> str:
     return f"try_cast(`{column}` AS {data_type})"
 
 
-def _is_plain_ascii(text: str) -> str:
-    return rf"{text} NOT RLIKE r'[^\s!-~]'"
+def _has_only(text: str, characters: str) -> str:
+    return f"{text} NOT RLIKE r'[^{characters}]'"
 
 
 def _is_all_digits(column: str, data_type: str) -> str:
@@ -37,12 +40,13 @@ def are_integers(types: Mapping[str, str]) -> Column:
         return F.lit(True)
     all_digits = " AND ".join(_is_all_digits(*column) for column in types.items())
     all_cast = " AND ".join(f"{_cast(*column)} IS NOT NULL" for column in types.items())
-    text = ", ".join(f"`{column}`" for column in types)
-    return F.expr(f"({all_digits}) OR ({all_cast} AND {_is_plain_ascii(f'concat({text})')})")
+    columns = ", ".join(f"`{column}`" for column in types)
+    all_plain = _has_only(f"concat({columns})", _IN_INTEGERS)
+    return F.expr(f"({all_digits}) OR ({all_plain} AND {all_cast})")
 
 
 def read_integer(column: str, data_type: str) -> Column:
-    is_safe = f"{_is_all_digits(column, data_type)} OR {_is_plain_ascii(f'`{column}`')}"
+    is_safe = f"{_is_all_digits(column, data_type)} OR {_has_only(f'`{column}`', _IN_INTEGERS)}"
     return F.expr(f"IF({is_safe}, {_cast(column, data_type)}, NULL)")
 
 
@@ -50,7 +54,8 @@ def read_money(column: str) -> Column:
     """An amount, which may have a point and an exponent, rounded half away from zero to cents."""
     text = f"`{column}`"
     is_unpadded = f"{text} >= '+' AND substring({text}, -1) >= '.'"
-    is_safe = f"({is_unpadded} AND length({text}) = octet_length({text})) OR {_is_plain_ascii(text)}"
+    is_ascii = f"length({text}) = octet_length({text})"
+    is_safe = f"({is_unpadded} AND {is_ascii}) OR {_has_only(text, _IN_AMOUNTS)}"
     # Most discounts are a bare zero, which is much quicker to recognise than to parse.
     zero = f"WHEN {text} = '0' THEN CAST(0 AS {MONEY})"
     return F.expr(f"CASE {zero} WHEN {is_safe} THEN {_cast(column, MONEY)} END")

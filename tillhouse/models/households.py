@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import CENTS_PER_UNIT, from_cents
-from tillhouse.models.learning import TRAIN, holdout_split, household_vectors, with_probability
+from tillhouse.models.learning import TRAIN, fit_regression, holdout_split, household_vectors
 from tillhouse.operators.catalogue import catalogued_lines, weighted_cents, with_labels
 from tillhouse.operators.exposure import flag_daily_totals, shopping_days
 from tillhouse.sources.scratch import cached, materialize
 
-# What each answer to the question about children says. Any other answer says nothing.
-HAS_KIDS = {"0": 0, "1": 1, "2": 1, "3+": 1}
+# The answers to the question about children. Any other answer says nothing.
+NO_KIDS = ("0",)
+SOME_KIDS = ("1", "2", "3+")
 
 # Logarithms are summed as integers of this scale, so that row order cannot move a prediction.
 _LOG_SCALE = 1_000_000
@@ -117,22 +118,24 @@ def infer_household_kids(
     The features are the square roots of the shares of its lines in each department and category.
     Households whose answers are missing or contradictory are ``unlabelled``, and are scored too.
     """
-    lines = with_labels(sales, products, "department", "category")
-    counts = lines.groupBy("household_key", "department", "category").agg(F.sum("copies").alias("n"))
     aisles = F.expr("explode(array('department ' || department, 'category ' || category))")
+    all_lines = F.sum("lines").over(Window.partitionBy("household_key")) / 2
     shares = materialize(
-        counts.withColumn("share", F.expr("n / sum(n) OVER (PARTITION BY household_key)"))
+        with_labels(sales, products, "department", "category")
         .withColumn("aisle", aisles)
         .groupBy("household_key", "aisle")
-        .agg(F.sum("share").alias("share")),
+        .agg(F.sum("copies").alias("lines"))
+        .select("household_key", "aisle", (F.col("lines") / all_lines).alias("share")),
         "aisle-shares",
     )
-    answer = F.coalesce(*(F.when(F.col("kid_category") == text, yes) for text, yes in HAS_KIDS.items()))
+    kids = F.col("kid_category")
+    answer = F.when(kids.isin(*NO_KIDS), 0).when(kids.isin(*SOME_KIDS), 1)
     labels = demographics.groupBy("household_key").agg(
         F.when(F.min(answer) == F.max(answer), F.min(answer)).alias("has_kids")
     )
     split = F.when(F.isnull("has_kids"), "unlabelled").otherwise(holdout_split("household_key"))
     vectors = household_vectors(shares, "aisle", F.sqrt("share"))
     examples = vectors.join(labels, "household_key", "left").withColumn("split", split)
-    scored = with_probability(materialize(examples, "examples"), "has_kids", prior_strength=4)
-    return scored.select("household_key", "has_kids", "split", "score")
+    examples = materialize(examples, "examples")
+    predict = fit_regression(examples, "has_kids", "binomial", prior_strength=8)
+    return predict(examples, "score").select("household_key", "has_kids", "split", "score")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import bootstrap, effects, households, itemsets, targeting
 from tillhouse.operators.queries import fact_campaign_lift
-from tillhouse.plans.layers import derive_silver
+from tillhouse.plans.layers import open_silver
 
 
 def category_lift_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,43 +14,43 @@ def category_lift_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_adjusted_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's lift, net of household habits and weekly seasonality."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return effects.season_adjusted_lift(silver.sales, silver.products, silver.windows)
 
 
 def promotion_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How displays and mailers change the units sold in a store-week, per category."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     placements = silver.usable_rows("causal_data")
     return effects.promotion_response_model(silver.sales, placements, silver.products)
 
 
 def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of categories that are in at least 1% of baskets."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return itemsets.frequent_category_sets(silver.sales, silver.products)
 
 
 def baseline_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each household would have spent on each shopping day without campaigns."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return households.baseline_spend_model(silver.sales, silver.windows)
 
 
 def household_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six audiences of households that buy from a similar mix of departments."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return households.household_segments(silver.sales, silver.products)
 
 
 def infer_household_kids(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each household is to have children, judged by its purchases."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return households.infer_household_kids(silver.sales, silver.products, silver.demographics)
 
 
 def _targeting_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return {
         "sales": silver.sales,
         "targets": silver.usable_rows("campaign_table"),

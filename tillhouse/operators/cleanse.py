@@ -39,31 +39,6 @@ def typed_rows(raw: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFram
     return raw.where(is_usable(feed)).select(*keep, *map(read, feed.columns))
 
 
-def clean_campaign_desc(raw: DataFrame) -> DataFrame:
-    """Campaign definitions. Missing, reversed and off-calendar days stay."""
-    return typed_rows(raw, schemas.CAMPAIGN_DESC).distinct()
-
-
-def clean_campaign_table(raw: DataFrame) -> DataFrame:
-    """The households that each campaign targeted."""
-    return typed_rows(raw, schemas.CAMPAIGN_TABLE).distinct()
-
-
-def clean_coupon(raw: DataFrame) -> DataFrame:
-    """The products that each coupon is good for. Codes stay text, as leading zeros matter."""
-    return typed_rows(raw, schemas.COUPON).distinct()
-
-
-def clean_coupon_redempt(raw: DataFrame) -> DataFrame:
-    """Redemptions. One coupon used twice by a household on a day counts once."""
-    return typed_rows(raw, schemas.COUPON_REDEMPT).distinct()
-
-
-def clean_hh_demographic(raw: DataFrame) -> DataFrame:
-    """Household demographics. No row is rejected, not even one without a key."""
-    return typed_rows(raw, schemas.HH_DEMOGRAPHIC).distinct()
-
-
 def typed_products(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Usable catalogue rows, flagged where the category is missing, blank or unknown."""
     category = F.col("commodity_desc")
@@ -73,11 +48,6 @@ def typed_products(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return products.select(*keep, *labels, is_unknown.alias("is_unknown_product"), size)
 
 
-def clean_product(raw: DataFrame) -> DataFrame:
-    """The product catalogue."""
-    return typed_products(raw).distinct()
-
-
 def clean_transactions(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Till lines. A missing sales value or shelf discount is 0; coupon discounts stay null.
 
@@ -119,9 +89,54 @@ def merge_placements(placements: DataFrame, **extra: Column) -> DataFrame:
     )
 
 
+def silver_rows(raw: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's cleansed rows, each with the number of raw ``source_rows`` that it stands for."""
+    if feed is schemas.TRANSACTION_DATA:
+        return clean_transactions(raw).withColumn("source_rows", F.lit(1))
+    typed = typed_products(raw) if feed is schemas.PRODUCT else typed_rows(raw, feed)
+    if feed is schemas.CAUSAL_DATA:
+        return merge_placements(typed, source_rows=F.count("*"))
+    return typed.groupBy(*typed.columns).agg(F.count("*").alias("source_rows"))
+
+
+def clean(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Any feed's cleansed rows."""
+    return silver_rows(raw, feed).drop("source_rows")
+
+
+def clean_campaign_desc(raw: DataFrame) -> DataFrame:
+    """Campaign definitions. Missing, reversed and off-calendar days stay."""
+    return clean(raw, schemas.CAMPAIGN_DESC)
+
+
+def clean_campaign_table(raw: DataFrame) -> DataFrame:
+    """The households that each campaign targeted."""
+    return clean(raw, schemas.CAMPAIGN_TABLE)
+
+
 def clean_causal_data(raw: DataFrame) -> DataFrame:
     """In-store display and mailer placements, one row per product, store and week."""
-    return merge_placements(typed_rows(raw, schemas.CAUSAL_DATA))
+    return clean(raw, schemas.CAUSAL_DATA)
+
+
+def clean_coupon(raw: DataFrame) -> DataFrame:
+    """The products that each coupon is good for. Codes stay text, as leading zeros matter."""
+    return clean(raw, schemas.COUPON)
+
+
+def clean_coupon_redempt(raw: DataFrame) -> DataFrame:
+    """Redemptions. One coupon used twice by a household on a day counts once."""
+    return clean(raw, schemas.COUPON_REDEMPT)
+
+
+def clean_hh_demographic(raw: DataFrame) -> DataFrame:
+    """Household demographics. No row is rejected, not even one without a key."""
+    return clean(raw, schemas.HH_DEMOGRAPHIC)
+
+
+def clean_product(raw: DataFrame) -> DataFrame:
+    """The product catalogue, flagged as in ``typed_products``."""
+    return clean(raw, schemas.PRODUCT)
 
 
 def placeholder_households(demographics: DataFrame, sales: DataFrame) -> DataFrame:
@@ -135,15 +150,3 @@ def placeholder_households(demographics: DataFrame, sales: DataFrame) -> DataFra
 def add_unknown_households(demographics: DataFrame, sales: DataFrame) -> DataFrame:
     """Demographics completed so that every sales line finds its household."""
     return demographics.unionByName(placeholder_households(demographics, sales))
-
-
-CLEANSERS = {
-    "campaign_desc": clean_campaign_desc,
-    "campaign_table": clean_campaign_table,
-    "causal_data": clean_causal_data,
-    "coupon": clean_coupon,
-    "coupon_redempt": clean_coupon_redempt,
-    "hh_demographic": clean_hh_demographic,
-    "product": clean_product,
-    "transaction_data": clean_transactions,
-}

@@ -4,98 +4,98 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import catalogue, explore, exposure, lift
 from tillhouse.operators.relational import stack
-from tillhouse.plans.layers import Silver, derive_gold, derive_silver
+from tillhouse.plans.layers import Silver, derive_gold, open_silver
 from tillhouse.sources.scratch import materialize
 
 
 def clean_campaign_desc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, trimmed and deduplicated campaign definitions."""
-    return derive_silver(spark, data_dir)["campaign_desc"]
+    return open_silver(spark, data_dir)["campaign_desc"]
 
 
 def clean_campaign_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, trimmed and deduplicated campaign targets."""
-    return derive_silver(spark, data_dir)["campaign_table"]
+    return open_silver(spark, data_dir)["campaign_table"]
 
 
 def clean_causal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display and mailer placements, merged to one flagged row per product, store and week."""
-    return derive_silver(spark, data_dir)["causal_data"]
+    return open_silver(spark, data_dir)["causal_data"]
 
 
 def clean_coupon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, trimmed and deduplicated links between coupons, products and campaigns."""
-    return derive_silver(spark, data_dir)["coupon"]
+    return open_silver(spark, data_dir)["coupon"]
 
 
 def clean_coupon_redempt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, trimmed and deduplicated coupon redemptions."""
-    return derive_silver(spark, data_dir)["coupon_redempt"]
+    return open_silver(spark, data_dir)["coupon_redempt"]
 
 
 def clean_hh_demographic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trimmed and deduplicated household demographics, without placeholders."""
-    return derive_silver(spark, data_dir).demographics
+    return open_silver(spark, data_dir).demographics
 
 
 def clean_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, trimmed and deduplicated catalogue, with unknown categories flagged."""
-    return derive_silver(spark, data_dir).products
+    return open_silver(spark, data_dir).products
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed till lines that have usable keys."""
-    return derive_silver(spark, data_dir).sales
+    return open_silver(spark, data_dir).sales
 
 
 def add_unknown_households(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demographics, plus a placeholder for each shopping household that has none."""
-    return derive_silver(spark, data_dir)["hh_demographic"]
+    return open_silver(spark, data_dir)["hh_demographic"]
 
 
 def dim_household(spark: SparkSession, data_dir: str) -> DataFrame:
     """The household dimension."""
-    return derive_gold(derive_silver(spark, data_dir))["dim_household"]
+    return derive_gold(open_silver(spark, data_dir))["dim_household"]
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension."""
-    return derive_gold(derive_silver(spark, data_dir))["dim_product"]
+    return derive_gold(open_silver(spark, data_dir))["dim_product"]
 
 
 def dim_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaign dimension, with calendar dates."""
-    return derive_gold(derive_silver(spark, data_dir))["dim_campaign"]
+    return derive_gold(open_silver(spark, data_dir))["dim_campaign"]
 
 
 def dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every store seen in sales or in placements."""
-    return derive_gold(derive_silver(spark, data_dir))["dim_store"]
+    return derive_gold(open_silver(spark, data_dir))["dim_store"]
 
 
 def dim_coupon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coupon's eligible products, with the type of its campaign."""
-    return derive_gold(derive_silver(spark, data_dir))["dim_coupon"]
+    return derive_gold(open_silver(spark, data_dir))["dim_coupon"]
 
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact, at the grain of a till line."""
-    return derive_gold(derive_silver(spark, data_dir))["fact_transactions"]
+    return derive_gold(open_silver(spark, data_dir))["fact_transactions"]
 
 
 def fact_coupon_redemption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each redemption, spread over the products that its coupon was good for."""
-    return derive_gold(derive_silver(spark, data_dir))["fact_coupon_redemption"]
+    return derive_gold(open_silver(spark, data_dir))["fact_coupon_redemption"]
 
 
 def fact_store_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The placement fact, with each week's dates."""
-    return derive_gold(derive_silver(spark, data_dir))["fact_store_promotion"]
+    return derive_gold(open_silver(spark, data_dir))["fact_store_promotion"]
 
 
 def fact_campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each household spent per purchase day in a category during campaigns."""
-    return derive_gold(derive_silver(spark, data_dir))["fact_campaign_lift"]
+    return derive_gold(open_silver(spark, data_dir))["fact_campaign_lift"]
 
 
 def _listed_windows(silver: Silver, how: str = "inner") -> DataFrame:
@@ -104,47 +104,47 @@ def _listed_windows(silver: Silver, how: str = "inner") -> DataFrame:
 
 def exposure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which each campaign targeted each household."""
-    return exposure.window_lengths(_listed_windows(derive_silver(spark, data_dir)))
+    return exposure.window_lengths(_listed_windows(open_silver(spark, data_dir)))
 
 
 def window_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The span of every target's window, null where its campaign has no usable definition."""
-    return exposure.window_lengths(_listed_windows(derive_silver(spark, data_dir), "left"))
+    return exposure.window_lengths(_listed_windows(open_silver(spark, data_dir), "left"))
 
 
 def merged_exposure_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's overlapping windows, merged into unbroken periods."""
-    return exposure.merged_exposure_periods(derive_silver(spark, data_dir).windows)
+    return exposure.merged_exposure_periods(open_silver(spark, data_dir).windows)
 
 
 def flag_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sales line, marked as bought inside or outside a campaign."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     lines = silver.sales.select("household_key", "basket_id", "day", "product_id", "sales_value")
     return exposure.flag_exposure(lines, silver.windows)
 
 
 def exposure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of sales lines inside and outside campaigns."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return exposure.exposure_counts(silver.sales, silver.windows)
 
 
 def household_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's shopping days inside and outside campaigns."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return exposure.household_active_days(silver.sales, silver.windows)
 
 
 def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sales line with its department, category and sub-category."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return catalogue.enrich_transactions(silver.sales, silver.products)
 
 
 def period_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend and purchase days per household and category, inside and outside campaigns."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return lift.period_spend(silver.sales, silver.products, silver.windows)
 
 
@@ -160,12 +160,12 @@ def _totals_with_active_days(silver: Silver) -> DataFrame:
 
 def raw_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign spend minus baseline spend per household and category."""
-    return lift.raw_lift(_pair_spend(derive_silver(spark, data_dir)))
+    return lift.raw_lift(_pair_spend(open_silver(spark, data_dir)))
 
 
 def household_day_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lift per day on which the household shopped at all, with a reliability flag."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     pairs = lift.with_active_days(_pair_spend(silver), silver.sales, silver.windows)
     return lift.household_day_lift(pairs)
 
@@ -187,40 +187,40 @@ def denominator_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest and ten lowest pairs under each definition of lift."""
-    totals = _totals_with_active_days(derive_silver(spark, data_dir))
+    totals = _totals_with_active_days(open_silver(spark, data_dir))
     return lift.rank_lift(materialize(totals, "pair-totals"))
 
 
 def lift_definitions_compared(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three definitions of lift side by side, and whether they agree on its direction."""
-    return lift.lift_definitions_compared(_totals_with_active_days(derive_silver(spark, data_dir)))
+    return lift.lift_definitions_compared(_totals_with_active_days(open_silver(spark, data_dir)))
 
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 1,000 sales lines in day order."""
-    return explore.sample_rows(derive_silver(spark, data_dir).sales, ["day"])
+    return explore.sample_rows(open_silver(spark, data_dir).sales, ["day"])
 
 
 def sample_targeted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 2,000 sales lines of targeted households."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return explore.sample_targeted(silver.sales, silver["campaign_table"])
 
 
 def sample_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases of a cohort of 20 targeted households, up to 20,000 lines."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return explore.sample_cohort(silver.sales, silver["campaign_table"])
 
 
 def profile_table(spark: SparkSession, data_dir: str, table: str = "transaction_data") -> DataFrame:
     """The type and non-null count of each column of one silver table."""
-    return explore.profile_table(derive_silver(spark, data_dir)[table])
+    return explore.profile_table(open_silver(spark, data_dir)[table])
 
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and non-null count of every silver column."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return stack({name: explore.profile_table(rows) for name, rows in silver.items()}, "table_name")
 
 
@@ -228,7 +228,7 @@ def household_timeline(
     spark: SparkSession, data_dir: str, household_key: int | None = None
 ) -> DataFrame:
     """A household's purchases beside its windows; by default, the first that has both."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     if household_key is None:
         household_key = explore.first_exposed_shopper(silver.sales, silver.windows)
     windows = _listed_windows(silver)
@@ -237,5 +237,5 @@ def household_timeline(
 
 def coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The households and days that the sales cover, and the lines that get no category."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return explore.coverage_summary(silver.sales, silver.products)

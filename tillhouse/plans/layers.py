@@ -70,19 +70,19 @@ class DerivedSilver(Silver):
 
     def __init__(self, bronze: Layer):
         super().__init__(bronze.spark, FEEDS, self._cleanse)
-        self.bronze = bronze
+        self._bronze = bronze
 
     def _cleanse(self, name: str) -> DataFrame:
         if name == "hh_demographic":
             return cleanse.add_unknown_households(self.demographics, self.sales)
-        return cleanse.CLEANSERS[name](self.bronze[name])
+        return cleanse.clean(self._bronze[name], FEEDS[name])
 
     @property
     def demographics(self) -> DataFrame:
-        return cleanse.clean_hh_demographic(self.bronze["hh_demographic"])
+        return cleanse.clean_hh_demographic(self._bronze["hh_demographic"])
 
     def usable_rows(self, name: str) -> DataFrame:
-        return cleanse.typed_rows(self.bronze[name], FEEDS[name])
+        return cleanse.typed_rows(self._bronze[name], FEEDS[name])
 
 
 # How each gold relation follows from silver and from other gold relations.
@@ -113,15 +113,6 @@ GOLD_RELATIONS: dict[str, Callable[[Silver, Layer], DataFrame]] = {
 }
 
 
-def raw_tables(spark: SparkSession, data_dir: str) -> Layer:
-    """A folder of ``<feed>.parquet`` tables, taken as the bronze layer."""
-    return Layer(spark, FEEDS, partial(read_raw, spark, data_dir))
-
-
-def derive_silver(spark: SparkSession, data_dir: str) -> DerivedSilver:
-    return DerivedSilver(raw_tables(spark, data_dir))
-
-
 def derive_gold(silver: Silver) -> Layer:
     gold = Layer(silver.spark, GOLD_RELATIONS, lambda name: GOLD_RELATIONS[name](silver, gold))
     return gold
@@ -140,3 +131,19 @@ def stored_silver(warehouse: Warehouse) -> Silver:
 
 def stored_gold(warehouse: Warehouse) -> Layer:
     return Layer(warehouse.spark, GOLD_RELATIONS, partial(warehouse.table, GOLD))
+
+
+def open_bronze(spark: SparkSession, data_dir: str) -> Layer:
+    """The raw tables of a warehouse's location, or of a folder of ``<feed>.parquet`` tables."""
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.has_layer(BRONZE):
+        return stored_bronze(warehouse)
+    return Layer(spark, FEEDS, partial(read_raw, spark, data_dir))
+
+
+def open_silver(spark: SparkSession, data_dir: str) -> Silver:
+    """The silver stored at a warehouse's location, or else derived from the raw tables there."""
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.has_layer(SILVER):
+        return stored_silver(warehouse)
+    return DerivedSilver(open_bronze(spark, data_dir))

@@ -3,20 +3,18 @@
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators import cleanse
-from tillhouse.operators.relational import union_all
 from tillhouse.plans.layers import Layer, Silver, derive_gold, stored_bronze, stored_gold
 from tillhouse.plans.steps import Steps
 from tillhouse.runtime import concurrently, timed
 from tillhouse.schemas import FEEDS, TEXT, Feed
+from tillhouse.sources.scratch import cached
 from tillhouse.sources.tables import read_csv_feed, report_table
 from tillhouse.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse, stamp_load_time
 
-_PLACEHOLDER_STEP = len(FEEDS) + 1
-
 
 def _content_figures(feed: Feed) -> list[Column]:
     """Totals of null cells and of characters, which show whether a load altered any value."""
@@ -54,24 +52,6 @@ def load_bronze(
     )
 
 
-def _intake(bronze: Layer, sales: DataFrame) -> DataFrame:
-    """The rows that each silver step reads and rejects.
-
-    They are counted apart from the load, because a count taken ahead of a shuffle would take in
-    the same rows again when the output of a lost executor is recomputed.
-    """
-    feeds = [
-        bronze[name].select(F.lit(step).alias("step"), cleanse.is_usable(feed).alias("usable"))
-        for step, (name, feed) in enumerate(FEEDS.items(), start=1)
-    ]
-    shoppers = sales.select("household_key").distinct()
-    return (
-        union_all([*feeds, shoppers.selectExpr(f"{_PLACEHOLDER_STEP} AS step", "true AS usable")])
-        .groupBy("step")
-        .agg(F.count("*").alias("rows_read"), F.count_if("usable").alias("rows_usable"))
-    )
-
-
 def load_silver(
     warehouse: Warehouse, bronze: Layer | None = None, run_id: str | None = None
 ) -> DataFrame:
@@ -83,29 +63,31 @@ def load_silver(
     raw = stored_bronze(warehouse) if bronze is None else bronze
 
     def store(table: str) -> dict[str, int]:
-        rows = cleanse.CLEANSERS[table](raw[table])
-        return warehouse.refresh_table(SILVER, table, stamp_load_time(rows))
+        # Observed in the tasks that write, where a recomputed shuffle cannot count a row twice.
+        usable = Observation()
+        rows = cleanse.silver_rows(raw[table], FEEDS[table])
+        rows = rows.observe(usable, F.sum("source_rows").alias("rows")).drop("source_rows")
+        written = warehouse.refresh_table(SILVER, table, stamp_load_time(rows))["row_count"]
+        read = raw[table].count()
+        rejected = read - (usable.get["rows"] or 0)
+        return {"rows_read": read, "rows_rejected": rejected, "rows_written": written}
 
     def add_placeholders(table: str) -> dict[str, int]:
-        sales = warehouse.table(SILVER, "transaction_data")
-        rows = cleanse.placeholder_households(warehouse.table(SILVER, table), sales)
-        return warehouse.append(SILVER, table, stamp_load_time(rows))
+        shoppers = warehouse.table(SILVER, "transaction_data").select("household_key").distinct()
+        with cached(shoppers):
+            rows = cleanse.placeholder_households(warehouse.table(SILVER, table), shoppers)
+            written = warehouse.append(SILVER, table, stamp_load_time(rows))
+            return {"rows_read": shoppers.count(), "rows_rejected": 0, "rows_written": written}
 
     steps = Steps(warehouse, SILVER, run_id)
     with timed("silver load"):
         entries = [steps.run(step, table, store) for step, table in enumerate(FEEDS, start=1)]
-        entries.append(steps.run(_PLACEHOLDER_STEP, "hh_demographic", add_placeholders))
-
-    schema = "step int, table_name string, row_count bigint, status string"
-    written = report_table(warehouse.spark, entries, schema)
-    intake = _intake(raw, warehouse.table(SILVER, "transaction_data"))
-    return written.join(intake, "step", "left").select(
-        "step",
-        "table_name",
-        F.zeroifnull("rows_read").alias("rows_read"),
-        F.zeroifnull(F.col("rows_read") - F.col("rows_usable")).alias("rows_rejected"),
-        F.col("row_count").alias("rows_written"),
-        "status",
+        entries.append(steps.run(len(FEEDS) + 1, "hh_demographic", add_placeholders))
+    return report_table(
+        warehouse.spark,
+        entries,
+        "step int, table_name string, rows_read bigint, rows_rejected bigint, "
+        "rows_written bigint, status string",
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.relational import row_counts
 from tillhouse.plans import loads, study
 from tillhouse.plans.incremental import StoredCatalogue, StoredLift
-from tillhouse.plans.layers import derive_silver, raw_tables
+from tillhouse.plans.layers import open_bronze, open_silver
 from tillhouse.schemas import FEED_LINES
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import read_raw
@@ -22,7 +22,7 @@ def load_silver(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the eight cleansed tables, and return the rows read, rejected and written."""
-    return loads.load_silver(warehouse or Warehouse.scratch(spark), raw_tables(spark, data_dir))
+    return loads.load_silver(warehouse or Warehouse.scratch(spark), open_bronze(spark, data_dir))
 
 
 def refresh_table(
@@ -30,7 +30,7 @@ def refresh_table(
 ) -> DataFrame:
     """Replace a single silver table, and return its rows as read back, without load times."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    rows = derive_silver(spark, data_dir)[table]
+    rows = open_silver(spark, data_dir)[table]
     warehouse.refresh_table(SILVER, table, stamp_load_time(rows))
     return warehouse.table(SILVER, table).select(*rows.columns)
 
@@ -39,20 +39,20 @@ def stamped_table(
     spark: SparkSession, data_dir: str, table: str = "product", at: datetime | None = None
 ) -> DataFrame:
     """A silver table exactly as a load at the time ``at``, or now, would store it."""
-    return stamp_load_time(derive_silver(spark, data_dir)[table], at)
+    return stamp_load_time(open_silver(spark, data_dir)[table], at)
 
 
 def publish_gold(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Publish the star schema as ``gold_<relation>`` views, and return each one's size."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return row_counts(loads.publish_gold_views(warehouse or Warehouse.scratch(spark), silver))
 
 
 def lift_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten strongest and ten weakest reliable responses to campaigns."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return study.lift_study(silver.sales, silver.products, silver.windows).extremes
 
 
@@ -61,7 +61,7 @@ def upsert_product_delivery(
 ) -> DataFrame:
     """Store the catalogue and merge the delivered product changes into it."""
     catalogue = StoredCatalogue(spark, location or scratch_folder(spark, "catalogue"))
-    catalogue.initialise(derive_silver(spark, data_dir).products)
+    catalogue.initialise(open_silver(spark, data_dir).products)
     return catalogue.merge(read_raw(spark, data_dir, FEED_LINES))
 
 
@@ -69,7 +69,7 @@ def incremental_lift_refresh(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Store the lift table and bring it up to date with the delivered sales."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     stored = StoredLift(location or scratch_folder(spark, "lift"), silver.products, silver.windows)
     stored.initialise(silver.sales)
     return stored.merge(read_raw(spark, data_dir, FEED_LINES))

@@ -9,9 +9,7 @@ from tillhouse.plans.loads import load_bronze, load_silver, publish_gold
 from tillhouse.quality.audits import gold_quality_report, silver_quality_report
 from tillhouse.quality.checks import FAIL
 from tillhouse.runtime import timed
-from tillhouse.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
-
-AUDIT = "audit"
+from tillhouse.sources.warehouse import AUDIT, BRONZE, GOLD, SILVER, Warehouse
 
 
 def load_feeds(warehouse: Warehouse, feed_dir: str, run_id: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.relational import stack
-from tillhouse.plans.layers import Layer, derive_gold, derive_silver
+from tillhouse.plans.layers import Layer, derive_gold, open_bronze, open_silver
 from tillhouse.quality import audits, checks, diagnostics
 from tillhouse.quality.checks import Check
 from tillhouse.sources.scratch import cached
@@ -20,7 +20,7 @@ _REPEATABLE = ("campaign_desc", "campaign_table", "hh_demographic", "product", "
 
 
 def _audit_silver(spark: SparkSession, data_dir: str, cases: Sequence[Check]) -> DataFrame:
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     with cached(silver["hh_demographic"]):
         return audits.audit_silver(silver, cases)
 
@@ -31,7 +31,7 @@ def _costly_parents(silver: Layer, gold: Layer) -> list[DataFrame]:
 
 
 def _audit_gold(spark: SparkSession, data_dir: str, cases: Sequence[Check]) -> DataFrame:
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     gold = derive_gold(silver)
     with cached(*_costly_parents(silver, gold)):
         return audits.audit_gold(gold, silver, cases)
@@ -86,7 +86,7 @@ def gold_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts of the silver and gold audits. Gold is audited even if silver fails."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     gold = derive_gold(silver)
     with cached(*_costly_parents(silver, gold)):
         report = audits.audit_gold(gold, silver, audits.gold_checks() + audits.silver_checks())
@@ -98,19 +98,19 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys behind silver's failed uniqueness checks."""
     contracts = [each for each in audits.SILVER_CONTRACTS if each.table in _REPEATABLE]
-    return diagnostics.duplicate_keys(derive_silver(spark, data_dir), contracts)
+    return diagnostics.duplicate_keys(open_silver(spark, data_dir), contracts)
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values behind silver's failed foreign key checks."""
-    return diagnostics.orphan_keys(derive_silver(spark, data_dir), audits.SILVER_CONTRACTS)
+    return diagnostics.orphan_keys(open_silver(spark, data_dir), audits.SILVER_CONTRACTS)
 
 
 def reconcile_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales rows and money from bronze through silver to gold, week by week."""
-    silver = derive_silver(spark, data_dir)
+    raw, silver = open_bronze(spark, data_dir)["transaction_data"], open_silver(spark, data_dir)
     fact = derive_gold(silver)["fact_transactions"]
-    return diagnostics.reconcile_weekly_sales(silver.bronze["transaction_data"], silver.sales, fact)
+    return diagnostics.reconcile_weekly_sales(raw, silver.sales, fact)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,6 +194,6 @@ def check_cardinality_bound(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every day between the first sale and the last has sales. A gap is a lost load."""
-    days = derive_silver(spark, data_dir).sales.select("day").dropna().distinct()
+    days = open_silver(spark, data_dir).sales.select("day").dropna().distinct()
     gaps = checks.check_sequence("sales_days", "day")
     return checks.run_checks(spark, {"sales_days": days}, [gaps])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.queries import dim_household, fact_campaign_lift, reliable_lift
-from tillhouse.plans.layers import derive_gold, derive_silver
+from tillhouse.plans.layers import derive_gold, open_silver
 from tillhouse.reports import campaigns, coupons, lift, placements, sales, sketches
 
 
@@ -20,13 +20,13 @@ def lift_by_demographic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lift_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lift during each single campaign, against the campaign-free baseline."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return lift.lift_by_campaign(silver.sales, silver.products, silver.windows)
 
 
 def campaign_control_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's targets against all other shoppers, before and during it."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return campaigns.campaign_control_comparison(
         silver.sales, silver.usable_rows("campaign_table"), silver.usable_rows("campaign_desc")
     )
@@ -34,7 +34,7 @@ def campaign_control_comparison(spark: SparkSession, data_dir: str) -> DataFrame
 
 def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many households each campaign targeted, saw shopping and got to redeem."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return campaigns.campaign_funnel(
         silver.sales,
         silver.usable_rows("campaign_table"),
@@ -45,38 +45,38 @@ def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_coupon_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the targets' spend in each campaign went to its coupons' products."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     offers = silver.usable_rows("coupon")
     return campaigns.campaign_coupon_product_sales(silver.sales, silver.windows, offers)
 
 
 def redemption_purchase_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each redemption with the eligible products that the household bought that day."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     redemptions = silver["coupon_redempt"]
     return coupons.redemption_purchase_match(redemptions, silver["coupon"], silver.sales)
 
 
 def coupon_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of coupons that share products, and whose effects therefore mix."""
-    return coupons.coupon_families(derive_silver(spark, data_dir).usable_rows("coupon"))
+    return coupons.coupon_families(open_silver(spark, data_dir).usable_rows("coupon"))
 
 
 def sales_by_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placements and their sales for each pair of display and mailer codes."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return placements.sales_by_placement(silver.sales, silver["causal_data"])
 
 
 def product_promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's sales per store-week with a display or mailer, against those without."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return placements.product_promotion_lift(silver.sales, silver.usable_rows("causal_data"))
 
 
 def promotion_channel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's sales and discounts by campaign, display and mailer exposure."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return placements.promotion_channel_overlap(
         silver.sales, silver.products, silver.windows, silver.usable_rows("causal_data")
     )
@@ -84,32 +84,32 @@ def promotion_channel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_calendar_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension with each day's trade."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return sales.sales_by_calendar_day(silver.sales, derive_gold(silver)["dim_date"])
 
 
 def department_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's sales, baskets and households by month, quarter, year and in all."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return sales.department_sales_rollup(silver.sales, silver.products)
 
 
 def basket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per shopping trip."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return sales.basket_summary(silver.sales, silver.windows)
 
 
 def household_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency, spend decile and campaign history of every shopping household."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     targets = silver.usable_rows("campaign_table")
     return sales.household_value(silver.sales, targets, silver["coupon_redempt"])
 
 
 def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many households and baskets each category reaches per week."""
-    silver = derive_silver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return sketches.approx_category_reach(silver.sales, silver.products)
 
 
@@ -120,4 +120,4 @@ def approx_lift_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards, products and stores that are on at least 1% of the sales lines."""
-    return sketches.heavy_keys(derive_silver(spark, data_dir).sales)
+    return sketches.heavy_keys(open_silver(spark, data_dir).sales)

@@ -1,17 +1,18 @@
-"""The stored warehouse: three layers of Parquet tables, registered in the session's catalog."""
+"""The stored warehouse: layers of Parquet tables, registered in the session's catalog."""
 
 import re
-from dataclasses import dataclass
 from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.schemas import LOAD_TIME
+from tillhouse.sources import files
 from tillhouse.sources.scratch import scratch_folder
 
-BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
+BRONZE, SILVER, GOLD, AUDIT = "bronze", "silver", "gold", "audit"
 
 
 def stamp_load_time(rows: DataFrame, at: datetime | None = None) -> DataFrame:
@@ -19,21 +20,19 @@ def stamp_load_time(rows: DataFrame, at: datetime | None = None) -> DataFrame:
     return rows.withColumn(LOAD_TIME, F.current_timestamp() if at is None else F.lit(at))
 
 
-@dataclass(frozen=True)
 class Warehouse:
     """Tables stored in ``<location>/<layer>/<table>`` and queried as ``<name>_<layer>.<table>``.
 
-    The folders are the source of truth. A session whose catalog lacks a stored table registers
-    it on first use.
+    The folders are the source of truth, and the catalog only gives them names for SQL.
     """
 
-    spark: SparkSession
-    location: str
-    name: str = "retail"
-
-    def __post_init__(self) -> None:
-        if not re.fullmatch(r"[A-Za-z]\w*", self.name, re.ASCII):
-            raise ValueError(f"a warehouse name must be a plain SQL identifier: {self.name!r}")
+    def __init__(self, spark: SparkSession, location: str, name: str = "retail"):
+        if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
+            raise ValueError(f"a warehouse name must be a plain SQL identifier: {name!r}")
+        self.spark = spark
+        self.location = files.absolute(spark, location)
+        self.name = name
+        self._schemas: dict[str, StructType] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -49,16 +48,25 @@ class Warehouse:
     def path(self, layer: str, table: str) -> str:
         return f"{self.location}/{layer}/{table}"
 
+    def has_layer(self, layer: str) -> bool:
+        return files.exists(self.spark, f"{self.location}/{layer}")
+
     def create_layer(self, layer: str) -> None:
         folder = f"{self.location}/{layer}".replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION '{folder}'")
 
-    def table(self, layer: str, table: str) -> DataFrame:
-        name = self.qualified(layer, table)
-        if not self.spark.catalog.tableExists(name):
+    def attach(self) -> None:
+        """Give the stored tables their SQL names, in a session whose catalog lacks them."""
+        for layer in filter(self.has_layer, (BRONZE, SILVER, GOLD, AUDIT)):
             self.create_layer(layer)
-            self.spark.catalog.createTable(name, self.path(layer, table), "parquet")
-        return self.spark.table(name)
+            for table in files.list_names(self.spark, f"{self.location}/{layer}"):
+                name = self.qualified(layer, table)
+                if not self.spark.catalog.tableExists(name):
+                    self.spark.catalog.createTable(name, self.path(layer, table), "parquet")
+
+    def table(self, layer: str, table: str) -> DataFrame:
+        path = self.path(layer, table)
+        return self.spark.read.load(path, "parquet", self._schemas.get(path))
 
     def refresh_table(
         self, layer: str, table: str, rows: DataFrame, *figures: Column
@@ -68,18 +76,18 @@ class Warehouse:
         Returns ``row_count`` and any other named aggregates in ``figures``, all taken while
         writing. A write that fails leaves the table incomplete until it is refreshed again.
         """
-        return self._write(layer, table, rows, "overwrite", figures)
-
-    def append(self, layer: str, table: str, rows: DataFrame) -> dict[str, int]:
-        """Add rows to a table, and return their ``row_count``."""
-        return self._write(layer, table, rows, "append", ())
-
-    def _write(
-        self, layer: str, table: str, rows: DataFrame, mode: str, figures: tuple[Column, ...]
-    ) -> dict[str, int]:
         self.create_layer(layer)
-        written = Observation()
-        rows.observe(written, F.count("*").alias("row_count"), *figures).write.saveAsTable(
-            self.qualified(layer, table), "parquet", mode, path=self.path(layer, table)
-        )
+        path, written = self.path(layer, table), Observation()
+        observed = rows.observe(written, F.count("*").alias("row_count"), *figures)
+        observed.write.saveAsTable(self.qualified(layer, table), "parquet", "overwrite", path=path)
+        self._schemas[path] = rows.schema
         return dict(written.get)
+
+    def append(self, layer: str, table: str, rows: DataFrame) -> int:
+        """Add rows to a stored table, and return their number."""
+        name, written = self.qualified(layer, table), Observation()
+        observed = rows.observe(written, F.count("*").alias("row_count"))
+        observed.write.parquet(self.path(layer, table), mode="append")
+        if self.spark.catalog.tableExists(name):
+            self.spark.catalog.refreshTable(name)
+        return written.get["row_count"]

@@ -8,7 +8,6 @@ from tillhouse.functions.money import from_cents
 from tillhouse.functions.parsing import read_as
 from tillhouse.operators import cleanse, lift
 from tillhouse.operators.exposure import attach_campaigns, shopping_days
-from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.schemas import TRANSACTION_DATA
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.streaming.sinks import TableStream, merged_into
@@ -57,11 +56,9 @@ def campaign_lift(
     """Keep the rows of ``fact_campaign_lift`` current.
 
     The running totals live in Spark's state store, so a batch costs what its own pairs cost
-    rather than what the history does. Only targeted households can ever qualify, and only they
-    get state. Counts of days never fall, so no row has to leave the table.
+    rather than what the history does. Counts of days never fall, so no row has to leave the table.
     """
-    targeted = broadcast_if_small(windows.select("household_key").distinct())
-    sales = cleanse.clean_transactions(raw_sales).join(targeted, "household_key", "left_semi")
+    sales = cleanse.clean_transactions(raw_sales)
     changed = lift.running_lift(lift.running_totals(sales, products, windows))
     table = VersionedTable(raw_sales.sparkSession, f"{location}/table", changed.schema)
 

@@ -6,7 +6,7 @@ Without one it makes a trial run in the shared scratch folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.layers import derive_silver
+from tillhouse.plans.layers import open_silver
 from tillhouse.schemas import FEED_LINES, LOAD_TIME
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import stream_raw
@@ -38,7 +38,7 @@ def stream_unknown_households(
 ) -> DataFrame:
     """The demographics, with a placeholder added when an unknown card first shops."""
     sales = stream_raw(spark, data_dir, "transaction_data")
-    demographics = derive_silver(spark, data_dir).demographics
+    demographics = open_silver(spark, data_dir).demographics
     return silver.unknown_households(sales, demographics, _or_scratch(spark, location)).catch_up()
 
 
@@ -46,7 +46,7 @@ def stream_redemption_events(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Each distinct redemption, checked against its coupon, its target list and its dates."""
-    static = derive_silver(spark, data_dir)
+    static = open_silver(spark, data_dir)
     return silver.redemption_events(
         stream_raw(spark, data_dir, "coupon_redempt"),
         static.usable_rows("coupon"),
@@ -61,7 +61,7 @@ def stream_campaign_daily_sales(
 ) -> DataFrame:
     """The daily sales of the households that each campaign targets."""
     sales = stream_raw(spark, data_dir, "transaction_data")
-    windows = derive_silver(spark, data_dir).windows
+    windows = open_silver(spark, data_dir).windows
     return figures.campaign_daily_sales(sales, windows, _or_scratch(spark, location)).catch_up()
 
 
@@ -69,7 +69,7 @@ def stream_campaign_lift(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """The lift table, kept current as sales arrive."""
-    sales, static = stream_raw(spark, data_dir, "transaction_data"), derive_silver(spark, data_dir)
+    sales, static = stream_raw(spark, data_dir, "transaction_data"), open_silver(spark, data_dir)
     location = _or_scratch(spark, location)
     return figures.campaign_lift(sales, static.products, static.windows, location).catch_up()
 
@@ -79,5 +79,5 @@ def stream_sales_quality(
 ) -> DataFrame:
     """Running counts of rejected and suspect sales lines per store."""
     sales = stream_raw(spark, data_dir, "transaction_data")
-    products = derive_silver(spark, data_dir).usable_rows("product")
+    products = open_silver(spark, data_dir).usable_rows("product")
     return figures.sales_quality(sales, products, _or_scratch(spark, location)).catch_up()
