@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 from tests.odd_shop import write_odd_shop
 from tillhouse.session import build_session
 
+# The test jobs are too short to repay the JVM's optimising compiler.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 # Each example is a Spark job, so properties use a few large examples instead of many small ones.
 settings.register_profile(
     "spark",
@@ -29,8 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.driver.memory": "4g",
-            # The test jobs are too short to repay the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.sql.codegen.cache.maxEntries": "5000",
         },
     )

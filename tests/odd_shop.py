@@ -11,6 +11,7 @@ from tillhouse.schemas import PRODUCT, TRANSACTION_DATA
 
 HOT_HOUSEHOLD, HOT_PRODUCT, HOT_STORE = 9, 100, 7
 CATEGORIES = ["CAKES", "cakes", "BEEF", "CRÈME", None, " ", "unknown", "Coupon/Misc Items"]
+DEPARTMENTS = ["BAKERY", "MEAT", None]
 JUNK = [None, "", " ", "n/a", "7.5", "1e2", "１２", "9" * 25, "3\x00", "$2"]
 
 CAMPAIGNS = [
@@ -69,9 +70,7 @@ def odd_feeds(seed: int = 1) -> dict[str, list[tuple]]:
         display, mailer = pick.choice(["0", "0", "0", "1", "E", "e", "XX"]), pick.choice("000BK")
         return hot(HOT_PRODUCT, products), hot(HOT_STORE, [*stores, 3]), week, display, mailer
 
-    catalogue = [
-        product(key, CATEGORIES[key % 8], ["BAKERY", "MEAT", None][key % 3]) for key in products[:-2]
-    ]
+    catalogue = [product(key, CATEGORIES[key % 8], DEPARTMENTS[key % 3]) for key in products[:-2]]
     conflicts = [product(100, "BEEF"), product(104, "CAKES", size='9" TIN'), product(104, "CAKES")]
     answers = [
         (pick.choice(["25-34", "65+", "UNKNOWN", None, " "]), "M", "Band 03", "Owner", "Pair", "2")
@@ -82,8 +81,8 @@ def odd_feeds(seed: int = 1) -> dict[str, list[tuple]]:
         "campaign_desc": CAMPAIGNS,
         "campaign_table": dirty(
             [
-                (pick.choice(["Themed", "Other"]), hot(HOT_HOUSEHOLD, [*range(1, 15), 88]), campaign)
-                for campaign in [1, 1, 1, 2, 2, 3, 4, 5, 6, 7, 99] * 7
+                (pick.choice(["Themed", "Other"]), hot(HOT_HOUSEHOLD, [*range(1, 15), 88]), number)
+                for number in [1, 1, 1, 2, 2, 3, 4, 5, 6, 7, 99] * 7
             ]
         ),
         "causal_data": dirty([placement() for _ in range(900)]),
@@ -111,7 +110,7 @@ def odd_deliveries() -> dict[tuple[str, str], list[str]]:
     """Delivered files, by feed and file name."""
     late = [csv_line(row) for row in odd_feeds(seed=2)["transaction_data"][:600]]
     header = ",".join(TRANSACTION_DATA.columns)
-    changes = [product(101, "FISH"), product(200, None), product(101, 'THE "BEST'), product("x", "A")]
+    changes = map(product, [101, 200, 101, "x"], ["FISH", None, 'THE "BEST', "CAKES"])
     return {
         ("transaction_data", "sales_1.csv"): [f"\N{BOM}{header.upper()}\r"]
         + [f"{text}\r" for text in late[:200]],

@@ -43,10 +43,10 @@ def test_seasonal_lift_is_the_coefficient_of_the_full_fit(spark, data_dir):
     ids=["one household always", "all households in the same weeks"],
 )
 def test_seasonal_lift_is_null_when_the_effects_explain_exposure(spark, windows):
-    lines = [(household, day, 1, household * day) for household in (1, 2, 3) for day in range(1, 29)]
-    sales_schema = "household_key bigint, day smallint, product_id bigint, sales_value decimal(10,2)"
+    lines = [(key, day, 1, key * day) for key in (1, 2, 3) for day in range(1, 29)]
+    schema = "household_key bigint, day smallint, product_id bigint, sales_value decimal(10,2)"
     fitted = effects.season_adjusted_lift(
-        frame(spark, sales_schema, lines[3:]),
+        frame(spark, schema, lines[3:]),
         frame(spark, "product_id bigint, department string", [(1, "BAKERY")]),
         frame(spark, "household_key bigint, start_day smallint, end_day smallint", windows),
         min_observations=5,
@@ -123,7 +123,7 @@ def naive_frequent_sets(data_dir):
     )["items"]
     found, size = [], 2
     while size == 2 or any(len(items) == size - 1 for items, *_ in found):
-        counts = Counter(items for basket in baskets for items in combinations(sorted(basket), size))
+        counts = Counter(items for each in baskets for items in combinations(sorted(each), size))
         for items, count in counts.items():
             if count >= 5 and 100 * count >= len(baskets):
                 found.append((items, size, count, count / len(baskets)))

@@ -17,9 +17,9 @@ AWKWARD = [
     *[None, "", " ", "+", "-", ".", "0", "-0", "00", "007", "+7", "+ 7", "--7", "7-", "1 2", "1_0"],
     *[" 12 ", "\t12\n", "\v12\f\r", "\x0012", "12\x00", "12\x1a", "\x7f12", "12\N{NBSP}", "１２"],
     *["1.", ".5", "7.5", "1e2", "2.5E0", "1e-3", "1e", "1.2.3", "$2.5", "n/a", "NaN", "0x1F", "1d"],
-    *["1.005", "-1.005", "1.004999", "99999999.99", "99999999.995", "123456789.0", "1.５", "1.5\x00"],
+    *["1.005", "-1.005", "1.004999", "99999999.99", "99999999.995", "123456789.0"],
     *["32767", "32768", "-32768", "-32769", "2147483648", str(2**63 - 1), str(2**63), "9" * 50],
-    "0" * 30 + "1",
+    *["0" * 30 + "1", "1.５", "1.5\x00", "\x011.5"],
 ]
 TEXTS = st.lists(st.text("0123456789" * 3 + "+-. \t\x01x", max_size=7), min_size=200, max_size=300)
 WHITE_SPACE = " \t\n\v\f\r"

@@ -63,7 +63,12 @@ def test_lift_per_shopping_day(spark, shop):
 
 def test_raw_lift(spark, shop):
     assert bag(queries.raw_lift(spark, shop), *lift.PAIR, "lift") == bag(
-        [(1, "CAKES", "5.00"), (1, "BEEF", "-30.00"), (2, CATCHALL, "-15.00"), (3, "CAKES", "-5.00")]
+        [
+            (1, "CAKES", "5.00"),
+            (1, "BEEF", "-30.00"),
+            (2, CATCHALL, "-15.00"),
+            (3, "CAKES", "-5.00"),
+        ]
     )
 
 

@@ -44,7 +44,7 @@ def test_cleansing_sales_takes_no_shuffle(spark):
 
 def test_placements_are_shuffled_once(spark):
     plan = planned(spark, "fact_store_promotion")
-    assert shuffles(plan) == ["product_id, store_id, week_no", "week_no"]
+    assert shuffles(plan) == ["product_id, store_id, week_no"]
     assert "Expand" not in plan
 
 
@@ -76,6 +76,8 @@ def test_placements_are_never_broadcast(spark):
         "fact_campaign_lift",
         "household_day_lift",
         "flag_exposure",
+        "fact_transactions",
+        "sample_targeted",
         "campaign_coupon_product_sales",
         "promotion_channel_overlap",
         "department_sales_rollup",

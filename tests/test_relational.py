@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, configured, data_folder, defined_rows, frame, write_tables
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import broadcast_if_small, tiled_left_join, without_keys
+from tillhouse.operators.joins import broadcast_if_small, splittable, tiled_left_join, without_keys
 from tillhouse.operators.relational import deciles, medians
 from tillhouse.reports.queries import coupon_families
 
@@ -38,8 +38,8 @@ def test_equal_values_share_a_decile(spark):
 
 def test_only_a_small_lookup_is_marked_for_broadcast(spark):
     lookup = spark.range(10)
-    assert broadcast_if_small(lookup, max_rows=9) is lookup
-    assert broadcast_if_small(lookup, max_rows=10) is not lookup
+    assert broadcast_if_small(lookup, max_rows=10).sameSemantics(F.broadcast(lookup))
+    assert broadcast_if_small(lookup, max_rows=9).sameSemantics(splittable(lookup))
 
 
 def test_null_keys_are_equal_when_removing_rows(spark):

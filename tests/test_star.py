@@ -31,8 +31,8 @@ def test_the_calendar_ignores_the_time_zone(spark):
     with configured(spark, {"spark.sql.session.timeZone": "Pacific/Honolulu"}):
         days = star.dim_date(star.calendar_seed(spark)).collect()
     assert len(days) == 719
-    assert tuple(days[0]) == (1, date(2020, 1, 1), 2020, 1, 1, "January", 4, "Wednesday", 0, 1)
-    assert tuple(days[-1]) == (719, date(2021, 12, 19), 2021, 4, 12, "December", 1, "Sunday", 1, 103)
+    assert days[0] == (1, date(2020, 1, 1), 2020, 1, 1, "January", 4, "Wednesday", 0, 1)
+    assert days[-1] == (719, date(2021, 12, 19), 2021, 4, 12, "December", 1, "Sunday", 1, 103)
 
 
 def test_a_week_offset_gives_the_tills_numbering(spark):

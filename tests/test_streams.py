@@ -46,7 +46,7 @@ class Arrivals:
 
 
 @pytest.mark.parametrize("name", SOURCES)
-def test_a_restarted_stream_equals_its_batch_definition(spark, odd_shop, tmp_path, monkeypatch, name):
+def test_a_restarted_stream_equals_its_definition(spark, odd_shop, tmp_path, monkeypatch, name):
     arrivals = Arrivals(odd_shop, tmp_path / "data", SOURCES[name])
     write_manifest = files.write_json
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import MICROS_PER_UNIT
 from tillhouse.functions.shipping import ship_with_tasks
+from tillhouse.operators.joins import splittable
 from tillhouse.reports.lift import real_category_lifts
 from tillhouse.sources.scratch import materialize
 
@@ -48,7 +49,7 @@ def category_lift_intervals(
     tail = (1 - confidence) / 2
     bounds = (
         pairs.select("*", group)
-        .join(sizes, "group")
+        .join(splittable(sizes), "group")
         .select("category", "lift_micros", F.xxhash64("category", block).alias("seed"))
         .groupBy("category", "seed")
         .applyInArrow(

@@ -40,7 +40,8 @@ def _within_household_sums(histories: pa.ListArray) -> np.ndarray:
     totals = np.zeros((len(histories), _VARIABLES))
     np.add.at(totals, (household, week), 1)
     for variable, values in ((_FLAG, exposed), (_SPEND, spend)):
-        products[:_WEEKS, variable] = products[variable, :_WEEKS] = np.bincount(week, values, _WEEKS)
+        by_week = np.bincount(week, values, _WEEKS)
+        products[:_WEEKS, variable] = products[variable, :_WEEKS] = by_week
         totals[:, variable] = np.bincount(household, values)
     products -= totals.T @ (totals / np.bincount(household)[:, None])
     return np.concatenate([[len(week), exposed.sum(), len(histories)], products.ravel()])

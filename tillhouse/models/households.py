@@ -137,5 +137,5 @@ def infer_household_kids(
     vectors = household_vectors(shares, "aisle", F.sqrt("share"))
     examples = vectors.join(labels, "household_key", "left").withColumn("split", split)
     examples = materialize(examples, "examples")
-    predict = fit_regression(examples, "has_kids", "binomial", prior_strength=8)
+    predict = fit_regression(examples, "has_kids", "binomial", prior_sd=0.75)
     return predict(examples, "score").select("household_key", "has_kids", "split", "score")

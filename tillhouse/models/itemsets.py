@@ -127,9 +127,13 @@ def frequent_category_sets(
     A set also needs ``min_baskets`` baskets. Unknown and catch-all categories take no part, but
     every basket counts toward ``support``. The two maxima only choose the method.
     """
-    is_real = (F.col("is_unknown_product") == 0) & ~is_any_case("commodity_desc", CATCHALL_CATEGORIES)
-    categories = products.where(is_real).selectExpr("product_id", "commodity_desc AS category")
-    miner = _Miner(sales, categories.distinct(), one_in, min_baskets)
+    categories = (
+        products.where("is_unknown_product = 0")
+        .selectExpr("product_id", "commodity_desc AS category")
+        .where(~is_any_case("category", CATCHALL_CATEGORIES))
+        .distinct()
+    )
+    miner = _Miner(sales, categories, one_in, min_baskets)
     try:
         sets, baskets = miner.by_bitmaps(max_categories, max_candidates)
     except _TooManyToShip:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.catalogue import enrich_transactions, with_labels
 from tillhouse.operators.exposure import flag_exposure
+from tillhouse.operators.joins import splittable
 from tillhouse.operators.relational import stack
 
 
@@ -18,7 +19,7 @@ def sample_rows(rows: DataFrame, order_by: Sequence[str], n: int = 1000) -> Data
 
 def sample_targeted(sales: DataFrame, targets: DataFrame, n: int = 2000) -> DataFrame:
     """The first ``n`` lines of targeted households, each once however many campaigns it had."""
-    households = targets.select("household_key").distinct()
+    households = splittable(targets.select("household_key").distinct())
     return sample_rows(sales.join(households, "household_key", "left_semi"), ["household_key"], n)
 
 

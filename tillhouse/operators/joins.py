@@ -9,17 +9,29 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 1_500_000
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def splittable(side: DataFrame) -> DataFrame:
+    """One side of a join, arranged so that adaptive execution can split the other's hot keys.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, and a side that
+    was just grouped by the join key needs none. Coalescing moves no row, but makes Spark forget
+    that grouping and shuffle the side again. It can still be broadcast instead.
+    """
+    return side.coalesce(_shuffle_partitions(side))
+
+
 def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Count a narrow lookup now, and mark it for broadcast if it has at most ``max_rows`` rows.
 
     Left to itself, Spark overestimates a derived lookup and underestimates a compressed fact, and
-    may shuffle or even broadcast the fact. A larger lookup is returned as it is, for a shuffled
-    join in which adaptive execution splits hot keys. So is any lookup in a session that has
-    turned broadcasts off.
+    may shuffle or even broadcast the fact. A larger lookup is made ``splittable`` for a shuffled
+    join, and so is any lookup in a session that has turned broadcasts off.
     """
-    if lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return lookup
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+    is_off = lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return splittable(lookup) if is_off or lookup.count() > max_rows else F.broadcast(lookup)
 
 
 def without_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -44,9 +56,8 @@ def tiled_left_join(
         return rows.groupBy(*key).agg(F.ceil(F.count("*") / tile_rows).alias(f"{side}_strips"))
 
     large = strips(left, "left").join(strips(right, "right"), key)
-    large = large.where("left_strips > 1 OR right_strips > 1")
+    large = splittable(large.where("left_strips > 1 OR right_strips > 1"))
     tile = [*key, "left_strip", "right_strip"]
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
         own_strip = F.pmod(F.xxhash64(*rows.columns), F.col(f"{side}_strips"))
@@ -56,7 +67,7 @@ def tiled_left_join(
             .withColumn(f"{side}_strip", own_strip)
             .withColumn(f"{other}_strip", F.expr(f"explode(sequence(0L, {other}_strips - 1))"))
             .select(*rows.columns, "left_strip", "right_strip", f"{other}_strips")
-            .repartition(partitions, *tile)
+            .repartition(_shuffle_partitions(rows), *tile)
         )
 
     # A hash can leave one of several right strips empty, which must not pass for "no match".

@@ -1,5 +1,6 @@
 WITH digits AS (
-    SELECT description, regexp_extract(COLUMNS('household_key|campaign'), '^[\s\v]*([+-]?\d+)[\s\v]*$', 1)
+    SELECT description,
+           regexp_extract(COLUMNS('household_key|campaign'), '^[\s\v]*([+-]?\d+)[\s\v]*$', 1)
     FROM campaign_table
 ), typed AS (
     SELECT trim(description, ' ') AS description,

@@ -1,5 +1,6 @@
 WITH digits AS (
-    SELECT coupon_upc, regexp_extract(COLUMNS('product_id|campaign'), '^[\s\v]*([+-]?\d+)[\s\v]*$', 1)
+    SELECT coupon_upc,
+           regexp_extract(COLUMNS('product_id|campaign'), '^[\s\v]*([+-]?\d+)[\s\v]*$', 1)
     FROM coupon
 ), typed AS (
     SELECT trim(coupon_upc, ' ') AS coupon_upc,

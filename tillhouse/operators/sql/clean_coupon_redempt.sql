@@ -1,5 +1,6 @@
 WITH digits AS (
-    SELECT coupon_upc, regexp_extract(COLUMNS(* EXCLUDE coupon_upc), '^[\s\v]*([+-]?\d+)[\s\v]*$', 1)
+    SELECT coupon_upc,
+           regexp_extract(COLUMNS(* EXCLUDE coupon_upc), '^[\s\v]*([+-]?\d+)[\s\v]*$', 1)
     FROM coupon_redempt
 ), typed AS (
     SELECT TRY_CAST(household_key AS BIGINT) AS household_key,

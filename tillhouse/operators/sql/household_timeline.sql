@@ -6,5 +6,6 @@ FROM (
     SELECT 'window' AS row_kind, * EXCLUDE span_days FROM exposure_windows
 )
 WHERE household_key = (
-    SELECT min(household_key) FROM clean_transactions SEMI JOIN exposure_windows USING (household_key)
+    SELECT min(household_key)
+    FROM clean_transactions SEMI JOIN exposure_windows USING (household_key)
 )

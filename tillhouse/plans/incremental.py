@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import cleanse, lift
+from tillhouse.operators.joins import splittable
 from tillhouse.schemas import PRODUCT, TRANSACTION_DATA
 from tillhouse.sources.deliveries import LINE_KEY, parse_delivery
 from tillhouse.sources.versioned import VersionedTable
@@ -40,8 +41,9 @@ class StoredCatalogue:
         changes = latest.join(known, "product_id", "left").select(
             "row.*", F.coalesce("action", F.lit("inserted")).alias("action")
         )
-        kept = stored.join(latest, "product_id", "left_anti").withColumn("action", F.lit("kept"))
-        self._table.replace_partitions(kept.unionByName(changes), self._table.version + 1)
+        kept = stored.join(splittable(latest), "product_id", "left_anti")
+        merged = kept.withColumn("action", F.lit("kept")).unionByName(changes)
+        self._table.replace_partitions(merged, self._table.version + 1)
         return self._table.read()
 
 

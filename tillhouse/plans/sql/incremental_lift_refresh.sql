@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT household_key, commodity_desc AS category, day, sales_value, exposed IS NOT NULL AS inside
+    SELECT household_key, commodity_desc AS category, day, sales_value,
+           exposed IS NOT NULL AS inside
     FROM typed_sales
     JOIN clean_product USING (product_id)
     LEFT JOIN (SELECT DISTINCT household_key, day, 1 AS exposed FROM exposed_days)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import flag
+from tillhouse.operators.joins import splittable
 from tillhouse.runtime import concurrently
 
 
@@ -85,7 +86,7 @@ def _with_orphans(
         found = [f"{name}_{column}" for column in link.columns]
         keys = tables[link.parent].select(*link.parent_columns).distinct().toDF(*found)
         matches = [F.col(own) == F.col(other) for own, other in zip(link.columns, found)]
-        values = values.join(keys, matches, "left")
+        values = values.join(splittable(keys), matches, "left")
         complete = " AND ".join(f"`{column}` IS NOT NULL" for column in link.columns)
         is_orphan = f"set_id = {set_id(link)} AND {complete} AND `{found[0]}` IS NULL"
         orphans.append(F.expr(f"sum(IF({is_orphan}, figure_0, 0)) AS {name}"))

@@ -1,6 +1,7 @@
 WITH lines AS (
     SELECT 'bronze' AS layer,
-           TRY_CAST(regexp_extract(week_no, '^[\s\v]*([+-]?\d+)[\s\v]*$', 1) AS SMALLINT) AS week_no,
+           TRY_CAST(regexp_extract(week_no, '^[\s\v]*([+-]?\d+)[\s\v]*$', 1) AS SMALLINT)
+               AS week_no,
            0 AS sales_value
     FROM transaction_data
     UNION ALL

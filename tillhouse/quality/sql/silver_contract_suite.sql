@@ -39,7 +39,8 @@ WITH filled(table_name, row_count, column_name, filled_rows) AS (
             '^(household_key|basket_id|product_id|day)$'))
         FROM clean_transactions) ON COLUMNS(* EXCLUDE row_count))
 ), cases AS (
-    SELECT table_name, 'null_' || column_name AS rule, row_count - filled_rows AS observed, row_count
+    SELECT table_name, 'null_' || column_name AS rule,
+           row_count - filled_rows AS observed, row_count
     FROM filled
     UNION ALL
     SELECT DISTINCT table_name, rule, observed, row_count

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents, from_cents
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.joins import broadcast_if_small, splittable
 from tillhouse.operators.relational import union_all
 from tillhouse.sources.scratch import materialize
 
@@ -19,20 +20,18 @@ def redemption_purchase_match(
     walks its shorter list and looks the products up in the other.
     """
     visit, offer = ["household_key", "day"], ["coupon_upc", "campaign"]
-    purchases = materialize(
-        sales.join(redemptions.select(*visit).distinct(), visit, "left_semi")
-        .groupBy(*visit, "product_id")
-        .agg(
-            F.count("*").alias("lines"),
-            F.sum(cents("sales_value")).alias("spend"),
-            F.sum(cents("coupon_disc")).alias("coupon_disc"),
-            F.min("basket_id").alias("basket_id"),
-        ),
-        "redemption-day-purchases",
+    day_purchases = sales.groupBy(*visit, "product_id").agg(
+        F.count("*").alias("lines"),
+        F.sum(cents("sales_value")).alias("spend"),
+        F.sum(cents("coupon_disc")).alias("coupon_disc"),
+        F.min("basket_id").alias("basket_id"),
     )
-    offered = coupons.groupBy(*offer).agg(F.count("*").alias("offered"))
-    bought = purchases.groupBy(*visit).agg(F.count("*").alias("bought"))
-    sized = redemptions.join(offered, offer).join(bought, visit)
+    redemption_days = broadcast_if_small(redemptions.select(*visit).distinct())
+    purchases = materialize(day_purchases.join(redemption_days, visit, "left_semi"), "purchases")
+
+    offered = splittable(coupons.groupBy(*offer).agg(F.count("*").alias("offered")))
+    bought = splittable(purchases.groupBy(*visit).agg(F.count("*").alias("bought")))
+    sized = splittable(redemptions.join(offered, offer).join(bought, visit))
     by_coupon = sized.where("offered <= bought").join(coupons, offer)
     by_purchase = sized.where("offered > bought").join(purchases, visit)
     matches = [
@@ -59,7 +58,8 @@ def coupon_families(coupons: DataFrame) -> DataFrame:
     """
     links = coupons.where("coupon_upc != ''").select("coupon_upc", "product_id")
     firsts = links.groupBy("product_id").agg(F.min("coupon_upc").alias("node"))
-    members = connected_components(links.join(firsts, "product_id").drop("product_id").distinct())
+    edges = links.join(splittable(firsts), "product_id").drop("product_id").distinct()
+    members = connected_components(edges)
     led_products = firsts.groupBy("node").agg(F.count("*").alias("products"))
     families = (
         members.join(led_products, "node", "left")
@@ -70,5 +70,5 @@ def coupon_families(coupons: DataFrame) -> DataFrame:
             F.sum("products").alias("family_products"),
         )
     )
-    named = members.join(families, "component").drop("component")
+    named = members.join(splittable(families), "component").drop("component")
     return named.withColumnRenamed("node", "coupon_upc")

@@ -12,6 +12,7 @@ from tillhouse.functions.money import cents, from_cents, from_micros, micros_per
 from tillhouse.operators.catalogue import with_labels
 from tillhouse.operators.cleanse import PLACEMENT_KEY
 from tillhouse.operators.exposure import flag_exposure
+from tillhouse.operators.joins import splittable
 
 # Each channel's flag and the placement column that it comes from.
 CHANNELS = {"on_display": "display", "in_mailer": "mailer"}
@@ -107,8 +108,9 @@ def promotion_channel_overlap(
         _promotions(placements)
         .groupBy(*PLACEMENT_KEY)
         .agg(*(F.max(channel).alias(channel) for channel in CHANNELS))
-        .hint("merge")
     )
+    # Placements compress so well that Spark would take them for small enough to broadcast.
+    channels = splittable(channels).hint("merge")
     exposed = flag_exposure(lines, windows).join(channels, list(PLACEMENT_KEY), "left")
     return (
         with_labels(exposed.fillna(0, list(CHANNELS)), products, "category")

@@ -8,6 +8,7 @@ from tillhouse.functions.money import from_cents
 from tillhouse.functions.parsing import read_as
 from tillhouse.operators import cleanse, lift
 from tillhouse.operators.exposure import attach_campaigns, shopping_days
+from tillhouse.operators.joins import splittable
 from tillhouse.schemas import TRANSACTION_DATA
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.streaming.sinks import TableStream, merged_into
@@ -73,7 +74,7 @@ def _violations_per_store(lines: DataFrame, products: DataFrame) -> DataFrame:
     is_negative = F.expr("sales_value < 0 OR quantity < 0")
     catalogued = products.selectExpr("product_id", "true AS catalogued").distinct()
     return (
-        lines.join(catalogued, "product_id", "left")
+        lines.join(splittable(catalogued), "product_id", "left")
         .groupBy("store_id")
         .agg(
             F.count("*").alias("rows_seen"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import flag
 from tillhouse.operators import cleanse
-from tillhouse.operators.joins import without_keys
+from tillhouse.operators.joins import splittable, without_keys
 from tillhouse.schemas import CAUSAL_DATA, COUPON_REDEMPT, TRANSACTION_DATA
 from tillhouse.sources.deliveries import LINE_KEY, parse_delivery
 from tillhouse.sources.versioned import VersionedTable
@@ -79,9 +79,9 @@ def check_redemptions(
         .distinct()
     )
     return (
-        redemptions.join(breadth, ["coupon_upc", "campaign"], "left")
-        .join(targeted, ["household_key", "campaign"], "left")
-        .join(running, ["campaign", "day"], "left")
+        redemptions.join(splittable(breadth), ["coupon_upc", "campaign"], "left")
+        .join(splittable(targeted), ["household_key", "campaign"], "left")
+        .join(splittable(running), ["campaign", "day"], "left")
         .select(
             *redemptions.columns,
             F.zeroifnull("breadth").alias("eligible_products"),

@@ -1,5 +1,6 @@
 WITH seen AS (
-    SELECT TRY_CAST(regexp_extract(store_id, '^[\s\v]*([+-]?\d+)[\s\v]*$', 1) AS BIGINT) AS store_id,
+    SELECT TRY_CAST(regexp_extract(store_id, '^[\s\v]*([+-]?\d+)[\s\v]*$', 1) AS BIGINT)
+               AS store_id,
            count(*) AS rows_seen
     FROM transaction_data
     GROUP BY 1
