@@ -90,3 +90,9 @@ def test_hot_keys_are_split_when_nothing_can_be_broadcast(spark, odd_shop, name)
     plan = plan_of(rows)
     assert "skew=true" in plan
     assert not re.search("Broadcast|Cartesian|NestedLoop|EvalPython", plan)
+
+
+def test_a_stream_salts_the_lookups_that_it_cannot_broadcast(spark, odd_shop):
+    with configured(spark, AS_IF_HUGE):
+        lift = QUERIES["stream_campaign_lift"](spark, odd_shop)
+    assert_same_table(lift.toArrow(), run_sql(odd_shop, definition("fact_campaign_lift")))

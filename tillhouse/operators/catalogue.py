@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents
-from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.operators.joins import lookup_join
 
 
 def enrich_transactions(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def with_labels(sales: DataFrame, products: DataFrame, *labels: str) -> DataFram
 
 def catalogued_lines(sales: DataFrame, products: DataFrame, *labels: str) -> DataFrame:
     """As ``with_labels``, but without the lines of unknown products."""
-    return sales.join(broadcast_if_small(product_versions(products, *labels)), "product_id")
+    return lookup_join(sales, product_versions(products, *labels), ["product_id"])
 
 
 def weighted_cents(amount: str) -> Column:

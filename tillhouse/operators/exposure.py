@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.days import block_of, interval_mask, mask_holds
 from tillhouse.functions.labels import flag
 from tillhouse.functions.money import cents
-from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.operators.joins import broadcast_if_small, lookup_join
+
+_MASK_KEY = ["household_key", "block"]
 
 
 def exposure_windows(targets: DataFrame, campaigns: DataFrame, how: str = "inner") -> DataFrame:
@@ -33,17 +35,17 @@ def exposure_masks(windows: DataFrame, *by: str) -> DataFrame:
     return (
         windows.where("start_day <= end_day")
         .withColumn("block", F.explode(F.sequence(block_of("start_day"), block_of("end_day"))))
-        .groupBy("household_key", "block", *by)
+        .groupBy(*_MASK_KEY, *by)
         .agg(F.bit_or(interval_mask("start_day", "end_day", "block")).alias("mask"))
     )
 
 
-def _flag_by_masks(rows: DataFrame, masks: DataFrame) -> DataFrame:
-    return (
-        rows.withColumn("block", block_of("day"))
-        .join(masks, ["household_key", "block"], "left")
-        .select(*rows.columns, flag(mask_holds("mask", "day")).alias("in_campaign"))
-    )
+def _with_block(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("block", block_of("day"))
+
+
+def _in_campaign() -> Column:
+    return flag(mask_holds("mask", "day")).alias("in_campaign")
 
 
 def flag_exposure(lines: DataFrame, windows: DataFrame) -> DataFrame:
@@ -52,7 +54,8 @@ def flag_exposure(lines: DataFrame, windows: DataFrame) -> DataFrame:
     Lines are neither dropped nor repeated, and are shuffled only if the masks are too many to
     broadcast.
     """
-    return _flag_by_masks(lines, broadcast_if_small(exposure_masks(windows)))
+    masked = lookup_join(_with_block(lines), exposure_masks(windows), _MASK_KEY, "left")
+    return masked.select(*lines.columns, _in_campaign())
 
 
 def flag_daily_totals(totals: DataFrame, windows: DataFrame) -> DataFrame:
@@ -60,7 +63,8 @@ def flag_daily_totals(totals: DataFrame, windows: DataFrame) -> DataFrame:
 
     Spark learns the size of the masks while it aggregates, so they need not be counted first.
     """
-    return _flag_by_masks(totals, exposure_masks(windows))
+    masked = _with_block(totals).join(exposure_masks(windows), _MASK_KEY, "left")
+    return masked.select(*totals.columns, _in_campaign())
 
 
 def attach_campaigns(rows: DataFrame, windows: DataFrame, how: str = "inner") -> DataFrame:

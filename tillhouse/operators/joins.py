@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # A lookup of a few narrow columns takes about 100 MB of executor memory at this size.
 BROADCAST_ROWS = 1_500_000
+_STREAM_SALTS = 16
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
@@ -23,6 +24,11 @@ def splittable(side: DataFrame) -> DataFrame:
     return side.coalesce(_shuffle_partitions(side))
 
 
+def _is_small(lookup: DataFrame, max_rows: int) -> bool:
+    is_off = lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return not is_off and lookup.count() <= max_rows
+
+
 def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Count a narrow lookup now, and mark it for broadcast if it has at most ``max_rows`` rows.
 
@@ -30,8 +36,23 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> Dat
     may shuffle or even broadcast the fact. A larger lookup is made ``splittable`` for a shuffled
     join, and so is any lookup in a session that has turned broadcasts off.
     """
-    is_off = lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return splittable(lookup) if is_off or lookup.count() > max_rows else F.broadcast(lookup)
+    return F.broadcast(lookup) if _is_small(lookup, max_rows) else splittable(lookup)
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a fact or a stream to a lookup as ``broadcast_if_small`` arranges it.
+
+    A stateful stream runs without adaptive execution, so its hot keys are salted instead.
+    """
+    if not rows.isStreaming:
+        return rows.join(broadcast_if_small(lookup), list(key), how)
+    if _is_small(lookup, BROADCAST_ROWS):
+        return rows.join(F.broadcast(lookup), list(key), how)
+    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), _STREAM_SALTS))
+    copies = lookup.withColumn("salt", F.expr(f"explode(sequence(0, {_STREAM_SALTS - 1}))"))
+    return salted.join(copies, [*key, "salt"], how).drop("salt")
 
 
 def without_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -24,7 +24,7 @@ from tillhouse.functions.labels import CATCHALL_CATEGORIES, flag, is_any_case
 from tillhouse.functions.money import RATE, cents, from_cents, from_micros, micros_per
 from tillhouse.operators.catalogue import catalogued_lines, weighted_cents
 from tillhouse.operators.exposure import flag_daily_totals, flag_exposure, shopping_days
-from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.relational import stack, top_rows
 
 PAIR = ("household_key", "category")
@@ -240,8 +240,9 @@ def running_totals(sales: DataFrame, products: DataFrame, windows: DataFrame) ->
     its days in ``<period>_day_set``. A set holds a day once however many lines the pair has.
     Households that no campaign targets are left out, since they can never have a lift.
     """
-    targeted = broadcast_if_small(windows.select("household_key").distinct())
-    sales = sales.join(targeted, "household_key", "left_semi")
+    targeted = windows.select("household_key").distinct()
+    sales = sales.select("household_key", "day", "product_id", "sales_value")
+    sales = lookup_join(sales, targeted, ["household_key"], "left_semi")
     lines = _flagged_spend(catalogued_lines(sales, products, "category"), windows)
     return lines.groupBy(*PAIR).agg(
         *_per_period("sum", "spend_cents", "cents"), *_per_period("collect_set", "day", "day_set")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.days import CALENDAR_DAYS, FIRST_DATE, date_of, week_of
 from tillhouse.functions.labels import UNKNOWN, flag, is_any_case
-from tillhouse.operators.joins import broadcast_if_small, tiled_left_join
+from tillhouse.operators.joins import lookup_join, tiled_left_join
 
 HOUSEHOLD_ATTRIBUTES = (
     "age_group",
@@ -124,7 +124,7 @@ def _once_per_match(rows: DataFrame, dimension: DataFrame, key: str) -> DataFram
     """
     repeated = dimension.groupBy(key).agg(F.count("*").alias("matches")).where("matches > 1")
     return (
-        rows.join(broadcast_if_small(repeated), key, "left")
+        lookup_join(rows, repeated, [key], "left")
         .withColumn("match", F.expr("explode_outer(sequence(1, matches))"))
         .drop("match", "matches")
     )
