@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, bag, delivered_lines, run_sql
 from tillhouse.definitions import definition
+from tillhouse.layers import open_silver
 from tillhouse.plans.incremental import StoredCatalogue, StoredLift
-from tillhouse.plans.layers import open_silver
 from tillhouse.schemas import COUPON, FEED_LINES
 from tillhouse.sources import queries
 from tillhouse.sources.deliveries import parse_delivery

@@ -8,8 +8,8 @@ import pandas as pd
 import pytest
 
 from tests.support import bag, configured, data_folder, defined_rows, frame
+from tillhouse.layers import open_silver
 from tillhouse.models import bootstrap, effects, itemsets, queries
-from tillhouse.plans.layers import open_silver
 
 
 @pytest.fixture(params=["odd_shop", "sf0.01"])

@@ -3,8 +3,8 @@
 import pytest
 
 from tests.support import bag, product, sale, write_tables
+from tillhouse.layers import open_silver
 from tillhouse.operators import explore, lift, queries
-from tillhouse.plans.layers import open_silver
 from tillhouse.plans.study import lift_study
 
 CATCHALL = "COUPON/MISC ITEMS"

@@ -10,8 +10,8 @@ from tests.odd_shop import csv_line, odd_feeds
 from tests.support import assert_same_table, bag, defined_rows, run_sql, write_tables
 from tillhouse import cli
 from tillhouse.definitions import definition
+from tillhouse.layers import GOLD_RELATIONS, stored_bronze, stored_silver
 from tillhouse.plans import loads, queries, refresh
-from tillhouse.plans.layers import GOLD_RELATIONS, stored_bronze, stored_silver
 from tillhouse.plans.steps import StepFailed
 from tillhouse.schemas import COUPON, FEEDS, LOAD_TIME
 from tillhouse.sources.tables import read_csv_feed

@@ -16,8 +16,8 @@ from tests.support import (
     write_tables,
 )
 from tillhouse.definitions import with_definitions
+from tillhouse.layers import open_silver
 from tillhouse.models import households, queries, targeting
-from tillhouse.plans.layers import open_silver
 
 AUDIENCE = """
 SELECT DISTINCT household_key, campaign, if(household_key % 5 = 0, 'test', 'train') AS split,

@@ -5,8 +5,8 @@ from datetime import date
 import pytest
 
 from tests.support import bag, configured, product, sale, write_tables
+from tillhouse.layers import derive_gold, open_silver
 from tillhouse.operators import star
-from tillhouse.plans.layers import derive_gold, open_silver
 
 
 @pytest.fixture(scope="module")

@@ -8,7 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame
-from tillhouse.sources import files
+from tillhouse.sources import files, versioned
 from tillhouse.sources.scratch import cached, materialize, shared_folder
 from tillhouse.sources.versioned import VersionedTable
 
@@ -46,7 +46,7 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, table):
     before = set(table.read().inputFiles())
     table.upsert(frame(spark, SCHEMA, [(2, None, 5), (3, "c", 5)]), ["week", "name"], version=1)
     assert bag(table.read()) == bag([(-1, "a", 1), (2, None, 5), (2, "b", 1), (3, "c", 5)])
-    assert bag(table.read_last_change(), "week") == {(2,): 2, (3,): 1}
+    assert bag(table.read_last_changed(), "week") == {(2,): 2, (3,): 1}
     untouched = before & set(table.read().inputFiles())
     assert bag(spark.read.parquet(*untouched)) == bag([(-1, "a", 1)])
 
@@ -70,6 +70,15 @@ def test_a_change_that_dies_before_its_manifest_leaves_no_trace(spark, table, mo
     assert bag(table.read()) == bag([(-1, "a", 1), (2, "only", 9)])
 
 
+def test_many_appends_are_merged_without_changing_the_rows(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_FOLDERS", 3)
+    expected = bag(table.read())
+    for version in range(1, 5):
+        table.append(frame(spark, SCHEMA, [(2, "again", 1)]), version)
+    assert bag(table.read()) == expected + bag([(2, "again", 1)] * 4)
+    assert len({Path(file).parent for file in table.read_last_changed().inputFiles()}) == 2
+
+
 def test_a_writer_frees_only_its_own_long_replaced_folders(spark, tmp_path):
     VersionedTable(spark, str(tmp_path)).append(spark.range(1), version=0)
     table = VersionedTable(spark, str(tmp_path))

@@ -9,8 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.layers import stored_gold, stored_silver
 from tillhouse.operators.relational import stack
-from tillhouse.plans.layers import stored_gold, stored_silver
 from tillhouse.plans.refresh import refresh_warehouse
 from tillhouse.plans.steps import StepFailed
 from tillhouse.quality.audits import gold_quality_report, silver_quality_report

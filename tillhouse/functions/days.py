@@ -16,7 +16,7 @@ def date_of(day: Column, first_date: str = FIRST_DATE) -> Column:
     return F.date_add(F.lit(first_date).cast("date"), day.cast("int") - 1)
 
 
-def week_of(day: Column, offset: int = 0) -> Column:
+def week_of(day: Column, offset: int | Column = 0) -> Column:
     """Weeks count from 1. ``offset`` is how many days of week 1 precede day 1."""
     return F.ceil((day + offset) / 7).cast("int")
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.layers import open_silver
 from tillhouse.models import bootstrap, effects, households, itemsets, targeting
 from tillhouse.operators.queries import fact_campaign_lift
-from tillhouse.plans.layers import open_silver
 
 
 def category_lift_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.layers import Silver, derive_gold, open_silver
 from tillhouse.operators import catalogue, explore, exposure, lift
 from tillhouse.operators.relational import stack
-from tillhouse.plans.layers import Silver, derive_gold, open_silver
 from tillhouse.sources.scratch import materialize
 
 

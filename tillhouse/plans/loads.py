@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillhouse.layers import Layer, Silver, derive_gold, stored_bronze, stored_gold
 from tillhouse.operators import cleanse
-from tillhouse.plans.layers import Layer, Silver, derive_gold, stored_bronze, stored_gold
 from tillhouse.plans.steps import Steps
 from tillhouse.runtime import concurrently, timed
 from tillhouse.schemas import FEEDS, TEXT, Feed

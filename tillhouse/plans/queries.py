@@ -8,10 +8,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.layers import open_bronze, open_silver
 from tillhouse.operators.relational import row_counts
 from tillhouse.plans import loads, study
 from tillhouse.plans.incremental import StoredCatalogue, StoredLift
-from tillhouse.plans.layers import open_bronze, open_silver
 from tillhouse.schemas import FEED_LINES
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import read_raw

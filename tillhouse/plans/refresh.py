@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.layers import Layer, stored_bronze, stored_silver
 from tillhouse.operators.relational import stack
-from tillhouse.plans.layers import Layer, stored_bronze, stored_silver
 from tillhouse.plans.loads import load_bronze, load_silver, publish_gold
 from tillhouse.quality.audits import gold_quality_report, silver_quality_report
 from tillhouse.quality.checks import FAIL

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.labels import NO_PLACEMENT
+from tillhouse.layers import Layer, Silver
 from tillhouse.operators.catalogue import catalogued_lines
 from tillhouse.operators.cleanse import PLACEMENT_KEY
 from tillhouse.operators.lift import MIN_DAYS, PAIR
-from tillhouse.plans.layers import Layer, Silver
 from tillhouse.quality.checks import (
     Check,
     TableContract,

@@ -1,38 +1,48 @@
-"""Drill-downs that show the keys and weeks behind a failed check."""
+"""Drill-downs that show the keys, weeks and raw values behind a failed check."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.days import week_of
 from tillhouse.functions.money import cents, from_cents
-from tillhouse.functions.parsing import read_integer
+from tillhouse.functions.parsing import read_as, read_integer
+from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.relational import stack, union_all
 from tillhouse.quality.checks import FAIL, PASS, TableContract
+from tillhouse.runtime import concurrently
+from tillhouse.schemas import Feed
+from tillhouse.sources.scratch import materialize
+
+
+def _repeated(table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Few keys repeat, so only hashes of keys are shuffled to find the rows worth comparing."""
+    hashed = table.withColumn("key_hash", F.xxhash64(*key))
+    suspects = hashed.groupBy("key_hash").count().where("count > 1").select("key_hash")
+    parts = (F.coalesce(F.col(column).cast("string"), F.lit("")) for column in key)
+    return (
+        lookup_join(hashed, materialize(suspects, "repeated-keys"), ["key_hash"], "left_semi")
+        .groupBy(*table.columns)
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*key)
+        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("version_count"))
+        .where("row_count > 1")
+        .select(F.concat_ws("|", *parts).alias("key_text"), "row_count", "version_count")
+    )
 
 
 def duplicate_keys(
-    tables: Mapping[str, DataFrame], contracts: Iterable[TableContract]
+    tables: Mapping[str, DataFrame], contracts: Sequence[TableContract]
 ) -> DataFrame:
     """Each repeated key, with its rows and how many different versions those are.
 
     One version means exact repeats, and more mean a conflict. The key's parts are joined by
     ``|``, a null as empty text.
     """
-
-    def repeats(contract: TableContract) -> DataFrame:
-        table = tables[contract.table]
-        parts = (F.coalesce(F.col(column).cast("string"), F.lit("")) for column in contract.key)
-        return (
-            table.groupBy(*table.columns)
-            .agg(F.count("*").alias("copies"))
-            .groupBy(*contract.key)
-            .agg(F.sum("copies").alias("row_count"), F.count("*").alias("version_count"))
-            .where("row_count > 1")
-            .select(F.concat_ws("|", *parts).alias("key_text"), "row_count", "version_count")
-        )
-
-    return stack({contract.table: repeats(contract) for contract in contracts}, "table_name")
+    spark = tables[contracts[0].table].sparkSession
+    found = concurrently(spark, lambda each: _repeated(tables[each.table], each.key), contracts)
+    return stack({each.table: rows for each, rows in zip(contracts, found)}, "table_name")
 
 
 def orphan_keys(tables: Mapping[str, DataFrame], contracts: Iterable[TableContract]) -> DataFrame:
@@ -84,3 +94,48 @@ def reconcile_weekly_sales(raw: DataFrame, sales: DataFrame, fact: DataFrame) ->
     )
     agrees = F.expr("gold_rows = silver_rows AND gold_sales = silver_sales")
     return totals.withColumn("status", F.when(agrees, PASS).otherwise(FAIL))
+
+
+def unreadable_values(raw: DataFrame, feed: Feed) -> DataFrame:
+    """What cleansing silently turns into null, for each of a feed's ``parsed_columns``.
+
+    A value is *missing* if it is null or only spaces, and *unreadable* if it is other text that
+    is no number of the column's type; ``example`` is the least of those. ``rejects_row`` is 1 for
+    a column without which the whole row is dropped.
+    """
+
+    def describe(column: str) -> Column:
+        is_missing = F.expr(f"coalesce(trim({column}), '') = ''")
+        junk = F.when(~is_missing & read_as(column, feed.types[column]).isNull(), F.col(column))
+        return F.struct(
+            F.lit(column).alias("column_name"),
+            F.lit(int(column in feed.required)).alias("rejects_row"),
+            F.count("*").alias("row_count"),
+            F.count_if(is_missing).alias("missing_values"),
+            F.count(junk).alias("unreadable_values"),
+            F.min(junk).alias("example"),
+        )
+
+    columns = F.array(*map(describe, feed.parsed_columns))
+    return raw.agg(columns.alias("columns")).select(F.inline("columns"))
+
+
+def week_offset_fit(sales: DataFrame) -> DataFrame:
+    """For each ``week_offset`` of the date dimension, the lines whose own week agrees with it.
+
+    Placements are dated through the calendar's weeks, so their dates are shifted unless the
+    offset that fits best is the one in use.
+    """
+    agrees = week_of(F.col("day"), F.col("week_offset")) == F.col("week_no")
+    return (
+        sales.dropna(subset=["day", "week_no"])
+        .groupBy("day", "week_no")
+        .agg(F.count("*").alias("lines"))
+        .withColumn("week_offset", F.expr("explode(sequence(0, 6))"))
+        .groupBy("week_offset")
+        .agg(
+            F.sum("lines").alias("dated_lines"),
+            F.sum(F.when(agrees, F.col("lines")).otherwise(0)).alias("matching_lines"),
+        )
+        .withColumn("match_rate", F.col("matching_lines") / F.col("dated_lines"))
+    )

@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.layers import Layer, derive_gold, open_bronze, open_silver
 from tillhouse.operators.relational import stack
-from tillhouse.plans.layers import Layer, derive_gold, open_bronze, open_silver
 from tillhouse.quality import audits, checks, diagnostics
 from tillhouse.quality.checks import Check
+from tillhouse.schemas import FEEDS
 from tillhouse.sources.scratch import cached
 
 # Cleansing merges the other silver tables on their keys, so only these can repeat one.
@@ -113,6 +114,19 @@ def reconcile_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.reconcile_weekly_sales(raw, silver.sales, fact)
 
 
+def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing and unreadable numbers in each raw column, with an example of the junk."""
+    bronze = open_bronze(spark, data_dir)
+    feeds = [feed for feed in FEEDS.values() if feed.parsed_columns]
+    found = {feed.name: diagnostics.unreadable_values(bronze[feed.name], feed) for feed in feeds}
+    return stack(found, "table_name")
+
+
+def week_offset_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each possible start of the calendar's weeks matches the tills' week numbers."""
+    return diagnostics.week_offset_fit(open_silver(spark, data_dir).sales)
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each silver table that lack a required value."""
     return _audit_silver(spark, data_dir, _only(audits.silver_checks(), "not_null"))

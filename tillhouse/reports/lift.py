@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import MICROS_PER_UNIT, TOTAL, micros, micros_per
 from tillhouse.operators.exposure import attach_campaigns
-from tillhouse.operators.lift import MIN_DAYS, PAIR, purchase_days
+from tillhouse.operators.lift import MIN_DAYS, PAIR, category_day_lift, purchase_days
 from tillhouse.operators.relational import medians
 from tillhouse.operators.star import HOUSEHOLD_ATTRIBUTES
 from tillhouse.sources.scratch import materialize
@@ -101,3 +101,22 @@ def lift_by_campaign(
         .agg(*_over_households())
         .select("campaign", "pair_count", "household_count", "gaining_pairs", "mean_lift")
     )
+
+
+def lift_threshold_sensitivity(totals: DataFrame, highest_minimum: int = 10) -> DataFrame:
+    """What each choice of ``min_days`` would make of the lift table, from ``pair_totals``.
+
+    A higher minimum keeps fewer pairs, but their lifts scatter less.
+    """
+    thinner_period = F.least("baseline_days", "campaign_days", F.lit(highest_minimum)).cast("int")
+    return (
+        real_category_lifts(category_day_lift(totals, min_days=1))
+        .withColumn("min_days", F.explode(F.sequence(F.lit(1), thinner_period)))
+        .groupBy("min_days")
+        .agg(
+            F.count("*").alias("pair_count"),
+            F.expr("count_if(lift_micros > 0)").alias("gaining_pairs"),
+            (F.avg("lift_micros") / MICROS_PER_UNIT).alias("mean_lift"),
+            (F.stddev_pop("lift_micros") / MICROS_PER_UNIT).alias("lift_stddev"),
+        )
+    )

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.layers import derive_gold, open_silver
+from tillhouse.operators.lift import pair_totals
 from tillhouse.operators.queries import dim_household, fact_campaign_lift, reliable_lift
-from tillhouse.plans.layers import derive_gold, open_silver
 from tillhouse.reports import campaigns, coupons, lift, placements, sales, sketches
 
 
@@ -24,6 +25,13 @@ def lift_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     return lift.lift_by_campaign(silver.sales, silver.products, silver.windows)
 
 
+def lift_threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs that each minimum of days would keep, and how much their lifts scatter."""
+    silver = open_silver(spark, data_dir)
+    totals = pair_totals(silver.sales, silver.products, silver.windows)
+    return lift.lift_threshold_sensitivity(totals)
+
+
 def campaign_control_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's targets against all other shoppers, before and during it."""
     silver = open_silver(spark, data_dir)
@@ -32,6 +40,14 @@ def campaign_control_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def campaign_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly spend of each campaign's targets and control, before, during and after it."""
+    silver = open_silver(spark, data_dir)
+    return campaigns.campaign_weekly_trend(
+        silver.sales, silver.usable_rows("campaign_table"), silver.usable_rows("campaign_desc")
+    )
+
+
 def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many households each campaign targeted, saw shopping and got to redeem."""
     silver = open_silver(spark, data_dir)

@@ -35,6 +35,11 @@ class Feed:
             for column, data_type in self.types.items()
         }
 
+    @property
+    def parsed_columns(self) -> list[str]:
+        """The columns that arrive as text and become numbers."""
+        return [column for column in self.types if self.types[column] != self.raw_types[column]]
+
     @property
     def raw_schema(self) -> str:
         return ", ".join(f"{column} {data_type}" for column, data_type in self.raw_types.items())

@@ -37,8 +37,8 @@ def read_csv_feed(spark: SparkSession, path: str, feed: Feed, header: bool = Tru
     """Read unquoted, comma-separated files, binding their fields to the feed by position.
 
     Text is kept as it is, quotes and padding included, and an empty field is null. With
-    ``header``, each file's first line is skipped whatever it holds. A line with the wrong number
-    of fields fails the read.
+    ``header``, each file's first line is skipped whatever names it holds. Blank lines are ignored,
+    and any other line with the wrong number of fields fails the read.
     """
     return spark.read.csv(
         path, schema=feed.raw_schema, header=header, quote=NO_QUOTE, mode="FAILFAST"

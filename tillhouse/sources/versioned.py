@@ -19,13 +19,16 @@ from tillhouse.sources.scratch import cached
 
 _PARTITION = "part"
 # How many versions a replaced folder outlives, so that readers of the old rows can finish.
-_KEPT_VERSIONS = 10
+KEPT_VERSIONS = 10
+# How many appends a partition takes before the next one rewrites it as a single folder.
+MAX_FOLDERS = 50
 
 
 @dataclass(frozen=True)
 class _Manifest:
     version: int = -1
     schema: str | None = None
+    latest_folder: str | None = None
     folders_by_partition: dict[str, list[str]] = field(default_factory=dict)
 
 
@@ -48,6 +51,8 @@ class VersionedTable:
         self._path = path
         self._schema = schema
         self._partition = partition
+        names = files.list_names(spark, f"{path}/_manifests")
+        self._manifests = sum(name.endswith(".json") for name in names)
         self._last_used: dict[files.OwnFolder, int] = {}
 
     @property
@@ -62,32 +67,30 @@ class VersionedTable:
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``near``, only of the partitions that those rows fall in."""
         manifest = self._manifest()
-        schema, stored = manifest.schema or self._schema, manifest.folders_by_partition
-        if schema is None:
-            raise FileNotFoundError(f"no table has been stored at {self._path}")
-        partitions = set(stored)
-        if stored and near is not None and self._partition is not None:
+        partitions = set(manifest.folders_by_partition)
+        if partitions and near is not None and self._partition is not None:
             touched = near.select(self._partition).distinct().collect()
             partitions &= {f"{_PARTITION}={value}" for (value,) in touched}
-        paths = [f"{self._path}/{folder}/{part}" for part in partitions for folder in stored[part]]
-        return self._spark.read.schema(schema).parquet(*sorted(paths))
+        return self._read(manifest, partitions)
 
-    def read_last_change(self) -> DataFrame:
-        """The rows that the latest change wrote."""
+    def read_last_changed(self) -> DataFrame:
+        """The current rows of the partitions that the latest change touched."""
         manifest = self._manifest()
-        paths = [
-            f"{self._path}/{folders[-1]}/{partition}"
-            for partition, folders in manifest.folders_by_partition.items()
-            if folders[-1].startswith(f"v{manifest.version}-")
-        ]
-        return self._spark.read.schema(manifest.schema).parquet(*paths)
+        stored = manifest.folders_by_partition
+        return self._read(manifest, {p for p in stored if manifest.latest_folder in stored[p]})
 
     def append(self, rows: DataFrame, version: int) -> None:
-        self._commit(rows, version, keep_stored=True)
+        """Add ``rows``, merging the folders of any partition that has gathered too many."""
+        manifest = self._manifest()
+        stored = manifest.folders_by_partition
+        crowded = {partition for partition in stored if len(stored[partition]) >= MAX_FOLDERS}
+        if crowded:
+            rows = rows.unionByName(self._read(manifest, crowded))
+        self._commit(rows, version, added_to=set(stored) - crowded)
 
     def replace_partitions(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole content of the partitions that they fall in."""
-        self._commit(rows, version, keep_stored=False)
+        self._commit(rows, version, added_to=set())
 
     def upsert(self, rows: DataFrame, key: Sequence[str], version: int) -> None:
         """Put ``rows`` in place of all stored rows with their keys. Null keys are equal."""
@@ -98,29 +101,44 @@ class VersionedTable:
             kept = without_keys(self.read(near=rows), rows, key)
             self.replace_partitions(kept.unionByName(rows), version)
 
+    def _manifest_path(self, number: int) -> str:
+        return f"{self._path}/_manifests/{number}.json"
+
     def _manifest(self) -> _Manifest:
-        folder = f"{self._path}/_versions"
-        names = [name for name in files.list_names(self._spark, folder) if name.endswith(".json")]
-        if not names:
+        while files.exists(self._spark, self._manifest_path(following := self._manifests + 1)):
+            self._manifests = following
+        if not self._manifests:
             return _Manifest()
-        return _Manifest(**files.read_json(self._spark, f"{folder}/{names[-1]}"))
+        return _Manifest(**files.read_json(self._spark, self._manifest_path(self._manifests)))
+
+    def _read(self, manifest: _Manifest, partitions: set[str]) -> DataFrame:
+        schema = manifest.schema or self._schema
+        if schema is None:
+            raise FileNotFoundError(f"no table has been stored at {self._path}")
+        paths = [
+            f"{self._path}/{folder}/{partition}"
+            for partition in sorted(partitions)
+            for folder in manifest.folders_by_partition[partition]
+        ]
+        return self._spark.read.schema(schema).parquet(*paths)
 
-    def _commit(self, rows: DataFrame, version: int, keep_stored: bool) -> None:
+    def _commit(self, rows: DataFrame, version: int, added_to: set[str]) -> None:
+        """Write ``rows``, which replace the partitions they fall in, except those ``added_to``."""
         current = self._manifest()
         if version <= current.version:
             return
+        manifest_path = self._manifest_path(self._manifests + 1)
         folder = files.OwnFolder(self._spark, self._path, f"v{version}")
         partition = F.lit(0) if self._partition is None else self._partition
         rows.withColumn(_PARTITION, partition).write.parquet(folder.path, "append", _PARTITION)
 
         stored = current.folders_by_partition
         written = {
-            name: [*(stored.get(name, []) if keep_stored else []), folder.name]
+            name: [*(stored[name] if name in added_to else []), folder.name]
             for name in files.list_names(self._spark, folder.path)
             if name.startswith(f"{_PARTITION}=")
         }
-        manifest = _Manifest(version, rows.schema.toDDL(), stored | written)
-        manifest_path = f"{self._path}/_versions/{version:012d}.json"
+        manifest = _Manifest(version, rows.schema.toDDL(), folder.name, stored | written)
         files.write_json(self._spark, manifest_path, asdict(manifest))
         self._last_used[folder] = version
         self._free_replaced_folders(manifest)
@@ -131,6 +149,6 @@ class VersionedTable:
         for folder, last_used in list(self._last_used.items()):
             if folder.name in in_use:
                 self._last_used[folder] = manifest.version
-            elif manifest.version - last_used > _KEPT_VERSIONS:
+            elif manifest.version - last_used > KEPT_VERSIONS:
                 folder.remove()
                 del self._last_used[folder]

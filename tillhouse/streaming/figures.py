@@ -46,7 +46,7 @@ def campaign_daily_sales(
         parts = visits.read(near=batch).union(shopping_days(batch))
         sums = (F.sum(figure).alias(figure) for figure in ("line_count", "spend_cents"))
         visits.replace_partitions(parts.groupBy("household_key", "day").agg(*sums), version)
-        table.replace_partitions(_daily_figures(visits.read_last_change(), windows), version)
+        table.replace_partitions(_daily_figures(visits.read_last_changed(), windows), version)
 
     return merged_into(table, sales, location, merge)
 

@@ -6,7 +6,7 @@ Without one it makes a trial run in the shared scratch folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.layers import open_silver
+from tillhouse.layers import open_silver
 from tillhouse.schemas import FEED_LINES, LOAD_TIME
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import stream_raw
