@@ -7,9 +7,6 @@ from pyspark.sql import SparkSession
 from tests.odd_shop import write_odd_shop
 from tillhouse.session import build_session
 
-# The test jobs are too short to repay the JVM's optimising compiler.
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 # Each example is a Spark job, so properties use a few large examples instead of many small ones.
 settings.register_profile(
     "spark",
@@ -24,16 +21,16 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    """A local session that tries a failed task once more, as a cluster would."""
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_START_JVM,
-            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

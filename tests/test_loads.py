@@ -5,12 +5,13 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from tests.odd_shop import csv_line, odd_feeds
 from tests.support import assert_same_table, bag, defined_rows, run_sql, write_tables
 from tillhouse import cli
 from tillhouse.definitions import definition
-from tillhouse.layers import GOLD_RELATIONS, stored_bronze, stored_silver
+from tillhouse.layers import GOLD_RELATIONS, Layer, open_bronze, stored_bronze, stored_silver
 from tillhouse.plans import loads, queries, refresh
 from tillhouse.plans.steps import StepFailed
 from tillhouse.schemas import COUPON, FEEDS, LOAD_TIME
@@ -122,7 +123,7 @@ def test_bronze_stops_at_the_first_bad_feed(spark, tmp_path, bad_row):
     with pytest.raises(StepFailed, match=r"bronze step 2 \(campaign_table\)"):
         loads.load_bronze(warehouse, feed_dir)
     tables = spark.catalog.listTables(warehouse.database(BRONZE))
-    assert [table.name for table in tables] == ["campaign_desc"]
+    assert [table.name for table in tables if not table.isTemporary] == ["campaign_desc"]
 
 
 class Outage(Warehouse):
@@ -150,6 +151,26 @@ def test_a_failed_load_resumes_and_a_new_run_starts_over(spark, feed_dir, landed
     assert skipped_steps("tuesday") == 0
 
 
+def test_retried_tasks_neither_lose_nor_double_rows(spark, landed):
+    def die_on_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("made-up loss of an executor")
+
+    def flaky(name):
+        rows = open_bronze(spark, landed)[name]
+        is_large = name in ("causal_data", "transaction_data")
+        return rows.mapInArrow(die_on_first_attempt, rows.schema) if is_large else rows
+
+    warehouse = Warehouse.scratch(spark)
+    log = loads.load_silver(warehouse, Layer(spark, FEEDS, flaky))
+
+    assert_same_table(log.toArrow(), run_sql(landed, definition("load_silver")))
+    sales = stored_silver(warehouse).sales
+    assert_same_table(sales.toArrow(), run_sql(landed, definition("clean_transactions")))
+
+
 def test_the_command_line_audits_and_queries_a_warehouse(spark, refreshed, tmp_path, capsys):
     warehouse = ["--warehouse", refreshed[0].location, "--name", "attached"]
     assert cli.main(["sql", *warehouse, "SELECT max(day_number) FROM attached_gold.dim_date"]) == 0

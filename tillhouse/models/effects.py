@@ -4,6 +4,7 @@ No group's observations are ever gathered in a task. Each fit is solved from sum
 adds up across the cluster.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ from tillhouse.reports.placements import CHANNELS, selling_store_weeks
 ship_with_tasks(__name__)
 
 # The variables of the seasonal fit: one indicator per week, then the campaign flag, then spend.
-_WEEKS = -(-CALENDAR_DAYS // 7)
+_WEEKS = math.ceil(CALENDAR_DAYS / 7)
 _FLAG, _SPEND = _WEEKS, _WEEKS + 1
 _VARIABLES = _WEEKS + 2
 _COUNTS = ("observations", "campaign_observations", "household_count")
@@ -58,6 +59,7 @@ def _sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _solve_department(cells: pa.Table) -> pa.Table:
+    """Take out of the flag and the spend what the weeks explain, and regress what is left."""
     sums = np.zeros(len(_COUNTS) + _VARIABLES**2)
     sums[cells["cell"].to_numpy()] = cells["sum"].to_numpy()
     counts = {name: round(count) for name, count in zip(_COUNTS, sums)}
@@ -134,6 +136,7 @@ def promotion_response_model(
         F.covar_pop("on_display", "response").alias("dr"),
         F.covar_pop("in_mailer", "response").alias("mr"),
     )
+    # The normal equations in the covariances of display (d), mailer (m) and response (r).
     effects = {
         "display_effect": F.expr("(mm * dr - dm * mr) / (dd * mm - dm * dm)"),
         "mailer_effect": F.expr("(dd * mr - dm * dr) / (dd * mm - dm * dm)"),

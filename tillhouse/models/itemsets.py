@@ -6,7 +6,9 @@ own baskets, and only counts are shuffled. That needs the candidates in every ta
 are too many of them, or too many categories for a bitmap, FP-growth finds the same sets instead.
 """
 
+import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import combinations, groupby, islice
 
 import numpy as np
@@ -69,16 +71,20 @@ def _extensions(frequent: set[ItemSet]) -> Iterator[ItemSet]:
                 yield prefix + ending
 
 
+@dataclass(frozen=True)
 class _Miner:
     """Two exact ways to find the sets, each returning them with the number of all baskets."""
 
-    def __init__(self, sales: DataFrame, categories: DataFrame, one_in: int, min_baskets: int):
-        self._sales = sales
-        self._categories = categories
-        self._least = lambda baskets: max(min_baskets, -(-baskets // one_in))
+    sales: DataFrame
+    categories: DataFrame
+    one_in: int
+    min_baskets: int
+
+    def _least(self, baskets: int) -> int:
+        return max(self.min_baskets, math.ceil(baskets / self.one_in))
 
     def by_bitmaps(self, max_categories: int, max_candidates: int) -> tuple[DataFrame, int]:
-        distinct = self._categories.select("category").distinct()
+        distinct = self.categories.select("category").distinct()
         names = sorted(name for (name,) in distinct.take(max_categories + 1))
         if len(names) > max_categories:
             raise _TooManyToShip
@@ -87,24 +93,24 @@ class _Miner:
             F.expr(f"bit_or(IF(item DIV {_WORD_BITS} = {word}, shiftleft(1L, item), 0)) AS w{word}")
             for word in range(len(names) // _WORD_BITS + 1)
         ]
-        items = self._categories.select("product_id", item.cast("int").alias("item"))
-        lines = self._sales.join(items, "product_id", "left")
+        items = self.categories.select("product_id", item.cast("int").alias("item"))
+        lines = self.sales.join(items, "product_id", "left")
         bitmaps = materialize(lines.groupBy(*_BASKET).agg(*words).drop(*_BASKET), "baskets")
         baskets = bitmaps.count()
 
-        found, level = [], {(item,) for item in range(len(names))}
+        found, level = [], {(at,) for at in range(len(names))}
         while candidates := list(islice(_extensions(level), max_candidates + 1)):
             if len(found) + len(candidates) > max_candidates:
                 raise _TooManyToShip
             counts = _frequent(bitmaps, candidates, self._least(baskets))
-            for items, count in counts.items():
-                found.append({"categories": [names[item] for item in items], "basket_count": count})
+            for members, count in counts.items():
+                found.append({"categories": [names[at] for at in members], "basket_count": count})
             level = set(counts)
         schema = "categories array<string>, basket_count bigint"
         return report_table(bitmaps.sparkSession, found, schema), baskets
 
     def by_fp_growth(self) -> tuple[DataFrame, int]:
-        lines = self._sales.join(self._categories, "product_id", "left")
+        lines = self.sales.join(self.categories, "product_id", "left")
         contents = lines.groupBy(*_BASKET).agg(F.collect_set("category").alias("items"))
         contents = materialize(contents.select("items"), "baskets")
         baskets = contents.count()

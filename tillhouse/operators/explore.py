@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from tillhouse.operators.catalogue import enrich_transactions, with_labels
 from tillhouse.operators.exposure import flag_exposure
 from tillhouse.operators.joins import splittable
-from tillhouse.operators.relational import stack
+from tillhouse.operators.relational import first_rows, stack
 
 
 def sample_rows(rows: DataFrame, order_by: Sequence[str], n: int = 1000) -> DataFrame:
     """The first ``n`` rows, nulls last. All other columns break ties, so the sample repeats."""
     order = [*order_by, *(column for column in rows.columns if column not in order_by)]
-    return rows.orderBy(*map(F.asc_nulls_last, order)).limit(n)
+    return first_rows(rows, [F.asc_nulls_last(column) for column in order], n)
 
 
 def sample_targeted(sales: DataFrame, targets: DataFrame, n: int = 2000) -> DataFrame:

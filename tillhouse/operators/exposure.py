@@ -104,7 +104,10 @@ def household_active_days(sales: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def merged_exposure_periods(windows: DataFrame) -> DataFrame:
-    """Each household's unbroken runs of exposure. Windows that overlap or adjoin are one run."""
+    """Each household's unbroken runs of exposure. Windows that overlap or adjoin are one run.
+
+    Repeats go first, which leaves no household more windows than there are campaign definitions.
+    """
     distinct = windows.where("start_day <= end_day").dropDuplicates(
         ["household_key", "campaign", "start_day", "end_day"]
     )

@@ -5,15 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.relational import shuffle_partitions
+
 # A lookup of a few narrow columns takes about 100 MB of executor memory at this size.
 BROADCAST_ROWS = 1_500_000
 _STREAM_SALTS = 16
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def splittable(side: DataFrame) -> DataFrame:
     """One side of a join, arranged so that adaptive execution can split the other's hot keys.
 
@@ -21,7 +19,7 @@ def splittable(side: DataFrame) -> DataFrame:
     was just grouped by the join key needs none. Coalescing moves no row, but makes Spark forget
     that grouping and shuffle the side again. It can still be broadcast instead.
     """
-    return side.coalesce(_shuffle_partitions(side))
+    return side.coalesce(shuffle_partitions(side))
 
 
 def _is_small(lookup: DataFrame, max_rows: int) -> bool:
@@ -88,7 +86,7 @@ def tiled_left_join(
             .withColumn(f"{side}_strip", own_strip)
             .withColumn(f"{other}_strip", F.expr(f"explode(sequence(0L, {other}_strips - 1))"))
             .select(*rows.columns, "left_strip", "right_strip", f"{other}_strips")
-            .repartition(_shuffle_partitions(rows), *tile)
+            .repartition(shuffle_partitions(rows), *tile)
         )
 
     # A hash can leave one of several right strips empty, which must not pass for "no match".

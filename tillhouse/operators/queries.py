@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.layers import Silver, derive_gold, open_silver
-from tillhouse.operators import catalogue, explore, exposure, lift
+from tillhouse.layers import Silver, derive_gold, open_bronze, open_silver
+from tillhouse.operators import catalogue, cleanse, explore, exposure, lift
 from tillhouse.operators.relational import stack
 from tillhouse.sources.scratch import materialize
 
@@ -35,7 +35,7 @@ def clean_coupon_redempt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_hh_demographic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trimmed and deduplicated household demographics, without placeholders."""
-    return open_silver(spark, data_dir).demographics
+    return cleanse.clean_hh_demographic(open_bronze(spark, data_dir)["hh_demographic"])
 
 
 def clean_product(spark: SparkSession, data_dir: str) -> DataFrame:

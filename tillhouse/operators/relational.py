@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 _BAND_BITS = 16
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
@@ -30,10 +34,20 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(counts, "table_name")
 
 
+def first_rows(rows: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
+    """The first ``n`` rows in an order.
+
+    Every task passes its own first ``n`` to a final one. A large table has far more splits than
+    the cluster has cores, so they are grouped first to keep that last step from growing with it.
+    """
+    tasks = max(shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.coalesce(tasks).orderBy(*order).limit(n)
+
+
 def top_rows(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
-    """The first ``k`` rows with their ``position`` from 1. No task passes on more than ``k``."""
+    """The first ``k`` rows with their ``position`` from 1."""
     position = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(k).select(position.alias("position"), "*")
+    return first_rows(rows, order, k).select(position.alias("position"), "*")
 
 
 def value_ranks(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:

@@ -229,14 +229,16 @@ def audit_silver(silver: Silver, checks: Sequence[Check]) -> DataFrame:
     return run_checks(silver.spark, silver, checks, "silver audit")
 
 
-def audit_gold(gold: Layer, silver: Silver, checks: Sequence[Check]) -> DataFrame:
+def audit_gold(
+    gold: Layer, silver: Silver, checks: Sequence[Check], title: str = "gold audit"
+) -> DataFrame:
     """Run checks that may name gold relations, silver tables and ``categorised_sales``."""
     helpers = Layer(
         gold.spark,
         ["categorised_sales"],
         lambda _: catalogued_lines(silver.sales, silver.products, "category"),
     )
-    return run_checks(gold.spark, ChainMap(gold, silver, helpers), checks, "gold audit")
+    return run_checks(gold.spark, ChainMap(gold, silver, helpers), checks, title)
 
 
 def silver_quality_report(silver: Silver, expected_unknown_mailers: int | None = None) -> DataFrame:

@@ -47,6 +47,7 @@ class Orphans:
 
 Measure = Total | KeyCount | Orphans
 Number = int | Decimal
+_ROWS = "figure_rows"
 
 
 def row_count(table: str) -> Total:
@@ -89,7 +90,7 @@ def _with_orphans(
         values = values.join(splittable(keys), matches, "left")
         complete = " AND ".join(f"`{column}` IS NOT NULL" for column in link.columns)
         is_orphan = f"set_id = {set_id(link)} AND {complete} AND `{found[0]}` IS NULL"
-        orphans.append(F.expr(f"sum(IF({is_orphan}, figure_0, 0)) AS {name}"))
+        orphans.append(F.expr(f"sum(IF({is_orphan}, {_ROWS}, 0)) AS {name}"))
     # Each grouping set covers every row, so the other figures are read from one set only.
     return values.agg(*_combined(figures, f"set_id = {min(sets)}"), *orphans)
 
@@ -98,8 +99,9 @@ def _one_pass(
     tables: Mapping[str, DataFrame], table: str, key: KeyCount | None, others: Sequence[Measure]
 ) -> dict[Measure, Number]:
     """Compute a key count, and totals and orphans within that key, from one scan of a table."""
-    wanted = dict.fromkeys([row_count(table), *others, *([key] if key else [])])
+    wanted = [*others, key] if key else others
     names = {measure: f"figure_{index}" for index, measure in enumerate(wanted)}
+    names[row_count(table)] = _ROWS
     totals = {name: item for item, name in names.items() if isinstance(item, Total)}
     links = {name: item for item, name in names.items() if isinstance(item, Orphans)}
 
@@ -107,7 +109,7 @@ def _one_pass(
     figures = {name: item.combine for name, item in totals.items()}
     if key:
         rows = rows.groupBy(*key.columns).agg(*_combined(figures))
-        rows = rows.withColumn(names[key], flag(F.col("figure_0") >= key.min_rows))
+        rows = rows.withColumn(names[key], flag(F.col(_ROWS) >= key.min_rows))
         figures[names[key]] = "sum"
     result = _with_orphans(tables, rows, figures, links) if links else rows.agg(*_combined(figures))
     (values,) = result.collect()
@@ -117,6 +119,7 @@ def _one_pass(
 def _measure_table(
     tables: Mapping[str, DataFrame], table: str, measures: Sequence[Measure]
 ) -> dict[Measure, Number]:
+    """One pass for each key, narrowest first, and one more for whatever lies outside the keys."""
     values: dict[Measure, Number] = {}
     keys = [measure for measure in measures if isinstance(measure, KeyCount)]
     unique: list[set[str]] = []

@@ -89,8 +89,9 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts of the silver and gold audits. Gold is audited even if silver fails."""
     silver = open_silver(spark, data_dir)
     gold = derive_gold(silver)
+    both = audits.gold_checks() + audits.silver_checks()
     with cached(*_costly_parents(silver, gold)):
-        report = audits.audit_gold(gold, silver, audits.gold_checks() + audits.silver_checks())
+        report = audits.audit_gold(gold, silver, both, "silver and gold audits")
     is_gold = F.col("table_name").isin(list(gold))
     layers = {"silver": report.where(~is_gold), "gold": report.where(is_gold)}
     return stack({name: checks.quality_summary(rows) for name, rows in layers.items()}, "layer")

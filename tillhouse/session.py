@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The feeds compress to a few bytes a row, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    # An audit generates more classes than the default cache holds, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
