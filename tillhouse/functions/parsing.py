@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.codegen import compiled_apart
 from tillhouse.schemas import MONEY, TEXT
 
 # The characters that numbers may have.
@@ -58,7 +59,7 @@ def read_money(column: str) -> Column:
     is_safe = f"({is_unpadded} AND {is_ascii}) OR {_has_only(text, _IN_AMOUNTS)}"
     # Most discounts are a bare zero, which is much quicker to recognise than to parse.
     zero = f"WHEN {text} = '0' THEN CAST(0 AS {MONEY})"
-    return F.expr(f"CASE {zero} WHEN {is_safe} THEN {_cast(column, MONEY)} END")
+    return compiled_apart(F.expr(f"CASE {zero} WHEN {is_safe} THEN {_cast(column, MONEY)} END"))
 
 
 def read_as(column: str, data_type: str) -> Column:

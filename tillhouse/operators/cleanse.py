@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
+from tillhouse.functions.codegen import where_apart
 from tillhouse.functions.labels import (
     NO_PLACEMENT,
     UNKNOWN,
@@ -36,7 +37,7 @@ def typed_rows(raw: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFram
             return F.expr(f"try_cast({column} AS {feed.types[column]}) AS {column}")
         return read_as(column, feed.types[column]).alias(column)
 
-    return raw.where(is_usable(feed)).select(*keep, *map(read, feed.columns))
+    return where_apart(raw, is_usable(feed)).select(*keep, *map(read, feed.columns))
 
 
 def typed_products(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

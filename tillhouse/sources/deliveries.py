@@ -45,17 +45,15 @@ def parse_delivery(lines: DataFrame, feed: Feed) -> Delivery:
     untrimmed and an empty field is null. ``lines`` may be a stream.
     """
     body = lines.where((F.col("feed") == feed.name) & (F.col("line_no") != 1))
-    fields = [f"nullif(fields[{at}], '') AS {column}" for at, column in enumerate(feed.columns)]
-    # Behind a generator the line is split once. As a plain column, the split would be copied into
-    # every later filter on a field.
-    split_once = F.explode(F.array(F.split(_without_carriage_return(), ",")))
+    fields = [f"nullif(parts[{at}], '') AS {column}" for at, column in enumerate(feed.columns)]
+    well_formed = _field_count() == len(feed.columns)
     records = (
-        body.select(*LINE_KEY, split_once.alias("fields"))
-        .where(F.size("fields") == len(feed.columns))
+        body.where(well_formed)
+        .withColumn("parts", F.split(_without_carriage_return(), ","))
         .selectExpr(*LINE_KEY, *fields)
         .withColumns({name: read_as(name, feed.types[name]) for name in feed.typed_on_arrival})
     )
-    malformed = body.where(_field_count() != len(feed.columns)).select(
+    malformed = body.where(~well_formed).select(
         *LINE_KEY, _field_count().alias("field_count"), "line_text"
     )
     return Delivery(records, malformed)
