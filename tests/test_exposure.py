@@ -2,6 +2,7 @@
 
 from itertools import groupby
 
+import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 
@@ -24,11 +25,12 @@ def campaigns_on(windows, household, day):
     }
 
 
-@given(WINDOWS)
-@example(EXTREME_WINDOWS)
-def test_each_line_is_flagged_once(spark, windows):
+@pytest.mark.parametrize("flag_rows", [exposure.flag_exposure, exposure.flag_daily_totals])
+@given(windows=WINDOWS)
+@example(windows=EXTREME_WINDOWS)
+def test_each_row_is_flagged_once(spark, flag_rows, windows):
     lines = frame(spark, "household_key bigint, day smallint", LINES)
-    flagged = exposure.flag_exposure(lines, frame(spark, WINDOW_SCHEMA, windows))
+    flagged = flag_rows(lines, frame(spark, WINDOW_SCHEMA, windows))
     assert bag(flagged) == bag((*line, int(bool(campaigns_on(windows, *line)))) for line in LINES)
 
 

@@ -48,6 +48,12 @@ def test_placements_are_shuffled_once(spark):
     assert "Expand" not in plan
 
 
+def test_daily_totals_are_shuffled_once_on_their_way_to_a_lift(spark):
+    with configured(spark, AS_IF_HUGE):
+        keys = shuffles(planned(spark, "fact_campaign_lift"))
+    assert keys[:3] == ["household_key", "household_key, category, day", "product_id"]
+
+
 def test_lift_reads_only_the_columns_that_it_needs_once(spark):
     (columns,) = re.findall(r"ReadSchema: struct<(.*basket_id.*)>", planned(spark, "raw_lift"))
     needed = "household_key,basket_id,day,product_id,sales_value,store_id"

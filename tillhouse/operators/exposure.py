@@ -13,8 +13,6 @@ from tillhouse.functions.labels import flag
 from tillhouse.functions.money import cents
 from tillhouse.operators.joins import broadcast_if_small, lookup_join
 
-_MASK_KEY = ["household_key", "block"]
-
 
 def exposure_windows(targets: DataFrame, campaigns: DataFrame, how: str = "inner") -> DataFrame:
     """One window for each target and each definition of its campaign.
@@ -35,15 +33,11 @@ def exposure_masks(windows: DataFrame, *by: str) -> DataFrame:
     return (
         windows.where("start_day <= end_day")
         .withColumn("block", F.explode(F.sequence(block_of("start_day"), block_of("end_day"))))
-        .groupBy(*_MASK_KEY, *by)
+        .groupBy("household_key", "block", *by)
         .agg(F.bit_or(interval_mask("start_day", "end_day", "block")).alias("mask"))
     )
 
 
-def _with_block(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("block", block_of("day"))
-
-
 def _in_campaign() -> Column:
     return flag(mask_holds("mask", "day")).alias("in_campaign")
 
@@ -54,17 +48,27 @@ def flag_exposure(lines: DataFrame, windows: DataFrame) -> DataFrame:
     Lines are neither dropped nor repeated, and are shuffled only if the masks are too many to
     broadcast.
     """
-    masked = lookup_join(_with_block(lines), exposure_masks(windows), _MASK_KEY, "left")
+    in_blocks = lines.withColumn("block", block_of("day"))
+    masked = lookup_join(in_blocks, exposure_masks(windows), ["household_key", "block"], "left")
     return masked.select(*lines.columns, _in_campaign())
 
 
 def flag_daily_totals(totals: DataFrame, windows: DataFrame) -> DataFrame:
-    """``flag_exposure`` for the result of an aggregation by household and day.
+    """``flag_exposure`` for rows that are already aggregated by household and day.
 
-    Spark learns the size of the masks while it aggregates, so they need not be counted first.
+    No household is hot any more, so these are joined by household alone. If that takes a shuffle,
+    later groupings within the household reuse it.
     """
-    masked = _with_block(totals).join(exposure_masks(windows), _MASK_KEY, "left")
-    return masked.select(*totals.columns, _in_campaign())
+    masks = (
+        exposure_masks(windows)
+        .groupBy("household_key")
+        .agg(F.expr("map_from_entries(collect_list((block, mask)))").alias("mask_by_block"))
+    )
+    return (
+        totals.join(masks, "household_key", "left")
+        .withColumn("mask", F.try_element_at("mask_by_block", block_of("day")))
+        .select(*totals.columns, _in_campaign())
+    )
 
 
 def attach_campaigns(rows: DataFrame, windows: DataFrame, how: str = "inner") -> DataFrame:
