@@ -19,7 +19,8 @@ AWKWARD = [
     *["1.", ".5", "7.5", "1e2", "2.5E0", "1e-3", "1e", "1.2.3", "$2.5", "n/a", "NaN", "0x1F", "1d"],
     *["1.005", "-1.005", "1.004999", "99999999.99", "99999999.995", "123456789.0"],
     *["32767", "32768", "-32768", "-32769", "2147483648", str(2**63 - 1), str(2**63), "9" * 50],
-    *["0" * 30 + "1", "1.５", "1.5\x00", "\x011.5"],
+    *["0" * 30 + "1", "1.５", "1.5\x00", "\x011.5", "1e999999999", "e-999999"],
+    *["0e50", "-.0E+999", "1e-99999999", " 2.5e-123456789012 ", "1e-000001"],
 ]
 TEXTS = st.lists(st.text("0123456789" * 3 + "+-. \t\x01x", max_size=7), min_size=200, max_size=300)
 WHITE_SPACE = " \t\n\v\f\r"
@@ -35,7 +36,7 @@ def python_money(text):
     pattern = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
     if text is None or not re.fullmatch(pattern, text.strip(WHITE_SPACE)):
         return None
-    if abs(Decimal(text)) >= Decimal("99999999.995"):
+    if Decimal(text).copy_abs() >= Decimal("99999999.995"):
         return None
     return Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP)
 

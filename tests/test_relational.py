@@ -37,9 +37,9 @@ def test_equal_values_share_a_decile(spark):
 
 
 def test_only_a_small_lookup_is_marked_for_broadcast(spark):
-    lookup = spark.range(10)
-    assert broadcast_if_small(lookup, max_rows=10).sameSemantics(F.broadcast(lookup))
-    assert broadcast_if_small(lookup, max_rows=9).sameSemantics(splittable(lookup))
+    lookup = frame(spark, "key int, label string", [(1, "x" * 1000), (2, None)])
+    assert broadcast_if_small(lookup, max_bytes=1100).sameSemantics(F.broadcast(lookup))
+    assert broadcast_if_small(lookup, max_bytes=1000).sameSemantics(splittable(lookup))
 
 
 def test_null_keys_are_equal_when_removing_rows(spark):

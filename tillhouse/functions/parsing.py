@@ -17,6 +17,10 @@ from tillhouse.schemas import MONEY, TEXT
 # The characters that numbers may have.
 _IN_INTEGERS = r"-+0-9\s"
 _IN_AMOUNTS = _IN_INTEGERS + ".eE"
+# Spark takes 0e50 for an overflow, and would work out every digit of 1e-99999999.
+_ZERO_BY_EXPONENT = (
+    r"^\s*[+-]?((0+(\.0*)?|\.0+)[eE][+-]?\d+|(\d+(\.\d*)?|\.\d+)[eE]-0*[1-9]\d{5,})\s*\z"
+)
 # The smallest number that takes 1, 2, ... 19 digits to write.
 _SMALLEST_BY_LENGTH = ", ".join(["0L", *(f"{10**power}L" for power in range(1, 19))])
 
@@ -53,13 +57,15 @@ def read_integer(column: str, data_type: str) -> Column:
 
 def read_money(column: str) -> Column:
     """An amount, which may have a point and an exponent, rounded half away from zero to cents."""
-    text = f"`{column}`"
-    is_unpadded = f"{text} >= '+' AND substring({text}, -1) >= '.'"
-    is_ascii = f"length({text}) = octet_length({text})"
-    is_safe = f"({is_unpadded} AND {is_ascii}) OR {_has_only(text, _IN_AMOUNTS)}"
-    # Most discounts are a bare zero, which is much quicker to recognise than to parse.
-    zero = f"WHEN {text} = '0' THEN CAST(0 AS {MONEY})"
-    return compiled_apart(F.expr(f"CASE {zero} WHEN {is_safe} THEN {_cast(column, MONEY)} END"))
+    text, zero, parsed = f"`{column}`", f"CAST(0 AS {MONEY})", _cast(column, MONEY)
+    cases = {
+        f"{text} = '0'": zero,
+        f"trim(LEADING '.-0123456789' FROM {text}) = ''": parsed,
+        f"{text} RLIKE r'{_ZERO_BY_EXPONENT}'": zero,
+        _has_only(text, _IN_AMOUNTS): parsed,
+    }
+    branches = " ".join(f"WHEN {condition} THEN {value}" for condition, value in cases.items())
+    return compiled_apart(F.expr(f"CASE {branches} END"))
 
 
 def read_as(column: str, data_type: str) -> Column:

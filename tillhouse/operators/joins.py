@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.relational import shuffle_partitions
 
-# A lookup of a few narrow columns takes about 100 MB of executor memory at this size.
-BROADCAST_ROWS = 1_500_000
+BROADCAST_BYTES = 64 * 2**20
 _STREAM_SALTS = 16
 
 
@@ -22,19 +21,26 @@ def splittable(side: DataFrame) -> DataFrame:
     return side.coalesce(shuffle_partitions(side))
 
 
-def _is_small(lookup: DataFrame, max_rows: int) -> bool:
-    is_off = lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return not is_off and lookup.count() <= max_rows
+def _is_small(lookup: DataFrame, max_bytes: int) -> bool:
+    if lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    row_bytes = [f"8L * {len(lookup.columns) + 1}"] + [
+        f"coalesce(octet_length(`{column}`), 0)"
+        for column, data_type in lookup.dtypes
+        if data_type == "string"
+    ]
+    ((size,),) = lookup.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").collect()
+    return size <= max_bytes
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Count a narrow lookup now, and mark it for broadcast if it has at most ``max_rows`` rows.
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a lookup of numbers and text now, and mark it for broadcast if it fits the limit.
 
     Left to itself, Spark overestimates a derived lookup and underestimates a compressed fact, and
     may shuffle or even broadcast the fact. A larger lookup is made ``splittable`` for a shuffled
     join, and so is any lookup in a session that has turned broadcasts off.
     """
-    return F.broadcast(lookup) if _is_small(lookup, max_rows) else splittable(lookup)
+    return F.broadcast(lookup) if _is_small(lookup, max_bytes) else splittable(lookup)
 
 
 def lookup_join(
@@ -46,7 +52,7 @@ def lookup_join(
     """
     if not rows.isStreaming:
         return rows.join(broadcast_if_small(lookup), list(key), how)
-    if _is_small(lookup, BROADCAST_ROWS):
+    if _is_small(lookup, BROADCAST_BYTES):
         return rows.join(F.broadcast(lookup), list(key), how)
     salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), _STREAM_SALTS))
     copies = lookup.withColumn("salt", F.expr(f"explode(sequence(0, {_STREAM_SALTS - 1}))"))
@@ -85,11 +91,14 @@ def tiled_left_join(
             .fillna({"left_strips": 1, "right_strips": 1})
             .withColumn(f"{side}_strip", own_strip)
             .withColumn(f"{other}_strip", F.expr(f"explode(sequence(0L, {other}_strips - 1))"))
-            .select(*rows.columns, "left_strip", "right_strip", f"{other}_strips")
             .repartition(shuffle_partitions(rows), *tile)
         )
 
+    left_tiles = tiled(left, "left", "right").drop("left_strips")
+    right_tiles = tiled(right, "right", "left").drop("left_strips", "right_strips")
     # A hash can leave one of several right strips empty, which must not pass for "no match".
-    joined = tiled(left, "left", "right").join(tiled(right, "right", "left"), tile, "left")
-    matched = joined.where("left_strips IS NOT NULL OR right_strips = 1")
-    return matched.drop("left_strip", "right_strip", "left_strips", "right_strips")
+    return (
+        left_tiles.join(right_tiles.withColumn("matched", F.lit(True)), tile, "left")
+        .where("matched OR right_strips = 1")
+        .drop("left_strip", "right_strip", "right_strips", "matched")
+    )

@@ -77,7 +77,7 @@ def _flagged_spend(lines: DataFrame, windows: DataFrame) -> DataFrame:
 def pair_spend(lines: DataFrame, windows: DataFrame) -> DataFrame:
     """Each pair's ``<period>_cents`` and ``<period>_lines``, from lines labelled by category.
 
-    With no days to count, this takes one shuffle fewer than ``pair_totals``.
+    With no days to count, this skips the aggregation by day that ``pair_totals`` needs.
     """
     figures = [*_per_period("sum", "spend_cents", "cents"), *_per_period("sum", "copies", "lines")]
     return _flagged_spend(lines, windows).groupBy(*PAIR).agg(*figures)
