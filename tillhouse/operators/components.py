@@ -7,6 +7,7 @@ shrinks by a constant factor and the passes grow only with the logarithm of the
 Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
 """
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -21,7 +22,7 @@ from tillhouse.sources.scratch import materialize
 ship_with_tasks(__name__)
 
 
-def _smallest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+def smallest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
     """For each of the nodes 0, 1, ..., the smallest node that the edges connect it to."""
     root = np.arange(nodes)
     while (root[left] != root[right]).any():
@@ -38,7 +39,7 @@ def _leaders_in_chunk(chunk: pa.Table) -> pa.RecordBatch:
     hashes[ends.indices] = np.concatenate([chunk["left_hash"], chunk["right_hash"]])
     by_hash = np.argsort(hashes)
     left, right = np.split(np.argsort(by_hash)[ends.indices], 2)
-    leaders = by_hash[_smallest_connected(left, right, len(hashes))]
+    leaders = by_hash[smallest_connected(left, right, len(hashes))]
     return pa.record_batch(
         {
             "node": ends.dictionary.take(by_hash),
@@ -76,10 +77,14 @@ def connected_components(edges: DataFrame, batches_per_chunk: int = 50) -> DataF
     Nodes must not be null. ``batches_per_chunk`` bounds the Arrow batches that a task holds at
     once. Every pass is stored, so lineage stays short and a lost executor costs only its tasks.
     """
+    batch_rows = int(edges.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    chunk_rows = batches_per_chunk * max(batch_rows, 1)
     passes = []
     edges = materialize(edges.toDF("left", "right"), "edges")
-    while not passes or not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, len(passes), batches_per_chunk), "leaders")
+    while (remaining := edges.count()) or not passes:
+        # Full chunks connect far more than many nearly empty ones, and so save passes.
+        chunks = edges.coalesce(max(1, math.ceil(remaining / chunk_rows)))
+        leaders = materialize(_choose_leaders(chunks, len(passes), batches_per_chunk), "leaders")
         passes.append(leaders)
         edges = materialize(_contract(edges, leaders), "edges")
 
