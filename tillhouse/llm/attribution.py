@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillhouse.llm.batches import text_batches
+from tillhouse.llm.batches import prefer_small_batches, text_batches
 from tillhouse.llm.corpus import text_of
 
 # A crossing token goes to the section of its first character, that of its last, or the one that
@@ -169,6 +169,7 @@ def attribute_tokens(
                     rows.append((doc_id, number, *section, len(starts)))
             yield pa.record_batch(list(zip(*rows)), schema=_COUNTS)
 
+    prefer_small_batches(docs.sparkSession)
     listed = (F.lit(None) if pattern else sections).cast(f"array<{_SPAN}>").alias("listed")
     given = docs.select(F.col("doc_id").cast("bigint"), text_of(docs).alias("text"), listed)
     return given.mapInArrow(count, from_arrow_schema(_COUNTS))

@@ -6,6 +6,18 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python 8 MB at a time, unless the session has chosen a limit itself.
+
+    Each task holds several copies of a batch outside the heap, and texts soon fill the default 64.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "8m")
 
 
 def runs(sizes: np.ndarray, budget: int) -> list[slice]:

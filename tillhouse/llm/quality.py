@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import text_runs
+from tillhouse.llm.batches import prefer_small_batches, text_runs
 from tillhouse.llm.corpus import text_of, texts
 from tillhouse.llm.crf import ChainModel, fit_chains
 from tillhouse.operators.relational import first_rows
@@ -164,6 +164,7 @@ def _assessment(docs: DataFrame, model: ChainModel) -> Column:
         shapes, parts = _Shapes(), text_runs(batch, _BATCH_BYTES)
         return pa.concat_arrays([_assess(model, batch[part].to_pylist(), shapes) for part in parts])
 
+    prefer_small_batches(docs.sparkSession)
     return assess(text_of(docs))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillhouse.llm.batches import runs
+from tillhouse.llm.batches import prefer_small_batches, runs
 from tillhouse.llm.corpus import DOCUMENT_KEY, keyed_texts, only_documents, without_documents
 from tillhouse.operators.components import connected_components, smallest_connected
 from tillhouse.operators.joins import broadcast_if_small, splittable
@@ -57,6 +57,7 @@ def fingerprint_documents(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
             column = pa.array(prints, pa.int64())
             yield batch.drop_columns("text").append_column("fingerprint", column)
 
+    prefer_small_batches(docs.sparkSession)
     encoded = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
     return encoded.mapInArrow(fingerprint, "doc_id bigint, text_hash bigint, fingerprint bigint")
 
