@@ -22,6 +22,8 @@ TABLES = [*FEEDS, FEED_LINES]
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -122,6 +124,11 @@ def bag(rows: DataFrame | Iterable[Sequence], *columns: str) -> Counter:
     return Counter(tuple(map(plain, row)) for row in rows)
 
 
+def stored_rows(folder: Path) -> int:
+    """The rows of all Parquet files under a folder, whether a table still uses them or not."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over a folder of raw tables."""
     with duckdb.connect() as connection:

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, bag, delivered_lines, run_sql
+from tests.odd_shop import csv_line
+from tests.support import assert_same_table, bag, delivered_lines, product, run_sql, stored_rows
 from tillhouse.definitions import definition
 from tillhouse.layers import open_silver
 from tillhouse.plans.incremental import StoredCatalogue, StoredLift
@@ -11,7 +12,6 @@ from tillhouse.schemas import COUPON, FEED_LINES
 from tillhouse.sources import queries
 from tillhouse.sources.deliveries import parse_delivery
 from tillhouse.sources.tables import read_raw
-from tillhouse.sources.versioned import VersionedTable
 
 
 def test_every_line_after_the_first_is_a_record_or_malformed(spark):
@@ -48,6 +48,16 @@ def test_the_latest_product_wins_and_merging_again_changes_nothing(spark, odd_sh
     assert bag(catalogue.read()) == once
 
 
+@pytest.mark.parametrize("order", [["p1", "p2", "p1"], ["p2", "p1"]])
+def test_an_older_file_never_undoes_a_newer_one(spark, odd_shop, tmp_path, order):
+    catalogue = StoredCatalogue(spark, str(tmp_path))
+    catalogue.initialise(open_silver(spark, odd_shop).products)
+    for name in order:
+        lines = delivered_lines({("product", f"{name}.csv"): ["", csv_line(product(104, name))]})
+        merged = catalogue.merge(spark.createDataFrame(lines))
+    assert bag(merged.where("product_id = 104"), "commodity_desc", "action") == {("p2", "kept"): 1}
+
+
 @pytest.fixture
 def stored_lift(spark, odd_shop, tmp_path):
     silver = open_silver(spark, odd_shop)
@@ -70,13 +80,21 @@ def test_overlapping_and_repeated_deliveries_count_each_line_once(spark, odd_sho
     assert_fully_refreshed(stored_lift, odd_shop)
 
 
+def test_a_small_delivery_writes_only_its_own_pairs(spark, odd_shop, stored_lift, tmp_path):
+    before = stored_rows(tmp_path / "lift")
+    lines = read_raw(spark, odd_shop, FEED_LINES).where("file_name = 'sales_1.csv' AND line_no < 8")
+    changed = stored_lift.merge(lines).where("change != 'same'").count()
+    # Two more pairs are touched by a line of no value.
+    assert (before, changed, stored_rows(tmp_path / "lift") - before) == (43, 2, 4)
+
+
 def test_a_later_merge_finishes_interrupted_ones(spark, odd_shop, stored_lift, monkeypatch):
     def die(*_):
         raise OSError("made-up crash")
 
     lines = read_raw(spark, odd_shop, FEED_LINES)
     parts = [lines.where(F.col("line_no") % 3 == part) for part in range(3)]
-    for part, step in zip(parts, [(StoredLift, "_add_totals"), (VersionedTable, "upsert")]):
+    for part, step in zip(parts, [(StoredLift, "_add_totals"), (StoredLift, "_update_lift")]):
         with monkeypatch.context() as patch, pytest.raises(OSError):
             patch.setattr(*step, die)
             stored_lift.merge(part)

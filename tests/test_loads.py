@@ -129,10 +129,10 @@ def test_bronze_stops_at_the_first_bad_feed(spark, tmp_path, bad_row):
 class Outage(Warehouse):
     """A warehouse whose tasks fail, by a made-up fault, while writing silver's products."""
 
-    def refresh_table(self, layer, table, rows, *figures):
+    def refresh_table(self, layer, table, rows, *figures, **options):
         if (layer, table) == (SILVER, "product"):
             rows = rows.where("assert_true(product_id != 105, 'disk lost') IS NULL")
-        return super().refresh_table(layer, table, rows, *figures)
+        return super().refresh_table(layer, table, rows, *figures, **options)
 
 
 def test_a_failed_load_resumes_and_a_new_run_starts_over(spark, feed_dir, landed, tmp_path, caplog):

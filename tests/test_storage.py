@@ -8,7 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame
-from tillhouse.sources import files, versioned
+from tillhouse.sources import commits, files, versioned
 from tillhouse.sources.scratch import cached, materialize, shared_folder
 from tillhouse.sources.versioned import VersionedTable
 
@@ -35,20 +35,40 @@ def test_a_block_releases_only_what_it_cached(spark):
     theirs.unpersist()
 
 
+FIRST_ROWS = [(-1, "a", 1), (2, None, 1), (2, "b", 1)]
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), partition=F.col("week"))
-    table.append(frame(spark, SCHEMA, [(-1, "a", 1), (2, None, 1), (2, "b", 1)]), version=0)
+    table.append(frame(spark, SCHEMA, FIRST_ROWS), version=0)
     return table
 
 
-def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, table):
-    before = set(table.read().inputFiles())
-    table.upsert(frame(spark, SCHEMA, [(2, None, 5), (3, "c", 5)]), ["week", "name"], version=1)
-    assert bag(table.read()) == bag([(-1, "a", 1), (2, None, 5), (2, "b", 1), (3, "c", 5)])
-    assert bag(table.read_last_changed(), "week") == {(2,): 2, (3,): 1}
-    untouched = before & set(table.read().inputFiles())
-    assert bag(spark.read.parquet(*untouched)) == bag([(-1, "a", 1)])
+def add_totals(rows):
+    return rows.groupBy("week", "name").agg(F.sum("total").cast("int").alias("total"))
+
+
+@pytest.mark.parametrize(("combine", "totals"), [(None, [6, 6]), (add_totals, [22, 21])])
+def test_changes_to_keys_never_rewrite_the_bulk(spark, tmp_path, monkeypatch, combine, totals):
+    monkeypatch.setattr(versioned, "MAX_FOLDERS", 3)
+    table = VersionedTable(spark, str(tmp_path), key=["week", "name"], combine=combine)
+    untouched = [(week, "other", 1) for week in range(50)]
+    table.append(frame(spark, SCHEMA, [(2, None, 1), *untouched]), version=0)
+    bulk = set(table.read().inputFiles())
+    for version in range(1, 7):
+        table.append(frame(spark, SCHEMA, [(2, None, version), (3, "c", version)]), version)
+    assert bag(table.read()) == bag([(2, None, totals[0]), (3, "c", totals[1]), *untouched])
+    in_use = set(table.read().inputFiles())
+    assert bulk < in_use and len({Path(file).parent for file in in_use}) <= 4
+
+
+def test_changes_are_read_by_version_and_partition(spark, table):
+    table.append(frame(spark, SCHEMA, [(2, "new", 5), (3, "c", 5)]), version=1)
+    assert bag(table.changes(1, 1), "name") == bag([("new",), ("c",)])
+    nearby = table.changes(0, 0, near=frame(spark, SCHEMA, [(-1, "x", 0)]))
+    assert bag(nearby) == bag(spark.read.schema(SCHEMA).parquet(*nearby.inputFiles()))
+    assert bag(nearby) == bag([(-1, "a", 1)])
 
 
 def test_a_replayed_change_is_ignored(spark, table):
@@ -64,10 +84,10 @@ def test_a_change_that_dies_before_its_manifest_leaves_no_trace(spark, table, mo
     change, before = frame(spark, SCHEMA, [(2, "only", 9)]), bag(table.read())
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(files, "write_json", die)
-        table.replace_partitions(change, version=1)
+        table.replace(change, version=1)
     assert bag(table.read()) == before
-    table.replace_partitions(change, version=1)
-    assert bag(table.read()) == bag([(-1, "a", 1), (2, "only", 9)])
+    table.replace(change, version=1)
+    assert bag(table.read()) == bag([(2, "only", 9)])
 
 
 def test_many_appends_are_merged_without_changing_the_rows(spark, table, monkeypatch):
@@ -76,14 +96,20 @@ def test_many_appends_are_merged_without_changing_the_rows(spark, table, monkeyp
     for version in range(1, 5):
         table.append(frame(spark, SCHEMA, [(2, "again", 1)]), version)
     assert bag(table.read()) == expected + bag([(2, "again", 1)] * 4)
-    assert len({Path(file).parent for file in table.read_last_changed().inputFiles()}) == 2
+    assert len({Path(file).parents[1] for file in table.read().inputFiles()}) == 2
 
 
-def test_a_writer_frees_only_its_own_long_replaced_folders(spark, tmp_path):
-    VersionedTable(spark, str(tmp_path)).append(spark.range(1), version=0)
-    table = VersionedTable(spark, str(tmp_path))
+def test_replaced_folders_are_freed_if_this_run_wrote_them_and_else_listed(
+    spark, tmp_path, monkeypatch
+):
+    with monkeypatch.context() as earlier_run:
+        earlier_run.setattr(commits, "_written", {})
+        VersionedTable(spark, str(tmp_path)).append(spark.range(1), version=0)
     for version in range(1, 14):
-        table.replace_partitions(spark.range(version, numPartitions=1), version)
-    kept = {int(folder.name[1:].split("-")[0]) for folder in Path(tmp_path).glob("v*")}
-    assert kept == {0, *range(3, 14)}
-    assert table.read().count() == 13
+        restarted = VersionedTable(spark, str(tmp_path))
+        restarted.replace(spark.range(version, numPartitions=1), version)
+    kept = {int(folder.name[1:].split("-")[0]): folder for folder in Path(tmp_path).glob("v*")}
+    assert set(kept) == {0, *range(3, 14)}
+    assert restarted.read().count() == 13
+    del kept[13]
+    assert set(commits.stale_folders(spark, str(tmp_path))) == set(map(str, kept.values()))

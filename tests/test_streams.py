@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import TABLES, assert_same_table, configured, run_sql
+from tests.support import TABLES, assert_same_table, configured, run_sql, stored_rows
 from tillhouse.definitions import definition
 from tillhouse.schemas import FEED_LINES, LOAD_TIME
 from tillhouse.sources import files
@@ -28,7 +28,7 @@ SOURCES = {
 class Arrivals:
     """A copy of a folder of tables, in which one table arrives in three shuffled pieces."""
 
-    def __init__(self, source_dir: str, folder: Path, streamed: str):
+    def __init__(self, source_dir: str, folder: Path, streamed: str, first_rows: int = 20):
         self.data_dir = str(folder)
         self._inbox = folder / f"{streamed}.parquet"
         self._inbox.mkdir(parents=True)
@@ -37,7 +37,8 @@ class Arrivals:
         for name, table in tables.items():
             pq.write_table(table, folder / f"{name}.parquet")
         order = random.Random(0).sample(range(len(rows)), len(rows))
-        self._pieces = [rows.take(part) for part in (order[:20], order[20::2], order[21::2])]
+        first, rest = order[:first_rows], order[first_rows:]
+        self._pieces = [rows.take(part) for part in (first, rest[::2], rest[1::2])]
 
     def deliver(self, piece: int) -> None:
         unfinished = self._inbox / "_unfinished"
@@ -70,6 +71,19 @@ def test_a_restarted_stream_equals_its_definition(spark, odd_shop, tmp_path, mon
     assert_same_table(catch_up().toArrow(), run_sql(odd_shop, definition(name)))
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_placement_merge", "stream_campaign_daily_sales", "stream_campaign_lift"]
+)
+def test_a_batch_of_three_lines_writes_only_their_keys(spark, odd_shop, tmp_path, name):
+    arrivals = Arrivals(odd_shop, tmp_path / "data", SOURCES[name], first_rows=3)
+    written = []
+    for piece in (1, 0):
+        arrivals.deliver(piece)
+        getattr(queries, name)(spark, arrivals.data_dir, str(tmp_path / "stream"))
+        written.append(stored_rows(tmp_path / "stream"))
+    assert written[1] - written[0] <= 9 < written[0]
+
+
 def test_a_running_stream_stamps_lines_as_they_arrive(spark, odd_shop, tmp_path):
     arrivals = Arrivals(odd_shop, tmp_path / "data", FEED_LINES)
     lines = stream_raw(spark, arrivals.data_dir, FEED_LINES)

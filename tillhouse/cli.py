@@ -1,4 +1,4 @@
-"""The command line: refresh or audit a warehouse, query it in SQL, or run a named query."""
+"""The command line: load or audit a warehouse, query it in SQL, or run a named query."""
 
 import argparse
 import importlib
@@ -9,14 +9,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.layers import stored_gold, stored_silver
-from tillhouse.operators.relational import stack
+from tillhouse.layers import GOLD_RELATIONS, attach, derive_gold, stored_gold, stored_silver
+from tillhouse.operators.relational import row_counts, stack
+from tillhouse.plans.loads import load_bronze, load_silver, publish_gold
 from tillhouse.plans.refresh import refresh_warehouse
 from tillhouse.plans.steps import StepFailed
 from tillhouse.quality.audits import gold_quality_report, silver_quality_report
 from tillhouse.quality.checks import FAIL
 from tillhouse.session import build_session
-from tillhouse.sources.warehouse import GOLD, SILVER, Warehouse
+from tillhouse.sources.commits import stale_folders
+from tillhouse.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
+
+log = logging.getLogger(__name__)
 
 EXIT_OK, EXIT_LOAD_FAILED, EXIT_CHECKS_FAILED = 0, 1, 3
 _QUERY_PACKAGES = ("operators", "sources", "plans", "quality", "streaming", "reports", "models")
@@ -46,22 +50,34 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
 
 
 def _refresh(options: argparse.Namespace) -> int:
-    try:
-        summary = refresh_warehouse(
-            _warehouse(options), options.feeds, options.run_id, options.expected_unknown_mailers
-        )
-    except StepFailed:
-        return EXIT_LOAD_FAILED
+    summary = refresh_warehouse(
+        _warehouse(options), options.feeds, options.run_id, options.expected_unknown_mailers
+    )
     _deliver(summary.orderBy("layer", "table_name"))
     return EXIT_OK
 
 
+def _reload(options: argparse.Namespace) -> int:
+    if (options.layer == BRONZE) != bool(options.feeds):
+        _parser().error("--feeds is needed for bronze, and for no other layer")
+    warehouse = _warehouse(options)
+    if options.layer == BRONZE:
+        _deliver(load_bronze(warehouse, options.feeds, run_id=options.run_id))
+    elif options.layer == SILVER:
+        _deliver(load_silver(warehouse, run_id=options.run_id))
+    else:
+        _deliver(row_counts(publish_gold(warehouse, stored_silver(warehouse), options.run_id)))
+    return EXIT_OK
+
+
 def _audit(options: argparse.Namespace) -> int:
     warehouse = _warehouse(options)
     silver = stored_silver(warehouse)
+    has_copies = all(warehouse.has_table(GOLD, relation) for relation in GOLD_RELATIONS)
+    gold = stored_gold(warehouse) if has_copies else derive_gold(silver)
     reports = {
         SILVER: silver_quality_report(silver, options.expected_unknown_mailers),
-        GOLD: gold_quality_report(stored_gold(warehouse), silver),
+        GOLD: gold_quality_report(gold, silver),
     }
     report = stack(reports, "layer")
     _deliver(report)
@@ -70,14 +86,30 @@ def _audit(options: argparse.Namespace) -> int:
 
 def _sql(options: argparse.Namespace) -> int:
     warehouse = _warehouse(options)
-    warehouse.attach()
+    attach(warehouse)
     _deliver(warehouse.spark.sql(options.statement), options.output)
     return EXIT_OK
 
 
 def _query(options: argparse.Namespace) -> int:
-    query = named_queries()[options.query]
-    _deliver(query(build_session(options.master), options.data), options.output)
+    spark, query = build_session(options.master), named_queries()[options.query]
+    accepted = inspect.signature(query).parameters.keys() & {"warehouse", "location"}
+    places = {}
+    if options.store:
+        if not accepted:
+            _parser().error(f"{options.query} stores no tables; use --output for its result")
+        warehouse = Warehouse(spark, options.store, options.name)
+        places = {"warehouse": warehouse, "location": warehouse.location}
+    elif accepted:
+        log.warning("this is a trial run: without --store, its tables are gone when it ends")
+    given = {name: place for name, place in places.items() if name in accepted}
+    _deliver(query(spark, options.data, **given), options.output)
+    return EXIT_OK
+
+
+def _stale(options: argparse.Namespace) -> int:
+    for path in stale_folders(build_session(options.master), options.location):
+        print(path)
     return EXIT_OK
 
 
@@ -88,9 +120,12 @@ def _list(options: argparse.Namespace) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    stored = argparse.ArgumentParser(add_help=False)
+    named = argparse.ArgumentParser(add_help=False)
+    named.add_argument("--name", default="retail", help="the prefix of the warehouse's SQL names")
+    stored = argparse.ArgumentParser(add_help=False, parents=[named])
     stored.add_argument("--warehouse", required=True, help="the warehouse's folder")
-    stored.add_argument("--name", default="retail", help="the prefix of its SQL databases")
+    resumable = argparse.ArgumentParser(add_help=False)
+    resumable.add_argument("--run-id", help="give the same id again to resume a failed run")
     audited = argparse.ArgumentParser(add_help=False)
     audited.add_argument(
         "--expected-unknown-mailers", type=int, help="how many placements should have no mailer"
@@ -107,14 +142,19 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    refresh = command("refresh", _refresh, "load and audit all layers", stored, audited)
+    refresh = command("refresh", _refresh, "load and audit all layers", stored, audited, resumable)
     refresh.add_argument("--feeds", required=True, help="the folder of the eight CSV feeds")
-    refresh.add_argument("--run-id", help="give the same id again to resume a failed run")
+    reload = command("reload", _reload, "load one layer and leave the others", stored, resumable)
+    reload.add_argument("layer", choices=[BRONZE, SILVER, GOLD])
+    reload.add_argument("--feeds", help="for bronze, the folder of the eight CSV feeds")
     command("audit", _audit, "audit the stored silver and gold layers", stored, audited)
     command("sql", _sql, "run SQL on the stored tables", stored, written).add_argument("statement")
-    query = command("query", _query, "run a named query", written)
+    query = command("query", _query, "run a named query", written, named)
     query.add_argument("query", choices=named_queries(), metavar="QUERY")
     query.add_argument("--data", required=True, help="a warehouse, or a folder of raw tables")
+    query.add_argument("--store", help="where a load, merge or stream keeps its tables and resumes")
+    stale = command("stale", _stale, "list the replaced folders that no table uses any more")
+    stale.add_argument("location", help="a warehouse, or the store of a stream or merge")
     command("list", _list, "list the named queries")
     return parser
 
@@ -123,4 +163,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    return options.run(options)
+    try:
+        return options.run(options)
+    except StepFailed:
+        return EXIT_LOAD_FAILED

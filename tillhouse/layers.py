@@ -6,36 +6,38 @@ audits work with both, and only the tables that they ask for are planned.
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cache, cached_property, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import cleanse, lift, star
 from tillhouse.operators.exposure import exposure_windows
+from tillhouse.runtime import concurrently
 from tillhouse.schemas import FEEDS, LOAD_TIME
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import read_raw
 from tillhouse.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
 
 class Layer(Mapping[str, DataFrame]):
-    """Named tables, each opened on first use."""
+    """Named tables, each opened once, on first use by any thread."""
 
     def __init__(
         self, spark: SparkSession, names: Iterable[str], open_table: Callable[[str], DataFrame]
     ):
         self.spark = spark
-        self._names = tuple(names)
+        self._locks = {name: Lock() for name in names}
         self._open = cache(open_table)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._names:
-            raise KeyError(name)
-        return self._open(name)
+        with self._locks[name]:
+            return self._open(name)
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self._names)
+        return iter(self._locks)
 
     def __len__(self) -> int:
-        return len(self._names)
+        return len(self._locks)
 
 
 class Silver(Layer):
@@ -85,6 +87,16 @@ class DerivedSilver(Silver):
         return cleanse.typed_rows(self._bronze[name], FEEDS[name])
 
 
+class StagedSilver(DerivedSilver):
+    """Silver cleansed into scratch tables on first use, for jobs that read it many times over."""
+
+    def _cleanse(self, name: str) -> DataFrame:
+        return materialize(super()._cleanse(name), name)
+
+    def usable_rows(self, name: str) -> DataFrame:
+        return self[name]
+
+
 # How each gold relation follows from silver and from other gold relations.
 GOLD_RELATIONS: dict[str, Callable[[Silver, Layer], DataFrame]] = {
     "calendar_seed": lambda silver, gold: star.calendar_seed(silver.spark),
@@ -133,6 +145,37 @@ def stored_gold(warehouse: Warehouse) -> Layer:
     return Layer(warehouse.spark, GOLD_RELATIONS, partial(warehouse.table, GOLD))
 
 
+def gold_view(warehouse: Warehouse, relation: str) -> str:
+    """The SQL name of a relation's live view, such as ``retail_gold_dim_date``."""
+    return f"{warehouse.database(GOLD)}_{relation}"
+
+
+def open_gold_views(warehouse: Warehouse, silver: Silver) -> Layer:
+    """Give this session a view of each gold relation, over ``silver`` and the stored calendar."""
+
+    def derive(name: str) -> DataFrame:
+        is_stored = name == "calendar_seed"
+        return warehouse.table(GOLD, name) if is_stored else GOLD_RELATIONS[name](silver, gold)
+
+    def publish(name: str) -> None:
+        gold[name].createOrReplaceTempView(gold_view(warehouse, name))
+
+    spark = warehouse.spark
+    gold = Layer(spark, GOLD_RELATIONS, derive)
+    concurrently(spark, publish, gold)
+    return Layer(spark, gold, lambda name: spark.table(gold_view(warehouse, name)))
+
+
+def attach(warehouse: Warehouse) -> None:
+    """Make a stored warehouse queryable in SQL from any session.
+
+    Once gold has been published, that includes its views over the silver that is stored now.
+    """
+    warehouse.register_tables()
+    if warehouse.has_table(GOLD, "calendar_seed") and warehouse.has_layer(SILVER):
+        open_gold_views(warehouse, stored_silver(warehouse))
+
+
 def open_bronze(spark: SparkSession, data_dir: str) -> Layer:
     """The raw tables of a warehouse's location, or of a folder of ``<feed>.parquet`` tables."""
     warehouse = Warehouse(spark, data_dir)
@@ -141,9 +184,12 @@ def open_bronze(spark: SparkSession, data_dir: str) -> Layer:
     return Layer(spark, FEEDS, partial(read_raw, spark, data_dir))
 
 
-def open_silver(spark: SparkSession, data_dir: str) -> Silver:
-    """The silver stored at a warehouse's location, or else derived from the raw tables there."""
+def open_silver(spark: SparkSession, data_dir: str, staged: bool = False) -> Silver:
+    """The silver stored at a warehouse's location, or else derived from the raw tables there.
+
+    With ``staged``, each derived table is cleansed only once however often it is read.
+    """
     warehouse = Warehouse(spark, data_dir)
     if warehouse.has_layer(SILVER):
         return stored_silver(warehouse)
-    return DerivedSilver(open_bronze(spark, data_dir))
+    return (StagedSilver if staged else DerivedSilver)(open_bronze(spark, data_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.days import block_of, interval_mask, mask_holds
 from tillhouse.functions.labels import flag
 from tillhouse.functions.money import cents
-from tillhouse.operators.joins import broadcast_if_small, lookup_join
+from tillhouse.operators.joins import lookup_join, measured_lookup
 
 
 def exposure_windows(targets: DataFrame, campaigns: DataFrame, how: str = "inner") -> DataFrame:
@@ -82,7 +82,7 @@ def attach_campaigns(rows: DataFrame, windows: DataFrame, how: str = "inner") ->
         block_of("day") == F.col("block"),
         mask_holds("mask", "day"),
     ]
-    return rows.join(broadcast_if_small(masks), exposed, how).select(*rows.columns, "campaign")
+    return rows.join(measured_lookup(masks), exposed, how).select(*rows.columns, "campaign")
 
 
 def shopping_days(sales: DataFrame) -> DataFrame:

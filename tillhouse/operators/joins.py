@@ -1,14 +1,15 @@
 """Joins for the cases in which Spark's own size estimates would mislead it."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.relational import shuffle_partitions
+from tillhouse.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 * 2**20
-_STREAM_SALTS = 16
 
 
 def splittable(side: DataFrame) -> DataFrame:
@@ -21,49 +22,80 @@ def splittable(side: DataFrame) -> DataFrame:
     return side.coalesce(shuffle_partitions(side))
 
 
-def _is_small(lookup: DataFrame, max_bytes: int) -> bool:
-    if lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
+def _may_broadcast(lookup: DataFrame) -> bool:
+    return not lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
+def _size(lookup: DataFrame) -> Column:
+    """Aggregate: about how many ``bytes`` a table of numbers and text takes in memory."""
     row_bytes = [f"8L * {len(lookup.columns) + 1}"] + [
         f"coalesce(octet_length(`{column}`), 0)"
         for column, data_type in lookup.dtypes
         if data_type == "string"
     ]
-    ((size,),) = lookup.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").collect()
-    return size <= max_bytes
+    return F.expr(f"coalesce(sum({' + '.join(row_bytes)}), 0) AS bytes")
 
 
-def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure a lookup of numbers and text now, and mark it for broadcast if it fits the limit.
+def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a table that is cheap to read, and mark it for broadcast if it fits the limit.
 
     Left to itself, Spark overestimates a derived lookup and underestimates a compressed fact, and
-    may shuffle or even broadcast the fact. A larger lookup is made ``splittable`` for a shuffled
-    join, and so is any lookup in a session that has turned broadcasts off.
+    may shuffle or even broadcast the fact. A larger table is made ``splittable`` for a shuffled
+    join, and so is any table in a session that has turned broadcasts off.
     """
-    return F.broadcast(lookup) if _is_small(lookup, max_bytes) else splittable(lookup)
+    is_small = _may_broadcast(table) and table.agg(_size(table)).first().bytes <= max_bytes
+    return F.broadcast(table) if is_small else splittable(table)
+
+
+def _computed_once(lookup: DataFrame) -> tuple[DataFrame, bool]:
+    """Store a lookup, measuring it on the way, and tell whether it can be broadcast."""
+    if not _may_broadcast(lookup):
+        return lookup, False
+    size = Observation()
+    stored = materialize(lookup.observe(size, _size(lookup)), "lookup")
+    return stored, size.get["bytes"] <= BROADCAST_BYTES
+
+
+def measured_lookup(lookup: DataFrame) -> DataFrame:
+    """``broadcast_if_small`` for a derived lookup, which is computed only once."""
+    stored, is_small = _computed_once(lookup)
+    return F.broadcast(stored) if is_small else splittable(stored)
 
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join a fact or a stream to a lookup as ``broadcast_if_small`` arranges it.
+    """Join a fact or a stream to a ``measured_lookup``.
 
-    A stateful stream runs without adaptive execution, so its hot keys are salted instead.
+    A stateful stream runs without adaptive execution, so its hot keys are salted instead. More
+    salts spread a hot key wider but copy the lookup more often, and the two costs balance at a
+    number that grows with the square root of the partitions.
     """
     if not rows.isStreaming:
-        return rows.join(broadcast_if_small(lookup), list(key), how)
-    if _is_small(lookup, BROADCAST_BYTES):
+        return rows.join(measured_lookup(lookup), list(key), how)
+    lookup, is_small = _computed_once(lookup)
+    if is_small:
         return rows.join(F.broadcast(lookup), list(key), how)
-    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), _STREAM_SALTS))
-    copies = lookup.withColumn("salt", F.expr(f"explode(sequence(0, {_STREAM_SALTS - 1}))"))
+    salts = 8 * math.isqrt(shuffle_partitions(rows))
+    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
+    copies = lookup.withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
     return salted.join(copies, [*key, "salt"], how).drop("salt")
 
 
-def without_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``other``, where null equals null."""
+def _filter_by_keys(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     taken = other.select(*(F.col(column).alias(f"taken_{column}") for column in key))
     same_key = [F.col(column).eqNullSafe(F.col(f"taken_{column}")) for column in key]
-    return rows.join(taken, same_key, "left_anti")
+    return rows.join(taken, same_key, how)
+
+
+def with_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``other``, where null equals null."""
+    return _filter_by_keys(rows, other, key, "left_semi")
+
+
+def without_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``other``, where null equals null."""
+    return _filter_by_keys(rows, other, key, "left_anti")
 
 
 def tiled_left_join(

@@ -4,55 +4,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import cleanse, lift
-from tillhouse.operators.joins import splittable
+from tillhouse.operators.joins import with_keys
 from tillhouse.schemas import PRODUCT, TRANSACTION_DATA
 from tillhouse.sources.deliveries import LINE_KEY, parse_delivery
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.versioned import VersionedTable
 
 
 class StoredCatalogue:
-    """The cleansed product catalogue at ``location``, kept current by delivered changes."""
+    """The cleansed product catalogue at ``location``, kept current by delivered changes.
+
+    Each delivered row is stored with its ``origin``, its file name and line number.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._table = VersionedTable(spark, location)
+        self._table = VersionedTable(spark, location, key=["product_id"])
 
     def initialise(self, products: DataFrame) -> None:
         """Store the catalogue, unless the location has one already."""
-        self._table.append(products, version=0)
+        no_origin = F.lit(None).cast("struct<file_name: string, line_no: bigint>")
+        self._table.append(products.withColumn("origin", no_origin), version=0)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("action")
+        return self._table.read().drop("origin")
 
     def merge(self, delivered_lines: DataFrame) -> DataFrame:
         """Apply the product files among ``delivered_lines``, and return the new catalogue.
 
-        A product's last usable line in its latest file takes the place of all its stored rows.
-        ``action`` tells whether a row was ``kept``, ``replaced`` or ``inserted``. Merging the
-        same delivery again changes no product.
+        A product's last usable line in its latest file takes the place of all its stored rows,
+        unless those came from a later line still. So files may be merged in any order, and more
+        than once. ``action`` tells whether a row was ``kept``, ``replaced`` or ``inserted``.
         """
-        stored = self.read()
+        stored = self._table.read()
         records = parse_delivery(delivered_lines, PRODUCT).records
-        latest = (
+        known = stored.groupBy("product_id").agg(
+            F.max("origin").alias("stored_origin"), F.lit("replaced").alias("action")
+        )
+        changes = materialize(
             cleanse.typed_products(records, keep=LINE_KEY)
+            .withColumn("origin", F.struct(*LINE_KEY))
             .groupBy("product_id")
-            .agg(F.max_by(F.struct(*stored.columns), F.struct(*LINE_KEY)).alias("row"))
-        )
-        known = stored.select("product_id", F.lit("replaced").alias("action")).distinct()
-        changes = latest.join(known, "product_id", "left").select(
-            "row.*", F.coalesce("action", F.lit("inserted")).alias("action")
+            .agg(F.max_by(F.struct(*stored.columns), "origin").alias("row"))
+            .join(known, "product_id", "left")
+            .where("stored_origin IS NULL OR row.origin >= stored_origin")
+            .selectExpr("row.*", "coalesce(action, 'inserted') AS action"),
+            "product-changes",
         )
-        kept = stored.join(splittable(latest), "product_id", "left_anti")
-        merged = kept.withColumn("action", F.lit("kept")).unionByName(changes)
-        self._table.replace_partitions(merged, self._table.version + 1)
-        return self._table.read()
+        self._table.append(changes.drop("action"), self._table.version + 1)
+        merged = self.read().join(changes.select("product_id", "action"), "product_id", "left")
+        return merged.fillna({"action": "kept"})
 
 
 class StoredLift:
     """``fact_campaign_lift`` at ``location``, kept equal to a full refresh as late sales arrive.
 
     Beside the lift rows it keeps the running totals of every pair, those still short of days
-    included, so a delivery never needs the old till lines. The products and windows must be the
-    ones that it was initialised with; a change to them calls for a new location.
+    included, so a delivery never needs the old till lines and writes only the pairs that it
+    touches. The products and windows must be the ones that it was initialised with; a change to
+    them calls for a new location.
     """
 
     def __init__(self, location: str, products: DataFrame, windows: DataFrame):
@@ -61,7 +70,7 @@ class StoredLift:
         self._windows = windows
         self._late_sales = VersionedTable(spark, f"{location}/late_sales")
         self._totals = VersionedTable(spark, f"{location}/running_totals")
-        self._lift = VersionedTable(spark, f"{location}/lift")
+        self._lift = VersionedTable(spark, f"{location}/lift", key=lift.PAIR)
 
     def initialise(self, sales: DataFrame) -> None:
         """Store the lift of ``sales``, unless the location has a lift table already."""
@@ -85,21 +94,22 @@ class StoredLift:
         records = parse_delivery(delivered_lines, TRANSACTION_DATA).records
         fresh = cleanse.clean_transactions(records, keep=LINE_KEY)
         if self._late_sales.exists:
-            fresh = fresh.join(self._late_sales.read(), list(LINE_KEY), "left_anti")
-        self._late_sales.append(fresh.withColumn("version", F.lit(version)), version)
-
-        uncounted = self._late_sales.read().where(F.col("version") > self._totals.version)
-        self._add_totals(uncounted, version)
-
-        totals = self._totals.read().withColumn("pair", F.struct(*lift.PAIR))
-        touched = totals.where(F.col("version") > self._lift.version).select("pair")
-        current = lift.add_running_totals(totals.join(touched, "pair", "left_semi"))
-        self._lift.upsert(lift.running_lift(current), lift.PAIR, version)
+            # Later files have greater names, so this range lets the scan skip most old deliveries.
+            names = records.agg(F.min("file_name"), F.max("file_name")).first()
+            recorded = self._late_sales.read().where(F.col("file_name").between(*names))
+            fresh = fresh.join(recorded, list(LINE_KEY), "left_anti")
+        self._late_sales.append(fresh, version)
+        self._add_totals(self._late_sales.changes(self._totals.version + 1, version), version)
+        self._update_lift(version)
         return _label_changes(before, self.read())
 
     def _add_totals(self, sales: DataFrame, version: int) -> None:
-        totals = lift.running_totals(sales, self._products, self._windows)
-        self._totals.append(totals.withColumn("version", F.lit(version)), version)
+        self._totals.append(lift.running_totals(sales, self._products, self._windows), version)
+
+    def _update_lift(self, version: int) -> None:
+        touched = self._totals.changes(self._lift.version + 1, version)
+        current = lift.add_running_totals(with_keys(self._totals.read(), touched, lift.PAIR))
+        self._lift.append(lift.running_lift(current), version)
 
 
 def _label_changes(before: DataFrame, after: DataFrame) -> DataFrame:

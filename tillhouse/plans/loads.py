@@ -6,13 +6,25 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.layers import Layer, Silver, derive_gold, stored_bronze, stored_gold
-from tillhouse.operators import cleanse
-from tillhouse.plans.steps import Steps
-from tillhouse.runtime import concurrently, timed
+from tillhouse.layers import (
+    DerivedSilver,
+    Layer,
+    Silver,
+    derive_gold,
+    gold_view,
+    open_gold_views,
+    stored_bronze,
+    stored_gold,
+    stored_silver,
+)
+from tillhouse.operators import cleanse, star
+from tillhouse.plans.steps import AwaitTurn, Steps
+from tillhouse.runtime import timed
 from tillhouse.schemas import FEEDS, TEXT, Feed
+from tillhouse.sources.deliveries import LINE_KEY, parse_delivery
+from tillhouse.sources.scratch import cached
 from tillhouse.sources.tables import read_csv_feed, report_table
-from tillhouse.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse, stamp_load_time
+from tillhouse.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
 
 def _content_figures(feed: Feed) -> list[Column]:
@@ -36,13 +48,13 @@ def load_bronze(
     Returns one log row per table, or raises ``StepFailed`` at the first feed that cannot be read.
     """
 
-    def land(table: str) -> dict[str, int]:
+    def land(table: str, await_turn: AwaitTurn) -> dict[str, int]:
         rows = read_csv_feed(warehouse.spark, f"{feed_dir}/{table}.csv", FEEDS[table], header)
-        return warehouse.refresh_table(BRONZE, table, rows, *_content_figures(FEEDS[table]))
+        figures = _content_figures(FEEDS[table])
+        return warehouse.refresh_table(BRONZE, table, rows, *figures, before_commit=await_turn)
 
-    steps = Steps(warehouse, BRONZE, run_id)
     with timed("bronze load"):
-        entries = [steps.run(step, table, land) for step, table in enumerate(FEEDS, start=1)]
+        entries = Steps(warehouse, BRONZE, run_id).run(FEEDS, land)
     return report_table(
         warehouse.spark,
         entries,
@@ -51,6 +63,26 @@ def load_bronze(
     )
 
 
+def append_delivery(warehouse: Warehouse, delivered_lines: DataFrame, feed: Feed) -> int:
+    """Add a feed's well-formed delivered lines to its bronze table, and return their number."""
+    records = parse_delivery(delivered_lines, feed).records
+    return warehouse.append(BRONZE, feed.name, records.drop(*LINE_KEY))
+
+
+def _keep_views_current(warehouse: Warehouse) -> None:
+    """Move the gold views, if this session has them open, on to the new silver."""
+    is_open = warehouse.spark.catalog.tableExists(gold_view(warehouse, "calendar_seed"))
+    if is_open and all(warehouse.has_table(SILVER, table) for table in FEEDS):
+        open_gold_views(warehouse, stored_silver(warehouse))
+
+
+def refresh_silver_table(warehouse: Warehouse, table: str, bronze: Layer | None = None) -> None:
+    """Cleanse one table anew from ``bronze``, by default the warehouse's own."""
+    silver = DerivedSilver(stored_bronze(warehouse) if bronze is None else bronze)
+    warehouse.refresh_table(SILVER, table, silver[table])
+    _keep_views_current(warehouse)
+
+
 def load_silver(
     warehouse: Warehouse, bronze: Layer | None = None, run_id: str | None = None
 ) -> DataFrame:
@@ -61,26 +93,28 @@ def load_silver(
     """
     raw = stored_bronze(warehouse) if bronze is None else bronze
 
-    def store(table: str) -> dict[str, int]:
+    def store(table: str, await_turn: AwaitTurn) -> dict[str, int]:
+        read = warehouse.row_count(BRONZE, table) if bronze is None else raw[table].count()
         # Observed in the tasks that write, where a recomputed shuffle cannot count a row twice.
         usable = Observation()
         rows = cleanse.silver_rows(raw[table], FEEDS[table])
         rows = rows.observe(usable, F.sum("source_rows").alias("rows")).drop("source_rows")
-        written = warehouse.refresh_table(SILVER, table, stamp_load_time(rows))["row_count"]
-        read = raw[table].count()
+        written = warehouse.refresh_table(SILVER, table, rows, before_commit=await_turn)
         rejected = read - (usable.get["rows"] or 0)
-        return {"rows_read": read, "rows_rejected": rejected, "rows_written": written}
+        return {"rows_read": read, "rows_rejected": rejected, "rows_written": written["row_count"]}
 
-    def add_placeholders(table: str) -> dict[str, int]:
+    def add_placeholders(table: str, _: AwaitTurn) -> dict[str, int]:
         shoppers = warehouse.table(SILVER, "transaction_data").select("household_key").distinct()
-        rows = cleanse.placeholder_households(warehouse.table(SILVER, table), shoppers)
-        written = warehouse.append(SILVER, table, stamp_load_time(rows))
-        return {"rows_read": shoppers.count(), "rows_rejected": 0, "rows_written": written}
+        with cached(shoppers):
+            rows = cleanse.placeholder_households(warehouse.table(SILVER, table), shoppers)
+            read, written = shoppers.count(), warehouse.append(SILVER, table, rows)
+        return {"rows_read": read, "rows_rejected": 0, "rows_written": written}
 
     steps = Steps(warehouse, SILVER, run_id)
     with timed("silver load"):
-        entries = [steps.run(step, table, store) for step, table in enumerate(FEEDS, start=1)]
-        entries.append(steps.run(len(FEEDS) + 1, "hh_demographic", add_placeholders))
+        entries = steps.run(FEEDS, store)
+        entries += steps.run(["hh_demographic"], add_placeholders, first_step=len(FEEDS) + 1)
+    _keep_views_current(warehouse)
     return report_table(
         warehouse.spark,
         entries,
@@ -90,30 +124,25 @@ def load_silver(
 
 
 def publish_gold(warehouse: Warehouse, silver: Silver, run_id: str | None = None) -> Layer:
-    """Store the eleven gold relations, which any session can query as ``<name>_gold.<relation>``.
+    """Store the eleven gold relations as ``<name>_gold.<relation>``, and return them.
 
-    They depend only on silver, so they are written side by side. Returns the stored layer.
+    These copies are quick to query, and show silver as it is now until they are published again.
     """
-    gold, steps = derive_gold(silver), Steps(warehouse, GOLD, run_id)
+    gold = derive_gold(silver)
 
-    def store(table: str) -> dict[str, int]:
-        return warehouse.refresh_table(GOLD, table, gold[table])
+    def store(table: str, await_turn: AwaitTurn) -> dict[str, int]:
+        return warehouse.refresh_table(GOLD, table, gold[table], before_commit=await_turn)
 
     with timed("gold load"):
-        warehouse.create_layer(GOLD)
-        numbered = enumerate(gold, start=1)
-        concurrently(warehouse.spark, lambda step: steps.run(*step, store), numbered)
+        Steps(warehouse, GOLD, run_id).run(gold, store)
     return stored_gold(warehouse)
 
 
-def publish_gold_views(warehouse: Warehouse, silver: Silver, prefix: str = "gold_") -> Layer:
-    """Store only the calendar, and publish all of gold as views named ``<prefix><relation>``.
+def publish_gold_views(warehouse: Warehouse, silver: Silver) -> Layer:
+    """Store only the calendar, and publish all of gold as views named ``<name>_gold_<relation>``.
 
-    This copies no fact, but the views are computed on every read and end with the session.
-    Returns the layer as SQL sees it.
+    The views copy nothing and are computed on every read. They follow each reload of silver, and
+    a later session gets them from ``attach``. Returns the layer as SQL sees it.
     """
-    spark, gold = warehouse.spark, derive_gold(silver)
-    warehouse.refresh_table(GOLD, "calendar_seed", gold["calendar_seed"])
-    for name, rows in {**gold, "calendar_seed": warehouse.table(GOLD, "calendar_seed")}.items():
-        rows.createOrReplaceTempView(prefix + name)
-    return Layer(spark, gold, lambda name: spark.table(prefix + name))
+    warehouse.refresh_table(GOLD, "calendar_seed", star.calendar_seed(warehouse.spark))
+    return open_gold_views(warehouse, silver)

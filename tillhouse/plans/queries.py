@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.layers import open_bronze, open_silver
+from tillhouse.layers import open_bronze, open_silver, stored_silver
 from tillhouse.operators.relational import row_counts
 from tillhouse.plans import loads, study
 from tillhouse.plans.incremental import StoredCatalogue, StoredLift
@@ -28,11 +28,10 @@ def load_silver(
 def refresh_table(
     spark: SparkSession, data_dir: str, table: str = "product", warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Replace a single silver table, and return its rows as read back, without load times."""
+    """Cleanse a single silver table anew from bronze, and return it as read back."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    rows = open_silver(spark, data_dir)[table]
-    warehouse.refresh_table(SILVER, table, stamp_load_time(rows))
-    return warehouse.table(SILVER, table).select(*rows.columns)
+    loads.refresh_silver_table(warehouse, table, open_bronze(spark, data_dir))
+    return stored_silver(warehouse)[table]
 
 
 def stamped_table(
@@ -45,7 +44,7 @@ def stamped_table(
 def publish_gold(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Publish the star schema as ``gold_<relation>`` views, and return each one's size."""
+    """Publish the star schema as views, and return each one's size."""
     silver = open_silver(spark, data_dir)
     return row_counts(loads.publish_gold_views(warehouse or Warehouse.scratch(spark), silver))
 

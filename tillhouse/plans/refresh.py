@@ -1,5 +1,8 @@
 """The whole warehouse in one call: from CSV feeds to an audited star schema."""
 
+import operator
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +11,7 @@ from tillhouse.operators.relational import stack
 from tillhouse.plans.loads import load_bronze, load_silver, publish_gold
 from tillhouse.quality.audits import gold_quality_report, silver_quality_report
 from tillhouse.quality.checks import FAIL
-from tillhouse.runtime import timed
+from tillhouse.runtime import concurrently, timed
 from tillhouse.sources.warehouse import AUDIT, BRONZE, GOLD, SILVER, Warehouse
 
 
@@ -38,9 +41,12 @@ def refresh_warehouse(
     with timed("warehouse refresh"):
         bronze_log = load_feeds(warehouse, feed_dir, run_id)
         silver = stored_silver(warehouse)
-        silver_report = silver_quality_report(silver, expected_unknown_mailers)
-        gold_report = gold_quality_report(publish_gold(warehouse, silver, run_id), silver)
-        report = stack({SILVER: silver_report, GOLD: gold_report}, "layer")
+        audits = {
+            SILVER: lambda: silver_quality_report(silver, expected_unknown_mailers),
+            GOLD: lambda: gold_quality_report(publish_gold(warehouse, silver, run_id), silver),
+        }
+        reports = concurrently(warehouse.spark, operator.call, audits.values())
+        report = stack(dict(zip(audits, reports)), "layer")
         warehouse.refresh_table(AUDIT, "quality_report", report.hint("rebalance"))
 
     unaudited = bronze_log.select(F.lit(BRONZE).alias("layer"), "table_name", "row_count")
@@ -55,6 +61,14 @@ def refresh_warehouse(
     )
 
 
+def _per_table(warehouse: Warehouse, measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def of_layer(layer: Layer) -> DataFrame:
+        return stack({name: measure(table) for name, table in layer.items()}, "table_name")
+
+    bronze, silver = stored_bronze(warehouse), stored_silver(warehouse)
+    return stack({BRONZE: of_layer(bronze), SILVER: of_layer(silver)}, "layer")
+
+
 def inventory(warehouse: Warehouse) -> DataFrame:
     """Rows and distinct rows of each bronze and silver table, to confirm a recovery."""
 
@@ -68,8 +82,15 @@ def inventory(warehouse: Warehouse) -> DataFrame:
             )
         )
 
-    def count_layer(layer: Layer) -> DataFrame:
-        return stack({name: count_rows(table) for name, table in layer.items()}, "table_name")
+    return _per_table(warehouse, count_rows)
 
-    bronze, silver = stored_bronze(warehouse), stored_silver(warehouse)
-    return stack({BRONZE: count_layer(bronze), SILVER: count_layer(silver)}, "layer")
+
+def count_nulls(table: DataFrame) -> DataFrame:
+    """One row with a table's ``row_count`` and its null cells, ``null_fields``."""
+    nulls = " + ".join(f"count(*) - count(`{column}`)" for column in table.columns)
+    return table.selectExpr("count(*) AS row_count", f"{nulls} AS null_fields")
+
+
+def completeness(warehouse: Warehouse) -> DataFrame:
+    """Rows and null cells of each bronze and silver table, to see what a reload changed."""
+    return _per_table(warehouse, count_nulls)

@@ -1,20 +1,28 @@
 """The numbered steps of a load: each is timed, reported if it fails, and can be resumed after."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import quote
 
+from pyspark import inheritable_thread_target
+
 from tillhouse.runtime import timed
 from tillhouse.sources import files
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Returns once all earlier steps have finished, and raises if one of them failed.
+AwaitTurn = Callable[[], object]
+# Loads the named table, awaiting its turn before it commits, and returns figures for the log.
+Load = Callable[[str, AwaitTurn], dict[str, int]]
+
 
 class StepFailed(RuntimeError):
-    """A load stopped at this step. The tables of the steps before it are complete."""
+    """A load stopped at this step. Earlier tables are new; this and later ones are unchanged."""
 
     def __init__(self, layer: str, step: int, table: str, cause: Exception):
         super().__init__(f"{layer} step {step} ({table}) failed: {cause}")
@@ -36,26 +44,39 @@ class Steps:
     layer: str
     run_id: str | None = None
 
-    def run(self, step: int, table: str, load: Callable[[str], dict[str, int]]) -> dict[str, Any]:
-        """Call ``load(table)`` and return the step's log entry, with the figures that it gave."""
+    def run(self, tables: Iterable[str], load: Load, first_step: int = 1) -> list[dict[str, Any]]:
+        """Write the tables side by side, commit them in order, and return their log entries."""
+        tables, steps = list(tables), list[Future]()
+        self.warehouse.create_layer(self.layer)
+        with ThreadPoolExecutor(len(tables)) as pool:
+            for step, table in enumerate(tables, first_step):
+                await_turn = steps[-1].result if steps else lambda: None
+                run_one = inheritable_thread_target(self.warehouse.spark)(self._run_one)
+                steps.append(pool.submit(run_one, step, table, load, await_turn))
+        return [step.result() for step in steps]
+
+    def _run_one(self, step: int, table: str, load: Load, await_turn: AwaitTurn) -> dict[str, Any]:
         spark, label = self.warehouse.spark, f"{self.layer} step {step} ({table})"
         receipt = self._receipt_path(step, table)
         if receipt and files.exists(spark, receipt):
+            await_turn()
             log.info("%s was finished earlier in run %s", label, self.run_id)
             return files.read_json(spark, receipt)
         try:
             with timed(label):
-                entry = {"step": step, "table_name": table, **load(table), "status": "OK"}
+                figures = load(table, await_turn)
         except Exception as error:
+            await_turn()
             failure = StepFailed(self.layer, step, table, error)
             log.error("%s", failure)
             raise failure from error
-        if receipt:
+        entry = {"step": step, "table_name": table, **figures, "status": "OK"}
+        if receipt := self._receipt_path(step, table):
             files.write_json(spark, receipt, entry)
         return entry
 
     def _receipt_path(self, step: int, table: str) -> str | None:
-        if self.run_id is None:
+        if self.run_id is None or not self.warehouse.has_table(self.layer, table):
             return None
         name = f"_run-{quote(self.run_id, safe='')}-step-{step}.json"
         return f"{self.warehouse.path(self.layer, table)}/{name}"

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.layers import Layer, derive_gold, open_bronze, open_silver
+from tillhouse.layers import GOLD_RELATIONS, derive_gold, open_bronze, open_silver
 from tillhouse.operators.relational import stack
 from tillhouse.quality import audits, checks, diagnostics
 from tillhouse.quality.checks import Check
@@ -26,16 +26,12 @@ def _audit_silver(spark: SparkSession, data_dir: str, cases: Sequence[Check]) ->
         return audits.audit_silver(silver, cases)
 
 
-def _costly_parents(silver: Layer, gold: Layer) -> list[DataFrame]:
-    """The small tables that several checks read and that take a scan of the sales to derive."""
-    return [silver["hh_demographic"], gold["dim_store"]]
-
-
-def _audit_gold(spark: SparkSession, data_dir: str, cases: Sequence[Check]) -> DataFrame:
-    silver = open_silver(spark, data_dir)
-    gold = derive_gold(silver)
-    with cached(*_costly_parents(silver, gold)):
-        return audits.audit_gold(gold, silver, cases)
+def _audit_gold(
+    spark: SparkSession, data_dir: str, cases: Sequence[Check], title: str = "gold audit"
+) -> DataFrame:
+    """Most silver tables feed several relations and checks, so each is cleansed only once."""
+    silver = open_silver(spark, data_dir, staged=True)
+    return audits.audit_gold(derive_gold(silver), silver, cases, title)
 
 
 def _only(cases: Sequence[Check], *rules: str) -> list[Check]:
@@ -87,12 +83,9 @@ def gold_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts of the silver and gold audits. Gold is audited even if silver fails."""
-    silver = open_silver(spark, data_dir)
-    gold = derive_gold(silver)
     both = audits.gold_checks() + audits.silver_checks()
-    with cached(*_costly_parents(silver, gold)):
-        report = audits.audit_gold(gold, silver, both, "silver and gold audits")
-    is_gold = F.col("table_name").isin(list(gold))
+    report = _audit_gold(spark, data_dir, both, "silver and gold audits")
+    is_gold = F.col("table_name").isin(list(GOLD_RELATIONS))
     layers = {"silver": report.where(~is_gold), "gold": report.where(is_gold)}
     return stack({name: checks.quality_summary(rows) for name, rows in layers.items()}, "layer")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents, from_cents
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import broadcast_if_small, splittable
+from tillhouse.operators.joins import measured_lookup, splittable
 from tillhouse.operators.relational import union_all
 from tillhouse.sources.scratch import materialize
 
@@ -26,7 +26,7 @@ def redemption_purchase_match(
         F.sum(cents("coupon_disc")).alias("coupon_disc"),
         F.min("basket_id").alias("basket_id"),
     )
-    redemption_days = broadcast_if_small(redemptions.select(*visit).distinct())
+    redemption_days = measured_lookup(redemptions.select(*visit).distinct())
     purchases = materialize(day_purchases.join(redemption_days, visit, "left_semi"), "purchases")
 
     offered = splittable(coupons.groupBy(*offer).agg(F.count("*").alias("offered")))

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 TEXT = "string"
 MONEY = "decimal(10,2)"
+TIMESTAMP = "timestamp"
 
 
 @dataclass(frozen=True)
@@ -150,3 +151,19 @@ FEED_LINES_SCHEMA = "file_name string, line_no bigint, feed string, line_text st
 
 # When a silver row was stored.
 LOAD_TIME = "dwh_create_date"
+
+# What cleansing found out about a placement. These are 0 or 1, and never null.
+PLACEMENT_FLAGS = ("is_unknown_mailer_code", "is_unknown_display_code", "is_ambiguous_promotion")
+
+
+def _silver_types(feed: Feed) -> dict[str, str]:
+    columns = list(feed.types.items())
+    if feed is PRODUCT:
+        columns.insert(-1, ("is_unknown_product", "int"))
+    if feed is CAUSAL_DATA:
+        columns += [(name, "int") for name in PLACEMENT_FLAGS]
+    return dict(columns) | {LOAD_TIME: TIMESTAMP}
+
+
+# The columns of each silver table in their stored order, with their types.
+SILVER_TYPES = {name: _silver_types(feed) for name, feed in FEEDS.items()}

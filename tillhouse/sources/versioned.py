@@ -1,43 +1,37 @@
-"""A Parquet table that deliveries and micro-batches can change safely, a part at a time.
+"""A Parquet table to which deliveries and micro-batches add only what they change.
 
-Overwriting Parquet in place can lose rows if the job dies halfway, and appending doubles them
-if a batch is replayed. So each change is written to a new folder, and takes effect when a small
-manifest naming the table's current folders appears. Changes are numbered, and a number that the
-table has reached already is ignored. A table has one writer at a time.
+Changes are numbered, and a number that the table has reached already is ignored, so a replayed
+batch counts once. Each change is a folder of its own. Rows of one key are merged when they are
+read, and small folders are compacted now and then.
 """
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import without_keys
+from tillhouse.operators.joins import with_keys, without_keys
 from tillhouse.sources import files
-from tillhouse.sources.scratch import cached
+from tillhouse.sources.commits import Commits
 
-_PARTITION = "part"
-# How many versions a replaced folder outlives, so that readers of the old rows can finish.
-KEPT_VERSIONS = 10
-# How many appends a partition takes before the next one rewrites it as a single folder.
-MAX_FOLDERS = 50
+# How many folders are merged at least, once they have as many rows as the oldest of them.
+MAX_FOLDERS = 16
 
+_PARTITION, _VERSION = "part", "table_version"
 
-@dataclass(frozen=True)
-class _Manifest:
-    version: int = -1
-    schema: str | None = None
-    latest_folder: str | None = None
-    folders_by_partition: dict[str, list[str]] = field(default_factory=dict)
+_Folders = Mapping[str, Mapping[str, Any]]
 
 
 class VersionedTable:
     """The table at ``path``.
 
-    ``partition`` is an integer expression of a row with few values, such as its quarter. Only
-    the partitions that a change touches are read and written again. With a ``schema``, the table
-    can be read before its first change, as empty.
+    Without a ``key`` every appended row stays. With one, ``combine`` merges rows into one per key,
+    or else the rows of the latest change replace all earlier ones. Null keys are equal.
+
+    ``partition`` is an integer expression of the key with few values, such as its week, by which
+    reads can skip files. With a ``schema``, the table can be read before its first change.
     """
 
     def __init__(
@@ -46,109 +40,106 @@ class VersionedTable:
         path: str,
         schema: StructType | None = None,
         partition: Column | None = None,
+        key: Sequence[str] = (),
+        combine: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self._spark = spark
-        self._path = path
-        self._schema = schema
-        self._partition = partition
-        names = files.list_names(spark, f"{path}/_manifests")
-        self._manifests = sum(name.endswith(".json") for name in names)
-        self._last_used: dict[files.OwnFolder, int] = {}
+        self._commits = Commits(spark, path)
+        self._empty = {"version": -1, "schema": schema and schema.toDDL(), "folders": {}}
+        self._partition = F.lit(0) if partition is None else partition
+        self._key = list(key)
+        self._combine = combine
 
     @property
     def version(self) -> int:
         """The number of the latest change, or -1 before the first."""
-        return self._manifest().version
+        return self._manifest()["version"]
 
     @property
     def exists(self) -> bool:
         return self.version >= 0
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``near``, only of the partitions that those rows fall in."""
-        manifest = self._manifest()
-        partitions = set(manifest.folders_by_partition)
-        if partitions and near is not None and self._partition is not None:
-            touched = near.select(self._partition).distinct().collect()
-            partitions &= {f"{_PARTITION}={value}" for (value,) in touched}
-        return self._read(manifest, partitions)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._merged(self._manifest()["folders"]).drop(_VERSION)
 
-    def read_last_changed(self) -> DataFrame:
-        """The current rows of the partitions that the latest change touched."""
-        manifest = self._manifest()
-        stored = manifest.folders_by_partition
-        return self._read(manifest, {p for p in stored if manifest.latest_folder in stored[p]})
+    def changes(self, first: int, last: int, near: DataFrame | None = None) -> DataFrame:
+        """The rows that versions ``first`` to ``last`` added to a table without a key.
+
+        With ``near``, only the partitions that those rows fall in are read.
+        """
+        stored = self._manifest()["folders"]
+        folders = {name: about for name, about in stored.items() if about["version"] >= first}
+        partitions = None
+        if folders and near is not None:
+            touched = near.select(self._partition).distinct().collect()
+            partitions = {f"{_PARTITION}={value}" for (value,) in touched}
+        rows = self._scan(folders, partitions)
+        return rows.where(F.col(_VERSION).between(first, last)).drop(_VERSION)
 
     def append(self, rows: DataFrame, version: int) -> None:
-        """Add ``rows``, merging the folders of any partition that has gathered too many."""
-        manifest = self._manifest()
-        stored = manifest.folders_by_partition
-        crowded = {partition for partition in stored if len(stored[partition]) >= MAX_FOLDERS}
-        if crowded:
-            rows = rows.unionByName(self._read(manifest, crowded))
-        self._commit(rows, version, added_to=set(stored) - crowded)
-
-    def replace_partitions(self, rows: DataFrame, version: int) -> None:
-        """Make ``rows`` the whole content of the partitions that they fall in."""
-        self._commit(rows, version, added_to=set())
-
-    def upsert(self, rows: DataFrame, key: Sequence[str], version: int) -> None:
-        """Put ``rows`` in place of all stored rows with their keys. Null keys are equal."""
-        if not self.exists:
-            self.append(rows, version)
-            return
-        with cached(rows):
-            kept = without_keys(self.read(near=rows), rows, key)
-            self.replace_partitions(kept.unionByName(rows), version)
-
-    def _manifest_path(self, number: int) -> str:
-        return f"{self._path}/_manifests/{number}.json"
-
-    def _manifest(self) -> _Manifest:
-        while files.exists(self._spark, self._manifest_path(following := self._manifests + 1)):
-            self._manifests = following
-        if not self._manifests:
-            return _Manifest()
-        return _Manifest(**files.read_json(self._spark, self._manifest_path(self._manifests)))
-
-    def _read(self, manifest: _Manifest, partitions: set[str]) -> DataFrame:
-        schema = manifest.schema or self._schema
+        """Add ``rows``, which must have one row per key if the table combines its rows."""
+        current = self._manifest()
+        if version > current["version"]:
+            self._commit(self._compacted(current["folders"]), rows, version)
+
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Make ``rows`` the whole table."""
+        if version > self.version:
+            self._commit({}, rows, version)
+
+    def _manifest(self) -> dict[str, Any]:
+        return self._commits.latest() or self._empty
+
+    def _scan(self, folders: _Folders, partitions: set[str] | None = None) -> DataFrame:
+        schema = self._manifest()["schema"]
         if schema is None:
-            raise FileNotFoundError(f"no table has been stored at {self._path}")
+            raise FileNotFoundError(f"no table has been stored at {self._commits.path}")
         paths = [
-            f"{self._path}/{folder}/{partition}"
-            for partition in sorted(partitions)
-            for folder in manifest.folders_by_partition[partition]
+            f"{self._commits.path}/{name}/{partition}"
+            for name, about in folders.items()
+            for partition in about["partitions"]
+            if partitions is None or partition in partitions
         ]
-        return self._spark.read.schema(schema).parquet(*paths)
-
-    def _commit(self, rows: DataFrame, version: int, added_to: set[str]) -> None:
-        """Write ``rows``, which replace the partitions they fall in, except those ``added_to``."""
-        current = self._manifest()
-        if version <= current.version:
-            return
-        manifest_path = self._manifest_path(self._manifests + 1)
-        folder = files.OwnFolder(self._spark, self._path, f"v{version}")
-        partition = F.lit(0) if self._partition is None else self._partition
-        rows.withColumn(_PARTITION, partition).write.parquet(folder.path, "append", _PARTITION)
-
-        stored = current.folders_by_partition
-        written = {
-            name: [*(stored[name] if name in added_to else []), folder.name]
-            for name in files.list_names(self._spark, folder.path)
-            if name.startswith(f"{_PARTITION}=")
-        }
-        manifest = _Manifest(version, rows.schema.toDDL(), folder.name, stored | written)
-        files.write_json(self._spark, manifest_path, asdict(manifest))
-        self._last_used[folder] = version
-        self._free_replaced_folders(manifest)
-
-    def _free_replaced_folders(self, manifest: _Manifest) -> None:
-        """Remove the folders that this object wrote and that no recent version uses."""
-        in_use = {name for names in manifest.folders_by_partition.values() for name in names}
-        for folder, last_used in list(self._last_used.items()):
-            if folder.name in in_use:
-                self._last_used[folder] = manifest.version
-            elif manifest.version - last_used > KEPT_VERSIONS:
-                folder.remove()
-                del self._last_used[folder]
+        return self._spark.read.schema(f"{schema}, {_VERSION} bigint").parquet(*paths)
+
+    def _merged(self, folders: _Folders) -> DataFrame:
+        """Only the keys of the later folders are merged; the oldest holds most of the rows."""
+        if not self._key or len(folders) < 2:
+            return self._scan(folders)
+        oldest, *others = folders.items()
+        base, later = self._scan(dict([oldest])), self._scan(dict(others))
+        if self._combine:
+            changed = self._combine(with_keys(base, later, self._key).union(later).drop(_VERSION))
+            changed = changed.withColumn(_VERSION, F.lit(others[-1][1]["version"]))
+        else:
+            recency = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc(_VERSION)))
+            changed = later.withColumn("recency", recency).where("recency = 1").drop("recency")
+        return without_keys(base, later, self._key).unionByName(changed)
+
+    def _compacted(self, folders: _Folders) -> _Folders:
+        """A folder is rewritten only with as many newer rows, so each row only a few times."""
+        listed = list(folders.items())
+        sizes = [about["rows"] for _, about in listed]
+        for first in range(len(listed) - MAX_FOLDERS + 1):
+            if sizes[first] <= sum(sizes[first + 1 :]):
+                merged = self._merged(dict(listed[first:])).hint("rebalance")
+                return dict(listed[:first]) | self._write(merged, listed[-1][1]["version"])
+        return folders
+
+    def _write(self, rows: DataFrame, version: int) -> _Folders:
+        size = Observation()
+        rows = rows.observe(size, F.count("*").alias("rows"))
+        with self._commits.new_folder() as folder:
+            placed = rows.withColumn(_PARTITION, self._partition)
+            placed.write.parquet(folder.path, "append", _PARTITION)
+        names = files.list_names(self._spark, folder.path)
+        partitions = [name for name in names if name.startswith(f"{_PARTITION}=")]
+        if not partitions:
+            return {}
+        return {folder.name: {"version": version, "partitions": partitions, **size.get}}
+
+    def _commit(self, kept: _Folders, rows: DataFrame, version: int) -> None:
+        added = self._write(rows.withColumn(_VERSION, F.lit(version).cast("bigint")), version)
+        schema = rows.schema.toDDL()
+        self._commits.commit({"version": version, "schema": schema, "folders": {**kept, **added}})

@@ -1,29 +1,39 @@
 """The stored warehouse: layers of Parquet tables, registered in the session's catalog."""
 
 import re
+from collections.abc import Callable
 from datetime import datetime
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillhouse.schemas import LOAD_TIME
+from tillhouse.schemas import FEEDS, LOAD_TIME, SILVER_TYPES
 from tillhouse.sources import files
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.commits import Commits
+from tillhouse.sources.layouts import Layout
+from tillhouse.sources.scratch import cached, scratch_folder
 
 BRONZE, SILVER, GOLD, AUDIT = "bronze", "silver", "gold", "audit"
 
+_DECLARED = {BRONZE: {name: feed.raw_types for name, feed in FEEDS.items()}, SILVER: SILVER_TYPES}
+
 
 def stamp_load_time(rows: DataFrame, at: datetime | None = None) -> DataFrame:
     """Add the load time that every stored silver row carries: ``at``, or else the present."""
     return rows.withColumn(LOAD_TIME, F.current_timestamp() if at is None else F.lit(at))
 
 
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class Warehouse:
-    """Tables stored in ``<location>/<layer>/<table>`` and queried as ``<name>_<layer>.<table>``.
+    """Tables stored under ``<location>/<layer>/<table>`` and queried as ``<name>_<layer>.<table>``.
 
-    The folders are the source of truth, and the catalog only gives them names for SQL.
+    The folders are the source of truth, and the catalog only gives them names for SQL. The feeds'
+    bronze and silver tables take only rows that fit their declared ``Layout``.
     """
 
     def __init__(self, spark: SparkSession, location: str, name: str = "retail"):
@@ -32,7 +42,6 @@ class Warehouse:
         self.spark = spark
         self.location = files.absolute(spark, location)
         self.name = name
-        self._schemas: dict[str, StructType] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -45,49 +54,96 @@ class Warehouse:
     def qualified(self, layer: str, table: str) -> str:
         return f"{self.database(layer)}.{table}"
 
-    def path(self, layer: str, table: str) -> str:
-        return f"{self.location}/{layer}/{table}"
-
     def has_layer(self, layer: str) -> bool:
         return files.exists(self.spark, f"{self.location}/{layer}")
 
+    def has_table(self, layer: str, table: str) -> bool:
+        return self._commits(layer, table).latest() is not None
+
+    def path(self, layer: str, table: str) -> str:
+        """The folder of plain Parquet files that holds the table's current rows."""
+        (folder,) = self._manifest(layer, table)["folders"]
+        return f"{self.location}/{layer}/{table}/{folder}"
+
+    def row_count(self, layer: str, table: str) -> int:
+        """The table's rows, as counted while they were written."""
+        return sum(self._manifest(layer, table)["folders"].values())
+
+    def table(self, layer: str, table: str) -> DataFrame:
+        schema = self._manifest(layer, table)["schema"]
+        return self.spark.read.schema(schema).parquet(self.path(layer, table))
+
     def create_layer(self, layer: str) -> None:
-        folder = f"{self.location}/{layer}".replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION '{folder}'")
+        folder = _sql_text(f"{self.location}/{layer}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION {folder}")
 
-    def attach(self) -> None:
-        """Give the stored tables their SQL names, in a session whose catalog lacks them."""
+    def register_tables(self) -> None:
+        """Point the SQL names at the current rows, in a session that did not write them."""
         for layer in filter(self.has_layer, (BRONZE, SILVER, GOLD, AUDIT)):
             self.create_layer(layer)
             for table in files.list_names(self.spark, f"{self.location}/{layer}"):
-                name = self.qualified(layer, table)
-                if not self.spark.catalog.tableExists(name):
-                    self.spark.catalog.createTable(name, self.path(layer, table), "parquet")
-
-    def table(self, layer: str, table: str) -> DataFrame:
-        path = self.path(layer, table)
-        return self.spark.read.load(path, "parquet", self._schemas.get(path))
+                if self.has_table(layer, table):
+                    self._register(layer, table, self._manifest(layer, table))
 
     def refresh_table(
-        self, layer: str, table: str, rows: DataFrame, *figures: Column
+        self,
+        layer: str,
+        table: str,
+        rows: DataFrame,
+        *figures: Column,
+        before_commit: Callable[[], object] = lambda: None,
     ) -> dict[str, int]:
         """Create the layer and the table if they are absent, and replace all the table's rows.
 
-        Returns ``row_count`` and any other named aggregates in ``figures``, all taken while
-        writing. A write that fails leaves the table incomplete until it is refreshed again.
+        The old rows stay until the new ones are written and accepted and ``before_commit`` has
+        returned, so ``rows`` may read the table itself and a failure changes nothing. Returns
+        ``row_count`` and any other named aggregates in ``figures``, all taken while writing.
         """
         self.create_layer(layer)
-        path, written = self.path(layer, table), Observation()
-        observed = rows.observe(written, F.count("*").alias("row_count"), *figures)
-        observed.write.saveAsTable(self.qualified(layer, table), "parquet", "overwrite", path=path)
-        self._schemas[path] = rows.schema
-        return dict(written.get)
+        commits, layout = self._commits(layer, table), self._layout(layer, table, rows)
+        written = Observation()
+        stored = layout.conform(rows).observe(written, *layout.figures(), *figures)
+        stored = stored.select(*layout.types)
+        with commits.new_folder() as folder:
+            stored.write.parquet(folder.path, mode="append")
+            observed = layout.accept(written.get)
+            before_commit()
+        schema = ", ".join(f"`{column}` {data_type}" for column, data_type in stored.dtypes)
+        manifest = {"schema": schema, "folders": {folder.name: observed["row_count"]}}
+        commits.commit(manifest)
+        self._register(layer, table, manifest)
+        return observed
 
     def append(self, layer: str, table: str, rows: DataFrame) -> int:
-        """Add rows to a stored table, and return their number."""
-        name, written = self.qualified(layer, table), Observation()
-        observed = rows.observe(written, F.count("*").alias("row_count"))
-        observed.write.parquet(self.path(layer, table), mode="append")
-        if self.spark.catalog.tableExists(name):
-            self.spark.catalog.refreshTable(name)
-        return written.get["row_count"]
+        """Add rows to a stored table if they all fit it, and return their number."""
+        layout, manifest = self._layout(layer, table, rows), self._manifest(layer, table)
+        conformed = layout.conform(rows)
+        with cached(conformed):
+            added = layout.accept(conformed.agg(*layout.figures()).first().asDict())["row_count"]
+            stored = conformed.select(*layout.types).hint("rebalance")
+            stored.write.parquet(self.path(layer, table), mode="append")
+        manifest["folders"] = {name: count + added for name, count in manifest["folders"].items()}
+        self._commits(layer, table).commit(manifest)
+        self.create_layer(layer)
+        self._register(layer, table, manifest)
+        return added
+
+    def _commits(self, layer: str, table: str) -> Commits:
+        return Commits(self.spark, f"{self.location}/{layer}/{table}", kept_versions=2)
+
+    def _manifest(self, layer: str, table: str) -> dict[str, Any]:
+        manifest = self._commits(layer, table).latest()
+        if manifest is None:
+            raise FileNotFoundError(f"{self.location} has no {layer} table {table}")
+        return manifest
+
+    def _layout(self, layer: str, table: str, rows: DataFrame) -> Layout:
+        as_given = {column.lower(): data_type for column, data_type in rows.dtypes}
+        return Layout(f"{layer}.{table}", _DECLARED.get(layer, {}).get(table, as_given))
+
+    def _register(self, layer: str, table: str, manifest: dict[str, Any]) -> None:
+        name, (folder,) = self.qualified(layer, table), manifest["folders"]
+        path = _sql_text(f"{self.location}/{layer}/{table}/{folder}")
+        # The table is external, so dropping it forgets the name and touches no file.
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({manifest['schema']}) USING parquet LOCATION {path}")

@@ -2,53 +2,68 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.days import on_calendar
-from tillhouse.functions.money import from_cents
+from tillhouse.functions.money import TOTAL, from_cents
 from tillhouse.functions.parsing import read_as
 from tillhouse.operators import cleanse, lift
 from tillhouse.operators.exposure import attach_campaigns, shopping_days
-from tillhouse.operators.joins import splittable
+from tillhouse.operators.joins import splittable, with_keys
 from tillhouse.schemas import TRANSACTION_DATA
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.streaming.sinks import TableStream, merged_into
 
+_CAMPAIGN_DAY = ("campaign", "day")
+_DAILY_FIGURES = (
+    f"campaign smallint, day smallint, line_count bigint, household_count bigint, spend {TOTAL}"
+)
 
-def _daily_figures(household_days: DataFrame, windows: DataFrame) -> DataFrame:
+
+def _added_figures(visits: DataFrame, earlier: DataFrame, windows: DataFrame) -> DataFrame:
+    """What households' daily totals add, given the ``earlier`` totals that have been counted."""
+    counted = earlier.selectExpr("household_key", "day", "true AS was_counted").distinct()
     return (
-        attach_campaigns(household_days, windows)
-        .groupBy("campaign", "day")
+        attach_campaigns(visits.join(counted, ["household_key", "day"], "left"), windows)
+        .groupBy(*_CAMPAIGN_DAY)
         .agg(
             F.sum("line_count").alias("line_count"),
-            F.count("*").alias("household_count"),
+            F.count_if(F.isnull("was_counted")).alias("household_count"),
             from_cents(F.sum("spend_cents")).alias("spend"),
         )
     )
 
 
+def _sum_figures(parts: DataFrame) -> DataFrame:
+    figures = [(name, kind) for name, kind in parts.dtypes if name not in _CAMPAIGN_DAY]
+    sums = (F.sum(name).cast(kind).alias(name) for name, kind in figures)
+    return parts.groupBy(*_CAMPAIGN_DAY).agg(*sums)
+
+
 def campaign_daily_sales(
-    raw_sales: DataFrame, windows: DataFrame, location: str, days_per_partition: int = 91
+    raw_sales: DataFrame, windows: DataFrame, location: str, days_per_partition: int = 28
 ) -> TableStream:
     """Lines, households and spend per day among the households that each campaign targets.
 
     A household must count once on a day whose lines come in several batches, so the stream also
-    stores each household's total per day. The figures of a touched period are redone from those.
+    stores which households each batch saw on which days. A batch writes only what it adds.
     """
     spark = raw_sales.sparkSession
     sales = cleanse.clean_transactions(raw_sales).where("day IS NOT NULL")
-    sales = sales.select("household_key", "day", "sales_value")
-    period, no_days = F.expr(f"day DIV {days_per_partition}"), shopping_days(sales)
-    visits = VersionedTable(spark, f"{location}/household_days", no_days.schema, period)
-    figures_schema = _daily_figures(no_days, windows).schema
-    table = VersionedTable(spark, f"{location}/table", figures_schema, period)
+    period = F.expr(f"day DIV {days_per_partition}")
+    visits = VersionedTable(spark, f"{location}/household_days", partition=period)
+    schema = StructType.fromDDL(_DAILY_FIGURES)
+    table = VersionedTable(
+        spark, f"{location}/table", schema, key=_CAMPAIGN_DAY, combine=_sum_figures
+    )
 
     def merge(batch: DataFrame, version: int) -> None:
-        parts = visits.read(near=batch).union(shopping_days(batch))
-        sums = (F.sum(figure).alias(figure) for figure in ("line_count", "spend_cents"))
-        visits.replace_partitions(parts.groupBy("household_key", "day").agg(*sums), version)
-        table.replace_partitions(_daily_figures(visits.read_last_changed(), windows), version)
+        visits.append(shopping_days(batch), version)
+        new = visits.changes(version, version)
+        earlier = with_keys(visits.changes(0, version - 1, near=new), new, ["household_key", "day"])
+        table.append(_added_figures(new, earlier, windows), version)
 
-    return merged_into(table, sales, location, merge)
+    return merged_into(table, sales.select("household_key", "day", "sales_value"), location, merge)
 
 
 def campaign_lift(
@@ -56,17 +71,13 @@ def campaign_lift(
 ) -> TableStream:
     """Keep the rows of ``fact_campaign_lift`` current.
 
-    The running totals live in Spark's state store, so a batch costs what its own pairs cost
-    rather than what the history does. Counts of days never fall, so no row has to leave the table.
+    The running totals live in Spark's state store, and a batch writes only the pairs that it
+    changed. Counts of days never fall, so no row has to leave the table.
     """
     sales = cleanse.clean_transactions(raw_sales)
     changed = lift.running_lift(lift.running_totals(sales, products, windows))
-    table = VersionedTable(raw_sales.sparkSession, f"{location}/table", changed.schema)
-
-    def merge(batch: DataFrame, version: int) -> None:
-        table.upsert(batch, lift.PAIR, version)
-
-    return merged_into(table, changed, location, merge)
+    table = VersionedTable(sales.sparkSession, f"{location}/table", changed.schema, key=lift.PAIR)
+    return merged_into(table, changed, location, table.append)
 
 
 def _violations_per_store(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -103,6 +114,6 @@ def sales_quality(raw_sales: DataFrame, products: DataFrame, location: str) -> T
     def merge(batch: DataFrame, version: int) -> None:
         parts = table.read().union(_violations_per_store(batch, products))
         sums = (F.sum(count).alias(count) for count in parts.columns[1:])
-        table.replace_partitions(parts.groupBy("store_id").agg(*sums), version)
+        table.replace(parts.groupBy("store_id").agg(*sums), version)
 
     return merged_into(table, lines, location, merge)

@@ -1,8 +1,7 @@
 """Streams that keep silver tables current.
 
 No row is ever too late for these jobs, so they have no watermark. They keep no state in Spark
-either: each batch is compared with the stored rows of the same period, and older periods are not
-read or rewritten.
+either, and a batch writes only the rows that it adds or changes.
 """
 
 from pyspark.sql import DataFrame
@@ -13,6 +12,7 @@ from tillhouse.operators import cleanse
 from tillhouse.operators.joins import splittable, without_keys
 from tillhouse.schemas import CAUSAL_DATA, COUPON_REDEMPT, TRANSACTION_DATA
 from tillhouse.sources.deliveries import LINE_KEY, parse_delivery
+from tillhouse.sources.scratch import cached
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.sources.warehouse import stamp_load_time
 from tillhouse.streaming.sinks import TableStream, appended_to_files, merged_into
@@ -34,8 +34,11 @@ def _merge_again(placements: DataFrame) -> DataFrame:
     return merged.withColumn("is_ambiguous_promotion", is_ambiguous).drop("was_ambiguous")
 
 
-def placement_merge(raw: DataFrame, location: str, weeks_per_partition: int = 13) -> TableStream:
-    """Keep the rows of ``clean_causal_data`` current, with the ``source_rows`` merged into each."""
+def placement_merge(raw: DataFrame, location: str) -> TableStream:
+    """Keep the rows of ``clean_causal_data`` current, with the ``source_rows`` merged into each.
+
+    Placements merge in any grouping, so a batch is stored without reading the table.
+    """
     arriving = cleanse.typed_rows(raw, CAUSAL_DATA).withColumns(
         {"is_ambiguous_promotion": F.lit(0), "source_rows": F.lit(1)}
     )
@@ -43,12 +46,12 @@ def placement_merge(raw: DataFrame, location: str, weeks_per_partition: int = 13
         raw.sparkSession,
         f"{location}/table",
         _merge_again(arriving).schema,
-        partition=F.expr(f"week_no DIV {weeks_per_partition}"),
+        key=cleanse.PLACEMENT_KEY,
+        combine=_merge_again,
     )
 
     def merge(batch: DataFrame, version: int) -> None:
-        stored = table.read(near=batch).select(*batch.columns)
-        table.replace_partitions(_merge_again(stored.union(batch)), version)
+        table.append(_merge_again(batch), version)
 
     return merged_into(table, arriving, location, merge)
 
@@ -109,7 +112,9 @@ def redemption_events(
     )
 
     def merge(batch: DataFrame, version: int) -> None:
-        fresh = without_keys(batch.distinct(), table.read(near=batch), batch.columns)
-        table.append(check_redemptions(fresh, coupons, targets, campaigns), version)
+        events = batch.distinct()
+        with cached(events):
+            fresh = without_keys(events, table.changes(0, version, near=events), events.columns)
+            table.append(check_redemptions(fresh, coupons, targets, campaigns), version)
 
     return merged_into(table, arriving, location, merge)
