@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import bag, configured, data_folder, defined_rows, frame
+from tests.support import bag, configured, data_folder, defined_rows, frame, product, sale, write_tables
 from tillhouse.layers import open_silver
 from tillhouse.models import bootstrap, effects, itemsets, queries
 
@@ -131,9 +131,26 @@ def naive_frequent_sets(data_dir):
     return found
 
 
-@pytest.mark.parametrize("limits", [{}, {"max_categories": 2}, {"max_candidates": 7}], ids=str)
-def test_either_method_finds_every_frequent_set(spark, data_dir, limits):
+@pytest.mark.parametrize("sizes", [{}, {"bitmaps_per_task": 40, "candidates_per_task": 900}])
+def test_every_frequent_set_is_found_in_tiles_of_any_size(spark, data_dir, sizes):
     silver = open_silver(spark, data_dir)
-    found = bag(itemsets.frequent_category_sets(silver.sales, silver.products, **limits))
+    # Each partition of baskets begins a block of its own.
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": str(not sizes)}):
+        found = bag(itemsets.frequent_category_sets(silver.sales, silver.products, **sizes))
     assert found == bag(naive_frequent_sets(data_dir))
     assert max(size for _, size, *_ in found) >= 3
+
+
+def test_sets_are_found_among_seven_hundred_frequent_categories(spark, tmp_path):
+    catalogue = [product(number, f"KIND {number}") for number in range(702)]
+    lines = [
+        sale(household, product=3 * trio + member, basket_id=trio)
+        for household in range(5)
+        for trio in range(234)
+        for member in range(3)
+    ]
+    silver = open_silver(spark, write_tables(tmp_path, product=catalogue, transaction_data=lines))
+    found = itemsets.frequent_category_sets(silver.sales, silver.products, one_in=1_000)
+    trios = [sorted(f"KIND {3 * trio + member}" for member in range(3)) for trio in range(234)]
+    expected = [(items, 5) for trio in trios for n in (2, 3) for items in combinations(trio, n)]
+    assert bag(found, "categories", "basket_count") == bag(expected)

@@ -1,5 +1,7 @@
 """The predictive models: their rows, their accuracy on held-out data, and no leaks from it."""
 
+from itertools import islice
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -17,7 +19,8 @@ from tests.support import (
 )
 from tillhouse.definitions import with_definitions
 from tillhouse.layers import open_silver
-from tillhouse.models import households, queries, targeting
+from tillhouse.models import households, offers, queries, targeting
+from tillhouse.reports.campaigns import campaign_periods
 
 AUDIENCE = """
 SELECT DISTINCT household_key, campaign, if(household_key % 5 = 0, 'test', 'train') AS split,
@@ -32,6 +35,12 @@ SELECT household_key, day,
        sum(sales_value)::DECIMAL(20, 2) AS spend
 FROM flagged_sales WHERE day IS NOT NULL GROUP BY ALL
 """
+PURCHASES = """
+SELECT DISTINCT household_key, product_id, day <= 628 AS is_history
+FROM clean_transactions JOIN clean_product USING (product_id)
+WHERE sales_value > 0 AND day BETWEEN 1 AND 719
+  AND is_unknown_product = 0 AND upper(commodity_desc) <> 'COUPON/MISC ITEMS'
+"""
 FAMILIES = """
 SELECT household_key, has_kids,
        CASE WHEN has_kids IS NULL THEN 'unlabelled' WHEN household_key % 5 = 0 THEN 'test'
@@ -73,6 +82,7 @@ def test_every_row_of_odd_data_gets_a_prediction(spark, odd_shop, query, rows, u
         (queries.infer_household_kids, 1),
         (queries.household_segments, 1),
         (queries.campaign_uplift_model, 1),
+        (queries.recommend_products, 0),
         (queries.category_lift_intervals, 0),
         (queries.season_adjusted_lift, 0),
         (queries.promotion_response_model, 0),
@@ -188,6 +198,93 @@ def test_six_distinct_profiles_fill_six_segments(spark, tmp_path):
     assert sorted(sizes.values()) == [1, 1, 1, 1, 1, 195]
 
 
+@pytest.mark.parametrize("cents", [[1], [1, 2]], ids=str)
+def test_rare_departments_decide_among_a_thousand_common_ones(spark, tmp_path, cents):
+    random = np.random.default_rng(3)
+    catalogue = [product(number, f"KIND {number}", f"AISLE {number}") for number in range(1_006)]
+    lines = [sale(household, product=1_000 + household % 6, value=500) for household in range(60)]
+    for household in range(60):
+        amounts = enumerate(random.choice(cents, 1_000) / 100)
+        lines += [sale(household, product=number, value=amount) for number, amount in amounts]
+    answers = [(*[None] * 6, str(household % 2), household) for household in range(60)]
+    data_dir = write_tables(
+        tmp_path, product=catalogue, transaction_data=lines, hh_demographic=answers
+    )
+    segments = queries.household_segments(spark, data_dir)
+    groups = bag(segments.selectExpr("segment", "household_key % 6"))
+    assert list(groups.values()) == [10] * 6 and len({segment for segment, _ in groups}) == 6
+    kids = queries.infer_household_kids(spark, data_dir).where("split = 'test'").toPandas()
+    assert area_under_curve(kids.has_kids, kids.score) == 1
+
+
+def test_offers_are_new_complete_and_better_than_best_sellers(spark):
+    data_dir = data_folder("sf0.1")
+    purchases = defined_rows(data_dir, PURCHASES)
+    history = purchases[purchases.is_history].groupby("household_key").product_id.agg(set)
+    later = purchases[~purchases.is_history].groupby("household_key").product_id.agg(set)
+    buyers = purchases[purchases.is_history].groupby("product_id").size()
+    best_sellers = buyers.sort_values(ascending=False, kind="stable").index
+
+    found = queries.recommend_products(spark, data_dir).toPandas().sort_values("position")
+    assert set(found.household_key) == set(history.index)
+    plain_hits = 0
+    for household, rows in found.groupby("household_key"):
+        bought, tried = history[household], later.get(household, set())
+        assert list(rows.position) == list(range(1, 11))
+        assert len(set(rows.product_id) - bought) == 10
+        assert list(rows.hit) == [offer in tried for offer in rows.product_id]
+        plain_hits += len(tried & set(islice((p for p in best_sellers if p not in bought), 10)))
+    assert found.hit.sum() >= 1.1 * plain_hits >= 1_100
+
+
+def test_offers_ignore_later_days_and_take_all_candidates_if_there_are_few(spark, odd_shop):
+    silver = open_silver(spark, odd_shop)
+    found = offers.recommend_products(silver.sales, silver.products, last_history_day=9)
+    blind = offers.recommend_products(silver.sales.where("day <= 9"), silver.products)
+    assert bag(found.drop("hit")) == bag(blind.drop("hit"))
+    history = defined_rows(odd_shop, PURCHASES.replace("628", "9")).query("is_history")
+    assert bag(found, "household_key", "product_id") == bag(
+        (household, offer)
+        for household, rows in history.groupby("household_key")
+        for offer in set(history.product_id) - set(rows.product_id)
+    )
+
+
+def test_totals_around_a_period_equal_sums_over_its_days(spark, odd_shop):
+    silver = open_silver(spark, odd_shop)
+    activity = targeting._activity_by_aisle(silver.sales, silver["coupon_redempt"], silver.products)
+    periods = campaign_periods(silver["campaign_desc"])
+    totals = targeting._totals_around(activity, periods, lookback_days=30).where("trips > 0")
+    expected = defined_rows(
+        odd_shop,
+        """
+        SELECT household_key, campaign, count(DISTINCT day) FILTER (day < first_day) AS trips,
+               (sum(sales_value) FILTER (day < first_day))::DOUBLE AS spend,
+               coalesce(sum(sales_value) FILTER (day >= first_day), 0)::DOUBLE AS later_spend
+        FROM clean_transactions
+        JOIN (SELECT campaign, min(start_day) AS first_day, max(end_day) AS last_day
+              FROM clean_campaign_desc WHERE start_day <= end_day GROUP BY ALL)
+            ON day BETWEEN first_day - 30 AND last_day
+        GROUP BY ALL HAVING trips > 0
+        """,
+    )
+    assert bag(totals, *expected.columns) == bag(expected.itertuples(index=False))
+
+
+def test_a_junk_day_moves_no_decile_and_lapsed_households_get_none(spark):
+    silver = open_silver(spark, data_folder("sf0.01"), staged=True)
+    others = ["campaign_table", "campaign_desc", "coupon_redempt", "hh_demographic", "product"]
+    junk = silver.sales.limit(1).withColumn("day", F.lit(9999).cast("smallint"))
+
+    def deciles(sales):
+        forecast = targeting.UpliftModel(sales, *map(silver.get, others)).forecast()
+        return bag(forecast, "household_key", "is_active", "uplift_decile")
+
+    clean = deciles(silver.sales)
+    assert deciles(silver.sales.union(junk)) == clean
+    assert {row[1:] for row in clean} == {(0, None), *((1, decile) for decile in range(1, 11))}
+
+
 def test_uplift_finds_a_planted_effect_despite_biased_targeting(spark, tmp_path):
     """Big spenders are targeted more often, but only coupon users respond, by 1.00 a day."""
     random = np.random.default_rng(11)
@@ -206,7 +303,8 @@ def test_uplift_finds_a_planted_effect_despite_biased_targeting(spark, tmp_path)
     silver = open_silver(spark, write_tables(tmp_path, **tables))
 
     inputs = ["transaction_data", "campaign_table", "campaign_desc", "coupon_redempt"]
-    model = targeting.UpliftModel(*map(silver.get, inputs), silver.demographics, lookback_days=60)
+    inputs += ["hh_demographic", "product"]
+    model = targeting.UpliftModel(*map(silver.get, inputs), lookback_days=60)
 
     forecast = model.forecast().where("split = 'test'").toArrow().to_pandas()
     by_kind = forecast.groupby(forecast.household_key % 2)

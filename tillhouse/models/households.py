@@ -1,11 +1,13 @@
 """Models of households: what they would spend anyway, whom they resemble, and who has children."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import CENTS_PER_UNIT, from_cents
-from tillhouse.models.learning import TRAIN, fit_regression, holdout_split, household_vectors
+from tillhouse.models.learning import TRAIN, SparseProfiles, holdout_split
 from tillhouse.operators.catalogue import catalogued_lines, weighted_cents, with_labels
 from tillhouse.operators.exposure import flag_daily_totals, shopping_days
 from tillhouse.sources.scratch import cached, materialize
@@ -19,6 +21,7 @@ _LOG_SCALE = 1_000_000
 _SHARES_PER_PARTITION = 5_000_000
 _MIN_PARTITIONS = 8
 _CLUSTERING_SEEDS = range(5)
+_MAX_ITERATIONS = 1_000
 
 
 def baseline_spend_model(sales: DataFrame, windows: DataFrame, prior_days: float = 3) -> DataFrame:
@@ -60,21 +63,37 @@ def baseline_spend_model(sales: DataFrame, windows: DataFrame, prior_days: float
     )
 
 
+def _settled(shares: DataFrame) -> float:
+    """How little the centres must move: a thousandth of the profiles' own scatter."""
+    households = shares.select("household_key").distinct().count()
+    variance = f"sum(share * share) / {households} - pow(sum(share) / {households}, 2) AS variance"
+    scatter = shares.groupBy("department").agg(F.expr(variance)).agg(F.sum("variance")).first()[0]
+    return 1e-3 * math.sqrt(max(scatter, 0))
+
+
 def _cluster(shares: DataFrame, segments: int) -> DataFrame:
-    """Each household's ``segment``, by k-means on its shares."""
+    """Each household's ``segment``, by k-means unless each profile can have one to itself."""
     cells = shares.count()
     if cells == 0:
         return shares.select("household_key", F.lit(0).alias("segment"))
     # K-means samples its first centres by position, so the layout must follow from the data alone.
     partitions = max(_MIN_PARTITIONS, cells // _SHARES_PER_PARTITION)
-    vectors = household_vectors(shares, "department", F.col("share"))
+    vectors = SparseProfiles(shares, "department", F.col("share")).vectors()
     vectors = vectors.repartition(partitions, "household_key").sortWithinPartitions("household_key")
     with cached(vectors):
+        profile = F.xxhash64("features")
+        kinds = sorted(kind for (kind,) in vectors.select(profile).distinct().take(segments + 1))
+        if len(kinds) <= segments:
+            own_segment = (F.array_position(F.lit(kinds), profile) - 1).cast("int")
+            return materialize(vectors.select("household_key", own_segment.alias("segment")), "few")
         for seed in _CLUSTERING_SEEDS:
-            model = KMeans(k=segments, seed=seed, maxIter=25, predictionCol="segment").fit(vectors)
-            if all(model.summary.clusterSizes) or model.summary.trainingCost < 1e-18:
-                break
-        return materialize(model.transform(vectors).drop("features"), "segments")
+            search = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=_settled(shares))
+            model = search.setPredictionCol("segment").fit(vectors)
+            members = materialize(model.transform(vectors).drop("features"), "segments")
+            are_all_used = members.select("segment").distinct().count() == segments
+            if are_all_used and model.summary.numIter < _MAX_ITERATIONS:
+                return members
+    raise RuntimeError(f"k-means did not settle on {segments} segments from any of its starts")
 
 
 def household_segments(sales: DataFrame, products: DataFrame, segments: int = 6) -> DataFrame:
@@ -134,8 +153,10 @@ def infer_household_kids(
         F.when(F.min(answer) == F.max(answer), F.min(answer)).alias("has_kids")
     )
     split = F.when(F.isnull("has_kids"), "unlabelled").otherwise(holdout_split("household_key"))
-    vectors = household_vectors(shares, "aisle", F.sqrt("share"))
-    examples = vectors.join(labels, "household_key", "left").withColumn("split", split)
-    examples = materialize(examples, "examples")
-    predict = fit_regression(examples, "has_kids", "binomial", prior_sd=0.75)
-    return predict(examples, "score").select("household_key", "has_kids", "split", "score")
+    train_labels = labels.where(split == TRAIN).withColumnRenamed("has_kids", "label")
+    profiles = SparseProfiles(shares, "aisle", F.sqrt("share"))
+    return (
+        profiles.fit_probabilities(train_labels, prior_sd=1.5)
+        .join(labels, "household_key", "left")
+        .select("household_key", "has_kids", split.alias("split"), "score")
+    )

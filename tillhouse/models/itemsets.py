@@ -1,123 +1,83 @@
 """Sets of categories that are often bought together.
 
-Each basket is reduced to a bitmap of its categories. Sets then grow one category at a time, as in
-the count distribution method of Agrawal and Shafer (1996): every task counts the candidates in its
-own baskets, and only counts are shuffled. That needs the candidates in every task, so when there
-are too many of them, or too many categories for a bitmap, FP-growth finds the same sets instead.
+Baskets are cut into blocks, and each category gets a bitmap of the baskets of a block that hold it.
+A set's baskets are then the common bits of its categories. Sets grow one category at a time, as in
+Apriori (Agrawal and Srikant, 1994). Both the bitmaps and the candidate sets stay in tables, and
+each task counts a bounded share of the one in a bounded share of the other.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import combinations, groupby, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.labels import CATCHALL_CATEGORIES, is_any_case
 from tillhouse.functions.shipping import ship_with_tasks
+from tillhouse.operators.catalogue import known_categories
+from tillhouse.operators.relational import union_all
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import report_table
 
 ship_with_tasks(__name__)
 
-ItemSet = tuple[int, ...]
-_BASKET = ("household_key", "basket_id")
-_WORD_BITS = 64
-_CANDIDATES_PER_STEP = 4096
-
-
-class _TooManyToShip(Exception):
-    """The categories or the candidate sets exceed what may be sent to every task."""
-
-
-def _count_in_batch(batch: pa.RecordBatch, candidates: np.ndarray) -> np.ndarray:
-    words = np.column_stack(batch.columns).astype("<i8")
-    has_item = np.unpackbits(words.view(np.uint8), axis=1, bitorder="little")
-    baskets_of_item = np.packbits(has_item.T, axis=1)
-    steps = np.array_split(candidates, len(candidates) // _CANDIDATES_PER_STEP + 1)
-    shared = (np.bitwise_and.reduce(baskets_of_item[step], axis=1) for step in steps)
-    return np.concatenate([np.bitwise_count(bits).sum(axis=1, dtype=np.int64) for bits in shared])
-
-
-def _frequent(bitmaps: DataFrame, candidates: Sequence[ItemSet], least: int) -> dict[ItemSet, int]:
-    """The candidates that at least ``least`` baskets contain, with their counts."""
-    items = np.array(candidates, dtype=np.int16)
+# Spark's bitmap aggregate holds 2 ** 15 bits.
+_BLOCK_BITS = 15
+_CANDIDATES_PER_STEP = 128
+
+
+def _count_in_tile(bitmaps: pa.Table, candidates: pa.Table) -> pa.Table:
+    if not (bitmaps.num_rows and candidates.num_rows):
+        return pa.schema({"categories": pa.list_(pa.string()), "baskets": pa.int64()}).empty_table()
+    names = pc.list_flatten(candidates["categories"]).combine_chunks().dictionary_encode()
+    members = names.indices.to_numpy().reshape(candidates.num_rows, -1)
+    totals = np.zeros(len(members), dtype=np.int64)
+    for block in bitmaps["block"].unique():
+        own = bitmaps.filter(pc.equal(bitmaps["block"], block))
+        bits = np.frombuffer(b"".join(own["bitmap"].to_pylist()), np.uint64).reshape(len(own), -1)
+        bits = np.ascontiguousarray(bits[:, bits.any(axis=0)])
+        rows = pc.index_in(names.dictionary, own["category"]).fill_null(-1).to_numpy()[members]
+        present = np.flatnonzero((rows >= 0).all(axis=1))
+        for step in np.array_split(present, len(present) // _CANDIDATES_PER_STEP + 1):
+            shared = np.bitwise_and.reduce(bits[rows[step]], axis=1)
+            totals[step] += np.bitwise_count(shared).sum(axis=1, dtype=np.int64)
+    return pa.table({"categories": candidates["categories"], "baskets": totals}).filter(totals > 0)
+
+
+def _counted(
+    candidates: DataFrame, chunks: int, bitmaps: DataFrame, strips: int, least: int
+) -> DataFrame:
+    """The candidates in at least ``least`` baskets, counting every chunk of them in every strip."""
+    tiled_bitmaps = bitmaps.selectExpr(
+        "*",
+        f"pmod(hash(block), {strips}) AS strip",
+        f"explode(sequence(0, {chunks - 1})) AS chunk",
+    )
+    tiled_candidates = candidates.selectExpr(
+        "*",
+        f"explode(sequence(0, {strips - 1})) AS strip",
+        f"pmod(hash(categories), {chunks}) AS chunk",
+    )
+    return (
+        tiled_bitmaps.groupBy("strip", "chunk")
+        .cogroup(tiled_candidates.groupBy("strip", "chunk"))
+        .applyInArrow(_count_in_tile, "categories array<string>, baskets bigint")
+        .groupBy("categories")
+        .agg(F.sum("baskets").alias("basket_count"))
+        .where(F.col("basket_count") >= least)
+    )
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(items), dtype=np.int64)
-        for batch in batches:
-            totals += _count_in_batch(batch, items)
-        (found,) = totals.nonzero()
-        yield pa.record_batch({"candidate": found, "baskets": totals[found]})
 
-    counts = (
-        bitmaps.mapInArrow(count, "candidate bigint, baskets bigint")
-        .groupBy("candidate")
-        .agg(F.sum("baskets").alias("baskets"))
-        .where(F.col("baskets") >= least)
+def _extensions(frequent: DataFrame) -> DataFrame:
+    """The unions of two frequent sets that differ only in their last category."""
+    parts = frequent.selectExpr(
+        "slice(categories, 1, size(categories) - 1) AS prefix", "element_at(categories, -1) AS last"
+    )
+    return (
+        parts.join(parts.withColumnRenamed("last", "later"), "prefix")
+        .where("last < later")
+        .selectExpr("prefix || array(last, later) AS categories")
     )
-    return {candidates[index]: baskets for index, baskets in counts.collect()}
-
-
-def _extensions(frequent: set[ItemSet]) -> Iterator[ItemSet]:
-    """The sets one item larger, all of whose subsets are frequent."""
-    for prefix, sets in groupby(sorted(frequent), key=lambda items: items[:-1]):
-        for ending in combinations([items[-1] for items in sets], 2):
-            if frequent.issuperset(combinations(prefix + ending, len(prefix) + 1)):
-                yield prefix + ending
-
-
-@dataclass(frozen=True)
-class _Miner:
-    """Two exact ways to find the sets, each returning them with the number of all baskets."""
-
-    sales: DataFrame
-    categories: DataFrame
-    one_in: int
-    min_baskets: int
-
-    def _least(self, baskets: int) -> int:
-        return max(self.min_baskets, math.ceil(baskets / self.one_in))
-
-    def by_bitmaps(self, max_categories: int, max_candidates: int) -> tuple[DataFrame, int]:
-        distinct = self.categories.select("category").distinct()
-        names = sorted(name for (name,) in distinct.take(max_categories + 1))
-        if len(names) > max_categories:
-            raise _TooManyToShip
-        item = F.array_position(F.lit(names).cast("array<string>"), F.col("category")) - 1
-        words = [
-            F.expr(f"bit_or(IF(item DIV {_WORD_BITS} = {word}, shiftleft(1L, item), 0)) AS w{word}")
-            for word in range(len(names) // _WORD_BITS + 1)
-        ]
-        items = self.categories.select("product_id", item.cast("int").alias("item"))
-        lines = self.sales.join(items, "product_id", "left")
-        bitmaps = materialize(lines.groupBy(*_BASKET).agg(*words).drop(*_BASKET), "baskets")
-        baskets = bitmaps.count()
-
-        found, level = [], {(at,) for at in range(len(names))}
-        while candidates := list(islice(_extensions(level), max_candidates + 1)):
-            if len(found) + len(candidates) > max_candidates:
-                raise _TooManyToShip
-            counts = _frequent(bitmaps, candidates, self._least(baskets))
-            for members, count in counts.items():
-                found.append({"categories": [names[at] for at in members], "basket_count": count})
-            level = set(counts)
-        schema = "categories array<string>, basket_count bigint"
-        return report_table(bitmaps.sparkSession, found, schema), baskets
-
-    def by_fp_growth(self) -> tuple[DataFrame, int]:
-        lines = self.sales.join(self.categories, "product_id", "left")
-        contents = lines.groupBy(*_BASKET).agg(F.collect_set("category").alias("items"))
-        contents = materialize(contents.select("items"), "baskets")
-        baskets = contents.count()
-        least = self._least(baskets)
-        model = FPGrowth(minSupport=(least - 0.5) / max(baskets, least)).fit(contents)
-        sets = model.freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= least))
-        return sets.selectExpr("sort_array(items) AS categories", "freq AS basket_count"), baskets
 
 
 def frequent_category_sets(
@@ -125,28 +85,42 @@ def frequent_category_sets(
     products: DataFrame,
     one_in: int = 100,
     min_baskets: int = 5,
-    max_categories: int = 600,
-    max_candidates: int = 200_000,
+    bitmaps_per_task: int = 10_000,
+    candidates_per_task: int = 100_000,
 ) -> DataFrame:
     """Every set of two or more categories that is in one in ``one_in`` baskets or more.
 
     A set also needs ``min_baskets`` baskets. Unknown and catch-all categories take no part, but
-    every basket counts toward ``support``. The two maxima only choose the method.
+    every basket counts toward ``support``. The two sizes bound a task and change no result.
     """
-    categories = (
-        products.where("is_unknown_product = 0")
-        .selectExpr("product_id", "commodity_desc AS category")
-        .where(~is_any_case("category", CATCHALL_CATEGORIES))
-        .distinct()
+    contents = materialize(
+        sales.join(known_categories(products), "product_id", "left")
+        .groupBy("household_key", "basket_id")
+        .agg(F.collect_set("category").alias("categories"))
+        .select("categories", F.monotonically_increasing_id().alias("basket")),
+        "baskets",
+    )
+    bitmaps = materialize(
+        contents.select("basket", F.explode("categories").alias("category"))
+        .groupBy(F.shiftright("basket", _BLOCK_BITS).alias("block"), "category")
+        .agg(F.bitmap_construct_agg(F.col("basket") % 2**_BLOCK_BITS).alias("bitmap")),
+        "basket-bitmaps",
     )
-    miner = _Miner(sales, categories, one_in, min_baskets)
-    try:
-        sets, baskets = miner.by_bitmaps(max_categories, max_candidates)
-    except _TooManyToShip:
-        sets, baskets = miner.by_fp_growth()
-    return sets.select(
+    baskets, strips = contents.count(), math.ceil(bitmaps.count() / bitmaps_per_task)
+    least = max(min_baskets, math.ceil(baskets / one_in))
+
+    levels = [
+        bitmaps.groupBy(F.array("category").alias("categories"))
+        .agg(F.sum(F.bitmap_count("bitmap")).alias("basket_count"))
+        .where(F.col("basket_count") >= least)
+    ]
+    while count := (candidates := materialize(_extensions(levels[-1]), "candidate-sets")).count():
+        chunks = math.ceil(count / candidates_per_task)
+        levels.append(materialize(_counted(candidates, chunks, bitmaps, strips, least), "sets"))
+    sets = union_all(levels).select(
         "categories",
         F.size("categories").alias("set_size"),
         "basket_count",
         F.try_divide("basket_count", F.lit(baskets)).alias("support"),
     )
+    return sets.where("set_size > 1")

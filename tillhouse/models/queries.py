@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.layers import open_silver
-from tillhouse.models import bootstrap, effects, households, itemsets, targeting
+from tillhouse.layers import Silver, open_silver
+from tillhouse.models import bootstrap, effects, households, itemsets, offers, targeting
 from tillhouse.operators.queries import fact_campaign_lift
 
 
@@ -49,8 +49,13 @@ def infer_household_kids(spark: SparkSession, data_dir: str) -> DataFrame:
     return households.infer_household_kids(silver.sales, silver.products, silver.demographics)
 
 
-def _targeting_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products that each household is likely to try, and whether it later did."""
     silver = open_silver(spark, data_dir)
+    return offers.recommend_products(silver.sales, silver.products)
+
+
+def _targeting_inputs(silver: Silver) -> dict[str, DataFrame]:
     return {
         "sales": silver.sales,
         "targets": silver.usable_rows("campaign_table"),
@@ -62,14 +67,19 @@ def _targeting_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame
 
 def redemption_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each targeted household was to redeem, judged before the campaign began."""
-    return targeting.redemption_propensity(**_targeting_inputs(spark, data_dir))
+    return targeting.redemption_propensity(**_targeting_inputs(open_silver(spark, data_dir)))
+
+
+def _uplift_model(spark: SparkSession, data_dir: str) -> targeting.UpliftModel:
+    silver = open_silver(spark, data_dir)
+    return targeting.UpliftModel(**_targeting_inputs(silver), products=silver.products)
 
 
 def campaign_uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each household would spend per day if the next campaign targeted it."""
-    return targeting.UpliftModel(**_targeting_inputs(spark, data_dir)).forecast()
+    return _uplift_model(spark, data_dir).forecast()
 
 
 def campaign_uplift_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against observed uplift on held-out households, to decide whether to trust it."""
-    return targeting.UpliftModel(**_targeting_inputs(spark, data_dir)).holdout_report()
+    return _uplift_model(spark, data_dir).holdout_report()

@@ -6,6 +6,7 @@ A product with conflicting catalogue rows counts its lines once for each of them
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.labels import CATCHALL_CATEGORIES, is_any_case
 from tillhouse.functions.money import cents
 from tillhouse.operators.joins import lookup_join
 
@@ -17,6 +18,16 @@ def enrich_transactions(sales: DataFrame, products: DataFrame) -> DataFrame:
     return enriched.select(*sales.columns, *labels)
 
 
+def known_categories(products: DataFrame) -> DataFrame:
+    """Each product's distinct values of ``category``, leaving out unknown and catch-all ones."""
+    return (
+        products.where("is_unknown_product = 0")
+        .selectExpr("product_id", "commodity_desc AS category")
+        .where(~is_any_case("category", CATCHALL_CATEGORIES))
+        .distinct()
+    )
+
+
 def product_versions(products: DataFrame, *labels: str) -> DataFrame:
     """Each product's distinct values of some labels, and how many ``copies`` have them.
 
