@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import assert_same_table, configured, data_folder, run_sql
+from tests.support import assert_same_table, configured, data_folder, run_sql, sale, write_tables
 from tillhouse.cli import named_queries
 from tillhouse.definitions import definition
+from tillhouse.layers import derive_gold, open_silver
 
 QUERIES = named_queries()
 
@@ -87,6 +88,7 @@ def test_placements_are_never_broadcast(spark):
         "campaign_coupon_product_sales",
         "promotion_channel_overlap",
         "department_sales_rollup",
+        "trial_repeat_curves",
     ],
 )
 def test_hot_keys_are_split_when_nothing_can_be_broadcast(spark, odd_shop, name):
@@ -98,6 +100,32 @@ def test_hot_keys_are_split_when_nothing_can_be_broadcast(spark, odd_shop, name)
     assert not re.search("Broadcast|Cartesian|NestedLoop|EvalPython", plan)
 
 
+def test_a_card_with_a_third_of_the_baskets_is_split(spark, tmp_path):
+    lines = [sale(min(n % 3, 1) * n, 1 + n % 50, basket_id=n) for n in range(6_000)]
+    targets = [("Themed", household, 1) for household in range(0, 300, 2)]
+    tables = {"campaign_desc": [("Themed", 1, 10, 20)], "campaign_table": targets}
+    data_dir = write_tables(tmp_path, transaction_data=lines, **tables)
+    with configured(spark, AS_IF_HUGE):
+        rows = QUERIES["basket_summary"](spark, data_dir)
+        assert_same_table(rows.toArrow(), run_sql(data_dir, definition("basket_summary")))
+    assert "skew=true" in plan_of(rows)
+
+
+def test_parsing_stays_out_of_filters_and_in_methods_of_its_own(spark):
+    plan = planned(spark, "clean_transactions")
+    assert "Filter " not in plan
+    assert plan.count("greatest(CASE WHEN") == 4
+
+
+def test_a_lookup_is_computed_once_and_then_read(spark):
+    assert "campaign_table" not in planned(spark, "flag_exposure")
+
+
+def test_a_gold_audit_reads_no_raw_table_after_cleansing_it(spark, odd_shop):
+    gold = derive_gold(open_silver(spark, odd_shop, staged=True))
+    assert not [path for rows in gold.values() for path in rows.inputFiles() if odd_shop in path]
+
+
 def test_a_stream_salts_the_lookups_that_it_cannot_broadcast(spark, odd_shop):
     with configured(spark, AS_IF_HUGE):
         lift = QUERIES["stream_campaign_lift"](spark, odd_shop)

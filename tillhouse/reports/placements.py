@@ -19,7 +19,7 @@ CHANNELS = {"on_display": "display", "in_mailer": "mailer"}
 MIN_STORE_WEEKS = 5
 
 
-def _promotions(placements: DataFrame) -> DataFrame:
+def promotions(placements: DataFrame) -> DataFrame:
     """The channel flags of the placements, merged or not, that use at least one channel."""
     used = {channel: F.col(code) != NO_PLACEMENT for channel, code in CHANNELS.items()}
     return placements.where(used["on_display"] | used["in_mailer"]).select(
@@ -27,6 +27,19 @@ def _promotions(placements: DataFrame) -> DataFrame:
     )
 
 
+def with_promotion_flags(lines: DataFrame, windows: DataFrame, placements: DataFrame) -> DataFrame:
+    """Add ``in_campaign`` and the channel flags of each line's product, store and own week."""
+    channels = (
+        promotions(placements)
+        .groupBy(*PLACEMENT_KEY)
+        .agg(*(F.max(channel).alias(channel) for channel in CHANNELS))
+    )
+    # Placements compress so well that Spark would take them for small enough to broadcast.
+    channels = splittable(channels).hint("merge")
+    exposed = flag_exposure(lines, windows).join(channels, list(PLACEMENT_KEY), "left")
+    return exposed.fillna(0, list(CHANNELS))
+
+
 def selling_store_weeks(sales: DataFrame, placements: DataFrame) -> DataFrame:
     """``units``, ``spend_cents`` and the channel flags of each product, store and week that sold.
 
@@ -36,7 +49,7 @@ def selling_store_weeks(sales: DataFrame, placements: DataFrame) -> DataFrame:
         *PLACEMENT_KEY, "quantity", cents("sales_value").alias("spend_cents")
     )
     return (
-        lines.unionByName(_promotions(placements), allowMissingColumns=True)
+        lines.unionByName(promotions(placements), allowMissingColumns=True)
         .groupBy(*PLACEMENT_KEY)
         .agg(
             F.zeroifnull(F.sum("quantity")).alias("units"),
@@ -104,16 +117,8 @@ def promotion_channel_overlap(
         *PLACEMENT_KEY,
         *(cents(amount).alias(name) for name, amount in amounts.items()),
     )
-    channels = (
-        _promotions(placements)
-        .groupBy(*PLACEMENT_KEY)
-        .agg(*(F.max(channel).alias(channel) for channel in CHANNELS))
-    )
-    # Placements compress so well that Spark would take them for small enough to broadcast.
-    channels = splittable(channels).hint("merge")
-    exposed = flag_exposure(lines, windows).join(channels, list(PLACEMENT_KEY), "left")
     return (
-        with_labels(exposed.fillna(0, list(CHANNELS)), products, "category")
+        with_labels(with_promotion_flags(lines, windows, placements), products, "category")
         .groupBy("category", "in_campaign", *CHANNELS)
         .agg(
             F.sum("copies").alias("line_count"),

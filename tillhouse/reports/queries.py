@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.layers import derive_gold, open_silver
 from tillhouse.operators.lift import pair_totals
 from tillhouse.operators.queries import dim_household, fact_campaign_lift, reliable_lift
-from tillhouse.reports import campaigns, coupons, lift, placements, sales, sketches
+from tillhouse.reports import aftermath, campaigns, coupons, lift, placements, sales, sketches
 
 
 def category_lift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +98,20 @@ def promotion_channel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def promotion_post_event_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store promotion's extra sales, net of the dip after it and of rivals' losses."""
+    silver = open_silver(spark, data_dir)
+    promoted = silver.usable_rows("causal_data")
+    return aftermath.promotion_post_event_analysis(silver.sales, promoted, silver.products)
+
+
+def trial_repeat_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon a product is bought again, by the promotions under which it was first tried."""
+    silver = open_silver(spark, data_dir)
+    promoted = silver.usable_rows("causal_data")
+    return aftermath.trial_repeat_curves(silver.sales, silver.windows, promoted)
+
+
 def sales_by_calendar_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension with each day's trade."""
     silver = open_silver(spark, data_dir)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.days import CALENDAR_DAYS, FIRST_DATE, date_of, on_calendar
 from tillhouse.functions.money import cents, from_cents, total
 from tillhouse.operators.catalogue import with_labels
-from tillhouse.operators.exposure import flag_daily_totals
+from tillhouse.operators.exposure import flag_exposure
 from tillhouse.operators.relational import deciles
 from tillhouse.sources.scratch import materialize
 
@@ -99,7 +99,10 @@ def basket_summary(sales: DataFrame, windows: DataFrame) -> DataFrame:
     """
     trip = ["household_key", "basket_id"]
     discounts = ("retail_disc", "coupon_disc", "coupon_match_disc")
-    trip_days = sales.groupBy(*trip, "day").agg(
+    flagged = flag_exposure(sales, windows)
+    trips = flagged.groupBy(*trip).agg(
+        F.min("day").alias("day"),
+        F.max("in_campaign").alias("in_campaign"),
         F.min("store_id").alias("store_id"),
         F.count("*").alias("lines"),
         F.sum("quantity").alias("units"),
@@ -112,8 +115,7 @@ def basket_summary(sales: DataFrame, windows: DataFrame) -> DataFrame:
         .where("repeats > 0")
     )
     return (
-        flag_daily_totals(trip_days, windows)
-        .unionByName(repeats, allowMissingColumns=True)
+        trips.unionByName(repeats, allowMissingColumns=True)
         .groupBy(*trip)
         .agg(
             F.min("day").alias("day"),

@@ -12,8 +12,13 @@ WITH periods AS (
 ), weeks AS (
     SELECT campaign, phase, week_start,
            ((week_start - phase_start) // 7 + 1)::INT AS week,
-           least(7, phase_end - week_start + 1) AS days
+           least(week_start + 6, phase_end) AS week_end
     FROM (SELECT *, unnest(generate_series(phase_start, phase_end, 7)) AS week_start FROM phases)
+), observed_weeks AS (
+    SELECT weeks.*, count(DISTINCT day) AS days
+    FROM weeks
+    JOIN clean_transactions ON day BETWEEN week_start AND week_end
+    GROUP BY ALL
 ), household_weeks AS (
     SELECT campaign, phase, week, days,
            EXISTS (FROM clean_campaign_table AS target
@@ -21,9 +26,9 @@ WITH periods AS (
                      AND target.household_key = shopper.household_key) AS targeted,
            (SELECT coalesce(sum(sales_value), 0) FROM clean_transactions AS line
             WHERE line.household_key = shopper.household_key
-              AND day >= week_start AND day < week_start + days)::DOUBLE / days AS rate,
+              AND day BETWEEN week_start AND week_end)::DOUBLE / days AS rate,
            shopper.household_key IS NOT NULL AS is_shopper
-    FROM weeks
+    FROM observed_weeks AS weeks
     LEFT JOIN (SELECT DISTINCT household_key FROM clean_transactions) AS shopper ON true
 )
 SELECT campaign, phase, week, days,
