@@ -41,7 +41,7 @@ ODD_ROWS = [
     (3, " \n\t\r\x0b\x0c "),
     (4, "One"),
     (5, "Two WORDS"),
-    (6, "It's Ünïcode: ΟΔΟΣ İ é ́x 日本語。 🙂 no break\x00\x1c<|endoftext|> 42"),
+    (6, "It's ΟΔΟΣ İ e\u0301 \u0301x 日本語。 🙂 no\xa0break\x00\x1c<|endoftext|> \x01 42"),
     (7, prose(7, 30_000)),
     (8, "x" * 20_000),
     (9, prose(9, 60)),

@@ -12,8 +12,6 @@ document probes only with hashes small enough for a partition whose items it is
 hold. Candidates are then verified on the shingles' own words.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +22,8 @@ from tillhouse.llm.corpus import (
     text_of,
     without_documents,
 )
-from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.llm.shingles import run_words, word_runs
+from tillhouse.operators.joins import broadcast_if_small, measured_lookup
 from tillhouse.sources.scratch import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -32,18 +31,23 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 _MIN_AGREEMENT = 2
 
 
-def _spelled(*words: Column) -> Column:
-    return F.concat_ws(" ", *words)
-
-
 def _with_words(rows: DataFrame) -> DataFrame:
     return rows.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
 
 
-def _shingles(width: int, combine: Callable[..., Column]) -> Column:
-    """Combine each run of ``width`` of the ``words``, or all of them if there are fewer."""
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))
-    return F.transform(starts, lambda at: combine(*(F.get("words", at + i) for i in range(width))))
+def _shingle_count(width: int) -> Column:
+    return F.greatest(F.size("words") - width + 1, F.lit(1))
+
+
+def _shingles(width: int) -> Column:
+    """Each run of ``width`` of the ``words``, or one of all of them if there are fewer."""
+    return word_runs("words", width, _shingle_count(width))
+
+
+def _with_spelled_shingles(rows: DataFrame, width: int) -> DataFrame:
+    spelled = F.concat_ws(" ", *run_words("shingle", width))
+    each = rows.withColumn("shingle", F.explode(_shingles(width))).drop("words")
+    return each.withColumn("shingle", spelled)
 
 
 def _needed(size: Column, threshold: float) -> Column:
@@ -52,24 +56,24 @@ def _needed(size: Column, threshold: float) -> Column:
 
 
 def _sketch_items(benchmark: DataFrame, width: int, threshold: float) -> DataFrame:
-    """One row per distinct sequence of words, with its shingles, partition and signature."""
+    """One row per distinct sequence of words, with its size, partition and signature."""
     ids = F.collect_set(F.struct("item_id")).alias("ids")
     items = _with_words(benchmark.select("item_id", text_of(benchmark).alias("text")))
     size, bound = F.col("item_shingles"), F.col("size_bound")
     length = F.least(size, bound - _needed(bound, threshold) + _MIN_AGREEMENT)
-    hashes = F.array_sort(F.array_distinct(_shingles(width, F.xxhash64)))
+    hashes = F.array_distinct(F.transform(_shingles(width), lambda shingle: F.xxhash64(shingle)))
     return (
         items.where(F.size("words") > 0)
         .groupBy("words")
         .agg(ids)
-        .withColumn("shingles", F.array_distinct(_shingles(width, _spelled)))
-        .withColumn("item_shingles", F.size("shingles"))
+        .withColumn("hashes", F.array_sort(hashes))
+        .withColumn("item_shingles", F.size("hashes"))
         .withColumn("size_bound", F.pow(2, F.ceil(F.log2(size))).cast("int"))
         .withColumn("needed", _needed(size, threshold))
-        .withColumn("signature", F.slice(hashes, 1, length))
+        .withColumn("signature", F.slice("hashes", 1, length))
         .withColumn("needed_minima", F.expr("size(signature) - (item_shingles - needed)"))
         .withColumn("item", F.monotonically_increasing_id())
-        .drop("words")
+        .drop("hashes")
     )
 
 
@@ -83,13 +87,11 @@ def _probe_limit(items: DataFrame, doc_size: Column) -> Column:
 
 def _candidates(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
     minima = items.select("item", "needed", "needed_minima", F.explode("signature").alias("hash"))
-    hashed = _with_words(keyed_texts(docs)).select(
-        *DOCUMENT_KEY,
-        "words",
-        F.greatest(F.size("words") - width + 1, F.lit(1)).alias("doc_size"),
-    )
     return (
-        hashed.withColumn("hash", F.explode(_shingles(width, F.xxhash64)))
+        _with_words(keyed_texts(docs))
+        .withColumn("doc_size", _shingle_count(width))
+        .withColumn("shingle", F.explode(_shingles(width)))
+        .withColumn("hash", F.xxhash64("shingle"))
         .where(F.col("hash") <= _probe_limit(items, F.col("doc_size")))
         .join(broadcast_if_small(minima), "hash")
         .where("doc_size >= needed")
@@ -109,13 +111,10 @@ def _contained_items(
     candidates = materialize(_candidates(docs, items, width), "containment-candidates")
 
     document = F.struct(*DOCUMENT_KEY).alias("document")
-    item_shingles = broadcast_if_small(items.select("item", F.explode("shingles").alias("shingle")))
-    held = (
-        _with_words(keyed_texts(only_documents(docs, candidates)))
-        .select(document, "words")
-        .select("document", F.explode(_shingles(width, _spelled)).alias("shingle"))
-        .join(item_shingles, "shingle", "left_semi")
-    )
+    item_shingles = _with_spelled_shingles(items.select("item", "words"), width)
+    item_shingles = measured_lookup(item_shingles.distinct())
+    suspects = _with_words(keyed_texts(only_documents(docs, candidates))).select(document, "words")
+    held = _with_spelled_shingles(suspects, width).join(item_shingles, "shingle", "left_semi")
     named = items.select("item", "item_shingles", "needed", F.inline("ids"))
     return (
         candidates.select(document, "item")
