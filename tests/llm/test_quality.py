@@ -64,6 +64,16 @@ def test_lines_are_labelled_one_by_one_and_weighted_by_length(spark, model):
     assert row.score == pytest.approx(np.average(scores, weights=list(map(len, good + bad))))
 
 
+def test_ordinary_lines_of_bad_documents_do_not_count_against_short_texts(spark):
+    headed = [(i, text if i % 3 else f"{prose(i, 2)}\n{prose(-i, 3)}\n{text}") for i, text in ROWS]
+    short = [(i, prose(i, 1 + i % 4)) for i in range(300, 500)]
+    labels = frame(spark, LABELS, LABELLED + [(doc_id, 1) for doc_id, _ in short])
+    model = fit_quality_model(documents(spark, headed + short), labels)
+    assert drop_low_quality(documents(spark, short), model).count() == len(short)
+    verdicts = score_quality(documents(spark, headed[2:3]), model).first().line_is_good
+    assert verdicts[:3] == [True, True, False]
+
+
 def test_odd_rows_are_scored_and_filtered_without_a_shuffle(spark, model):
     docs = documents(spark, [*ODD_ROWS, (20, shouted(20, 50))])
     scored = score_quality(docs, model)

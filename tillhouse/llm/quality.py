@@ -99,6 +99,13 @@ def _training_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame
     return labelled.groupBy("draw", "label").agg(F.max("text").alias("text"))
 
 
+def _line_labels(features: np.ndarray, inherited: np.ndarray, penalty: float) -> np.ndarray:
+    """A bad document has ordinary lines too: those whose like mostly stand in good ones."""
+    alone = np.ones(len(inherited), dtype=int)
+    unaided = fit_chains(features, inherited, alone, penalty, _PRIOR_BIAS)
+    return inherited | (unaided.marginals(features, alone) >= 0.5)
+
+
 def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -109,8 +116,9 @@ def fit_quality_model(
     """Learn from the documents to which ``labels`` gives a ``quality`` of 1 (good) or 0 (bad).
 
     The fit sees at most ``sample_documents`` of them, and of each a run of at most
-    ``sample_lines`` lines from a random place. Lines inherit their document's label. Documents are
-    joined in pairs, so that the field also meets changes of label and learns what they cost.
+    ``sample_lines`` lines from a random place. Lines inherit their document's label, unless they
+    look like good lines in a bad document. Documents are joined in pairs, so that the field meets
+    more changes of label and learns what they cost.
 
     Null ids, ids with null or conflicting labels, and blank texts teach nothing. Of several texts
     under one id the greatest counts. With no usable label, every line scores 0.88.
@@ -137,7 +145,7 @@ def fit_quality_model(
     features = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, _LINE_FEATURES)
     document = pc.list_parent_indices(sample["features"]).to_numpy()[::_LINE_FEATURES]
     lengths = np.bincount(document // _DOCUMENTS_PER_CHAIN)
-    line_labels = sample["label"].to_numpy()[document]
+    line_labels = _line_labels(features, sample["label"].to_numpy()[document], penalty)
     features = _with_neighbours(features, lengths)
     return fit_chains(features, line_labels, lengths, penalty, _PRIOR_BIAS)
 
