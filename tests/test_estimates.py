@@ -7,7 +7,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import bag, configured, data_folder, defined_rows, frame, product, sale, write_tables
+from tests.support import (
+    bag,
+    configured,
+    data_folder,
+    defined_rows,
+    frame,
+    product,
+    sale,
+    write_tables,
+)
 from tillhouse.layers import open_silver
 from tillhouse.models import bootstrap, effects, itemsets, queries
 

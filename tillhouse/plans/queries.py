@@ -15,7 +15,7 @@ from tillhouse.plans.incremental import StoredCatalogue, StoredLift
 from tillhouse.schemas import FEED_LINES
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import read_raw
-from tillhouse.sources.warehouse import SILVER, Warehouse, stamp_load_time
+from tillhouse.sources.warehouse import Warehouse, stamp_load_time
 
 
 def load_silver(
