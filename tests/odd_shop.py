@@ -99,6 +99,8 @@ def odd_feeds(seed: int = 1) -> dict[str, list[tuple]]:
         "hh_demographic": [*answers, answers[0]],
         "product": dirty([*catalogue, *conflicts]),
         "transaction_data": dirty([line() for _ in range(5000)]),
+        "campaign_holdout": [(key, code) for key in [*range(11, 25), None] for code in (1, " 02")]
+        + [(20, 1), (20, "n/a"), (20, None), (20, 99)],
     }
 
 

@@ -15,10 +15,13 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.definitions import with_definitions
-from tillhouse.schemas import FEED_LINES, FEEDS, TEXT, Feed
+from tillhouse.schemas import FEED_LINES, FEEDS, HOLDOUT, TEXT, Feed
 from tillhouse.sources.tables import report_table
 
-TABLES = [*FEEDS, FEED_LINES]
+TABLES = [*FEEDS, FEED_LINES, HOLDOUT]
+_HOLDOUT_LAYOUT = Feed(
+    HOLDOUT, {"household_key": "bigint", "campaign": TEXT}, typed_on_arrival=("household_key",)
+)
 
 
 def data_folder(name: str) -> str:
@@ -80,7 +83,7 @@ def delivered_lines(files: Mapping[tuple[str, str], Sequence[str]]) -> pa.Table:
 def write_tables(folder: Path, feed_lines: Mapping | None = None, **rows: Iterable) -> str:
     """Write a folder of raw tables. Those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, feed in FEEDS.items():
+    for name, feed in (FEEDS | {HOLDOUT: _HOLDOUT_LAYOUT}).items():
         table = raw_table(feed, rows.get(name, []))
         pq.write_table(table, folder / f"{name}.parquet", row_group_size=1000)
     pq.write_table(delivered_lines(feed_lines or {}), folder / f"{FEED_LINES}.parquet")

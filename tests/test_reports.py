@@ -190,6 +190,19 @@ def test_an_even_number_of_lifts_has_the_middle_mean_as_its_median(spark):
     assert bag(summary) == bag([(None, 4, 2, 1, 3.0, 1.5, "4.00", "8.00")])
 
 
+def test_a_shared_card_is_not_compared_and_the_lot_decides_the_arm(spark, tmp_path):
+    during = [sale(household, 11, value=value) for household, value in {1: 8, 2: 12, 3: 4}.items()]
+    data_dir = write_tables(
+        tmp_path,
+        campaign_desc=[("A", 1, 10, 11)],
+        campaign_table=[("A", household, 1) for household in (1, 2, 3, 9)],
+        campaign_holdout=[(3, "01"), (4, "1"), (4, "1"), (None, "1"), (5, "junk")],
+        transaction_data=[*during, sale(9, 8, value=500), sale(9, 10, value=900), sale(4, 7)],
+    )
+    (effect,) = QUERIES["campaign_holdout_effect"](spark, data_dir).collect()
+    assert effect == (1, 3, 2, 1, (4 + 6) / 2 - (2 + 0) / 2, pytest.approx(2**0.5))
+
+
 def test_a_key_on_exactly_one_line_in_a_hundred_is_heavy(spark, tmp_path):
     lines = [sale(max(number, 2), product=number) for number in range(300)]
     heavy = QUERIES["approx_heavy_keys"](spark, write_tables(tmp_path, transaction_data=lines))

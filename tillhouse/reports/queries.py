@@ -5,7 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.layers import derive_gold, open_silver
 from tillhouse.operators.lift import pair_totals
 from tillhouse.operators.queries import dim_household, fact_campaign_lift, reliable_lift
-from tillhouse.reports import aftermath, campaigns, coupons, lift, placements, sales, sketches
+from tillhouse.reports import (
+    aftermath,
+    campaigns,
+    coupons,
+    experiments,
+    lift,
+    placements,
+    sales,
+    sketches,
+)
+from tillhouse.schemas import HOLDOUT
+from tillhouse.sources.tables import read_raw
 
 
 def category_lift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +51,17 @@ def campaign_control_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def campaign_holdout_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each campaign added to spend, against the households held out of it by lot."""
+    silver = open_silver(spark, data_dir)
+    return experiments.campaign_holdout_effect(
+        silver.sales,
+        silver.usable_rows("campaign_table"),
+        silver.usable_rows("campaign_desc"),
+        read_raw(spark, data_dir, HOLDOUT),
+    )
+
+
 def campaign_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly spend of each campaign's targets and control, before, during and after it."""
     silver = open_silver(spark, data_dir)

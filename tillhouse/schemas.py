@@ -149,6 +149,10 @@ FEEDS = {
 FEED_LINES = "feed_lines"
 FEED_LINES_SCHEMA = "file_name string, line_no bigint, feed string, line_text string"
 
+# Households that were picked for a campaign but, by lot, not mailed. It belongs to no layer.
+HOLDOUT = "campaign_holdout"
+HOLDOUT_SCHEMA = "household_key bigint, campaign string"
+
 # When a silver row was stored.
 LOAD_TIME = "dwh_create_date"
 

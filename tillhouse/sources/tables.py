@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.schemas import FEED_LINES, FEED_LINES_SCHEMA, FEEDS, Feed
+from tillhouse.schemas import FEED_LINES, FEED_LINES_SCHEMA, FEEDS, HOLDOUT, HOLDOUT_SCHEMA, Feed
 
 # Spark's CSV reader always has a quote character. Unicode reserves this one as never being text.
 NO_QUOTE = "\uffff"
 
 
 def _raw_schema(name: str) -> str:
-    return FEED_LINES_SCHEMA if name == FEED_LINES else FEEDS[name].raw_schema
+    others = {FEED_LINES: FEED_LINES_SCHEMA, HOLDOUT: HOLDOUT_SCHEMA}
+    return others[name] if name in others else FEEDS[name].raw_schema
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
