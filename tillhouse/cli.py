@@ -5,6 +5,7 @@ import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,18 +27,24 @@ EXIT_OK, EXIT_LOAD_FAILED, EXIT_CHECKS_FAILED = 0, 1, 3
 _QUERY_PACKAGES = ("operators", "sources", "plans", "quality", "streaming", "reports", "models")
 _SHOWN_ROWS = 100
 
+Query = Callable[[SparkSession, str], DataFrame]
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of each package's ``queries`` module, by name."""
-    modules = [importlib.import_module(f"tillhouse.{name}.queries") for name in _QUERY_PACKAGES]
+
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines, by name."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def named_queries() -> dict[str, Query]:
+    """The queries of each package's ``queries`` module."""
+    modules = [importlib.import_module(f"tillhouse.{name}.queries") for name in _QUERY_PACKAGES]
+    return {name: query for module in modules for name, query in queries_of(module).items()}
+
+
 def _deliver(rows: DataFrame, output: str | None = None) -> None:
     if output:
         rows.write.parquet(output)

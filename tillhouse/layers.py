@@ -88,13 +88,16 @@ class DerivedSilver(Silver):
 
 
 class StagedSilver(DerivedSilver):
-    """Silver cleansed into scratch tables on first use, for jobs that read it many times over."""
+    """Derived silver whose costly tables are cleansed into scratch tables on first use."""
+
+    _STAGED = ("transaction_data", "causal_data", "product", "hh_demographic")
 
     def _cleanse(self, name: str) -> DataFrame:
-        return materialize(super()._cleanse(name), name)
+        rows = super()._cleanse(name)
+        return materialize(rows, name) if name in self._STAGED else rows
 
     def usable_rows(self, name: str) -> DataFrame:
-        return self[name]
+        return self[name] if name in self._STAGED else super().usable_rows(name)
 
 
 # How each gold relation follows from silver and from other gold relations.
@@ -187,7 +190,7 @@ def open_bronze(spark: SparkSession, data_dir: str) -> Layer:
 def open_silver(spark: SparkSession, data_dir: str, staged: bool = False) -> Silver:
     """The silver stored at a warehouse's location, or else derived from the raw tables there.
 
-    With ``staged``, each derived table is cleansed only once however often it is read.
+    With ``staged``, the costly tables are cleansed only once however often they are read.
     """
     warehouse = Warehouse(spark, data_dir)
     if warehouse.has_layer(SILVER):

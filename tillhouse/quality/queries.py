@@ -29,7 +29,7 @@ def _audit_silver(spark: SparkSession, data_dir: str, cases: Sequence[Check]) ->
 def _audit_gold(
     spark: SparkSession, data_dir: str, cases: Sequence[Check], title: str = "gold audit"
 ) -> DataFrame:
-    """Most silver tables feed several relations and checks, so each is cleansed only once."""
+    """The large tables feed several relations and checks, so they are cleansed only once."""
     silver = open_silver(spark, data_dir, staged=True)
     return audits.audit_gold(derive_gold(silver), silver, cases, title)
 
