@@ -3,6 +3,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import bag, frame
+from tillhouse.llm.__main__ import main
 from tillhouse.sources.scratch import materialize
 
 ITEM, ORIGINAL = prose(500, 30), prose(501, 2_000)
@@ -44,5 +45,10 @@ def test_the_survivors_are_packed(spark, corpus):
     assert bag(pieces.where("start = 0"), "doc_id") == bag(survivors)
 
 
+def test_the_command_line_stores_a_query(spark, corpus, tmp_path):
+    main(["benchmark_contamination", "--data", corpus, "--output", str(tmp_path / "leaks")])
+    assert bag(spark.read.parquet(str(tmp_path / "leaks")), "doc_id", "item_id") == {(400, 1): 1}
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).isEmpty()
