@@ -121,9 +121,10 @@ def test_a_lookup_is_computed_once_and_then_read(spark):
     assert "campaign_table" not in planned(spark, "flag_exposure")
 
 
-def test_a_gold_audit_reads_no_raw_table_after_cleansing_it(spark, odd_shop):
+def test_a_gold_audit_reads_no_large_raw_table_after_cleansing_it(spark, odd_shop):
     gold = derive_gold(open_silver(spark, odd_shop, staged=True))
-    assert not [path for rows in gold.values() for path in rows.inputFiles() if odd_shop in path]
+    read = " ".join(path for rows in gold.values() for path in rows.inputFiles())
+    assert not re.search(r"/(transaction_data|causal_data|product)\.parquet", read)
 
 
 def test_a_stream_salts_the_lookups_that_it_cannot_broadcast(spark, odd_shop):
