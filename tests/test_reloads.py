@@ -100,6 +100,15 @@ def test_a_stream_resumes_where_the_command_line_stored_it(spark, tmp_path, capl
     assert "trial run" not in caplog.text
 
 
+def test_a_users_own_table_of_the_same_name_is_left_alone(spark):
+    warehouse = Warehouse.scratch(spark)
+    warehouse.create_layer(BRONZE)
+    spark.range(3).write.saveAsTable(warehouse.qualified(BRONZE, "numbers"))
+    with pytest.raises(ValueError, match="is taken"):
+        warehouse.refresh_table(BRONZE, "numbers", spark.range(5))
+    assert spark.table(warehouse.qualified(BRONZE, "numbers")).count() == 3
+
+
 def test_columns_bind_by_name_convert_and_default(spark):
     warehouse, before = Warehouse.scratch(spark), datetime.now(UTC)
     rows = frame(spark, "display string, WEEK_NO bigint, product_id string", [(" E ", 7, " +007")])

@@ -144,6 +144,9 @@ class Warehouse:
     def _register(self, layer: str, table: str, manifest: dict[str, Any]) -> None:
         name, (folder,) = self.qualified(layer, table), manifest["folders"]
         path = _sql_text(f"{self.location}/{layer}/{table}/{folder}")
-        # The table is external, so dropping it forgets the name and touches no file.
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if self.spark.catalog.tableExists(name):
+            # Dropping an external table only forgets its name. Any other would lose its files.
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is taken by a table that is not part of a warehouse")
+            self.spark.sql(f"DROP TABLE {name}")
         self.spark.sql(f"CREATE TABLE {name} ({manifest['schema']}) USING parquet LOCATION {path}")
