@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import text_batches
+from tillhouse.llm.batches import prefer_small_batches, text_batches
 from tillhouse.llm.corpus import texts
 from tillhouse.sources.scratch import materialize
 
@@ -29,7 +29,7 @@ from tillhouse.sources.scratch import materialize
 END = "END"
 
 _ABSENT = -1
-_BATCH_BYTES = 6 * 2**20
+_BATCH_BYTES = 3 * 2**20
 _LONGEST_TREE_WORD = 64
 _SMALLEST_SHARE = 1e-7
 
@@ -165,6 +165,7 @@ def fit_suffix_tree(
         raise ValueError(f"a min_share below {_SMALLEST_SHARE} could be too large to broadcast")
     if not 0 < discount < 1:
         raise ValueError("discount must lie between 0 and 1")
+    prefer_small_batches(docs.sparkSession)
     training = texts(docs).select("text")
     word_counts = materialize(_count_words(training), "word-counts")
     total, distinct = word_counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
@@ -218,6 +219,7 @@ def _walk_tree(docs: DataFrame, tree: SuffixTree) -> DataFrame:
                 }
             )
 
+    prefer_small_batches(docs.sparkSession)
     figures = "doc_id bigint, n_tokens bigint, root_score double, score double"
     return texts(docs).mapInArrow(walk, f"{figures}, rare_words array<string>")
 
