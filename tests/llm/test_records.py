@@ -1,7 +1,10 @@
+import random
 import struct
 import zlib
 from itertools import accumulate
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
@@ -31,6 +34,17 @@ def test_ids_equal_the_tokenizers_own_however_small_the_word_cache(spark, monkey
     assert bag(encode_documents(documents(spark, rows), vocabulary)) == bag(expected)
 
 
+def test_encoding_by_word_is_exact_on_random_mixtures_of_awkward_characters():
+    draw, vocabulary = random.Random(0), training_vocabulary()
+    pieces = [*"aSsé1.,.,'!  \n\x85\xa0\u0301Σİ", "'s", "'re", "<|endoftext|>", "e.g."]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(5_000)]
+    encoder = tokenizer._Encoder(Path(vocabulary.path).read_text(encoding="utf-8"))
+    assert encoder._is_wordwise
+    for part in (pa.array(texts)[:2_000], pa.array(texts)[2_000:], pa.array([""])):
+        found = tokenizer._closed_with(encoder.encode(part), vocabulary.end_id)
+        assert found.to_pylist() == plainly_encoded(vocabulary, part.to_pylist())
+
+
 @pytest.mark.parametrize("end_id", [2, 70_000])
 def test_odd_rows_survive_a_round_trip_through_many_files(spark, tmp_path, end_id):
     vocabulary, path = Vocabulary(training_vocabulary().path, end_id), tmp_path / "with space"

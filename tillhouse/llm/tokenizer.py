@@ -8,6 +8,7 @@ import os
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from tillhouse.llm.batches import text_batches
+from tillhouse.llm.batches import prefer_small_batches, text_batches
 from tillhouse.llm.corpus import texts
 
 ID_TYPE = np.dtype("<u4")
 
 _ID_LISTS = pa.list_(pa.uint32())
 _BATCH_BYTES = 8 * 2**20
-_CACHE_BYTES = 40 * 2**20
-_WORDS_PER_CALL = 256
+_CACHE_BYTES = 56 * 2**20
+_WORDS_PER_CALL = 512
+_SEPARATOR = "\x01"
 _SPACING_PROBE = " One two,  three.\n\nIt's\t4 5 ! ?\r\n\x0b\x0csix "
 
 BatchEncoder = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -45,11 +47,24 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder) / name)
 
 
+def _split_words(batch: pa.Array) -> pa.ListArray:
+    """Split at ASCII white space, and between an ASCII letter and a full stop or a comma."""
+    batch = pa.concat_arrays([batch.cast(pa.string())])
+    offsets = np.frombuffer(batch.buffers()[1], np.int32, len(batch) + 1)
+    text = np.frombuffer(batch.buffers()[2], np.uint8, offsets[-1])
+    stops = np.flatnonzero((text == ord(".")) | (text == ord(",")))
+    stops = stops[np.isin(text[stops - 1], list(ascii_letters.encode()))]
+    offsets = (offsets + np.searchsorted(stops, offsets)).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.insert(text, stops, ord(" ")))]
+    return pc.ascii_split_whitespace(pa.Array.from_buffers(pa.string(), len(batch), buffers))
+
+
 class _Encoder:
     """Gives exactly the tokenizer's ids, while calling it as little as it can.
 
-    A tokenizer that drops white space encodes a text as it does the text's words one by one.
-    Words repeat, so for such a tokenizer each is encoded once and its ids are remembered.
+    A tokenizer that drops white space and parts letters from punctuation encodes a text as it does
+    the text's words one by one. Words repeat, so for such a tokenizer each is encoded once and its
+    ids are remembered. Any other is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -57,40 +72,64 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._separator_ids = self._ids(_SEPARATOR)
         self._forget_words()
+        self._is_wordwise = self._encodes_words_apart()
+
+    def encode(self, batch: pa.Array) -> pa.ListArray:
+        return self._by_word(batch) if self._is_wordwise else self._by_text(batch)
+
+    def _encodes_words_apart(self) -> bool:
+        splitter = self._tokenizer.pre_tokenizer
+        if splitter is None or len(splitter.pre_tokenize_str("a. b, c")) != 5:
+            return False
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = pa.array([_SPACING_PROBE, *added])
-        self._drops_spacing = self._by_word(probe).equals(self._by_text(probe))
+        return self._by_word(probe).equals(self._by_text(probe))
 
-    def encode(self, batch: pa.Array) -> pa.ListArray:
-        return self._by_word(batch) if self._drops_spacing else self._by_text(batch)
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
 
     def _by_text(self, batch: pa.Array) -> pa.ListArray:
-        encode = self._tokenizer.encode_batch_fast
-        ids = (encode([text], add_special_tokens=False)[0].ids for text in batch.to_pylist())
-        return pa.array([np.array(of_text, ID_TYPE) for of_text in ids], _ID_LISTS)
+        return pa.array([self._ids(text) for text in batch.to_pylist()], _ID_LISTS)
 
     def _by_word(self, batch: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._word_ids.nbytes > _CACHE_BYTES:
             self._forget_words()
-        words = pc.ascii_split_whitespace(batch.cast(pa.string()))
-        known = len(self._words)
-        # A dictionary lists values as they first appear, so the known words keep their places.
-        coded = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        self._words = coded.dictionary
-        self._word_ids = pa.concat_arrays([self._word_ids, *self._learn(self._words[known:])])
-        ids = self._word_ids.take(coded.indices[known:])
+        words = _split_words(batch)
+        coded = words.flatten().dictionary_encode()
+        # Probing the batch's small table with every known word beats hashing those words anew.
+        in_batch = pc.index_in(self._words, coded.dictionary)
+        known = in_batch.drop_null().to_numpy()
+        new = np.delete(np.arange(len(coded.dictionary)), known)
+        new_words = coded.dictionary.take(new)
+        new_ids = self._learn(new_words)
+
+        by_code = pa.concat_arrays([*self._word_ids.filter(in_batch.is_valid()).chunks, new_ids])
+        ids = by_code.take(np.argsort(np.concatenate([known, new]))).take(coded.indices)
+        self._words = pa.chunked_array([*self._words.chunks, new_words])
+        self._word_ids = pa.chunked_array([*self._word_ids.chunks, new_ids])
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
-    def _learn(self, words: pa.Array) -> Iterator[pa.ListArray]:
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL].to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            yield pa.ListArray.from_arrays(offsets, np.array(encoding.ids, ID_TYPE))
+    def _learn(self, words: pa.Array) -> pa.ListArray:
+        firsts = range(0, len(words), _WORDS_PER_CALL)
+        parts = (self._together(words[at : at + _WORDS_PER_CALL]) for at in firsts)
+        return pa.concat_arrays([pa.array([], _ID_LISTS), *parts])
+
+    def _together(self, words: pa.Array) -> pa.ListArray:
+        """Encode many words in one call, cutting the ids at a separator that follows each word."""
+        text = f" {_SEPARATOR} ".join([*words.to_pylist(), ""])
+        ids = self._ids(text)
+        cuts = np.flatnonzero(np.isin(ids, self._separator_ids))
+        if len(self._separator_ids) != 1 or len(cuts) != len(words):
+            return self._by_text(words)
+        offsets = np.append(0, cuts - np.arange(len(cuts)))
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, cuts))
 
     def _forget_words(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+        self._words = pa.chunked_array([], pa.string())
+        self._word_ids = pa.chunked_array([], _ID_LISTS)
 
 
 def _closed_with(ids: pa.ListArray, end_id: int) -> pa.Array:
@@ -106,6 +145,7 @@ def batch_encoder(spark: SparkSession, vocabulary: Vocabulary) -> BatchEncoder:
 
     The vocabulary file is read here and broadcast, so the executors need no copy of it.
     """
+    prefer_small_batches(spark)
     definition = Path(vocabulary.path).read_text(encoding="utf-8")
     shared = spark.sparkContext.broadcast({"definition": definition})
 
