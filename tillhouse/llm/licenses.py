@@ -8,17 +8,21 @@ verified on the words themselves. Texts are never shuffled unless the templates
 broadcast.
 """
 
+from collections.abc import Callable, Sequence
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import DOCUMENT_KEY, keyed_texts, text_of
+from tillhouse.llm.shingles import run_words, word_runs
 from tillhouse.operators.joins import broadcast_if_small, splittable
 
-# Digits, ASCII letters, and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# ASCII letters, digits, and everything beyond ASCII.
+_WORD = r"[a-zA-Z0-9\x80-\x{10FFFF}]+"
 _TEMPLATE = ("template", "kind", "label", "template_words", "width", "min_similarity")
+_SPELLED = partial(F.concat_ws, " ")
 
 # Follows the hits through the document, and counts the words by which each advances in both the
 # document and the template. The count is the length of a common subsequence of the two.
@@ -46,17 +50,19 @@ def _with_words(rows: DataFrame) -> DataFrame:
     return rows.withColumn("words", F.regexp_extract_all(lowered, F.lit(_WORD), 0))
 
 
-def _runs(length: int) -> Column:
-    """For each of the ``words``, the run of up to ``length`` words that it opens."""
+def _runs(width: int) -> Column:
+    """One row for each of the ``words``: its place, and the run of words that it opens."""
+    return F.posexplode(word_runs("words", width, F.size("words")))
 
-    def run(word: Column, at: Column) -> Column:
-        return F.concat_ws(" ", word, *(F.get("words", at + i) for i in range(1, length)))
 
-    return F.transform("words", run)
+def _gram(combine: Callable[..., Column], widths: Sequence[int], width: str) -> Column:
+    """Combine as many words of the ``run`` as the column ``width`` says."""
+    return F.coalesce(*(F.when(F.col(width) == n, combine(*run_words("run", n))) for n in widths))
 
 
 def _template_grams(templates: DataFrame, gram_words: int) -> DataFrame:
     """Every k-gram of every template. A template shorter than k is one gram of its own width."""
+    widths = range(1, gram_words + 1)
     given = templates.select(
         "kind", "label", "text", F.coalesce("min_similarity", F.lit(1.0)).alias("min_similarity")
     )
@@ -64,9 +70,11 @@ def _template_grams(templates: DataFrame, gram_words: int) -> DataFrame:
         _with_words(given)
         .withColumns({"template": F.xxhash64("words"), "template_words": F.size("words")})
         .withColumn("width", F.least("template_words", F.lit(gram_words)))
-        .select(*_TEMPLATE, F.posexplode(_runs(gram_words)).alias("template_at", "template_gram"))
+        .select(*_TEMPLATE, _runs(gram_words).alias("template_at", "run"))
         .where("template_at + width <= template_words")
-        .withColumn("hash", F.xxhash64("template_gram", "width"))
+        .withColumn("template_gram", _gram(_SPELLED, widths, "width"))
+        .withColumn("hash", _gram(F.xxhash64, widths, "width"))
+        .drop("run")
     )
 
 
@@ -74,13 +82,13 @@ def _votes(docs: DataFrame, templates: DataFrame, gram_words: int) -> DataFrame:
     """The ``hits`` on each diagonal of a document and a template."""
     grams = _template_grams(templates, gram_words)
     widths = grams.agg(F.collect_set("width")).first()[0] or [gram_words]
-    gram = F.expr("substring_index(run, ' ', gram_width)")
-    hit = F.struct("at", "template_at", (gram == F.col("template_gram")).alias("is_verbatim"))
+    is_verbatim = _gram(_SPELLED, widths, "width") == F.col("template_gram")
+    hit = F.struct("at", "template_at", is_verbatim.alias("is_verbatim"))
     return (
         _with_words(keyed_texts(docs))
-        .select(*DOCUMENT_KEY, F.posexplode(_runs(max(widths))).alias("at", "run"))
+        .select(*DOCUMENT_KEY, _runs(max(widths)).alias("at", "run"))
         .withColumn("gram_width", F.explode(F.lit(sorted(widths))))
-        .withColumn("hash", F.xxhash64(gram, "gram_width"))
+        .withColumn("hash", _gram(F.xxhash64, widths, "gram_width"))
         .join(broadcast_if_small(grams), "hash")
         .groupBy(*DOCUMENT_KEY, *_TEMPLATE, F.expr("at - template_at AS diagonal"))
         .agg(F.collect_set(hit).alias("hits"))
