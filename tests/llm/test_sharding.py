@@ -2,6 +2,8 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tests.llm.support import ODD_ROWS, documents, table_rows
@@ -57,6 +59,20 @@ def test_slots_of_a_hot_key_do_not_depend_on_partitions(spark, tmp_path):
     assert bag(spark.read.parquet(str(tmp_path / "shards")), "doc_id", "shard", "slot") == bag(rows)
 
 
+@pytest.mark.parametrize(
+    "rows",
+    [[(None, str(n)) for n in range(600)], [(n, "a copy") for n in range(600)]],
+    ids=["one id", "one text"],
+)
+def test_the_slots_of_a_large_group_are_numbered_by_many_tasks(spark, rows):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = assign_shards(documents(spark, rows), 1)
+        placed = placed.select("shard", "slot", F.spark_partition_id().alias("task")).collect()
+    assert len(placed) == len(rows)
+    assert_gapless(placed)
+    assert max(Counter(row.task for row in placed).values()) < len(rows) / 2
+
+
 def test_growth_moves_only_the_rows_of_the_new_shards(spark):
     moved = moved_rows(documents(spark, ((doc_id, "") for doc_id in range(300))), 8, 10)
     new = [(doc_id, expected_shard(doc_id, 10)) for doc_id in range(300)]

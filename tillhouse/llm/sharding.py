@@ -46,14 +46,14 @@ def shard_of(key: Column, shards: int) -> Column:
 def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
     """Add, or replace, each row's ``shard`` and its ``slot`` there, gapless from 0.
 
-    Slots follow a hash of ``doc_id``, which mixes a shard's sources. Ties are ordered by id and
+    Slots follow a hash of id and text, which mixes a shard's sources. Ties are ordered by id and
     text, and repeated rows get slots of their own. Rows with null keys, ids or texts are kept.
 
-    No task sees a whole shard: the hashes are cut into bands, each band is numbered on its own,
-    and the sizes of the bands before it are added. Counting those reads no text.
+    No task sees a whole shard, nor all rows of one id or one text: the hashes are cut into bands,
+    each band is numbered on its own, and the sizes of the bands before it are added.
     """
     placed = docs.withColumn("shard", shard_of(F.col(key), shards)).drop("slot")
-    draw = F.xxhash64(placed["doc_id"].cast("bigint"))
+    draw = F.xxhash64(placed["doc_id"].cast("bigint"), placed["text"])
     band = F.shiftright(draw, 64 - shuffle_partitions(docs).bit_length())
 
     up_to_band = F.sum("count").over(Window.partitionBy("shard").orderBy("band"))
