@@ -5,11 +5,12 @@ from itertools import accumulate
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
 from tests.llm.support import ODD_ROWS, documents, plainly_encoded, prose, table_rows
-from tests.support import bag, data_folder
+from tests.support import bag, configured, data_folder
 from tillhouse.llm import queries, records, tokenizer
 from tillhouse.llm.records import read_index, read_records, read_shuffled, write_records
 from tillhouse.llm.settings import training_vocabulary
@@ -53,6 +54,16 @@ def test_odd_rows_survive_a_round_trip_through_many_files(spark, tmp_path, end_i
     assert bag(read_records(spark, str(path))) == bag(expected_records(ODD_ROWS, vocabulary))
 
 
+@pytest.mark.parametrize("hot_id", [None, 30])
+def test_rows_under_one_id_are_written_in_order_by_many_tasks(spark, tmp_path, hot_id):
+    rows = ROWS + [(hot_id, prose(seed, 40)) for seed in range(100, 340)]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_records(documents(spark, rows), str(tmp_path), training_vocabulary())
+    assert max(pq.read_table(tmp_path / "manifest")["n_records"].to_pylist()) < len(rows) / 4
+    expected = expected_records(rows, training_vocabulary())
+    assert bag(read_records(spark, str(tmp_path))) == bag(expected)
+
+
 def test_no_rows_make_an_empty_dataset_that_is_not_replaced(spark, tmp_path):
     write_records(documents(spark, []), str(tmp_path), training_vocabulary())
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):

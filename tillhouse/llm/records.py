@@ -37,6 +37,7 @@ _HEAD_BYTES = struct.calcsize(_LENGTH) + _CHECKSUM_BYTES
 _INDEX_ENTRY = np.dtype([("offset", "<i8"), ("size", "<i8")])
 _MASK_OFFSET = 0xA282EAD8
 _BUFFER_BYTES = 4 * 2**20
+_BOUND_CHARS = 128
 
 _Document = tuple[int | None, bytes]
 
@@ -100,6 +101,8 @@ def write_records(
     A null or empty text gives a record of just the end id. Null ids come last, equal ids are
     ordered by text, and repeated rows each get a record. A file closes once it holds
     ``file_bytes``, and no text is cut however long it is. An existing dataset is not replaced.
+
+    Rows that share an id, or lack one, are spread over tasks by how their texts begin.
     """
     location = absolute(docs.sparkSession, path)
     encode = batch_encoder(docs.sparkSession, vocabulary)
@@ -115,7 +118,9 @@ def write_records(
             yield pa.RecordBatch.from_pylist([written])
 
     by_id = F.asc_nulls_last("doc_id")
-    ordered = texts(docs).repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
+    # Openings sort as their texts do, and keep the sample that sets the ranges' bounds small.
+    ranges = texts(docs).repartitionByRange(by_id, F.substring("text", 1, _BOUND_CHARS))
+    ordered = ranges.sortWithinPartitions(by_id, "text")
     manifest = ordered.mapInArrow(write, "name string, n_records bigint, n_tokens bigint")
     manifest.write.parquet(f"{location}/manifest")
 
