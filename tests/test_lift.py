@@ -61,6 +61,16 @@ def test_lift_per_shopping_day(spark, shop):
     )
 
 
+def test_undated_lines_and_null_categories_are_not_mistaken_for_each_other(spark, tmp_path):
+    lines = [sale(1, None, 100, 6), sale(1, 2, 300, 1), sale(1, 3, 999, 1), sale(2, None, 100, 4)]
+    catalogue = [product(100, "CAKES"), product(300, None)]
+    silver = open_silver(spark, write_tables(tmp_path, product=catalogue, transaction_data=lines))
+    pairs = lift.pair_spend_and_active_days(silver.sales, silver.products, silver.windows)
+    assert bag(pairs, *lift.PAIR, "baseline_cents", "baseline_active_days") == bag(
+        [(1, "CAKES", 600, 2), (1, None, 200, 2), (2, "CAKES", 400, 0)]
+    )
+
+
 def test_raw_lift(spark, shop):
     assert bag(queries.raw_lift(spark, shop), *lift.PAIR, "lift") == bag(
         [

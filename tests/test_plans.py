@@ -55,8 +55,9 @@ def test_daily_totals_are_shuffled_once_on_their_way_to_a_lift(spark):
     assert keys[:3] == ["household_key", "household_key, category, day", "product_id"]
 
 
-def test_lift_reads_only_the_columns_that_it_needs_once(spark):
-    (columns,) = re.findall(r"ReadSchema: struct<(.*basket_id.*)>", planned(spark, "raw_lift"))
+@pytest.mark.parametrize("name", ["raw_lift", "household_day_lift"])
+def test_lift_reads_only_the_columns_that_it_needs_once(spark, name):
+    (columns,) = re.findall(r"ReadSchema: struct<(.*basket_id.*)>", planned(spark, name))
     needed = "household_key,basket_id,day,product_id,sales_value,store_id"
     assert columns.replace(":string", "") == needed
 

@@ -17,12 +17,12 @@ and ``models.effects`` for adjusted figures.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import CATCHALL_CATEGORIES, flag, is_any_case
 from tillhouse.functions.money import RATE, cents, from_cents, from_micros, micros_per
-from tillhouse.operators.catalogue import catalogued_lines, weighted_cents
+from tillhouse.operators.catalogue import catalogued_lines, weighted_cents, with_labels
 from tillhouse.operators.exposure import flag_daily_totals, flag_exposure, shopping_days
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.relational import stack, top_rows
@@ -74,17 +74,41 @@ def _flagged_spend(lines: DataFrame, windows: DataFrame) -> DataFrame:
     return flag_exposure(lines.withColumn("spend_cents", spend_cents), windows)
 
 
+def _spend_figures() -> list[Column]:
+    return [*_per_period("sum", "spend_cents", "cents"), *_per_period("sum", "copies", "lines")]
+
+
 def pair_spend(lines: DataFrame, windows: DataFrame) -> DataFrame:
     """Each pair's ``<period>_cents`` and ``<period>_lines``, from lines labelled by category.
 
     With no days to count, this skips the aggregation by day that ``pair_totals`` needs.
     """
-    figures = [*_per_period("sum", "spend_cents", "cents"), *_per_period("sum", "copies", "lines")]
-    return _flagged_spend(lines, windows).groupBy(*PAIR).agg(*figures)
+    return _flagged_spend(lines, windows).groupBy(*PAIR).agg(*_spend_figures())
+
+
+def pair_spend_and_active_days(
+    sales: DataFrame, products: DataFrame, windows: DataFrame
+) -> DataFrame:
+    """``pair_spend`` with the columns of ``with_active_days``, from one scan of the sales.
+
+    Lines are totalled per pair and per shopping day in the same pass, so even the busiest card
+    leaves only a row for each of its categories and days. Unknown products have a null category.
+    """
+    lines = _flagged_spend(with_labels(sales, products, "category"), windows)
+    totals = lines.groupingSets([PAIR, ("household_key", "day")], *PAIR, "day").agg(
+        (F.grouping("day") == 1).alias("is_pair"), *_spend_figures()
+    )
+
+    def active_days(period: str) -> Column:
+        days = F.count(F.when(F.col(f"{period}_lines") > 0, F.col("day")))
+        return F.nvl2(f"{period}_cents", days.over(Window.partitionBy("household_key")), F.lit(0))
+
+    counted = totals.withColumns({f"{each}_active_days": active_days(each) for each in PERIODS})
+    return counted.where("is_pair").drop("is_pair", "day")
 
 
 def with_active_days(pairs: DataFrame, sales: DataFrame, windows: DataFrame) -> DataFrame:
-    """Add ``<period>_active_days`` to pair spend or totals: the household's shopping days.
+    """Add ``<period>_active_days`` to pair totals: the household's shopping days.
 
     It is 0 for a period in which the pair itself has no line.
     """

@@ -148,11 +148,6 @@ def period_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return lift.period_spend(silver.sales, silver.products, silver.windows)
 
 
-def _pair_spend(silver: Silver) -> DataFrame:
-    lines = catalogue.catalogued_lines(silver.sales, silver.products, "category")
-    return lift.pair_spend(lines, silver.windows)
-
-
 def _totals_with_active_days(silver: Silver) -> DataFrame:
     totals = lift.pair_totals(silver.sales, silver.products, silver.windows)
     return lift.with_active_days(totals, silver.sales, silver.windows)
@@ -160,13 +155,15 @@ def _totals_with_active_days(silver: Silver) -> DataFrame:
 
 def raw_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign spend minus baseline spend per household and category."""
-    return lift.raw_lift(_pair_spend(open_silver(spark, data_dir)))
+    silver = open_silver(spark, data_dir)
+    lines = catalogue.catalogued_lines(silver.sales, silver.products, "category")
+    return lift.raw_lift(lift.pair_spend(lines, silver.windows))
 
 
 def household_day_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lift per day on which the household shopped at all, with a reliability flag."""
     silver = open_silver(spark, data_dir)
-    pairs = lift.with_active_days(_pair_spend(silver), silver.sales, silver.windows)
+    pairs = lift.pair_spend_and_active_days(silver.sales, silver.products, silver.windows)
     return lift.household_day_lift(pairs)
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import lift
-from tillhouse.operators.catalogue import with_labels
 from tillhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -31,8 +30,7 @@ def lift_study(
 
     The findings and both rankings all come from one stored table of pair totals.
     """
-    pairs = lift.pair_spend(with_labels(sales, products, "category"), windows)
-    totals = materialize(lift.with_active_days(pairs, sales, windows), "pair-totals")
+    totals = materialize(lift.pair_spend_and_active_days(sales, products, windows), "pair-totals")
     candidates = lift.household_day_lift(totals, min_days)
 
     outside, inside = F.zeroifnull("baseline_lines"), F.zeroifnull("campaign_lines")
