@@ -4,6 +4,7 @@ import logging
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
@@ -16,7 +17,7 @@ from tillhouse.plans import loads, queries, refresh
 from tillhouse.plans.steps import StepFailed
 from tillhouse.schemas import COUPON, FEEDS, LOAD_TIME
 from tillhouse.sources.tables import read_csv_feed
-from tillhouse.sources.warehouse import BRONZE, SILVER, Warehouse
+from tillhouse.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
 SILVER_DEFINITIONS = {name: f"clean_{name}" for name in FEEDS} | {
     "hh_demographic": "add_unknown_households",
@@ -186,3 +187,14 @@ def test_the_command_line_reports_a_missing_feed(spark, tmp_path, caplog):
     options = ["--feeds", str(tmp_path), "--warehouse", str(tmp_path / "new"), "--name", "missing"]
     assert cli.main(["refresh", *options]) == cli.EXIT_LOAD_FAILED
     assert "bronze step 1 (campaign_desc) failed" in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("fact", "time"), [("fact_transactions", "day_number"), ("fact_store_promotion", "week_no")]
+)
+def test_each_file_of_a_large_fact_is_in_time_order(refreshed, fact, time):
+    warehouse, _ = refreshed
+    files = Path(warehouse.path(GOLD, fact).removeprefix("file:")).glob("*.parquet")
+    stored = [pq.read_table(file)[time].drop_null().to_pylist() for file in files]
+    assert any(len(set(times)) > 1 for times in stored)
+    assert all(times == sorted(times) for times in stored)

@@ -26,6 +26,10 @@ from tillhouse.sources.scratch import cached
 from tillhouse.sources.tables import read_csv_feed, report_table
 from tillhouse.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
+# The large facts are sorted within each file, so that Parquet can skip the days or weeks that a
+# query does not ask for. Folders by week would need a shuffle, or a file per task and week.
+_STORED_ORDER = {"fact_transactions": "day_number", "fact_store_promotion": "week_no"}
+
 
 def _content_figures(feed: Feed) -> list[Column]:
     """Totals of null cells and of characters, which show whether a load altered any value."""
@@ -131,7 +135,10 @@ def publish_gold(warehouse: Warehouse, silver: Silver, run_id: str | None = None
     gold = derive_gold(silver)
 
     def store(table: str, await_turn: AwaitTurn) -> dict[str, int]:
-        return warehouse.refresh_table(GOLD, table, gold[table], before_commit=await_turn)
+        rows = gold[table]
+        if table in _STORED_ORDER:
+            rows = rows.sortWithinPartitions(_STORED_ORDER[table])
+        return warehouse.refresh_table(GOLD, table, rows, before_commit=await_turn)
 
     with timed("gold load"):
         Steps(warehouse, GOLD, run_id).run(gold, store)
