@@ -46,6 +46,17 @@ def test_encoding_by_word_is_exact_on_random_mixtures_of_awkward_characters():
         assert found.to_pylist() == plainly_encoded(vocabulary, part.to_pylist())
 
 
+# The last letter lower-cases to a letter and a mark, and so gives a word several ends.
+@pytest.mark.parametrize("letters", ["abeSTßéΣ日ᄀ", "abeSTßéΣ日ᄀİ"])
+def test_words_of_letters_alone_are_cut_apart_exactly(letters):
+    draw, vocabulary = random.Random(1), training_vocabulary()
+    words = ["".join(draw.choices(letters, k=draw.randint(1, 9))) for _ in range(3_000)]
+    encoder = tokenizer._Encoder(Path(vocabulary.path).read_text(encoding="utf-8"))
+    assert encoder._is_word_end is not None
+    found = tokenizer._closed_with(encoder.encode(pa.array(words)), vocabulary.end_id)
+    assert found.to_pylist() == plainly_encoded(vocabulary, words)
+
+
 @pytest.mark.parametrize("end_id", [2, 70_000])
 def test_odd_rows_survive_a_round_trip_through_many_files(spark, tmp_path, end_id):
     vocabulary, path = Vocabulary(training_vocabulary().path, end_id), tmp_path / "with space"

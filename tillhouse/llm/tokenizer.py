@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillhouse.llm.batches import prefer_small_batches, text_batches
 from tillhouse.llm.corpus import texts
@@ -59,6 +60,24 @@ def _split_words(batch: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(pa.Array.from_buffers(pa.string(), len(batch), buffers))
 
 
+def _joined(words: pa.Array, separator: str) -> str:
+    """One text in which the separator follows every word."""
+    together = pa.ListArray.from_arrays([0, len(words)], words)
+    return pc.binary_join(together, separator)[0].as_py() + separator
+
+
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray | None:
+    """Whether each id ends a word, if the vocabulary is sure to mark the end of any letters."""
+    suffix, ids = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    if not suffix or any(byte + suffix not in ids for byte in ByteLevel.alphabet()):
+        return None
+    if any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values()):
+        return None
+    is_end = np.zeros(max(ids.values()) + 1, dtype=bool)
+    is_end[[number for token, number in ids.items() if token.endswith(suffix)]] = True
+    return is_end
+
+
 class _Encoder:
     """Gives exactly the tokenizer's ids, while calling it as little as it can.
 
@@ -73,6 +92,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._separator_ids = self._ids(_SEPARATOR)
+        self._is_word_end = _word_ends(self._tokenizer)
         self._forget_words()
         self._is_wordwise = self._encodes_words_apart()
 
@@ -103,6 +123,8 @@ class _Encoder:
         in_batch = pc.index_in(self._words, coded.dictionary)
         known = in_batch.drop_null().to_numpy()
         new = np.delete(np.arange(len(coded.dictionary)), known)
+        # Words of letters alone are cheaper to encode if no other kind is among them.
+        new = new[pc.sort_indices(pc.utf8_is_alpha(coded.dictionary.take(new))).to_numpy()]
         new_words = coded.dictionary.take(new)
         new_ids = self._learn(new_words)
 
@@ -118,9 +140,17 @@ class _Encoder:
         return pa.concat_arrays([pa.array([], _ID_LISTS), *parts])
 
     def _together(self, words: pa.Array) -> pa.ListArray:
+        """Encode many words in one call, cutting the ids at word ends if each word has just one."""
+        if self._is_word_end is not None and pc.all(pc.utf8_is_alpha(words)).as_py():
+            ids = self._ids(_joined(words, " "))
+            ends = np.flatnonzero(self._is_word_end[ids]) + 1
+            if len(ends) == len(words):
+                return pa.ListArray.from_arrays(np.append(0, ends), ids)
+        return self._separated(words)
+
+    def _separated(self, words: pa.Array) -> pa.ListArray:
         """Encode many words in one call, cutting the ids at a separator that follows each word."""
-        text = f" {_SEPARATOR} ".join([*words.to_pylist(), ""])
-        ids = self._ids(text)
+        ids = self._ids(_joined(words, f" {_SEPARATOR} "))
         cuts = np.flatnonzero(np.isin(ids, self._separator_ids))
         if len(self._separator_ids) != 1 or len(cuts) != len(words):
             return self._by_text(words)
