@@ -75,6 +75,23 @@ def test_rows_under_one_id_are_written_in_order_by_many_tasks(spark, tmp_path, h
     assert bag(read_records(spark, str(tmp_path))) == bag(expected)
 
 
+@pytest.mark.parametrize("endings", [1, 480], ids=["equal texts", "equal openings"])
+def test_like_texts_under_one_id_are_written_by_many_tasks(spark, tmp_path, endings):
+    rows = ROWS + [(30, f"{prose(0, 40)} {n % endings}") for n in range(480)]
+    docs, vocabulary = documents(spark, rows), training_vocabulary()
+    spread, gathered = tmp_path / "spread", tmp_path / "gathered"
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_records(docs.repartition(12), str(spread), vocabulary)
+    write_records(docs.coalesce(1), str(gathered), vocabulary)
+    assert max(pq.read_table(spread / "manifest")["n_records"].to_pylist()) < len(rows) / 3
+
+    found = read_records(spark, str(spread)).orderBy("start").collect()
+    expected = expected_records(rows, vocabulary)
+    assert [record.doc_id for record in found] == [record[0] for record in expected]
+    assert bag(record[:3] for record in found) == bag(record[:3] for record in expected)
+    assert bag(read_records(spark, str(gathered))) == bag(found)
+
+
 def test_no_rows_make_an_empty_dataset_that_is_not_replaced(spark, tmp_path):
     write_records(documents(spark, []), str(tmp_path), training_vocabulary())
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):

@@ -98,11 +98,12 @@ def write_records(
 ) -> None:
     """Encode every row and write one record for it, in ascending order of ``doc_id``.
 
-    A null or empty text gives a record of just the end id. Null ids come last, equal ids are
-    ordered by text, and repeated rows each get a record. A file closes once it holds
-    ``file_bytes``, and no text is cut however long it is. An existing dataset is not replaced.
+    A null or empty text gives a record of just the end id. Null ids come last, and repeated rows
+    each get a record. A file closes once it holds ``file_bytes``, and no text is cut however long
+    it is. An existing dataset is not replaced.
 
-    Rows that share an id, or lack one, are spread over tasks by how their texts begin.
+    Rows that share an id, or lack one, are ordered by their first 128 characters and then by a
+    hash of the text. They are spread over tasks even if their texts are all the same.
     """
     location = absolute(docs.sparkSession, path)
     encode = batch_encoder(docs.sparkSession, vocabulary)
@@ -117,10 +118,15 @@ def write_records(
             written = _write_file(folder, name, chain([first], documents), file_bytes)
             yield pa.RecordBatch.from_pylist([written])
 
-    by_id = F.asc_nulls_last("doc_id")
-    # Openings sort as their texts do, and keep the sample that sets the ranges' bounds small.
-    ranges = texts(docs).repartitionByRange(by_id, F.substring("text", 1, _BOUND_CHARS))
-    ordered = ranges.sortWithinPartitions(by_id, "text")
+    # Whole texts as keys would swell the sample that sets the ranges' bounds.
+    order = (F.asc_nulls_last("doc_id"), F.substring("text", 1, _BOUND_CHARS), F.xxhash64("text"))
+    ordered = (
+        texts(docs)
+        .withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(*order, "origin")
+        .sortWithinPartitions(*order)
+        .drop("origin")
+    )
     manifest = ordered.mapInArrow(write, "name string, n_records bigint, n_tokens bigint")
     manifest.write.parquet(f"{location}/manifest")
 
