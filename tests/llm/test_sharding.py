@@ -73,6 +73,23 @@ def test_the_slots_of_a_large_group_are_numbered_by_many_tasks(spark, rows):
     assert max(Counter(row.task for row in placed).values()) < len(rows) / 2
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["broadcast", "shuffled"])
+def test_the_copies_of_one_row_are_numbered_by_many_tasks(spark, threshold):
+    rows = ODD_ROWS + [(None, None), (None, None), (77, "a copy")] * 600
+    docs = documents(spark, rows).repartition(12)
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": threshold,
+    }
+    with configured(spark, settings):
+        placed = assign_shards(docs, 2, max_copies=50)
+        found = placed.withColumn("task", F.spark_partition_id()).collect()
+    assert_gapless(found)
+    assert max(Counter(row.task for row in found).values()) < 1_200
+    assert bag(placed.drop("shard", "slot")) == bag(docs.drop("shard", "slot"))
+    assert bag(assign_shards(docs.coalesce(1), 2, max_copies=50)) == bag(row[:-1] for row in found)
+
+
 def test_growth_moves_only_the_rows_of_the_new_shards(spark):
     moved = moved_rows(documents(spark, ((doc_id, "") for doc_id in range(300))), 8, 10)
     new = [(doc_id, expected_shard(doc_id, 10)) for doc_id in range(300)]

@@ -7,7 +7,7 @@ Lamping and Veach, "A fast, minimal memory, consistent hash algorithm" (2014).
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import broadcast_if_small
@@ -43,28 +43,69 @@ def shard_of(key: Column, shards: int) -> Column:
     return jump(F.xxhash64(key.cast("string")))
 
 
-def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
+def _rows_before(window: WindowSpec) -> Column:
+    return F.sum("count").over(window) - F.col("count")
+
+
+def _band_starts(draws: DataFrame, band_shift: int, max_copies: int) -> DataFrame:
+    """The ``first_slot`` of each band. A ``heavy`` draw, one with too many rows, has its own."""
+    band = F.shiftright("draw", band_shift).alias("band")
+    heavy = F.when(F.col("count") > max_copies, F.col("draw")).alias("heavy")
+    counts = draws.groupBy("shard", "draw").count()
+    sizes = counts.groupBy("shard", band, heavy).agg(F.sum("count").alias("count"))
+    first_slot = _rows_before(Window.partitionBy("shard").orderBy("band", "heavy"))
+    return materialize(sizes.withColumn("first_slot", first_slot).drop("count"), "bands")
+
+
+def _number_copies(copies: DataFrame) -> DataFrame:
+    """Unpack each ``row``, and give it one of the slots from its shard's ``first_slot`` on.
+
+    Nothing in the rows tells them apart, so they are stored with the partition that they lay in,
+    and each such part is numbered on its own.
+    """
+    copies = materialize(copies.withColumn("part", F.spark_partition_id()), "heavy-copies")
+    part = ["shard", "first_slot", "part"]
+    earlier = _rows_before(Window.partitionBy("shard", "first_slot").orderBy("part"))
+    parts = copies.groupBy(*part).count().select(*part, earlier.alias("earlier"))
+    in_part = F.row_number().over(Window.partitionBy(*part).orderBy("row.doc_id"))
+    slot = F.col("first_slot") + F.col("earlier") + in_part - 1
+    return copies.join(broadcast_if_small(parts), part).select("row.*", slot.alias("slot"))
+
+
+def assign_shards(
+    docs: DataFrame, shards: int, key: str = "doc_id", max_copies: int = 10_000
+) -> DataFrame:
     """Add, or replace, each row's ``shard`` and its ``slot`` there, gapless from 0.
 
     Slots follow a hash of id and text, which mixes a shard's sources. Ties are ordered by id and
     text, and repeated rows get slots of their own. Rows with null keys, ids or texts are kept.
 
     No task sees a whole shard, nor all rows of one id or one text: the hashes are cut into bands,
-    each band is numbered on its own, and the sizes of the bands before it are added.
+    each band is numbered on its own, and the sizes of the bands before it are added. Where more
+    than ``max_copies`` rows share both id and text, many tasks number them too.
     """
     placed = docs.withColumn("shard", shard_of(F.col(key), shards)).drop("slot")
-    draw = F.xxhash64(placed["doc_id"].cast("bigint"), placed["text"])
-    band = F.shiftright(draw, 64 - shuffle_partitions(docs).bit_length())
-
-    up_to_band = F.sum("count").over(Window.partitionBy("shard").orderBy("band"))
-    sizes = placed.select("shard", band.alias("band")).groupBy("shard", "band").count()
-    bands = sizes.select("shard", "band", (up_to_band - F.col("count")).alias("first_slot"))
-    bands = broadcast_if_small(materialize(bands, "bands"))
-
-    in_band = Window.partitionBy(placed["shard"], band).orderBy(draw, "doc_id", "text")
-    slot = bands["first_slot"] + F.row_number().over(in_band) - 1
-    own_band = (placed["shard"] == bands["shard"]) & (band == bands["band"])
-    return placed.join(bands, own_band).select(placed["*"], slot.alias("slot"))
+    shard, draw = placed["shard"], F.xxhash64(placed["doc_id"].cast("bigint"), placed["text"])
+    band_shift = 64 - shuffle_partitions(docs).bit_length()
+    starts = _band_starts(placed.select(shard, draw.alias("draw")), band_shift, max_copies)
+
+    def number_by_band(rows: DataFrame) -> DataFrame:
+        band = F.shiftright(draw, band_shift)
+        bands = starts.where("heavy IS NULL").drop("heavy").toDF("shard", "band", "first_slot")
+        in_band = Window.partitionBy(shard, band).orderBy(draw, "doc_id", "text")
+        slot = bands["first_slot"] + F.row_number().over(in_band) - 1
+        own_band = (shard == bands["shard"]) & (band == bands["band"])
+        banded = rows.join(broadcast_if_small(bands), own_band)
+        return banded.select(placed["*"], slot.alias("slot"))
+
+    heavy = starts.where("heavy IS NOT NULL").drop("band").toDF("shard", "draw", "first_slot")
+    if heavy.isEmpty():
+        return number_by_band(placed)
+    heavy = broadcast_if_small(heavy)
+    is_heavy = (shard == heavy["shard"]) & (draw == heavy["draw"])
+    row = F.struct(placed["*"]).alias("row")
+    copies = placed.join(heavy, is_heavy).select(row, heavy["shard"], heavy["first_slot"])
+    return number_by_band(placed.join(heavy, is_heavy, "left_anti")).union(_number_copies(copies))
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, key: str = "doc_id") -> None:
