@@ -3,6 +3,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, documents, plainly_encoded, prose, table_rows
 from tests.support import bag, data_folder
@@ -65,6 +66,21 @@ def test_odd_rows_are_packed_whole_in_several_streams_and_assembled(spark):
         assert (piece.offset, piece.length, piece.doc_id) in sequence.pieces
 
 
+def test_the_copies_of_one_row_are_dealt_over_all_streams(spark):
+    rows = [(None, prose(1, 30))] * 700 + [(5, prose(2, 20))] * 301 + [(5, None), (None, "")] * 2
+    rows += [(doc_id, prose(doc_id, 30)) for doc_id in range(100)]
+    docs, vocabulary = documents(spark, rows), training_vocabulary()
+    packed = pack_documents(docs, vocabulary, capacity=256, stream_bytes=25_000)
+    pieces = packed.withColumn("task", F.spark_partition_id()).collect()
+    assert bag((p.doc_id, p.start, p.ids, p.doc_tokens) for p in pieces) == bag(
+        expected_pieces(rows, 256)
+    )
+    assert fill_levels(pieces, 256).total() == sum(piece.length for piece in pieces)
+    assert max(Counter(piece.task for piece in pieces).values()) < len(rows) / 4
+    in_one_partition = pack_documents(docs.coalesce(1), vocabulary, 256, 25_000)
+    assert bag(in_one_partition) == bag(piece[:-1] for piece in pieces)
+
+
 def test_an_empty_table_has_no_pieces(spark):
     assert pack_documents(documents(spark, []), training_vocabulary()).isEmpty()
 

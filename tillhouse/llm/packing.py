@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm.batches import runs
-from tillhouse.llm.corpus import texts
-from tillhouse.llm.tokenizer import ID_TYPE, Vocabulary, encode_documents
+from tillhouse.llm.corpus import DOCUMENT_KEY, keyed_texts, only_documents, texts, without_documents
+from tillhouse.llm.tokenizer import ID_TYPE, Vocabulary, batch_encoder
+from tillhouse.operators.relational import shuffle_partitions
+from tillhouse.sources.scratch import materialize
 
 _BATCH_BYTES = 8 * 2**20
 _FIGURES = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
@@ -57,6 +59,31 @@ class SumOfSquaresPacker:
         return sequence, level
 
 
+def _weigh(docs: DataFrame, stream_bytes: int) -> DataFrame:
+    """The ``bytes`` of each ``heavy`` document, whose copies overfill a stream, and of the rest."""
+    weights = keyed_texts(docs).groupBy(*DOCUMENT_KEY).agg(
+        F.count("*").alias("copies"), F.sum(F.octet_length("text") + 1).alias("bytes")
+    )
+    is_heavy = (F.col("copies") > 1) & (F.col("bytes") > stream_bytes)
+    heavy = F.when(is_heavy, F.struct(*DOCUMENT_KEY)).alias("heavy")
+    return materialize(weights.groupBy(heavy).agg(F.sum("bytes").alias("bytes")), "weights")
+
+
+def _number_copies(docs: DataFrame, block_bytes: int) -> DataFrame:
+    """``texts`` with a ``copy`` number, from 0 among equal rows.
+
+    Equal rows are counted where they lie and made anew in blocks, so no task gets all of them.
+    """
+    counted = texts(docs).groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+    return (
+        counted.withColumn("block", F.ceil(block_bytes / (F.octet_length("text") + 1)))
+        .withColumn("first", F.expr("explode(sequence(0L, copies - 1, block))"))
+        .repartition(shuffle_partitions(docs), "doc_id", "text", "first")
+        .withColumn("copy", F.expr("explode(sequence(first, least(first + block, copies) - 1))"))
+        .select("doc_id", "text", "copy")
+    )
+
+
 def pack_documents(
     docs: DataFrame, vocabulary: Vocabulary, capacity: int = 4096, stream_bytes: int = 48 * 2**20
 ) -> DataFrame:
@@ -68,12 +95,20 @@ def pack_documents(
 
     A stream takes about ``stream_bytes`` of text; longer streams leave less padding. The result
     does not depend on how ``docs`` is partitioned. A null or empty text is just the end id, and
-    rows with null or repeated ids are packed like any other.
+    rows with null or repeated ids are packed like any other. The copies of a row go to one stream
+    if they fit into it, and are otherwise dealt over all of them.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    text_bytes = texts(docs).agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    streams, width = math.ceil(text_bytes / stream_bytes), ID_TYPE.itemsize
+    weights = _weigh(docs, stream_bytes)
+    text_bytes, n_heavy = weights.agg(F.sum("bytes"), F.count("heavy")).first()
+    streams, width = math.ceil((text_bytes or 1) / stream_bytes), ID_TYPE.itemsize
+
+    rows = texts(docs).withColumn("copy", F.lit(0).cast("bigint"))
+    if n_heavy:
+        heavy = weights.where("heavy IS NOT NULL").select("heavy.*")
+        copies = _number_copies(only_documents(docs, heavy), min(stream_bytes, _BATCH_BYTES))
+        rows = without_documents(rows, heavy).union(copies)
 
     def pieces(packer: SumOfSquaresPacker, batch: pa.RecordBatch) -> Iterator[tuple]:
         for doc_id, ids, stream in zip(*batch.to_pydict().values()):
@@ -90,9 +125,10 @@ def pack_documents(
             for run in runs(pc.binary_length(batch["ids"]).to_numpy(), _BATCH_BYTES):
                 yield pa.record_batch(list(zip(*pieces(packer, batch[run]))), schema=_PIECES)
 
+    encode = batch_encoder(docs.sparkSession, vocabulary)
     return (
-        encode_documents(docs, vocabulary)
-        .withColumn("draw", F.xxhash64("doc_id", "ids"))
+        rows.mapInArrow(encode, "doc_id bigint, copy bigint, ids binary")
+        .withColumn("draw", F.xxhash64("doc_id", "copy", "ids"))
         .withColumn("stream", F.pmod("draw", streams).cast("int"))
         .repartitionById(streams, "stream")
         .sortWithinPartitions("draw", "doc_id")

@@ -171,7 +171,7 @@ def _closed_with(ids: pa.ListArray, end_id: int) -> pa.Array:
 
 
 def batch_encoder(spark: SparkSession, vocabulary: Vocabulary) -> BatchEncoder:
-    """A task function from batches of ``doc_id`` and ``text`` to those of ``doc_id`` and ``ids``.
+    """A task function that replaces the ``text`` of each batch with a last column, ``ids``.
 
     The vocabulary file is read here and broadcast, so the executors need no copy of it.
     """
@@ -185,7 +185,7 @@ def batch_encoder(spark: SparkSession, vocabulary: Vocabulary) -> BatchEncoder:
             shared.value["encoder"] = _Encoder(shared.value["definition"])
         for batch in text_batches(batches, _BATCH_BYTES):
             ids = _closed_with(shared.value["encoder"].encode(batch["text"]), vocabulary.end_id)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+            yield batch.drop_columns("text").append_column("ids", ids)
 
     return encode
 
