@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.support import ODD_ROWS, documents, table_rows
 from tests.support import bag, data_folder
-from tillhouse.llm import queries
+from tillhouse.llm import queries, suffix_tree
 from tillhouse.llm.suffix_tree import fit_suffix_tree, score_documents
 
 END, UNSEEN = "<END>", "<UNSEEN>"
@@ -73,6 +73,25 @@ def test_scores_equal_those_of_explicit_distributions(spark):
     assert found == [(doc_id, pytest.approx(figures, rel=1e-9)) for doc_id, figures in expected]
 
 
+def test_a_rare_phrase_is_learned_however_large_the_corpus(spark):
+    filler = spark.range(600).selectExpr("id AS doc_id", "repeat('a ', 10000) AS text")
+    phrase = documents(spark, 5 * [(1, "p q r")]).select("doc_id", "text")
+    scored = score_documents(phrase, fit_suffix_tree(filler.union(phrase))).first()
+    assert scored.score == pytest.approx(math.log10(4.25 / 605) + 3 * math.log10(4.25 / 5))
+
+
+def test_joined_grams_long_words_and_a_full_filter_change_no_score(spark, monkeypatch):
+    buckets = {"_BUCKET_TOKENS": 500, "_BUCKET_GRAMS": 50, "_PART_BYTES": 2_000}
+    for bound, value in {"_HEAD_GRAMS": 10, "_FILTER_CELLS": 1, **buckets}.items():
+        monkeypatch.setattr(suffix_tree, bound, value)
+    rows = [(i, f"{patterned(i)} {'w' * 100} né") for i in range(140)]
+    tree = fit_suffix_tree(documents(spark, rows[:120]))
+    plain = PlainTree(text for _, text in rows[:120])
+    rows += [(140, "p a unseen q a y"), (141, None)]
+    found = [row[1:] for row in sorted(score_documents(documents(spark, rows), tree).collect())]
+    assert found == [pytest.approx(plain.figures(text), rel=1e-9) for _, text in rows]
+
+
 def test_empty_tables(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert bag(score_documents(documents(spark, [(1, "a b")]), tree)) == bag([(1, 3, 0, 0.0, 0.0)])

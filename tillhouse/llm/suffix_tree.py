@@ -1,61 +1,71 @@
 """A variable-order language model of words: the probabilistic suffix tree.
 
-A context enters the tree only if it is frequent, and stays only if what follows it diverges from
-what follows its suffix. A text is scored from the longest retained suffix at each token. See Ron,
-Singer and Tishby, "The power of amnesia" (1996).
-
-The root is the add-one distribution of all words, a table that grows with the corpus and is only
-ever joined. Every other node lists its frequent next symbols with discounted probabilities, and
-shares the rest of its mass as its suffix does. "Frequent" is a share of all tokens, so no order has
-more than the inverse of that share of entries. That bound lets the nodes be broadcast.
+A context enters the tree if it occurs a set number of times, and stays only if what follows it
+diverges from what follows its suffix. A text is scored from the longest retained suffix at each
+token. See Ron, Singer and Tishby, "The power of amnesia" (1996).
+
+The root is the add-one distribution of all words. Every other node lists its frequent next symbols
+with discounted probabilities, and shares the rest of its mass as its suffix does. A node thus only
+corrects its suffix, and a text's score is that of the root plus a gain for each n-gram in it.
+
+The tree is a table that grows with the corpus. Its commonest n-grams are broadcast and the rest are
+joined. A Bloom filter of bounded size spares the shuffles most n-grams that are not in the tree; a
+full one lets more of them through, which costs time but changes no result. The texts' n-grams
+travel as one compressed block per batch and hash bucket, which is far smaller than a row for each.
 """
 
-import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillhouse.llm.batches import prefer_small_batches, text_batches
 from tillhouse.llm.corpus import texts
+from tillhouse.operators.joins import measured_lookup
 from tillhouse.sources.scratch import materialize
 
 # Closes every text and is the context of its first word. No lower-cased word can equal it.
 END = "END"
 
-_ABSENT = -1
-_BATCH_BYTES = 3 * 2**20
-_LONGEST_TREE_WORD = 64
-_SMALLEST_SHARE = 1e-7
+_BATCH_BYTES = 2 * 2**20
+_BUCKET_GRAMS = 100_000
+_BUCKET_TOKENS = 500_000
+_PART_BYTES = 12 * 2**20
+_FILTER_CELLS = 2**21
+_HEAD_GRAMS = 2**18
+_HEAD_GRAM_BYTES = 64
+_HASH_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted model. Lists hold one array for each length of context from 1.
+    """A fitted model. An n-gram is its words joined by spaces, and logarithms are base 10.
 
-    Frequent words are numbered by their place in ``words``. A frequent n-gram is numbered by its
-    place in ``grams``, whose keys hold the numbers of its first and of its last n - 1 words: its
-    context, and the same symbol after the context's suffix. ``log_next`` is per n-gram, and
-    ``log_backoff`` per context, where NaN marks one that is not retained. Logarithms are base 10.
+    ``nodes`` has each retained ``context`` and its ``depth``. ``grams`` has every word and each
+    longer ``gram`` that bears on a score, with its ``count`` and its ``gain`` over the root.
     """
 
-    word_counts: DataFrame
+    nodes: DataFrame
+    grams: DataFrame
+    max_depth: int
     train_tokens: int
     distinct_tokens: int
-    words: pa.Array
-    log_root: np.ndarray
-    grams: list[np.ndarray]
-    log_next: list[np.ndarray]
-    log_backoff: list[np.ndarray]
 
     def retained_contexts(self) -> list[int]:
         """How many contexts of each length passed the divergence test, or lead to one that did."""
-        return [int(np.isfinite(weights).sum()) for weights in self.log_backoff]
+        counts = dict(self.nodes.groupBy("depth").count().collect())
+        return [counts.get(depth, 0) for depth in range(1, self.max_depth + 1)]
+
+
+def _is_word() -> Column:
+    return ~F.col("gram").contains(" ")
 
 
 def _tokens(batch: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -66,23 +76,87 @@ def _tokens(batch: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return pieces.flatten(), owner, np.diff(owner, prepend=-1) == 0
 
 
-def _gram_keys(shorter: np.ndarray, is_predicted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places at which two frequent n-grams overlap into a longer one, and its keys."""
-    is_frequent = shorter != _ABSENT
-    at = 1 + np.flatnonzero(is_frequent[:-1] & is_frequent[1:] & is_predicted[1:])
-    return at, shorter[at - 1].astype(np.int64) << 32 | shorter[at]
+def _gram_hashes(tokens: pa.Array, max_order: int) -> list[np.ndarray]:
+    """For each order from 1, the hash of the n-gram that ends at each token."""
+    coded = tokens.dictionary_encode()
+    words = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = [pd.util.hash_array(words, categorize=False)[coded.indices.to_numpy()]]
+    while len(hashes) < max_order:
+        hashes.append(np.roll(hashes[-1], 1) * _HASH_STEP + hashes[0])
+    return hashes
+
+
+def _gram_ends(owner: np.ndarray, order: int, is_wanted: np.ndarray) -> np.ndarray:
+    """The wanted places at which an n-gram of two or more words of one text ends."""
+    depth = order - 1
+    return depth + np.flatnonzero((owner[depth:] == owner[:-depth]) & is_wanted[depth:])
+
+
+def _spelled(tokens: pa.Array, ends: np.ndarray, order: int) -> pa.Array:
+    words = (tokens.take(ends - back) for back in reversed(range(order)))
+    return pc.binary_join_element_wise(*words, " ")
+
+
+def _hashes_of(grams: pa.Array) -> np.ndarray:
+    """The ``_gram_hashes`` of spelled n-grams of any orders."""
+    words = pc.split_pattern(grams, " ")
+    orders = pc.list_value_length(words).to_numpy()
+    hashes = np.stack(_gram_hashes(words.flatten(), orders.max(initial=1)))
+    return hashes[orders - 1, np.cumsum(orders) - 1]
+
+
+def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return (hashes >> 24).view(np.int64) % buckets
+
+
+def _by_bucket(hashes: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket that has any of the hashes, and their places in rising order."""
+    bucket = _bucket_of(hashes, buckets).astype(np.min_scalar_type(buckets))
+    in_order = np.argsort(bucket, kind="stable")
+    filled, firsts = np.unique(bucket[in_order], return_index=True)
+    return zip(filled.tolist(), np.split(in_order, firsts[1:]))
+
+
+def _packed(grams: pa.Array) -> dict:
+    lines = pc.binary_join(pa.ListArray.from_arrays([0, len(grams)], grams), "\n")[0].as_buffer()
+    return {"size": lines.size, "lines": pa.compress(lines, "zstd", asbytes=True)}
+
+
+def _unpacked(blocks: pa.Table) -> pa.ListArray:
+    packed = zip(blocks["lines"].to_pylist(), blocks["size"].to_pylist())
+    lines = pa.array([pa.decompress(*block, codec="zstd", asbytes=True) for block in packed])
+    return pc.split_pattern(lines.view(pa.string()), "\n")
+
+
+def _free_shuffles(rows: DataFrame) -> None:
+    """Spark keeps the shuffle files of finished jobs until the application collects garbage."""
+    rows.sparkSession.sparkContext._jvm.System.gc()
 
 
-def _gram_numbers(
-    tokens: pa.Array, is_predicted: np.ndarray, words: pa.Array, grams: Sequence[pd.Index]
-) -> list[np.ndarray]:
-    """For each order from 1, the number of the frequent n-gram that ends at each token."""
-    numbers = [pc.index_in(tokens, words).fill_null(_ABSENT).to_numpy()]
-    for known in grams:
-        at, keys = _gram_keys(numbers[-1], is_predicted)
-        numbers.append(np.full(len(tokens), _ABSENT, dtype=np.int32))
-        numbers[-1][at] = known.get_indexer(keys)
-    return numbers
+def _filter_places(hashes: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cell of each hash in a Bloom filter, and its bit in that cell."""
+    place = (hashes >> 24).view(np.int64)
+    return (place >> 6) % cells, 1 << (place & 63)
+
+
+def _may_hold(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    cell, bit = _filter_places(hashes, len(bloom))
+    return (bloom[cell] & bit) != 0
+
+
+def _bloom_filter(grams: DataFrame) -> np.ndarray:
+    cells = min(grams.count() + 1, _FILTER_CELLS)
+
+    def places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cell, bit = _filter_places(_hashes_of(batch["gram"]), cells)
+            yield pa.record_batch({"cell": cell, "bit": bit})
+
+    bits = grams.select("gram").mapInArrow(places, "cell bigint, bit bigint")
+    filled = bits.groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bloom = np.zeros(cells, np.int64)
+    bloom[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    return bloom
 
 
 def _count_words(training: DataFrame) -> DataFrame:
@@ -90,65 +164,101 @@ def _count_words(training: DataFrame) -> DataFrame:
         for batch in text_batches(batches, _BATCH_BYTES):
             tokens, _, is_predicted = _tokens(batch["text"])
             counts = pc.value_counts(tokens.filter(is_predicted))
-            yield pa.record_batch(counts.flatten(), names=["word", "count"])
+            yield pa.record_batch(counts.flatten(), names=["gram", "count"])
+
+    counts = training.mapInArrow(count, "gram string, count bigint")
+    return counts.groupBy("gram").agg(F.sum("count").alias("count"))
 
-    counts = training.mapInArrow(count, "word string, count bigint")
-    return counts.groupBy("word").agg(F.sum("count").alias("count"))
+
+def _count_blocks(grams: pa.Array, hashes: np.ndarray, buckets: int) -> Iterator[dict]:
+    for bucket, at in _by_bucket(hashes, buckets):
+        distinct, counts = pc.value_counts(grams.take(at)).flatten()
+        yield {"bucket": bucket, **_packed(distinct), "counts": counts.to_numpy().astype(np.int32)}
 
 
 def _frequent_grams(
-    training: DataFrame, words: pa.Array, shorter: list[np.ndarray], min_count: int
-) -> pa.Table:
-    """Count, over all texts, the n-grams of the next order that can still be frequent."""
-    shared = training.sparkSession.sparkContext.broadcast((words, shorter))
+    training: DataFrame, shorter: DataFrame, order: int, min_count: int, buckets: int
+) -> DataFrame:
+    """Count, over all texts, the n-grams in which two frequent ``shorter`` ones may overlap."""
+    shared = training.sparkSession.sparkContext.broadcast(_bloom_filter(shorter))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_words, known = shared.value[0], [pd.Index(keys) for keys in shared.value[1]]
         for batch in text_batches(batches, _BATCH_BYTES):
-            tokens, _, is_predicted = _tokens(batch["text"])
-            numbers = _gram_numbers(tokens, is_predicted, known_words, known)
-            keys, counts = np.unique(_gram_keys(numbers[-1], is_predicted)[1], return_counts=True)
-            yield pa.record_batch({"key": keys, "count": counts})
-
-    counts = training.mapInArrow(count, "key bigint, count bigint")
-    totals = counts.groupBy("key").agg(F.sum("count").alias("count"))
-    return totals.where(F.col("count") >= min_count).toArrow().sort_by("key")
-
-
-def _weigh_contexts(
-    root: np.ndarray,
-    grams: list[np.ndarray],
-    counts: list[np.ndarray],
-    discount: float,
-    min_divergence: float,
-) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Smooth each context's distribution, and test it against that of the context's suffix."""
-    probabilities, backoffs, retained = [root], [], []
-    for keys, seen, context_seen in zip(grams, counts[1:], counts):
-        context, contexts = keys >> 32, len(context_seen)
-        own = (seen - discount) / context_seen[context]
-        inherited = probabilities[-1][keys & 0xFFFFFFFF]
-        unlisted = 1 - np.bincount(context, own, contexts)
-        backoff = unlisted / (1 - np.bincount(context, inherited, contexts))
-        listed_part = np.bincount(context, own * np.log(own / inherited), contexts)
-        divergence = listed_part + unlisted * np.log(backoff)
-        # Akaike's criterion: the gain in likelihood must also exceed the number of parameters.
-        is_significant = context_seen * divergence > np.bincount(context, minlength=contexts)
-        probabilities.append(own)
-        backoffs.append(backoff)
-        retained.append(is_significant & (divergence >= min_divergence))
-    for depth in reversed(range(1, len(grams))):
-        retained[depth - 1][grams[depth - 1][retained[depth]] & 0xFFFFFFFF] = True
+            tokens, owner, _ = _tokens(batch["text"])
+            hashes = _gram_hashes(tokens, order)
+            is_frequent = _may_hold(shared.value, hashes[-2])
+            ends = _gram_ends(owner, order, is_frequent & np.roll(is_frequent, 1))
+            if len(ends):
+                blocks = _count_blocks(_spelled(tokens, ends, order), hashes[-1][ends], buckets)
+                yield pa.RecordBatch.from_pylist(list(blocks))
+
+    def add_up(blocks: pa.Table) -> pa.Table:
+        grams = _unpacked(blocks).flatten().dictionary_encode()
+        totals = np.bincount(grams.indices.to_numpy(), pc.list_flatten(blocks["counts"]).to_numpy())
+        counted = pa.table({"gram": grams.dictionary, "count": totals.astype(np.int64)})
+        return counted.filter(totals >= min_count)
+
+    fields = "bucket bigint, size bigint, lines binary, counts array<int>"
+    by_bucket = training.mapInArrow(count, fields).groupBy("bucket")
+    frequent = materialize(by_bucket.applyInArrow(add_up, "gram string, count bigint"), "n-grams")
+    shared.destroy()
+    return frequent
+
+
+def _next_symbols(frequent: DataFrame, root_mass: int, discount: float) -> DataFrame:
+    """Each n-gram's ``own`` probability after its context, and the suffix's, ``inherited``."""
+    depth = "size(split(gram, ' ')) - 1"
+    context = F.expr(f"substring_index(gram, ' ', {depth})")
+    suffix = F.expr(f"substring_index(gram, ' ', -({depth}))")
+    own = (F.col("count") - discount) / F.col("seen")
+
+    contexts = frequent.selectExpr("gram AS context", "count AS seen")
+    listed = frequent.where(~_is_word()).withColumn("context", context).join(contexts, "context")
+    listed = materialize(listed.drop("context"), "n-grams-in-context")
+    at_root = frequent.where(_is_word()).select("gram", (F.col("count") + 1) / root_mass)
+    suffixes = at_root.union(listed.select("gram", own)).toDF("suffix", "inherited")
+    listed = listed.withColumn("suffix", suffix).join(suffixes, "suffix")
+    listed = materialize(listed.drop("suffix"), "next-symbols")
+    return listed.withColumns({"context": context, "depth": F.expr(depth), "own": own})
+
+
+def _retained_nodes(listed: DataFrame, min_divergence: float) -> DataFrame:
+    """The contexts that diverge from their suffixes, and those suffixes, with ``log_backoff``."""
+    contexts = listed.groupBy("context", "depth", "seen").agg(
+        F.expr("count(*) AS symbols"),
+        F.expr("1 - sum(own) AS unlisted"),
+        F.expr("(1 - sum(own)) / (1 - sum(inherited)) AS backoff"),
+        F.expr("sum(own * ln(own / inherited)) AS listed_part"),
+    )
+    contexts = materialize(contexts, "contexts")
+    divergence = F.expr("listed_part + unlisted * ln(backoff)")
+    # Akaike's criterion: the gain in likelihood must also exceed the number of parameters.
+    is_significant = F.col("seen") * divergence > F.col("symbols")
+    retained = (
+        contexts.where(is_significant & (divergence >= min_divergence))
+        .selectExpr("context", "explode(sequence(1, depth)) AS length")
+        .selectExpr("substring_index(context, ' ', -length) AS context")
+        .distinct()
+    )
+    nodes = contexts.join(retained, "context", "left_semi")
+    return nodes.select("context", "depth", "seen", F.log10("backoff").alias("log_backoff"))
+
+
+def _gains(words: DataFrame, listed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """A retained context adds its backoff, and a symbol that it lists trades that for its own."""
+    as_symbol = listed.join(nodes.select("context", "log_backoff"), "context")
     return (
-        [np.log10(own) for own in probabilities[1:]],
-        [np.where(kept, np.log10(backoff), np.nan) for kept, backoff in zip(retained, backoffs)],
+        words.selectExpr("gram", "count", "0D AS gain")
+        .union(nodes.select("context", "seen", "log_backoff"))
+        .union(as_symbol.selectExpr("gram", "count", "log10(own / inherited) - log_backoff"))
+        .groupBy("gram", "count")
+        .agg(F.sum("gain").alias("gain"))
     )
 
 
 def fit_suffix_tree(
     docs: DataFrame,
     max_depth: int = 3,
-    min_share: float = 1e-6,
     min_count: int = 5,
     min_divergence: float = 0.01,
     discount: float = 0.75,
@@ -157,71 +267,133 @@ def fit_suffix_tree(
 
     A-Z are lower-cased, words are parted by ASCII white space, and each text ends in one ``END``.
     A context of up to ``max_depth`` words, or such a context with a next symbol, is frequent if it
-    is ``min_share`` of all tokens and occurs ``min_count`` times. It is retained from a
-    Kullback-Leibler divergence of ``min_divergence`` nats. Words of over 64 bytes are left to the
-    root, like rare ones. With no rows, every token has probability 1.
+    occurs ``min_count`` times, however large the corpus. It is retained from a Kullback-Leibler
+    divergence of ``min_divergence`` nats. With no rows, every token has probability 1.
     """
-    if min_share < _SMALLEST_SHARE:
-        raise ValueError(f"a min_share below {_SMALLEST_SHARE} could be too large to broadcast")
     if not 0 < discount < 1:
         raise ValueError("discount must lie between 0 and 1")
     prefer_small_batches(docs.sparkSession)
     training = texts(docs).select("text")
-    word_counts = materialize(_count_words(training), "word-counts")
-    total, distinct = word_counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    min_count = max(min_count, math.ceil(min_share * total))
-
-    is_frequent = (F.col("count") >= min_count) & (F.octet_length("word") <= _LONGEST_TREE_WORD)
-    frequent = word_counts.where(is_frequent).toArrow()
-    frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-    words = frequent["word"].combine_chunks().cast(pa.string())
-    grams, counts = [], [frequent["count"].to_numpy()]
-    while len(grams) < max_depth and len(counts[-1]):
-        frequent = _frequent_grams(training, words, grams, min_count)
-        grams.append(frequent["key"].to_numpy())
-        counts.append(frequent["count"].to_numpy())
-
-    root = (counts[0] + 1) / (total + distinct + 1)
-    weights = _weigh_contexts(root, grams, counts, discount, min_divergence)
-    return SuffixTree(word_counts, total, distinct, words, np.log10(root), grams, *weights)
-
-
-def _walk_tree(docs: DataFrame, tree: SuffixTree) -> DataFrame:
-    """Score each text but for the root's factor of its ``rare_words``, which the nodes lack."""
-    nodes = (tree.words, tree.log_root, tree.grams, tree.log_next, tree.log_backoff)
-    shared = docs.sparkSession.sparkContext.broadcast(nodes)
+    words = materialize(_count_words(training), "word-counts")
+    total, distinct = words.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+
+    frequent = longest = words.where(F.col("count") >= min_count)
+    for order in range(2, max_depth + 2):
+        longest = _frequent_grams(training, longest, order, min_count, total // _BUCKET_TOKENS + 1)
+        frequent = frequent.union(longest)
+        _free_shuffles(docs)
+
+    listed = _next_symbols(frequent, total + distinct + 1, discount)
+    nodes = materialize(_retained_nodes(listed, min_divergence), "tree-nodes")
+    _free_shuffles(docs)
+    grams = materialize(_gains(words, listed, nodes), "tree-gains")
+    _free_shuffles(docs)
+    return SuffixTree(nodes, grams, max_depth, total, distinct)
+
+
+def _head(grams: DataFrame) -> pa.Table:
+    """The commonest short n-grams, as many as are safe to broadcast."""
+    short = grams.where(F.octet_length("gram") <= _HEAD_GRAM_BYTES)
+    room = _HEAD_GRAMS
+    for count, size in sorted(short.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+        room -= size
+        if room < 0:
+            return short.where(F.col("count") > count).toArrow()
+    return short.toArrow()
+
+
+def _rare_blocks(
+    grams: pa.Array, hashes: np.ndarray, owner: np.ndarray, buckets: int
+) -> Iterator[dict]:
+    """Each bucket's n-grams, with the ``steps`` from the text of one to that of the next."""
+    for bucket, at in _by_bucket(hashes, buckets):
+        steps = pa.compress(np.diff(owner[at], prepend=0).astype("<i4"), "zstd", asbytes=True)
+        yield {"bucket": bucket, **_packed(grams.take(at)), "steps": steps}
+
+
+def _walk_tree(docs: DataFrame, tree: SuffixTree, root_mass: int, buckets: int) -> DataFrame:
+    """A row per batch: its ``texts`` scored by the tree's head, and ``blocks`` of the rest."""
+    lookups = (_head(tree.grams).combine_chunks(), _bloom_filter(tree.grams.where(~_is_word())))
+    shared = docs.sparkSession.sparkContext.broadcast(lookups)
+    max_order = tree.max_depth + 1
+    fields = StructType.fromDDL(
+        "texts array<struct<doc_id bigint, n_tokens bigint, root_score double, gain double>>,"
+        " blocks array<struct<bucket bigint, size bigint, lines binary, steps binary>>"
+    )
+    schema = to_arrow_schema(fields)
 
     def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, log_root, grams, log_next, log_backoff = shared.value
-        known = [pd.Index(keys) for keys in grams]
+        head, bloom = shared.value
+        log_root = np.append(np.log10((head["count"].to_numpy() + 1) / root_mass), 0.0)
+        gain = np.append(head["gain"].to_numpy(), 0.0)
         for batch in text_batches(batches, _BATCH_BYTES):
             tokens, owner, is_predicted = _tokens(batch["text"])
-            numbers = _gram_numbers(tokens, is_predicted, words, known)
-            at_root = np.where(is_predicted, np.append(log_root, 0.0)[numbers[0]], 0.0)
-            # Each retained context overrides or rescales its suffix, so the longest one decides.
-            score = at_root.copy()
-            for depth, backoffs in enumerate(log_backoff):
-                backoff = np.append(backoffs, np.nan)[np.roll(numbers[depth], 1)]
-                at = np.flatnonzero(np.isfinite(backoff) & is_predicted)
-                score[at] += backoff[at]
-                listed = at[numbers[depth + 1][at] != _ABSENT]
-                score[listed] = log_next[depth][numbers[depth + 1][listed]]
-
-            rare = np.flatnonzero((numbers[0] == _ABSENT) & is_predicted)
-            offsets = np.searchsorted(owner[rare], np.arange(len(batch) + 1))
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_tokens": np.bincount(owner) - 1,
-                    "root_score": np.bincount(owner, at_root),
-                    "score": np.bincount(owner, score),
-                    "rare_words": pa.ListArray.from_arrays(offsets, tokens.take(rare)),
-                }
-            )
+            hashes, ends = _gram_hashes(tokens, max_order), [np.flatnonzero(is_predicted)]
+            for order in range(2, max_order + 1):
+                ends.append(_gram_ends(owner, order, _may_hold(bloom, hashes[order - 1])))
+            grams = pa.concat_arrays([_spelled(tokens, at, n) for n, at in enumerate(ends, 1)])
+            hashes = np.concatenate([of_order[at] for of_order, at in zip(hashes, ends)])
+            owner, words = owner[np.concatenate(ends)], slice(len(ends[0]))
+
+            place = pc.index_in(grams, head["gram"]).fill_null(len(head)).to_numpy()
+            figures = {
+                "doc_id": batch["doc_id"],
+                "n_tokens": np.bincount(owner[words]),
+                "root_score": np.bincount(owner[words], log_root[place[words]]),
+                "gain": np.bincount(owner, gain[place]),
+            }
+            rare = np.flatnonzero(place == len(head))
+            blocks = _rare_blocks(grams.take(rare), hashes[rare], owner[rare], buckets)
+            row = {"texts": pa.table(figures).to_pylist(), "blocks": list(blocks)}
+            yield pa.RecordBatch.from_pylist([row], schema)
 
     prefer_small_batches(docs.sparkSession)
-    figures = "doc_id bigint, n_tokens bigint, root_score double, score double"
-    return texts(docs).mapInArrow(walk, f"{figures}, rare_words array<string>")
+    return texts(docs).mapInArrow(walk, fields)
+
+
+def _join_rare_grams(
+    blocks: DataFrame, tree: SuffixTree, root_mass: int, buckets: int
+) -> DataFrame:
+    """What the blocks add to each text. A crowded bucket is joined to its n-grams in parts."""
+
+    def with_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bucket = pa.array(_bucket_of(_hashes_of(batch["gram"]), buckets))
+            yield pa.record_batch([*batch.columns, bucket], names=[*batch.schema.names, "bucket"])
+
+    def join(asked: pa.Table, known: pa.Table) -> pa.Table:
+        listed = _unpacked(asked)
+        grams, lengths = listed.flatten(), pc.list_value_length(listed).to_pylist()
+        packed = zip(asked["steps"].to_pylist(), lengths)
+        steps = (np.frombuffer(pa.decompress(each, 4 * n, "zstd"), "<i4") for each, n in packed)
+        owner = np.concatenate([np.cumsum(each, dtype=np.int32) for each in steps])
+        batch = np.repeat(asked["batch"].to_numpy(), lengths)
+        firsts = np.flatnonzero(np.diff(batch, prepend=-1) | np.diff(owner, prepend=-1))
+
+        place = pc.index_in(grams, known["gram"]).fill_null(len(known)).to_numpy()
+        count = np.append(known["count"].to_numpy(), 0)[place]
+        gain = np.append(known["gain"].to_numpy(), 0.0)[place]
+        is_word = ~pc.match_substring(grams, " ").to_numpy(zero_copy_only=False)
+        return pa.table(
+            {
+                "batch": batch[firsts],
+                "owner": owner[firsts],
+                "n_unknown": np.add.reduceat(is_word & (count == 0), firsts, dtype=np.int64),
+                "rare_root": np.add.reduceat(is_word * np.log10((count + 1) / root_mass), firsts),
+                "rare_gain": np.add.reduceat(gain, firsts),
+            }
+        )
+
+    parts = blocks.groupBy("bucket").agg(F.ceil(F.sum("size") / _PART_BYTES).alias("parts"))
+    parts = measured_lookup(parts)
+    asked = blocks.join(parts, "bucket").withColumn("part", F.expr("pmod(xxhash64(batch), parts)"))
+    known = tree.grams.mapInArrow(
+        with_bucket, "gram string, count bigint, gain double, bucket bigint"
+    ).join(measured_lookup(asked.select("bucket", "part").distinct()), "bucket")
+    asked, known = (side.drop("parts").groupBy("bucket", "part") for side in (asked, known))
+    fields = "batch bigint, owner int, n_unknown bigint, rare_root double, rare_gain double"
+    sums = (F.sum(name).alias(name) for name in ("n_unknown", "rare_root", "rare_gain"))
+    return asked.cogroup(known).applyInArrow(join, fields).groupBy("batch", "owner").agg(*sums)
 
 
 def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -229,28 +401,24 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
 
     Also gives ``n_tokens``, the end included, and ``n_known``, those seen in training. All unseen
     words count as one symbol. A null or empty text is just its end, and rows with null or repeated
-    ids are each scored on their own. Only rare words are joined, so no common word is a hot key.
+    ids are each scored on their own. The commonest n-grams are not joined, so none is a hot key.
     """
-    walked = _walk_tree(docs, tree).withColumn("row", F.monotonically_increasing_id())
+    root_mass = tree.train_tokens + tree.distinct_tokens + 1
+    buckets = tree.grams.count() // _BUCKET_GRAMS + 1
+    walked = _walk_tree(docs, tree, root_mass, buckets)
+    walked = walked.withColumn("batch", F.monotonically_increasing_id())
     walked = materialize(walked, "walked-texts")
-    at_root = F.log10((F.col("count") + 1) / (tree.train_tokens + tree.distinct_tokens + 1))
-    rare = (
-        walked.select("row", F.explode("rare_words").alias("word"))
-        .join(tree.word_counts, "word", "left")
-        .selectExpr("row", "coalesce(count, 0) AS count")
-        # The join has scattered each text's words, so adding them up before this would save little.
-        .repartition("row")
-        .groupBy("row")
-        .agg(F.count_if(F.col("count") == 0).alias("n_unknown"), F.sum(at_root).alias("rest"))
-    )
+    rare = _join_rare_grams(walked.select("batch", F.inline("blocks")), tree, root_mass, buckets)
     return (
-        walked.join(rare, "row", "left")
-        .fillna(0, ["n_unknown", "rest"])
+        walked.select("batch", F.posexplode("texts").alias("owner", "text"))
+        .select("batch", "owner", "text.*")
+        .join(rare, ["batch", "owner"], "left")
+        .fillna(0, ["n_unknown", "rare_root", "rare_gain"])
         .selectExpr(
             "doc_id",
             "n_tokens",
             "n_tokens - n_unknown AS n_known",
-            "root_score + rest AS root_score",
-            "score + rest AS score",
+            "root_score + rare_root AS root_score",
+            "root_score + rare_root + gain + rare_gain AS score",
         )
     )
