@@ -43,6 +43,26 @@ def test_insertions_and_deletions_shift_the_diagonal_but_keep_the_match(by_name)
     assert by_name["edited"].score == similarity
 
 
+def test_an_edit_may_be_as_long_as_the_similarity_allows(spark):
+    # These edits of the notice are made up for the test.
+    cases = [
+        (MIT[:24] + 9 * ["x"] + MIT[24:], [(0, 57, 49 / 58)]),
+        (MIT[:24] + 21 * ["x"] + MIT[24:], [(0, 69, 49 / 70)]),
+        (MIT[:24] + 22 * ["x"] + MIT[24:], []),
+        (MIT[:18] + MIT[32:], [(0, 34, 35 / 49)]),
+        (MIT[:18] + MIT[33:], []),
+        (MIT[:24] + ["x", *MIT[38:45], "x"] + MIT[24:], [(0, 57, 49 / 58)]),
+        (MIT[:3] + 15 * ["x"] + MIT + 15 * ["x"] + MIT[-3:], [(18, 66, 1.0)]),
+        (MIT + MIT[32:35] + MIT[17:20] + MIT, [(0, 48, 1.0), (55, 103, 1.0)]),
+    ]
+    docs = documents(spark, [(at, " ".join(words)) for at, (words, _) in enumerate(cases)])
+    rows = sorted(scan_licenses(docs, standard_templates(spark)).collect())
+    assert [row.spans for row in rows] == [
+        [(first, last, NOTICE, "mit", similarity) for first, last, similarity in spans]
+        for _, spans in cases
+    ]
+
+
 @pytest.mark.parametrize("name", ["scrambled", "opening", "near misses"])
 def test_shared_words_alone_are_no_match(by_name, name):
     assert by_name[name][2:] == ([], [], 0.0)

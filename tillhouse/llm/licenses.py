@@ -3,9 +3,9 @@
 The hash of every run of k words in a document is joined to the places of that run in the templates.
 Each hit votes for its diagonal: its place in the document less its place in the template. A
 verbatim copy puts all its votes on one diagonal, and inserted or deleted words shift the rest to a
-neighbouring one. Neighbouring diagonals are therefore merged, and the span of their hits is
-verified on the words themselves. Texts are never shuffled unless the templates are too large to
-broadcast.
+neighbouring one. Diagonals are therefore merged as far as a template's similarity allows, and the
+best chains of their hits are verified on the words themselves. Texts are never shuffled unless the
+templates are too large to broadcast.
 """
 
 from collections.abc import Callable, Sequence
@@ -24,26 +24,61 @@ _WORD = r"[a-zA-Z0-9\x80-\x{10FFFF}]+"
 _TEMPLATE = ("template", "kind", "label", "template_words", "width", "min_similarity")
 _SPELLED = partial(F.concat_ws, " ")
 
-# Follows the hits through the document, and counts the words by which each advances in both the
-# document and the template. The count is the length of a common subsequence of the two.
-_ALIGN = """
+# Joins hits that follow each other on a diagonal into stretches, in the order of the document.
+_STRETCHES = """
+    sort_array(zip_with(
+        filter(hits, (hit, i) -> NOT (
+            get(hits, i - 1).diagonal <=> hit.diagonal AND get(hits, i - 1).at <=> hit.at - 1
+        )),
+        filter(hits, (hit, i) -> NOT (
+            get(hits, i + 1).diagonal <=> hit.diagonal AND get(hits, i + 1).at <=> hit.at + 1
+        )),
+        (head, tail) -> named_struct(
+            'at', head.at,
+            'matched', tail.at + width - head.at,
+            'doc_end', tail.at + width,
+            'template_end', tail.at + width - tail.diagonal
+        )
+    ))
+"""
+
+# For each stretch within reach of the opening one, the most words that a chain from the one to the
+# other matches in both the document and the template: the length of a common subsequence. A stray
+# hit ends a poor chain of its own, and spoils no other.
+_CHAINS = """
     aggregate(
-        hits,
-        named_struct('matched', 0, 'doc_end', 0, 'template_end', 0),
-        (so_far, hit) -> IF(
-            hit.at + width > so_far.doc_end AND hit.template_at + width > so_far.template_end,
-            named_struct(
-                'matched', so_far.matched + width + least(
-                    0, hit.at - so_far.doc_end, hit.template_at - so_far.template_end
+        filter(stretches, stretch ->
+            stretch.doc_end > opening.doc_end AND stretch.template_end > opening.template_end
+            AND template_words / greatest(template_words, stretch.at - opening.at) >= min_similarity
+        ),
+        array(opening),
+        (chains, stretch) -> array_append(chains, named_struct(
+            'at', opening.at,
+            'matched', array_max(transform(chains, chain -> IF(
+                stretch.doc_end > chain.doc_end AND stretch.template_end > chain.template_end,
+                chain.matched + least(
+                    stretch.matched,
+                    stretch.doc_end - chain.doc_end,
+                    stretch.template_end - chain.template_end
                 ),
-                'doc_end', hit.at + width,
-                'template_end', hit.template_at + width
-            ),
-            so_far
-        )
+                NULL
+            ))),
+            'doc_end', stretch.doc_end,
+            'template_end', stretch.template_end
+        ))
     )
 """
 
+_BEST_CHAIN = f"""
+    array_max(transform({_CHAINS}, chain -> named_struct(
+        'similarity', chain.matched / greatest(template_words, chain.doc_end - chain.at),
+        'matched_words', chain.matched,
+        'first_word', bigint(chain.at),
+        'brevity', chain.at - chain.doc_end,
+        'last_word', bigint(chain.doc_end - 1)
+    )))
+"""
+
 
 def _with_words(rows: DataFrame) -> DataFrame:
     lowered = F.translate(text_of(rows), ascii_uppercase, ascii_lowercase)
@@ -83,26 +118,28 @@ def _votes(docs: DataFrame, templates: DataFrame, gram_words: int) -> DataFrame:
     grams = _template_grams(templates, gram_words)
     widths = grams.agg(F.collect_set("width")).first()[0] or [gram_words]
     is_verbatim = _gram(_SPELLED, widths, "width") == F.col("template_gram")
-    hit = F.struct("at", "template_at", is_verbatim.alias("is_verbatim"))
+    hit = F.struct("diagonal", "at", is_verbatim.alias("is_verbatim"))
     return (
         _with_words(keyed_texts(docs))
         .select(*DOCUMENT_KEY, _runs(max(widths)).alias("at", "run"))
         .withColumn("gram_width", F.explode(F.lit(sorted(widths))))
         .withColumn("hash", _gram(F.xxhash64, widths, "gram_width"))
         .join(broadcast_if_small(grams), "hash")
-        .groupBy(*DOCUMENT_KEY, *_TEMPLATE, F.expr("at - template_at AS diagonal"))
+        .withColumn("diagonal", F.expr("at - template_at"))
+        .groupBy(*DOCUMENT_KEY, *_TEMPLATE, "diagonal")
         .agg(F.collect_set(hit).alias("hits"))
     )
 
 
-def _merge_diagonals(votes: DataFrame, max_drift: int) -> DataFrame:
+def _merge_diagonals(votes: DataFrame) -> DataFrame:
     """Pool neighbouring diagonals, and keep the pools with enough votes to be a match.
 
+    Diagonals are apart if inserting their distance into a whole copy would leave it too dissimilar.
     A template that must match exactly allows no drift, so its repeats stay apart.
     """
     along = Window.partitionBy(*DOCUMENT_KEY, *_TEMPLATE).orderBy("diagonal")
-    drift = F.least(F.lit(max_drift), F.expr("(1 - min_similarity) * template_words"))
-    is_apart = F.col("diagonal") - F.lag("diagonal").over(along) > drift
+    drift = F.col("diagonal") - F.lag("diagonal").over(along)
+    is_apart = F.col("template_words") / (F.col("template_words") + drift) < F.col("min_similarity")
     return (
         votes.repartition(*DOCUMENT_KEY)
         .withColumn("is_apart", is_apart)
@@ -114,18 +151,12 @@ def _merge_diagonals(votes: DataFrame, max_drift: int) -> DataFrame:
 
 
 def _verify(pools: DataFrame) -> DataFrame:
-    longer = "greatest(template_words, last_word - first_word + 1)"
+    """The best span that each stretch of verbatim hits opens, if it is similar enough."""
     return (
         pools.withColumn("hits", F.filter("hits", lambda hit: hit["is_verbatim"]))
-        .withColumn("aligned", F.expr(_ALIGN))
-        .selectExpr(
-            *DOCUMENT_KEY,
-            *_TEMPLATE,
-            "bigint(get(hits, 0).at) AS first_word",
-            "bigint(aligned.doc_end - 1) AS last_word",
-            "aligned.matched AS matched_words",
-        )
-        .withColumn("similarity", F.expr(f"matched_words / {longer}"))
+        .withColumn("stretches", F.expr(_STRETCHES))
+        .withColumn("opening", F.explode("stretches"))
+        .select(*DOCUMENT_KEY, *_TEMPLATE, F.inline(F.array(F.expr(_BEST_CHAIN))))
         .where("similarity >= min_similarity")
     )
 
@@ -147,22 +178,20 @@ def _best_readings(spans: DataFrame) -> DataFrame:
     )
 
 
-def scan_licenses(
-    docs: DataFrame, templates: DataFrame, gram_words: int = 3, max_drift: int = 8
-) -> DataFrame:
+def scan_licenses(docs: DataFrame, templates: DataFrame, gram_words: int = 3) -> DataFrame:
     """Each row's ``doc_id``, ``n_words``, ``spans``, sorted ``labels`` and best ``score``.
 
     ``templates`` has ``kind``, ``label``, ``text`` and ``min_similarity``, where null means 1. A
     span has ``first_word`` and ``last_word``, counted from 0, its template's ``kind`` and
     ``label``, and a ``similarity``: the words matched in order, over the length of the longer of
-    span and template. One edit may insert or delete up to ``max_drift`` words. Case in A-Z,
+    span and template. An edit may be as long as ``min_similarity`` allows. Case in A-Z,
     ASCII punctuation and spacing are ignored. Equally good readings go to the first label.
 
     A text without a span, as is any null or empty one, has empty lists and scores 0. Templates
     without words match nothing. Rows with null or repeated ids each get their own result.
     """
     votes = _votes(docs, templates, gram_words)
-    spans = _best_readings(_verify(_merge_diagonals(votes, max_drift)))
+    spans = _best_readings(_verify(_merge_diagonals(votes)))
     span = F.struct("first_word", "last_word", "kind", "label", "similarity")
     document = F.struct(*DOCUMENT_KEY).alias("document")
     found = spans.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_list(span)).alias("spans"))
