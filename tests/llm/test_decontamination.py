@@ -46,13 +46,31 @@ def test_odd_rows_and_odd_items(spark):
     items = [(1, None), (2, "?!"), (3, "two, words"), (4, "Ka"), (None, prose(12, 60))]
     benchmark = frame(spark, ITEMS, [*items, (5, quoted), (5, quoted), (6, quoted)])
     docs = documents(spark, ODD_ROWS)
+    with_ka = {row for row in ODD_ROWS if re.search(r"(?i)\bka\b", row[1] or "")}
     assert bag(find_contamination(docs, benchmark), "doc_id", "item_id", "shared_shingles") == bag(
-        [(5, 3, 1), (9, 5, 16), (9, 6, 16), (None, None, 56)]
+        [(5, 3, 1), (9, 5, 16), (9, 6, 16), (None, None, 56), *((i, 4, 1) for i, _ in with_ka)]
     )
     clean = [row for at, row in enumerate(ODD_ROWS) if at not in (4, 8, 9, 14)]
+    clean = [row for row in clean if row not in with_ka]
     assert bag(drop_contaminated(docs, benchmark)) == bag(documents(spark, clean))
 
 
+def test_short_items_are_found_inside_longer_documents(spark, tmp_path):
+    items = list(enumerate(["a", "b c", "d e f", "g h i j", "k l m n o"]))
+    settings = ["{}", "{} x x x x x", "x x x {} x x x", "x x x x x {}", "x {}"]
+    quotes = [(item_id, setting.format(item)) for item_id, item in items for setting in settings]
+    misses = [(100, "c b x d e x f g h i"), (101, "b"), (102, "k l m n"), (103, None)]
+    docs = documents(spark, [(at, text) for at, (_, text) in enumerate(quotes)] + misses)
+    benchmark = frame(spark, ITEMS, items)
+    found = find_contamination(docs, benchmark)
+    assert bag(found) == bag([(at, item_id, 1, 1, 1.0) for at, (item_id, _) in enumerate(quotes)])
+    assert bag(drop_contaminated(docs, benchmark), "doc_id", "text") == bag(misses)
+
+    docs.toPandas().to_parquet(tmp_path / "documents.parquet")
+    benchmark.toPandas().to_parquet(tmp_path / "benchmark.parquet")
+    assert_same_table(found.toArrow(), run_corpus_sql(str(tmp_path), BENCHMARK_CONTAMINATION))
+
+
 def test_empty_tables(spark):
     one = [(1, prose(1, 30))]
     assert drop_contaminated(documents(spark, one), frame(spark, ITEMS, [])).count() == 1

@@ -10,8 +10,13 @@ Items are partitioned by size, in powers of two. A partition's upper bound sets
 than the number of shingles that any of its items may lack, so no contained item can be missed. A
 document probes only with hashes small enough for a partition whose items it is large enough to
 hold. Candidates are then verified on the shingles' own words.
+
+An item with fewer words than a shingle is one shingle of its own width. Each such width is a
+partition too, which documents probe with their runs of that many words.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,10 +49,20 @@ def _shingles(width: int) -> Column:
     return word_runs("words", width, _shingle_count(width))
 
 
-def _with_spelled_shingles(rows: DataFrame, width: int) -> DataFrame:
-    spelled = F.concat_ws(" ", *run_words("shingle", width))
-    each = rows.withColumn("shingle", F.explode(_shingles(width))).drop("words")
-    return each.withColumn("shingle", spelled)
+def _with_runs(rows: DataFrame, name: str, by_width: Mapping[int, Column]) -> DataFrame:
+    """A row for each whole ``run`` of each width, with that width's value unless it is null."""
+    runs = word_runs("words", max(by_width), _shingle_count(min(by_width)))
+    values = [F.when(run_words("run", n)[-1].isNotNull(), value) for n, value in by_width.items()]
+    return (
+        rows.withColumn("run", F.explode(runs))
+        .withColumn(name, F.explode(F.array(*values)) if len(values) > 1 else values[0])
+        .where(F.col(name).isNotNull())
+        .drop("words", "run")
+    )
+
+
+def _spelled(width: int) -> Column:
+    return F.concat_ws(" ", *run_words("run", width))
 
 
 def _needed(size: Column, threshold: float) -> Column:
@@ -66,6 +81,7 @@ def _sketch_items(benchmark: DataFrame, width: int, threshold: float) -> DataFra
         items.where(F.size("words") > 0)
         .groupBy("words")
         .agg(ids)
+        .withColumn("width", F.least(F.size("words"), F.lit(width)))
         .withColumn("hashes", F.array_sort(hashes))
         .withColumn("item_shingles", F.size("hashes"))
         .withColumn("size_bound", F.pow(2, F.ceil(F.log2(size))).cast("int"))
@@ -85,14 +101,18 @@ def _probe_limit(items: DataFrame, doc_size: Column) -> Column:
     return F.greatest(no_limit, *limits) if limits else no_limit
 
 
-def _candidates(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
+def _probe(items: DataFrame, width: int) -> Column:
+    """The hash of ``width`` words of a ``run``, if it could be a minimum of an item that wide."""
+    hashed = F.xxhash64(*run_words("run", width))
+    limit = _probe_limit(items.where(F.col("width") == width), F.col("doc_size"))
+    return F.when(hashed <= limit, hashed)
+
+
+def _candidates(docs: DataFrame, items: DataFrame, widths: Sequence[int]) -> DataFrame:
     minima = items.select("item", "needed", "needed_minima", F.explode("signature").alias("hash"))
+    sized = _with_words(keyed_texts(docs)).withColumn("doc_size", _shingle_count(max(widths)))
     return (
-        _with_words(keyed_texts(docs))
-        .withColumn("doc_size", _shingle_count(width))
-        .withColumn("shingle", F.explode(_shingles(width)))
-        .withColumn("hash", F.xxhash64("shingle"))
-        .where(F.col("hash") <= _probe_limit(items, F.col("doc_size")))
+        _with_runs(sized, "hash", {width: _probe(items, width) for width in widths})
         .join(broadcast_if_small(minima), "hash")
         .where("doc_size >= needed")
         .groupBy(*DOCUMENT_KEY, "item", "needed_minima")
@@ -108,13 +128,16 @@ def _contained_items(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     items = materialize(_sketch_items(benchmark, width, threshold), "benchmark-sketches")
-    candidates = materialize(_candidates(docs, items, width), "containment-candidates")
+    widths = sorted(items.agg(F.collect_set("width")).first()[0]) or [width]
+    candidates = materialize(_candidates(docs, items, widths), "containment-candidates")
 
     document = F.struct(*DOCUMENT_KEY).alias("document")
-    item_shingles = _with_spelled_shingles(items.select("item", "words"), width)
+    item_runs = items.select("item", F.explode(_shingles(width)).alias("run"))
+    item_shingles = item_runs.select("item", _spelled(width).alias("shingle"))
     item_shingles = measured_lookup(item_shingles.distinct())
     suspects = _with_words(keyed_texts(only_documents(docs, candidates))).select(document, "words")
-    held = _with_spelled_shingles(suspects, width).join(item_shingles, "shingle", "left_semi")
+    held = _with_runs(suspects, "shingle", {n: _spelled(n) for n in widths})
+    held = held.join(item_shingles, "shingle", "left_semi")
     named = items.select("item", "item_shingles", "needed", F.inline("ids"))
     return (
         candidates.select(document, "item")
@@ -137,8 +160,8 @@ def find_contamination(
     ``shared_shingles`` and ``item_shingles``, and their ratio, ``containment``. Words are runs of
     letters and digits in lower case, so punctuation and spacing hide nothing.
 
-    A text with fewer words than a shingle is one shingle, so such an item matches only a document
-    of just those words. Items without words match nothing. Null ids are reported as they are, and
+    An item with fewer words than a shingle is one shingle, and matches every document that has
+    those words in a row. Items without words match nothing. Null ids are reported as they are, and
     rows that repeat both id and text are reported once.
     """
     found = _contained_items(docs, benchmark, shingle_words, threshold).drop("text_hash")

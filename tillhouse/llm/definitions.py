@@ -10,12 +10,14 @@ WITH texts AS (
     SELECT 'item', item_id, text FROM benchmark
 ), worded AS (
     SELECT side, id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words FROM texts
+), widths AS (
+    SELECT DISTINCT least(len(words), 5) AS width FROM worded WHERE side = 'item' AND len(words) > 0
 ), shingles AS (
     SELECT DISTINCT side, id, unnest(list_transform(
-        range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' ')
+        range(1, len(words) - width + 2), lambda i: array_to_string(words[i:i + width - 1], ' ')
     )) AS shingle
-    FROM worded
-    WHERE len(words) > 0
+    FROM worded, widths
+    WHERE len(words) >= width AND (side = 'document' OR width = least(len(words), 5))
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS item_shingles
     FROM shingles
