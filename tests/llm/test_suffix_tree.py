@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.llm.support import ODD_ROWS, documents, table_rows
-from tests.support import bag, data_folder
+from tests.support import bag, configured, data_folder, stored_rows
 from tillhouse.llm import queries, suffix_tree
 from tillhouse.llm.suffix_tree import fit_suffix_tree, score_documents
 
@@ -92,6 +92,24 @@ def test_joined_grams_long_words_and_a_full_filter_change_no_score(spark, monkey
     assert found == [pytest.approx(plain.figures(text), rel=1e-9) for _, text in rows]
 
 
+def test_words_that_hash_alike_are_kept_apart(spark):
+    short, long = "a" * 9, "a" * 10
+    rows = list(enumerate(6 * [f"p {short} x"] + 9 * [f"p {long} y"]))
+    tree = fit_suffix_tree(documents(spark, rows), max_depth=1)
+    plain = PlainTree((text for _, text in rows), depth=1)
+    found = [row[1:] for row in sorted(score_documents(documents(spark, rows), tree).collect())]
+    assert found == [pytest.approx(plain.figures(text), rel=1e-9) for _, text in rows]
+
+
+def test_only_the_tree_itself_stays_on_disk(spark, tmp_path):
+    docs = documents(spark, [(i, patterned(i)) for i in range(60)])
+    with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with configured(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            tree = fit_suffix_tree(docs, max_depth=1)
+            assert len(score_documents(docs, tree).collect()) == 60
+    assert stored_rows(tmp_path) == tree.nodes.count() + tree.grams.count()
+
+
 def test_empty_tables(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert bag(score_documents(documents(spark, [(1, "a b")]), tree)) == bag([(1, 3, 0, 0.0, 0.0)])

@@ -12,15 +12,19 @@ The tree is a table that grows with the corpus. Its commonest n-grams are broadc
 joined. A Bloom filter of bounded size spares the shuffles most n-grams that are not in the tree; a
 full one lets more of them through, which costs time but changes no result. The texts' n-grams
 travel as one compressed block per batch and hash bucket, which is far smaller than a row for each.
+The blocks stream past their bucket's share of the tree, so a task holds only a few at a time.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -28,21 +32,28 @@ from pyspark.sql.types import StructType
 
 from tillhouse.llm.batches import prefer_small_batches, text_batches
 from tillhouse.llm.corpus import texts
-from tillhouse.operators.joins import measured_lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Store, materialize, working_tables
 
 # Closes every text and is the context of its first word. No lower-cased word can equal it.
 END = "END"
 
 _BATCH_BYTES = 2 * 2**20
-_BUCKET_GRAMS = 100_000
+_BUCKET_GRAMS = 200_000
 _BUCKET_TOKENS = 500_000
-_PART_BYTES = 12 * 2**20
+_PART_BYTES = 4 * 2**20
 _FILTER_CELLS = 2**21
 _HEAD_GRAMS = 2**18
 _HEAD_GRAM_BYTES = 64
 _HASH_STEP = np.uint64(0x9E3779B97F4A7C15)
 
+# The kinds of block, in the order in which a bucket needs them: entries of the tree, n-grams that
+# a batch of texts asks for, and sums that are already known.
+_ENTRIES, _ASKED, _SUMS = range(3)
+_BLOCK_FIELDS = (
+    "bucket bigint, kind int, batch bigint, size bigint, lines binary, width bigint,"
+    " numbers binary, doc_ids array<bigint>, lengths array<bigint>"
+)
+
 
 @dataclass(frozen=True)
 class SuffixTree:
@@ -76,11 +87,25 @@ def _tokens(batch: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return pieces.flatten(), owner, np.diff(owner, prepend=-1) == 0
 
 
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    """A hash of each word. One of up to 16 bytes is read as two integers, which is far quicker."""
+    if not len(words):
+        return np.empty(0, np.uint64)
+    _, offsets, data = words.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(words) + 1, 4 * words.offset)
+    eight_at = np.ndarray(data.size + 1, "<u8", data.to_pybytes() + bytes(8), strides=1)
+    lengths = np.diff(offsets)
+    hashes = eight_at[offsets[:-1]] << (64 - 8 * np.minimum(lengths, 8)).astype(np.uint8)
+    longer, longest = np.flatnonzero(lengths > 8), np.flatnonzero(lengths > 16)
+    hashes[longer] += pd.util.hash_array(eight_at[offsets[longer + 1] - 8])
+    whole = words.take(longest).cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes[longest] = pd.util.hash_array(whole, categorize=False)
+    return pd.util.hash_array(hashes)
+
+
 def _gram_hashes(tokens: pa.Array, max_order: int) -> list[np.ndarray]:
     """For each order from 1, the hash of the n-gram that ends at each token."""
-    coded = tokens.dictionary_encode()
-    words = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = [pd.util.hash_array(words, categorize=False)[coded.indices.to_numpy()]]
+    hashes = [_word_hashes(tokens)]
     while len(hashes) < max_order:
         hashes.append(np.roll(hashes[-1], 1) * _HASH_STEP + hashes[0])
     return hashes
@@ -109,11 +134,16 @@ def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (hashes >> 24).view(np.int64) % buckets
 
 
-def _by_bucket(hashes: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each bucket that has any of the hashes, and their places in rising order."""
+def _bucket_order(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes' places by bucket, the buckets that have any, and where each of those begins."""
     bucket = _bucket_of(hashes, buckets).astype(np.min_scalar_type(buckets))
     in_order = np.argsort(bucket, kind="stable")
-    filled, firsts = np.unique(bucket[in_order], return_index=True)
+    return in_order, *np.unique(bucket[in_order], return_index=True)
+
+
+def _by_bucket(hashes: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket that has any of the hashes, and their places in rising order."""
+    in_order, filled, firsts = _bucket_order(hashes, buckets)
     return zip(filled.tolist(), np.split(in_order, firsts[1:]))
 
 
@@ -122,10 +152,36 @@ def _packed(grams: pa.Array) -> dict:
     return {"size": lines.size, "lines": pa.compress(lines, "zstd", asbytes=True)}
 
 
-def _unpacked(blocks: pa.Table) -> pa.ListArray:
-    packed = zip(blocks["lines"].to_pylist(), blocks["size"].to_pylist())
-    lines = pa.array([pa.decompress(*block, codec="zstd", asbytes=True) for block in packed])
-    return pc.split_pattern(lines.view(pa.string()), "\n")
+def _unpacked(blocks: list[dict]) -> pa.ListArray:
+    lines = [pa.decompress(each["lines"], each["size"], "zstd", asbytes=True) for each in blocks]
+    return pc.split_pattern(pa.array(lines, pa.binary()).view(pa.string()), "\n")
+
+
+def _packed_numbers(numbers: np.ndarray) -> dict:
+    packed = pa.compress(numbers.tobytes(), "zstd", asbytes=True)
+    return {"width": numbers.nbytes, "numbers": packed}
+
+
+def _numbers(block: dict, dtype: type) -> np.ndarray:
+    return np.frombuffer(pa.decompress(block["numbers"], block["width"], "zstd"), dtype)
+
+
+def _gathered(items: Iterable, size_of: Callable, budget: int) -> Iterator[list]:
+    """Consecutive lists of items, each within the budget but for its last item."""
+    gathered, size = [], 0
+    for item in items:
+        gathered.append(item)
+        size += size_of(item)
+        if size >= budget:
+            yield gathered
+            gathered, size = [], 0
+    if gathered:
+        yield gathered
+
+
+def _free_buffers() -> None:
+    """A reused Python worker would keep the memory that Arrow took for its earlier tasks."""
+    pa.default_memory_pool().release_unused()
 
 
 def _free_shuffles(rows: DataFrame) -> None:
@@ -135,8 +191,8 @@ def _free_shuffles(rows: DataFrame) -> None:
 
 def _filter_places(hashes: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
     """The cell of each hash in a Bloom filter, and its bit in that cell."""
-    place = (hashes >> 24).view(np.int64)
-    return (place >> 6) % cells, 1 << (place & 63)
+    place = (hashes >> 32).view(np.int64) * cells >> 26
+    return place >> 6, 1 << (place & 63)
 
 
 def _may_hold(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -170,14 +226,38 @@ def _count_words(training: DataFrame) -> DataFrame:
     return counts.groupBy("gram").agg(F.sum("count").alias("count"))
 
 
-def _count_blocks(grams: pa.Array, hashes: np.ndarray, buckets: int) -> Iterator[dict]:
-    for bucket, at in _by_bucket(hashes, buckets):
-        distinct, counts = pc.value_counts(grams.take(at)).flatten()
-        yield {"bucket": bucket, **_packed(distinct), "counts": counts.to_numpy().astype(np.int32)}
+def _distinct(grams: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place and the count of each distinct n-gram. Hashes decide unless two n-grams share one."""
+
+    def places(codes: np.ndarray) -> np.ndarray:
+        at = np.empty(codes.max() + 1, np.int64)
+        at[codes] = np.arange(len(codes))
+        return at
+
+    codes = pd.factorize(hashes)[0]
+    if not grams.take(places(codes)[codes]).equals(grams):
+        codes = grams.dictionary_encode().indices.to_numpy()
+    return places(codes), np.bincount(codes).astype(np.int32)
+
+
+def _count_blocks(grams: pa.Array, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Each bucket's distinct n-grams with their counts."""
+    at, counts = _distinct(grams, hashes)
+    in_order, filled, firsts = _bucket_order(hashes[at], buckets)
+    offsets = np.append(firsts, len(at))
+    lines = pc.binary_join(pa.ListArray.from_arrays(offsets, grams.take(at[in_order])), "\n")
+    return pa.record_batch(
+        {
+            "bucket": filled.astype(np.int64),
+            "size": pc.binary_length(lines).cast(pa.int64()),
+            "lines": [pa.compress(each.as_buffer(), "zstd", asbytes=True) for each in lines],
+            "counts": pa.ListArray.from_arrays(offsets, counts[in_order]),
+        }
+    )
 
 
 def _frequent_grams(
-    training: DataFrame, shorter: DataFrame, order: int, min_count: int, buckets: int
+    training: DataFrame, shorter: DataFrame, order: int, min_count: int, buckets: int, store: Store
 ) -> DataFrame:
     """Count, over all texts, the n-grams in which two frequent ``shorter`` ones may overlap."""
     shared = training.sparkSession.sparkContext.broadcast(_bloom_filter(shorter))
@@ -189,23 +269,24 @@ def _frequent_grams(
             is_frequent = _may_hold(shared.value, hashes[-2])
             ends = _gram_ends(owner, order, is_frequent & np.roll(is_frequent, 1))
             if len(ends):
-                blocks = _count_blocks(_spelled(tokens, ends, order), hashes[-1][ends], buckets)
-                yield pa.RecordBatch.from_pylist(list(blocks))
+                yield _count_blocks(_spelled(tokens, ends, order), hashes[-1][ends], buckets)
+        _free_buffers()
 
     def add_up(blocks: pa.Table) -> pa.Table:
-        grams = _unpacked(blocks).flatten().dictionary_encode()
+        listed = _unpacked(blocks.select(["lines", "size"]).to_pylist())
+        grams = listed.flatten().dictionary_encode()
         totals = np.bincount(grams.indices.to_numpy(), pc.list_flatten(blocks["counts"]).to_numpy())
         counted = pa.table({"gram": grams.dictionary, "count": totals.astype(np.int64)})
         return counted.filter(totals >= min_count)
 
     fields = "bucket bigint, size bigint, lines binary, counts array<int>"
     by_bucket = training.mapInArrow(count, fields).groupBy("bucket")
-    frequent = materialize(by_bucket.applyInArrow(add_up, "gram string, count bigint"), "n-grams")
+    frequent = store(by_bucket.applyInArrow(add_up, "gram string, count bigint"), "n-grams")
     shared.destroy()
     return frequent
 
 
-def _next_symbols(frequent: DataFrame, root_mass: int, discount: float) -> DataFrame:
+def _next_symbols(frequent: DataFrame, root_mass: int, discount: float, store: Store) -> DataFrame:
     """Each n-gram's ``own`` probability after its context, and the suffix's, ``inherited``."""
     depth = "size(split(gram, ' ')) - 1"
     context = F.expr(f"substring_index(gram, ' ', {depth})")
@@ -214,15 +295,15 @@ def _next_symbols(frequent: DataFrame, root_mass: int, discount: float) -> DataF
 
     contexts = frequent.selectExpr("gram AS context", "count AS seen")
     listed = frequent.where(~_is_word()).withColumn("context", context).join(contexts, "context")
-    listed = materialize(listed.drop("context"), "n-grams-in-context")
+    listed = store(listed.drop("context"), "n-grams-in-context")
     at_root = frequent.where(_is_word()).select("gram", (F.col("count") + 1) / root_mass)
     suffixes = at_root.union(listed.select("gram", own)).toDF("suffix", "inherited")
     listed = listed.withColumn("suffix", suffix).join(suffixes, "suffix")
-    listed = materialize(listed.drop("suffix"), "next-symbols")
+    listed = store(listed.drop("suffix"), "next-symbols")
     return listed.withColumns({"context": context, "depth": F.expr(depth), "own": own})
 
 
-def _retained_nodes(listed: DataFrame, min_divergence: float) -> DataFrame:
+def _retained_nodes(listed: DataFrame, min_divergence: float, store: Store) -> DataFrame:
     """The contexts that diverge from their suffixes, and those suffixes, with ``log_backoff``."""
     contexts = listed.groupBy("context", "depth", "seen").agg(
         F.expr("count(*) AS symbols"),
@@ -230,7 +311,7 @@ def _retained_nodes(listed: DataFrame, min_divergence: float) -> DataFrame:
         F.expr("(1 - sum(own)) / (1 - sum(inherited)) AS backoff"),
         F.expr("sum(own * ln(own / inherited)) AS listed_part"),
     )
-    contexts = materialize(contexts, "contexts")
+    contexts = store(contexts, "contexts")
     divergence = F.expr("listed_part + unlisted * ln(backoff)")
     # Akaike's criterion: the gain in likelihood must also exceed the number of parameters.
     is_significant = F.col("seen") * divergence > F.col("symbols")
@@ -274,19 +355,26 @@ def fit_suffix_tree(
         raise ValueError("discount must lie between 0 and 1")
     prefer_small_batches(docs.sparkSession)
     training = texts(docs).select("text")
-    words = materialize(_count_words(training), "word-counts")
-    total, distinct = words.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+    with working_tables(docs.sparkSession) as keep:
 
-    frequent = longest = words.where(F.col("count") >= min_count)
-    for order in range(2, max_depth + 2):
-        longest = _frequent_grams(training, longest, order, min_count, total // _BUCKET_TOKENS + 1)
-        frequent = frequent.union(longest)
-        _free_shuffles(docs)
+        def store(rows: DataFrame, label: str) -> DataFrame:
+            stored = keep(rows, label)
+            _free_shuffles(docs)
+            return stored
 
-    listed = _next_symbols(frequent, total + distinct + 1, discount)
-    nodes = materialize(_retained_nodes(listed, min_divergence), "tree-nodes")
-    _free_shuffles(docs)
-    grams = materialize(_gains(words, listed, nodes), "tree-gains")
+        words = store(_count_words(training), "word-counts")
+        total, distinct = words.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+
+        buckets = total // _BUCKET_TOKENS + 1
+        frequent = longest = words.where(F.col("count") >= min_count)
+        for order in range(2, max_depth + 2):
+            longest = _frequent_grams(training, longest, order, min_count, buckets, store)
+            frequent = frequent.union(longest)
+
+        listed = _next_symbols(frequent, total + distinct + 1, discount, store)
+        nodes = materialize(_retained_nodes(listed, min_divergence, store), "tree-nodes")
+        _free_shuffles(docs)
+        grams = materialize(_gains(words, listed, nodes), "tree-gains")
     _free_shuffles(docs)
     return SuffixTree(nodes, grams, max_depth, total, distinct)
 
@@ -302,98 +390,178 @@ def _head(grams: DataFrame) -> pa.Table:
     return short.toArrow()
 
 
-def _rare_blocks(
+def _head_places(
+    head: pa.Array, head_hashes: pd.Index, grams: pa.Array, hashes: np.ndarray
+) -> np.ndarray:
+    """Where each n-gram is in the head, or else -1. Its hash finds it and its words confirm it."""
+    place = head_hashes.get_indexer(hashes)
+    is_same = pc.equal(head.take(pa.array(place, mask=place < 0)), grams).fill_null(False)
+    return np.where(is_same.to_numpy(zero_copy_only=False), place, -1)
+
+
+def _entry_blocks(tree: SuffixTree, buckets: int, fields: StructType) -> DataFrame:
+    """The tree's n-grams by bucket, each with its count and gain."""
+    schema = to_arrow_schema(fields)
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for gathered in _gathered(batches, lambda batch: batch.nbytes, _PART_BYTES):
+            entries = pa.Table.from_batches(gathered)
+            grams = entries["gram"].combine_chunks()
+            figures = np.stack([entries["count"].to_numpy(), entries["gain"].to_numpy()])
+            blocks = [
+                {"bucket": bucket, "kind": _ENTRIES}
+                | _packed(grams.take(at))
+                | _packed_numbers(figures[:, at])
+                for bucket, at in _by_bucket(_hashes_of(grams), buckets)
+            ]
+            yield pa.RecordBatch.from_pylist(blocks, schema)
+        _free_buffers()
+
+    return tree.grams.mapInArrow(pack, fields)
+
+
+def _asked_blocks(
     grams: pa.Array, hashes: np.ndarray, owner: np.ndarray, buckets: int
 ) -> Iterator[dict]:
-    """Each bucket's n-grams, with the ``steps`` from the text of one to that of the next."""
+    """Each bucket's n-grams, with the steps from the text of one to that of the next."""
     for bucket, at in _by_bucket(hashes, buckets):
-        steps = pa.compress(np.diff(owner[at], prepend=0).astype("<i4"), "zstd", asbytes=True)
-        yield {"bucket": bucket, **_packed(grams.take(at)), "steps": steps}
+        steps = _packed_numbers(np.diff(owner[at], prepend=0).astype(np.int32))
+        yield {"bucket": bucket, "kind": _ASKED, **_packed(grams.take(at)), **steps}
 
 
-def _walk_tree(docs: DataFrame, tree: SuffixTree, root_mass: int, buckets: int) -> DataFrame:
-    """A row per batch: its ``texts`` scored by the tree's head, and ``blocks`` of the rest."""
-    lookups = (_head(tree.grams).combine_chunks(), _bloom_filter(tree.grams.where(~_is_word())))
+def _sums_block(owner: np.ndarray, sums: Iterable[np.ndarray]) -> dict:
+    """What some n-grams add to the tokens, known tokens, root score and gain of their texts."""
+    numbers = np.stack([np.diff(owner, prepend=0), *sums], dtype=np.float64)
+    return {"kind": _SUMS, **_packed_numbers(numbers)}
+
+
+def _candidates(
+    batch: pa.Array, bloom: np.ndarray, max_order: int
+) -> tuple[pa.Array, np.ndarray, np.ndarray, slice]:
+    """Words and n-grams that the tree may have, their hashes and texts, and where the words are."""
+    tokens, owner, is_predicted = _tokens(batch)
+    hashes, ends = _gram_hashes(tokens, max_order), [np.flatnonzero(is_predicted)]
+    grams = [tokens.filter(is_predicted)]
+    for order in range(2, max_order + 1):
+        ends.append(_gram_ends(owner, order, _may_hold(bloom, hashes[order - 1])))
+        grams.append(_spelled(tokens, ends[-1], order))
+    hashes = np.concatenate([of_order[at] for of_order, at in zip(hashes, ends)])
+    return pa.concat_arrays(grams), hashes, owner[np.concatenate(ends)], slice(len(ends[0]))
+
+
+def _walk_tree(
+    docs: DataFrame, tree: SuffixTree, root_mass: int, buckets: int, fields: StructType
+) -> DataFrame:
+    """For each batch of texts, a block of sums by the tree's head and blocks that ask the rest."""
+    commonest = _head(tree.grams)
+    hashed, kept = np.unique(_hashes_of(commonest["gram"].combine_chunks()), return_index=True)
+    lookups = (commonest.take(kept), pd.Index(hashed), _bloom_filter(tree.grams.where(~_is_word())))
     shared = docs.sparkSession.sparkContext.broadcast(lookups)
-    max_order = tree.max_depth + 1
-    fields = StructType.fromDDL(
-        "texts array<struct<doc_id bigint, n_tokens bigint, root_score double, gain double>>,"
-        " blocks array<struct<bucket bigint, size bigint, lines binary, steps binary>>"
-    )
-    schema = to_arrow_schema(fields)
+    max_order, schema = tree.max_depth + 1, to_arrow_schema(fields)
 
     def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head, bloom = shared.value
+        head, head_hashes, bloom = shared.value
+        head_grams = head["gram"].combine_chunks()
         log_root = np.append(np.log10((head["count"].to_numpy() + 1) / root_mass), 0.0)
         gain = np.append(head["gain"].to_numpy(), 0.0)
-        for batch in text_batches(batches, _BATCH_BYTES):
-            tokens, owner, is_predicted = _tokens(batch["text"])
-            hashes, ends = _gram_hashes(tokens, max_order), [np.flatnonzero(is_predicted)]
-            for order in range(2, max_order + 1):
-                ends.append(_gram_ends(owner, order, _may_hold(bloom, hashes[order - 1])))
-            grams = pa.concat_arrays([_spelled(tokens, at, n) for n, at in enumerate(ends, 1)])
-            hashes = np.concatenate([of_order[at] for of_order, at in zip(hashes, ends)])
-            owner, words = owner[np.concatenate(ends)], slice(len(ends[0]))
-
-            place = pc.index_in(grams, head["gram"]).fill_null(len(head)).to_numpy()
-            figures = {
-                "doc_id": batch["doc_id"],
-                "n_tokens": np.bincount(owner[words]),
-                "root_score": np.bincount(owner[words], log_root[place[words]]),
-                "gain": np.bincount(owner, gain[place]),
+
+        def blocks_of(batch: pa.RecordBatch) -> Iterator[dict]:
+            grams, hashes, owner, words = _candidates(batch["text"], bloom, max_order)
+            place = _head_places(head_grams, head_hashes, grams, hashes)
+            is_rare = place < 0
+            found = np.bincount(owner[words], ~is_rare[words])
+            at_root = np.bincount(owner[words], log_root[place[words]])
+            sums = [found, found, at_root, np.bincount(owner, gain[place])]
+            yield _sums_block(np.arange(len(batch)), sums) | {
+                "bucket": len(grams) % buckets,
+                "doc_ids": batch["doc_id"].to_pylist(),
+                "lengths": np.bincount(owner[words]),
             }
-            rare = np.flatnonzero(place == len(head))
-            blocks = _rare_blocks(grams.take(rare), hashes[rare], owner[rare], buckets)
-            row = {"texts": pa.table(figures).to_pylist(), "blocks": list(blocks)}
-            yield pa.RecordBatch.from_pylist([row], schema)
+            rare = np.flatnonzero(is_rare)
+            rare = rare[np.argsort(owner[rare], kind="stable")]
+            yield from _asked_blocks(grams.take(rare), hashes[rare], owner[rare], buckets)
+
+        first = TaskContext.get().partitionId() << 32
+        for number, batch in enumerate(text_batches(batches, _BATCH_BYTES), first):
+            blocks = [block | {"batch": number} for block in blocks_of(batch)]
+            yield pa.RecordBatch.from_pylist(blocks, schema)
+        _free_buffers()
 
     prefer_small_batches(docs.sparkSession)
     return texts(docs).mapInArrow(walk, fields)
 
 
-def _join_rare_grams(
-    blocks: DataFrame, tree: SuffixTree, root_mass: int, buckets: int
-) -> DataFrame:
-    """What the blocks add to each text. A crowded bucket is joined to its n-grams in parts."""
-
-    def with_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bucket = pa.array(_bucket_of(_hashes_of(batch["gram"]), buckets))
-            yield pa.record_batch([*batch.columns, bucket], names=[*batch.schema.names, "bucket"])
-
-    def join(asked: pa.Table, known: pa.Table) -> pa.Table:
-        listed = _unpacked(asked)
-        grams, lengths = listed.flatten(), pc.list_value_length(listed).to_pylist()
-        packed = zip(asked["steps"].to_pylist(), lengths)
-        steps = (np.frombuffer(pa.decompress(each, 4 * n, "zstd"), "<i4") for each, n in packed)
-        owner = np.concatenate([np.cumsum(each, dtype=np.int32) for each in steps])
-        batch = np.repeat(asked["batch"].to_numpy(), lengths)
-        firsts = np.flatnonzero(np.diff(batch, prepend=-1) | np.diff(owner, prepend=-1))
-
-        place = pc.index_in(grams, known["gram"]).fill_null(len(known)).to_numpy()
-        count = np.append(known["count"].to_numpy(), 0)[place]
-        gain = np.append(known["gain"].to_numpy(), 0.0)[place]
-        is_word = ~pc.match_substring(grams, " ").to_numpy(zero_copy_only=False)
-        return pa.table(
-            {
-                "batch": batch[firsts],
-                "owner": owner[firsts],
-                "n_unknown": np.add.reduceat(is_word & (count == 0), firsts, dtype=np.int64),
-                "rare_root": np.add.reduceat(is_word * np.log10((count + 1) / root_mass), firsts),
-                "rare_gain": np.add.reduceat(gain, firsts),
-            }
-        )
-
-    parts = blocks.groupBy("bucket").agg(F.ceil(F.sum("size") / _PART_BYTES).alias("parts"))
-    parts = measured_lookup(parts)
-    asked = blocks.join(parts, "bucket").withColumn("part", F.expr("pmod(xxhash64(batch), parts)"))
-    known = tree.grams.mapInArrow(
-        with_bucket, "gram string, count bigint, gain double, bucket bigint"
-    ).join(measured_lookup(asked.select("bucket", "part").distinct()), "bucket")
-    asked, known = (side.drop("parts").groupBy("bucket", "part") for side in (asked, known))
-    fields = "batch bigint, owner int, n_unknown bigint, rare_root double, rare_gain double"
-    sums = (F.sum(name).alias(name) for name in ("n_unknown", "rare_root", "rare_gain"))
-    return asked.cogroup(known).applyInArrow(join, fields).groupBy("batch", "owner").agg(*sums)
+def _entries(blocks: list[dict]) -> tuple[pa.Array, np.ndarray]:
+    """A bucket's n-grams, and their counts and gains followed by those of an unknown n-gram."""
+    figures = [_numbers(block, np.float64).reshape(2, -1) for block in blocks]
+    return _unpacked(blocks).flatten(), np.hstack([*figures, np.zeros((2, 1))])
+
+
+def _answers(asked: list[dict], known: pa.Array, figures: np.ndarray, root_mass: int) -> list[dict]:
+    """A block of sums for each block of asked n-grams."""
+    grams = _unpacked(asked).flatten()
+    owners = [np.cumsum(_numbers(block, np.int32), dtype=np.int32) for block in asked]
+    block_of = np.repeat(np.arange(len(asked), dtype=np.int32), list(map(len, owners)))
+    owner = np.concatenate(owners)
+    firsts = np.flatnonzero(np.diff(block_of, prepend=-1) | np.diff(owner, prepend=-1))
+
+    place = pc.index_in(grams, known).fill_null(len(known)).to_numpy()
+    count, gain = figures.take(place, axis=1)
+    is_word = ~pc.match_substring(grams, " ").to_numpy(zero_copy_only=False)
+    at_root = np.zeros(len(grams))
+    at_root[is_word] = np.log10((count[is_word] + 1) / root_mass)
+    added = (is_word, is_word & (count > 0), at_root, gain)
+    sums = np.stack([np.add.reduceat(each, firsts, dtype=np.float64) for each in added])
+
+    cuts = np.flatnonzero(np.diff(block_of[firsts])) + 1
+    per_block = zip(asked, np.split(owner[firsts], cuts), np.split(sums, cuts, axis=1))
+    return [_sums_block(*own) | {"batch": block["batch"]} for block, *own in per_block]
+
+
+def _join_rare_grams(blocks: DataFrame, root_mass: int, buckets: int) -> DataFrame:
+    """Turn the asking blocks into sums, a part at a time however crowded their bucket is."""
+    schema, part_bytes = to_arrow_schema(blocks.schema), _PART_BYTES
+
+    def size_of(block: dict) -> int:
+        return (block["size"] or 0) + block["width"]
+
+    def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for _, of_bucket in groupby(rows, itemgetter("bucket")):
+            entries = _entries([])
+            for kind, of_kind in groupby(of_bucket, itemgetter("kind")):
+                if kind == _ENTRIES:
+                    entries = _entries(list(of_kind))
+                    continue
+                for part in _gathered(of_kind, size_of, part_bytes):
+                    sums = _answers(part, *entries, root_mass) if kind == _ASKED else part
+                    yield pa.RecordBatch.from_pylist(sums, schema)
+        _free_buffers()
+
+    in_order = blocks.repartition(buckets, "bucket").sortWithinPartitions("bucket", "kind")
+    return in_order.mapInArrow(join, blocks.schema)
+
+
+def _scores(blocks: pa.Table) -> pa.Table:
+    """Add up the sums of one batch, of which one block names the texts."""
+    named = blocks.filter(blocks["doc_ids"].is_valid())
+    lengths = pc.list_flatten(named["lengths"]).to_numpy()
+    totals = np.zeros((4, len(lengths)))
+    for block in blocks.select(["numbers", "width"]).to_pylist():
+        numbers = _numbers(block, np.float64).reshape(5, -1)
+        totals[:, np.cumsum(numbers[0]).astype(np.int64)] += numbers[1:]
+    tokens, known, at_root, gain = totals
+    if not np.array_equal(tokens, lengths):
+        raise RuntimeError("a retried task read its texts in another order; store them first")
+    return pa.table(
+        {
+            "doc_id": pc.list_flatten(named["doc_ids"]),
+            "n_tokens": lengths,
+            "n_known": known.astype(np.int64),
+            "root_score": at_root,
+            "score": at_root + gain,
+        }
+    )
 
 
 def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -404,21 +572,11 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     ids are each scored on their own. The commonest n-grams are not joined, so none is a hot key.
     """
     root_mass = tree.train_tokens + tree.distinct_tokens + 1
-    buckets = tree.grams.count() // _BUCKET_GRAMS + 1
-    walked = _walk_tree(docs, tree, root_mass, buckets)
-    walked = walked.withColumn("batch", F.monotonically_increasing_id())
-    walked = materialize(walked, "walked-texts")
-    rare = _join_rare_grams(walked.select("batch", F.inline("blocks")), tree, root_mass, buckets)
-    return (
-        walked.select("batch", F.posexplode("texts").alias("owner", "text"))
-        .select("batch", "owner", "text.*")
-        .join(rare, ["batch", "owner"], "left")
-        .fillna(0, ["n_unknown", "rare_root", "rare_gain"])
-        .selectExpr(
-            "doc_id",
-            "n_tokens",
-            "n_tokens - n_unknown AS n_known",
-            "root_score + rare_root AS root_score",
-            "root_score + rare_root + gain + rare_gain AS score",
-        )
-    )
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    buckets = max(tree.grams.count() // _BUCKET_GRAMS + 1, 2 * cores)
+    fields = StructType.fromDDL(_BLOCK_FIELDS)
+    walked = _walk_tree(docs, tree, root_mass, buckets, fields)
+    sums = _join_rare_grams(walked.union(_entry_blocks(tree, buckets, fields)), root_mass, buckets)
+    scores = "doc_id bigint, n_tokens bigint, n_known bigint, root_score double, score double"
+    by_batch = sums.drop("bucket", "kind", "size", "lines").groupBy("batch")
+    return by_batch.applyInArrow(_scores, scores)
