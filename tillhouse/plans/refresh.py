@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.layers import Layer, stored_bronze, stored_silver
 from tillhouse.operators.relational import stack
+from tillhouse.operators.repeats import count_distinct_rows
 from tillhouse.plans.loads import load_bronze, load_silver, publish_gold
 from tillhouse.quality.audits import gold_quality_report, silver_quality_report
 from tillhouse.quality.checks import FAIL
@@ -63,7 +64,8 @@ def refresh_warehouse(
 
 def _per_table(warehouse: Warehouse, measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
     def of_layer(layer: Layer) -> DataFrame:
-        return stack({name: measure(table) for name, table in layer.items()}, "table_name")
+        measured = concurrently(warehouse.spark, measure, layer.values())
+        return stack(dict(zip(layer, measured)), "table_name")
 
     bronze, silver = stored_bronze(warehouse), stored_silver(warehouse)
     return stack({BRONZE: of_layer(bronze), SILVER: of_layer(silver)}, "layer")
@@ -71,18 +73,7 @@ def _per_table(warehouse: Warehouse, measure: Callable[[DataFrame], DataFrame])
 
 def inventory(warehouse: Warehouse) -> DataFrame:
     """Rows and distinct rows of each bronze and silver table, to confirm a recovery."""
-
-    def count_rows(table: DataFrame) -> DataFrame:
-        return (
-            table.groupBy(*table.columns)
-            .agg(F.count("*").alias("copies"))
-            .agg(
-                F.zeroifnull(F.sum("copies")).alias("row_count"),
-                F.count("*").alias("distinct_rows"),
-            )
-        )
-
-    return _per_table(warehouse, count_rows)
+    return _per_table(warehouse, count_distinct_rows)
 
 
 def count_nulls(table: DataFrame) -> DataFrame:
