@@ -43,6 +43,9 @@ class Layer(Mapping[str, DataFrame]):
 class Silver(Layer):
     """The eight cleansed tables, without their load times."""
 
+    # The tables that are read from storage, and not cleansed again on every read.
+    stored: tuple[str, ...] = tuple(FEEDS)
+
     @property
     def sales(self) -> DataFrame:
         return self["transaction_data"]
@@ -70,6 +73,8 @@ class Silver(Layer):
 class DerivedSilver(Silver):
     """Silver cleansed as it is read, skipping the shuffles that a job has no use for."""
 
+    stored = ()
+
     def __init__(self, bronze: Layer):
         super().__init__(bronze.spark, FEEDS, self._cleanse)
         self._bronze = bronze

@@ -226,7 +226,7 @@ def gold_null_checks() -> list[Check]:
 
 
 def audit_silver(silver: Silver, checks: Sequence[Check]) -> DataFrame:
-    return run_checks(silver.spark, silver, checks, "silver audit")
+    return run_checks(silver.spark, silver, checks, "silver audit", silver.stored)
 
 
 def audit_gold(
@@ -238,7 +238,11 @@ def audit_gold(
         ["categorised_sales"],
         lambda _: catalogued_lines(silver.sales, silver.products, "category"),
     )
-    return run_checks(gold.spark, ChainMap(gold, silver, helpers), checks, title)
+    rereadable = list(silver.stored)
+    if "causal_data" in rereadable:
+        # Stored or not, this fact only adds the broadcast calendar to the placements.
+        rereadable.append("fact_store_promotion")
+    return run_checks(gold.spark, ChainMap(gold, silver, helpers), checks, title, rereadable)
 
 
 def silver_quality_report(silver: Silver, expected_unknown_mailers: int | None = None) -> DataFrame:

@@ -1,11 +1,11 @@
 """The numbers that checks are decided by, and the Spark jobs that compute them.
 
 Checks only name the measures that they need. Those of one table are then computed together, so
-an audit reads a table once or twice however many checks it has.
+an audit reads a table only a few times however many checks it has.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import flag
 from tillhouse.operators.joins import splittable
+from tillhouse.operators.repeats import is_worth_sifting, possible_repeats
 from tillhouse.runtime import concurrently
 
 
@@ -117,7 +118,7 @@ def _one_pass(
 
 
 def _measure_table(
-    tables: Mapping[str, DataFrame], table: str, measures: Sequence[Measure]
+    tables: Mapping[str, DataFrame], table: str, measures: Sequence[Measure], is_rereadable: bool
 ) -> dict[Measure, Number]:
     """One pass for each key, narrowest first, and one more for whatever lies outside the keys."""
     values: dict[Measure, Number] = {}
@@ -129,9 +130,13 @@ def _measure_table(
         if key.min_rows > 1 and any(narrower <= columns for narrower in unique):
             values[key] = 0
             continue
-        pending = [item for item in measures if item not in values and item not in keys]
-        within = [m for m in pending if isinstance(m, Total) or columns.issuperset(m.columns)]
-        values |= _one_pass(tables, table, key, within)
+        if key.min_rows > 1 and is_rereadable and is_worth_sifting(tables[table]):
+            suspects = possible_repeats(tables[table], key.columns)
+            values[key] = _one_pass({table: suspects}, table, key, [])[key]
+        else:
+            pending = [item for item in measures if item not in values and item not in keys]
+            within = [m for m in pending if isinstance(m, Total) or columns.issuperset(m.columns)]
+            values |= _one_pass(tables, table, key, within)
         if key.min_rows == 2 and values[key] == 0:
             unique.append(columns)
     if pending := [measure for measure in measures if measure not in values]:
@@ -140,11 +145,18 @@ def _measure_table(
 
 
 def take_measures(
-    spark: SparkSession, tables: Mapping[str, DataFrame], measures: Iterable[Measure]
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    measures: Iterable[Measure],
+    rereadable: Collection[str] = (),
 ) -> dict[Measure, Number]:
-    """Compute the measures, running the jobs of different tables side by side."""
+    """Compute the measures, running the jobs of different tables side by side.
+
+    The ``rereadable`` tables are cheaper to read again than to shuffle by their keys.
+    """
     by_table = defaultdict(list)
     for measure in dict.fromkeys(measures):
         by_table[measure.table].append(measure)
-    results = concurrently(spark, lambda job: _measure_table(tables, *job), by_table.items())
+    jobs = [(table, wanted, table in rereadable) for table, wanted in by_table.items()]
+    results = concurrently(spark, lambda job: _measure_table(tables, *job), jobs)
     return {measure: value for values in results for measure, value in values.items()}
