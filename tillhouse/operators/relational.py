@@ -6,11 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.sources.sizing import initial_partitions
+
 _BAND_BITS = 16
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return initial_partitions(rows.sparkSession)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

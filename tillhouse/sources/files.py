@@ -24,6 +24,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, pattern: str) -> int:
+    """The bytes of all files in or under the paths that match."""
+    system, location = _resolve(spark, pattern)
+    matches = system.globStatus(location) or []
+    return sum(system.getContentSummary(entry.getPath()).getLength() for entry in matches)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, or none if it does not exist."""
     system, location = _resolve(spark, folder)

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.schemas import FEED_LINES, FEED_LINES_SCHEMA, FEEDS, HOLDOUT, HOLDOUT_SCHEMA, Feed
+from tillhouse.sources.sizing import read_sized
 
 # Spark's CSV reader always has a quote character. Unicode reserves this one as never being text.
 NO_QUOTE = "\uffff"
@@ -21,7 +22,7 @@ def _raw_schema(name: str) -> str:
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder of files."""
-    return spark.read.schema(_raw_schema(name)).parquet(f"{data_dir}/{name}.parquet")
+    return read_sized(spark, f"{data_dir}/{name}.parquet", _raw_schema(name))
 
 
 def stream_raw(

@@ -14,6 +14,7 @@ from tillhouse.sources import files
 from tillhouse.sources.commits import Commits
 from tillhouse.sources.layouts import Layout
 from tillhouse.sources.scratch import cached, scratch_folder
+from tillhouse.sources.sizing import read_sized
 
 BRONZE, SILVER, GOLD, AUDIT = "bronze", "silver", "gold", "audit"
 
@@ -71,7 +72,7 @@ class Warehouse:
 
     def table(self, layer: str, table: str) -> DataFrame:
         schema = self._manifest(layer, table)["schema"]
-        return self.spark.read.schema(schema).parquet(self.path(layer, table))
+        return read_sized(self.spark, self.path(layer, table), schema)
 
     def create_layer(self, layer: str) -> None:
         folder = _sql_text(f"{self.location}/{layer}")
