@@ -1,7 +1,7 @@
 import pytest
 
 from tests.support import bag, sale, write_tables
-from tillhouse.layers import open_bronze, stored_silver
+from tillhouse.layers import open_bronze, open_silver, stored_silver
 from tillhouse.operators import repeats
 from tillhouse.plans.loads import refresh_silver_table
 from tillhouse.quality import checks, measures
@@ -36,3 +36,7 @@ def test_a_stored_table_is_not_shuffled_to_check_its_key(spark, data_dir, monkey
     warehouse = Warehouse.scratch(spark)
     refresh_silver_table(warehouse, SALES, open_bronze(spark, data_dir))
     assert_only_suspects_are_grouped(stored_silver(warehouse), monkeypatch)
+
+
+def test_a_staged_table_is_not_shuffled_to_check_its_key(spark, data_dir, monkeypatch):
+    assert_only_suspects_are_grouped(open_silver(spark, data_dir, staged=True), monkeypatch)

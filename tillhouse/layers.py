@@ -95,14 +95,14 @@ class DerivedSilver(Silver):
 class StagedSilver(DerivedSilver):
     """Derived silver whose costly tables are cleansed into scratch tables on first use."""
 
-    _STAGED = ("transaction_data", "causal_data", "product", "hh_demographic")
+    stored = ("transaction_data", "causal_data", "product", "hh_demographic")
 
     def _cleanse(self, name: str) -> DataFrame:
         rows = super()._cleanse(name)
-        return materialize(rows, name) if name in self._STAGED else rows
+        return materialize(rows, name) if name in self.stored else rows
 
     def usable_rows(self, name: str) -> DataFrame:
-        return self[name] if name in self._STAGED else super().usable_rows(name)
+        return self[name] if name in self.stored else super().usable_rows(name)
 
 
 # How each gold relation follows from silver and from other gold relations.
