@@ -15,7 +15,7 @@ from tillhouse.functions.days import CALENDAR_DAYS, on_calendar
 from tillhouse.functions.labels import flag
 from tillhouse.operators.catalogue import known_categories
 from tillhouse.operators.joins import lookup_join, splittable
-from tillhouse.operators.relational import value_ranks
+from tillhouse.operators.relational import union_all, value_ranks
 from tillhouse.sources.scratch import materialize
 
 _PURCHASE = ["household_key", "product_id"]
@@ -64,11 +64,13 @@ def _best_offers(history: DataFrame, offers: int, prior_products: float) -> Data
         .selectExpr(*_PURCHASE, "double(buyers) AS chance")
     )
     likeliest_first = Window.partitionBy("household_key").orderBy(F.desc("chance"), "product_id")
+    # Grouped with the candidates, since an anti join would also hold both sides sorted.
+    bought = history.where("household_key IS NOT NULL").selectExpr(*_PURCHASE, "true AS is_bought")
     return (
-        in_own_categories.union(anywhere)
+        union_all([in_own_categories, anywhere, bought])
         .groupBy(*_PURCHASE)
-        .agg(F.max("chance").alias("chance"))
-        .join(history, _PURCHASE, "left_anti")
+        .agg(F.max("chance").alias("chance"), F.max("is_bought").alias("is_bought"))
+        .where("is_bought IS NULL")
         .withColumn("position", F.row_number().over(likeliest_first))
         .where(F.col("position") <= offers)
     )
