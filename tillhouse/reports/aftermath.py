@@ -64,11 +64,14 @@ def promotion_post_event_analysis(
         first, last = F.col("first_week").cast("int"), F.col("last_week").cast("int")
         shift = runs_later * (last - first + 1)
 
-        def add(total: Column, week: Column) -> Column:
-            sold = F.zeroifnull(F.try_element_at(by_week, week))
-            return total + F.when(week.isin(observed_weeks), sold)
-
-        return F.aggregate(F.sequence(first + shift, last + shift), F.lit(0).cast("bigint"), add)
+        def sold(week: Column) -> Column:
+            cents_sold = F.coalesce(F.try_element_at(by_week, week), F.lit(0))
+            return F.when(week.isin(observed_weeks), cents_sold)
+
+        weeks = F.sequence(first + shift, last + shift)
+        summed = F.aggregate(weeks, F.lit(0).cast("bigint"), lambda total, week: total + sold(week))
+        # Spark interprets a fold row by row, while the lookup of a single week is compiled.
+        return F.when(first == last, sold(first + runs_later)).otherwise(summed)
 
     own = {
         "spend_before": spend("shelf_sales", -1),
