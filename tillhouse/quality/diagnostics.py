@@ -46,15 +46,30 @@ def duplicate_keys(
 
 
 def orphan_keys(tables: Mapping[str, DataFrame], contracts: Iterable[TableContract]) -> DataFrame:
-    """Each foreign key value that its parent lacks, with the number of rows that have it."""
+    """Each foreign key value that its parent lacks, with the number of rows that have it.
+
+    The missing values are found first, among the distinct ones, and only their rows are counted.
+    A table that is cleansed as it is read then merges the repeats of those few rows alone.
+    """
+    links = [(each.table, *link) for each in contracts for link in each.parents.items()]
+    parents = list(dict.fromkeys((column, parent) for _, column, parent in links))
+    spark = tables[links[0][0]].sparkSession
+
+    def stored_keys(column: str, parent: str) -> DataFrame:
+        return materialize(tables[parent].select(column).distinct(), "parent-keys")
+
+    known = dict(zip(parents, concurrently(spark, lambda each: stored_keys(*each), parents)))
 
     def orphans(table: str, column: str, parent: str) -> DataFrame:
+        values = tables[table].select(column).where(F.isnotnull(column))
+        # Spark would broadcast millions of well compressed keys, and would move an anti join in
+        # front of the grouping, where it meets every row.
+        keys = known[column, parent].withColumn("is_known", F.lit(True)).hint("merge")
+        missing = values.distinct().join(keys, column, "left").where("is_known IS NULL")
         return (
-            tables[table]
-            .where(F.isnotnull(column))
+            lookup_join(values, missing.select(column), [column], "left_semi")
             .groupBy(column)
             .agg(F.count("*").alias("row_count"))
-            .join(tables[parent].select(column).distinct(), column, "left_anti")
             .select(
                 F.lit(table).alias("table_name"),
                 F.lit(column).alias("column_name"),
@@ -63,11 +78,7 @@ def orphan_keys(tables: Mapping[str, DataFrame], contracts: Iterable[TableContra
             )
         )
 
-    return union_all(
-        orphans(contract.table, column, parent)
-        for contract in contracts
-        for column, parent in contract.parents.items()
-    )
+    return union_all(concurrently(spark, lambda link: orphans(*link), links))
 
 
 def reconcile_weekly_sales(raw: DataFrame, sales: DataFrame, fact: DataFrame) -> DataFrame:
