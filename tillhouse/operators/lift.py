@@ -110,14 +110,15 @@ def pair_spend_and_active_days(
 def with_active_days(pairs: DataFrame, sales: DataFrame, windows: DataFrame) -> DataFrame:
     """Add ``<period>_active_days`` to pair totals: the household's shopping days.
 
-    It is 0 for a period in which the pair itself has no line.
+    It is 0 for a period in which the pair itself has no line. The days are counted in a job of
+    their own, so that no task holds the sorts and hash tables of both sides at once.
     """
     households = (
         flag_daily_totals(shopping_days(sales), windows)
         .groupBy("household_key")
         .agg(*_per_period("count", "day", "active_days"))
     )
-    return pairs.join(households, "household_key", "left").withColumns(
+    return lookup_join(pairs, households, ["household_key"], "left").withColumns(
         {
             f"{period}_active_days": F.expr(f"nvl2({period}_cents, {period}_active_days, 0)")
             for period in PERIODS
