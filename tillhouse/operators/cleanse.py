@@ -4,7 +4,7 @@ Deduplication compares whole rows, never keys. Two versions of one product or ho
 survive, so that the audit can report the conflict instead of a load picking one at random.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,11 @@ from tillhouse.functions.parsing import are_integers, read_as
 from tillhouse.schemas import MONEY, Feed
 
 PLACEMENT_KEY = ("product_id", "store_id", "week_no")
+_CODE_COLUMNS = ("display", "mailer")
+
+# All real codes of the display column and of the mailer column, each in ascending order. They are
+# bytes, so that a code which is not valid UTF-8 passes through Python unchanged.
+Codes = Mapping[str, list[bytes]]
 
 
 def is_usable(feed: Feed) -> Column:
@@ -61,22 +66,46 @@ def clean_transactions(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def merge_placements(placements: DataFrame, **extra: Column) -> DataFrame:
+def placement_codes(raw: DataFrame, most: int = 256) -> Codes | None:
+    """The real codes of raw placements, or None if there are too many to search for each row."""
+    cells = raw.select(*_CODE_COLUMNS).distinct().unpivot([], None, "column", "code")
+    codes = cells.withColumn("code", F.trim("code")).where(F.col("code") != NO_PLACEMENT)
+    codes = codes.withColumn("code", F.col("code").cast("binary")).distinct()
+    found = codes.orderBy("code").take(most + 1)
+    if len(found) > most:
+        return None
+    return {name: [code for column, code in found if column == name] for name in _CODE_COLUMNS}
+
+
+def merge_placements(
+    placements: DataFrame, codes: Codes | None = None, **extra: Column
+) -> DataFrame:
     """Merge typed placements into one row per product, store and week.
 
     Display and mailer each take their greatest real code. The row is ambiguous when either has
     two real codes, which shows as its least differing from its greatest; counting distinct codes
     would shuffle the largest table twice. ``extra`` names more aggregates to return.
+
+    To find the greatest of texts, Spark sorts all rows both before and after the shuffle. Given
+    the ``placement_codes`` of the same rows, it compares the codes' ranks and sorts nothing.
     """
     no_code = F.lit(NO_PLACEMENT)
+    if codes is None:
+        comparable = {name: F.nullif(name, no_code) for name in _CODE_COLUMNS}
+        greatest = {name: F.max(name) for name in _CODE_COLUMNS}
+    else:
+        listed = {name: F.lit(codes[name]).cast("array<string>") for name in _CODE_COLUMNS}
+        comparable = {
+            name: F.when(F.col(name) != no_code, F.array_position(ordered, F.col(name)).cast("int"))
+            for name, ordered in listed.items()
+        }
+        greatest = {name: F.element_at(ordered, F.max(name)) for name, ordered in listed.items()}
     merged = (
-        placements.withColumns({code: F.nullif(code, no_code) for code in ("display", "mailer")})
+        placements.withColumns(comparable)
         .groupBy(*PLACEMENT_KEY)
         .agg(
-            F.max("display").alias("display"),
-            F.max("mailer").alias("mailer"),
             F.expr("min(display) < max(display) OR min(mailer) < max(mailer)").alias("conflict"),
-            *(aggregate.alias(name) for name, aggregate in extra.items()),
+            *(aggregate.alias(name) for name, aggregate in (greatest | extra).items()),
         )
     )
     return merged.select(
@@ -90,13 +119,16 @@ def merge_placements(placements: DataFrame, **extra: Column) -> DataFrame:
     )
 
 
-def silver_rows(raw: DataFrame, feed: Feed) -> DataFrame:
-    """A feed's cleansed rows, each with the number of raw ``source_rows`` that it stands for."""
+def silver_rows(raw: DataFrame, feed: Feed, codes: Codes | None = None) -> DataFrame:
+    """A feed's cleansed rows, each with the number of raw ``source_rows`` that it stands for.
+
+    ``codes`` only makes placements quicker to merge; see ``merge_placements``.
+    """
     if feed is schemas.TRANSACTION_DATA:
         return clean_transactions(raw).withColumn("source_rows", F.lit(1))
     typed = typed_products(raw) if feed is schemas.PRODUCT else typed_rows(raw, feed)
     if feed is schemas.CAUSAL_DATA:
-        return merge_placements(typed, source_rows=F.count("*"))
+        return merge_placements(typed, codes, source_rows=F.count("*"))
     return typed.groupBy(*typed.columns).agg(F.count("*").alias("source_rows"))
 
 
