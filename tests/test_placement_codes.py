@@ -3,12 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, raw, write_tables
-from tillhouse.layers import open_bronze, stored_silver
+from tests.support import bag, delivered_lines, raw, write_tables
+from tillhouse.layers import gold_view, open_bronze, stored_silver
 from tillhouse.operators import cleanse
 from tillhouse.plans import loads
-from tillhouse.schemas import CAUSAL_DATA
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.schemas import CAUSAL_DATA, FEEDS
+from tillhouse.sources.warehouse import BRONZE, Warehouse
 
 ODD_CODES = [None, "0", " 0 ", "", " ", "00", "A", "A ", "a", "A\0", "\uffff", "😀", "END" * 9]
 
@@ -40,6 +40,24 @@ def test_a_silver_load_merges_placements_without_sorting_them(spark, tmp_path):
     assert warehouse.plan.count("Exchange") == 1
 
 
+def test_newly_delivered_codes_reach_the_gold_views_without_a_sort(spark, tmp_path):
+    warehouse = Watched(spark, str(tmp_path), "reranked")
+    for name, feed in FEEDS.items():
+        rows = [(1, 7, 1, "5", "B")] if feed is CAUSAL_DATA else []
+        warehouse.refresh_table(BRONZE, name, raw(spark, feed, rows))
+    loads.load_silver(warehouse)
+    loads.publish_gold_views(warehouse, stored_silver(warehouse))
+
+    lines = delivered_lines({("causal_data", "late.csv"): ["header", "1,7,1,Z,A", "1,7,2,1,"]})
+    loads.append_delivery(warehouse, spark.createDataFrame(lines), CAUSAL_DATA)
+    loads.load_silver(warehouse)
+
+    promotions = spark.table(gold_view(warehouse, "fact_store_promotion"))
+    expected = [(1, "Z", "B"), (2, "1", "0")]
+    assert bag(promotions, "week_no", "display_code", "mailer_code") == bag(expected)
+    assert "Sort" not in warehouse.plan
+
+
 @pytest.mark.parametrize("codes", [ODD_CODES, [None, "0"], []], ids=["odd", "absent", "no rows"])
 def test_ranks_merge_as_the_codes_themselves_do(spark, codes):
     rows = [
