@@ -82,6 +82,15 @@ def lookup_join(
     return salted.join(copies, [*key, "salt"], how).drop("salt")
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows that match none of ``keys`` early, for a job that would drop them in the end.
+
+    That is not worth a shuffle, so all rows stay if the keys are too many to broadcast.
+    """
+    wanted, is_small = _computed_once(keys.distinct())
+    return rows.join(F.broadcast(wanted), keys.columns, "left_semi") if is_small else rows
+
+
 def _filter_by_keys(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     taken = other.select(*(F.col(column).alias(f"taken_{column}") for column in key))
     same_key = [F.col(column).eqNullSafe(F.col(f"taken_{column}")) for column in key]

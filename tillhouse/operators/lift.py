@@ -24,7 +24,7 @@ from tillhouse.functions.labels import CATCHALL_CATEGORIES, flag, is_any_case
 from tillhouse.functions.money import RATE, cents, from_cents, from_micros, micros_per
 from tillhouse.operators.catalogue import catalogued_lines, weighted_cents, with_labels
 from tillhouse.operators.exposure import flag_daily_totals, flag_exposure, shopping_days
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import lookup_join, narrowed_to
 from tillhouse.operators.relational import stack, top_rows
 
 PAIR = ("household_key", "category")
@@ -176,8 +176,11 @@ def fact_campaign_lift(
     """Lift per purchase day, for the pairs with at least ``min_days`` such days in both periods.
 
     Rates are truncated to six decimals before they are subtracted. Catch-all categories are
-    flagged and kept.
+    flagged and kept. A household that no campaign targeted has no campaign days, so its lines are
+    left out before they are shuffled.
     """
+    if min_days > 0:
+        sales = narrowed_to(sales, windows.select("household_key"))
     return category_day_lift(pair_totals(sales, products, windows), min_days, catchall)
 
 

@@ -20,7 +20,7 @@ from tillhouse.layers import (
 from tillhouse.operators import cleanse, star
 from tillhouse.plans.steps import AwaitTurn, Steps
 from tillhouse.runtime import timed
-from tillhouse.schemas import CAUSAL_DATA, FEEDS, TEXT, Feed
+from tillhouse.schemas import CAUSAL_DATA, FEEDS, TEXT, TRANSACTION_DATA, Feed
 from tillhouse.sources.deliveries import LINE_KEY, parse_delivery
 from tillhouse.sources.scratch import cached
 from tillhouse.sources.tables import read_csv_feed, report_table
@@ -100,12 +100,15 @@ def load_silver(
     def store(table: str, await_turn: AwaitTurn) -> dict[str, int]:
         read = warehouse.row_count(BRONZE, table) if bronze is None else raw[table].count()
         codes = cleanse.placement_codes(raw[table]) if table == CAUSAL_DATA.name else None
-        # Observed in the tasks that write, where a recomputed shuffle cannot count a row twice.
-        usable = Observation()
         rows = cleanse.silver_rows(raw[table], FEEDS[table], codes)
-        rows = rows.observe(usable, F.sum("source_rows").alias("rows")).drop("source_rows")
+        # Sales lines are never merged, so the write's own count is that of the usable ones.
+        is_merged, usable = table != TRANSACTION_DATA.name, Observation()
+        if is_merged:
+            # Observed in the tasks that write, where a recomputed shuffle cannot count a row twice.
+            rows = rows.observe(usable, F.sum("source_rows").alias("rows"))
+        rows = rows.drop("source_rows")
         written = warehouse.refresh_table(SILVER, table, rows, before_commit=await_turn)
-        rejected = read - (usable.get["rows"] or 0)
+        rejected = read - ((usable.get["rows"] or 0) if is_merged else written["row_count"])
         return {"rows_read": read, "rows_rejected": rejected, "rows_written": written["row_count"]}
 
     def add_placeholders(table: str, _: AwaitTurn) -> dict[str, int]:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.codegen import where_apart
@@ -39,6 +39,14 @@ def _from_text(column: str, data_type: str) -> Column:
     return read_as(column, data_type)
 
 
+def _figures(misfits: Column) -> list[Column]:
+    return [
+        F.count("*").alias("row_count"),
+        F.count(F.when(misfits > 0, 1)).alias("misfit_rows"),
+        F.bit_or(misfits).alias(_MISFITS),
+    ]
+
+
 @dataclass(frozen=True)
 class Layout:
     """A table's name and its columns in order, with their types.
@@ -55,7 +63,7 @@ class Layout:
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns, and one for ``figures``. Refuses any undeclared column."""
         given = {column.lower(): data_type for column, data_type in rows.dtypes}
-        foreign = [name for name, kind in self.types.items() if given.get(name, kind) != kind]
+        foreign = self._foreign_columns(rows)
         values, misfits = [], F.lit(0)
         for bit, (column, data_type) in enumerate(self.types.items()):
             value = F.col(column) if column in given else _default(column).cast(data_type)
@@ -78,11 +86,24 @@ class Layout:
 
     def figures(self) -> list[Column]:
         """The aggregates of conformed rows that ``accept`` decides by."""
-        return [
-            F.count("*").alias("row_count"),
-            F.count(F.when(F.col(_MISFITS) > 0, 1)).alias("misfit_rows"),
-            F.bit_or(_MISFITS).alias(_MISFITS),
-        ]
+        return _figures(F.col(_MISFITS))
+
+    def observed(self, rows: DataFrame, observation: Observation, *others: Column) -> DataFrame:
+        """Just the declared columns, with ``figures`` and any ``others`` observed on the way.
+
+        Dropping a column after an observation copies every row again. Where nothing is converted,
+        only a null flag can be a misfit, and that shows without an extra column.
+        """
+        conformed = self.conform(rows)
+        if self._foreign_columns(rows):
+            return conformed.observe(observation, *self.figures(), *others).select(*self.types)
+        null_flags = (
+            F.isnull(column).cast("bigint") * 2**bit
+            for bit, column in enumerate(self.types)
+            if column in PLACEMENT_FLAGS
+        )
+        figures = _figures(sum(null_flags, F.lit(0)))
+        return conformed.select(*self.types).observe(observation, *figures, *others)
 
     def accept(self, figures: Mapping[str, int], undeclared: Sequence[str] = ()) -> dict[str, int]:
         """Raise ``WriteRefused`` if anything did not fit, and else return the other figures."""
@@ -92,3 +113,7 @@ class Layout:
         if unfit or undeclared:
             raise WriteRefused(self.table, [*unfit, *undeclared], others["row_count"], misfit_rows)
         return others
+
+    def _foreign_columns(self, rows: DataFrame) -> list[str]:
+        given = {column.lower(): data_type for column, data_type in rows.dtypes}
+        return [name for name, kind in self.types.items() if given.get(name, kind) != kind]

@@ -9,7 +9,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.schemas import FEEDS, LOAD_TIME, SILVER_TYPES
+from tillhouse.schemas import FEEDS, LOAD_TIME, SILVER_TYPES, TRANSACTION_DATA
 from tillhouse.sources import files
 from tillhouse.sources.commits import Commits
 from tillhouse.sources.layouts import Layout
@@ -19,6 +19,15 @@ from tillhouse.sources.sizing import read_sized
 BRONZE, SILVER, GOLD, AUDIT = "bronze", "silver", "gold", "audit"
 
 _DECLARED = {BRONZE: {name: feed.raw_types for name, feed in FEEDS.items()}, SILVER: SILVER_TYPES}
+# Most columns of the sales have so many values that looking each up in a Parquet dictionary takes
+# much of a write. Compressing the plain values is quicker, and gives smaller files.
+_WRITE_OPTIONS = {
+    TRANSACTION_DATA.name: {
+        "parquet.enable.dictionary": "false",
+        "compression": "zstd",
+        "parquet.compression.codec.zstd.level": "1",
+    }
+}
 
 
 def stamp_load_time(rows: DataFrame, at: datetime | None = None) -> DataFrame:
@@ -30,6 +39,10 @@ def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _write(rows: DataFrame, table: str, folder: str) -> None:
+    rows.write.options(**_WRITE_OPTIONS.get(table, {})).parquet(folder, mode="append")
+
+
 class Warehouse:
     """Tables stored under ``<location>/<layer>/<table>`` and queried as ``<name>_<layer>.<table>``.
 
@@ -103,10 +116,9 @@ class Warehouse:
         self.create_layer(layer)
         commits, layout = self._commits(layer, table), self._layout(layer, table, rows)
         written = Observation()
-        stored = layout.conform(rows).observe(written, *layout.figures(), *figures)
-        stored = stored.select(*layout.types)
+        stored = layout.observed(rows, written, *figures)
         with commits.new_folder() as folder:
-            stored.write.parquet(folder.path, mode="append")
+            _write(stored, table, folder.path)
             observed = layout.accept(written.get)
             before_commit()
         schema = ", ".join(f"`{column}` {data_type}" for column, data_type in stored.dtypes)
@@ -122,7 +134,7 @@ class Warehouse:
         with cached(conformed):
             added = layout.accept(conformed.agg(*layout.figures()).first().asDict())["row_count"]
             stored = conformed.select(*layout.types).hint("rebalance")
-            stored.write.parquet(self.path(layer, table), mode="append")
+            _write(stored, table, self.path(layer, table))
         manifest["folders"] = {name: count + added for name, count in manifest["folders"].items()}
         self._commits(layer, table).commit(manifest)
         self.create_layer(layer)
